@@ -1,0 +1,107 @@
+"""Rules that depend on the order of a station's readings, and so cannot be aggregations.
+
+Each keeps one or two numbers of state per station. A task sees a station's readings of a single
+micro-batch, as three integer arrays; its memory is bounded by the batch size of the source.
+"""
+
+import functools
+from collections.abc import Callable, Iterable, Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from kerbcount.functions import clock
+from kerbcount.functions.measures import CONGESTION_THRESHOLD, is_plausible
+from kerbcount.operators.feed import congested
+from kerbcount.streaming.app import Output, StreamApp
+from kerbcount.streaming.lines import station_readings
+from kerbcount.streaming.replay import Replay
+
+COOLDOWN = 15 * clock.MINUTE
+
+# The weight of the newest reading in a station's level, the level below which a road is too quiet
+# to judge, and the share of the level below which a reading is a drop.
+SMOOTHING = 0.25
+MIN_LEVEL = 1000
+DROP_SHARE = 0.5
+
+NOTIFICATIONS = Output("notifications")
+DROPS = Output("sudden_drops")
+
+
+def start_notifications(
+    app: StreamApp, feed: DataFrame, cooldown: int = COOLDOWN, threshold: int = CONGESTION_THRESHOLD
+) -> None:
+    """Pass on an alert only if the station's last notification is `cooldown` microseconds old."""
+    rule = functools.partial(_notify, cooldown=cooldown)
+    alerts = congested(station_readings(feed), threshold)
+    state = "quiet_until bigint, suppressed bigint"
+    app.write(NOTIFICATIONS, _follow_stations(alerts, rule, state, "suppressed_before bigint"))
+
+
+def start_drops(app: StreamApp, feed: DataFrame) -> None:
+    """Store the readings that fall far below their station's exponentially smoothed level."""
+    readings = station_readings(feed).where(is_plausible())
+    app.write(DROPS, _follow_stations(readings, _spot_drops, "level double", "level_before double"))
+
+
+def _notify(arrivals: np.ndarray, _volumes: np.ndarray, state: tuple | None, cooldown: int):
+    """Jump from one notification to the next by binary search, counting the alerts in between."""
+    quiet_until, suppressed = state or (arrivals[0], 0)
+    notified = [-1 - suppressed]
+    while (index := max(np.searchsorted(arrivals, quiet_until), notified[-1] + 1)) < len(arrivals):
+        notified.append(index)
+        quiet_until = arrivals[index] + cooldown
+    state = (int(quiet_until), int(len(arrivals) - notified[-1] - 1))
+    return notified[1:], np.diff(notified) - 1, state
+
+
+def _spot_drops(_arrivals: np.ndarray, volumes: np.ndarray, state: tuple | None):
+    """A station's first reading sets its level, and so is never a drop itself."""
+    series = pd.Series(np.concatenate([state or volumes[:1], volumes]), dtype=float)
+    levels = series.ewm(alpha=SMOOTHING, adjust=False).mean().to_numpy()
+    before = levels[:-1]
+    dropped = np.flatnonzero((before >= MIN_LEVEL) & (volumes < DROP_SHARE * before))
+    return dropped, before[dropped], (float(levels[-1]),)
+
+
+def _follow_stations(readings: DataFrame, rule: Callable, state_type: str, finding: str) -> DataFrame:
+    """Keep the readings that `rule` picks, with one more column declared by `finding`.
+
+    The rule gets a station's arrivals and volumes, ordered by arrival and then by line, and its
+    state or None. It returns the positions it picks, a finding for each, and the new state.
+    """
+    finding_name = finding.split()[0]
+
+    def follow(key: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(chunks)
+        lines, arrivals, volumes = (rows[name].to_numpy() for name in ("line_id", "at", "volume"))
+        order = np.lexsort((lines, arrivals))
+        positions, findings, new_state = rule(arrivals[order], volumes[order], state.getOption)
+        state.update(new_state)
+        if len(positions):
+            yield rows.iloc[order[positions]].assign(**{finding_name: findings})
+
+    narrow = readings.select("line_id", "station_id", clock.micros("arrival_ts").alias("at"), "volume")
+    picked = narrow.groupBy("station_id").applyInPandasWithState(
+        follow,
+        f"line_id bigint, station_id bigint, at bigint, volume int, {finding}",
+        state_type,
+        "append",
+        GroupStateTimeout.NoTimeout,
+    )
+    return picked.withColumn("at", clock.from_micros("at")).withColumnRenamed("at", "arrival_ts")
+
+
+def stream_alert_cooldown(
+    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+) -> DataFrame:
+    """Notify operators of congestion at most once per station every 15 minutes."""
+    return replay.run_feed(spark, data_dir, start_notifications).read(NOTIFICATIONS)
+
+
+def stream_sudden_drops(spark: SparkSession, data_dir: str, replay: Replay = Replay()) -> DataFrame:
+    """Spot possible blockages: readings below half of the station's smoothed recent volume."""
+    return replay.run_feed(spark, data_dir, start_drops).read(DROPS)

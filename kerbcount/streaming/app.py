@@ -19,6 +19,7 @@ from kerbcount.operators.feed import BATCH_SECONDS
 from kerbcount.sources.versioned import AppendTable, KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
+Start = Callable[["StreamApp", DataFrame], None]
 
 
 @dataclass(frozen=True)

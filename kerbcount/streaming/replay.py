@@ -15,11 +15,9 @@ from pyspark.sql import functions as F
 from kerbcount.functions import clock
 from kerbcount.sources.storage import make_folder, move, scratch_folder, work_folder
 from kerbcount.sources.tables import read_table
-from kerbcount.streaming.app import StreamApp, query_settings
+from kerbcount.streaming.app import Start, StreamApp, query_settings
 from kerbcount.streaming.lines import as_feed, with_ticks
 
-Start = Callable[[StreamApp, DataFrame], None]
-
 # Between two stretches there is nothing to wait for, so Spark's extra batches that only apply the
 # watermark would double the work.
 _REPLAY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}

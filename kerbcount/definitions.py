@@ -28,7 +28,12 @@ def defined_jobs() -> list[str]:
 
 def definition(job: str) -> str:
     """One self-contained statement over the input tables that gives the job's result."""
-    statement = f"SELECT * FROM (\n{_read(job)})"
+    return with_shared_relations(_read(job))
+
+
+def with_shared_relations(sql: str) -> str:
+    """Put the shared relations that a statement uses in front of it."""
+    statement = f"SELECT * FROM (\n{sql})"
     relations: list[str] = []
     for name in reversed(_SHARED):
         if re.search(rf"\b{name}\b", "\n".join([*relations, statement])):

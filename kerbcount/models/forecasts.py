@@ -8,7 +8,7 @@ archive names one only on the day itself.
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -74,7 +74,7 @@ def predict_congestion(readings: DataFrame, output: str, test_start: date = TEST
                 features.alias("features"),
             )
         )
-        examples = materialize(examples, scratch).withColumn("features", array_to_vector("features"))
+        examples = materialize(examples, scratch)
         is_test = is_test_hour(test_start)
         scored = _classify(examples.where(~is_test), examples.where(is_test), f"{output}/model")
         columns = ["station_id", "hour", "congested", "probability", "yardstick"]
@@ -85,10 +85,14 @@ def _classify(training: DataFrame, test: DataFrame, model_path: str) -> DataFram
     """Add `probability` to the test rows; with nothing to learn from it is the yardstick's."""
     if training.isEmpty():
         return test.withColumn("probability", F.col("yardstick"))
-    labelled = training.select("features", F.col("congested").cast("double").alias("label"))
-    classifier = LogisticRegression(regParam=1e-4).fit(labelled)
+    labelled = training.select(array_to_vector("features"), F.col("congested").cast("double"))
+    classifier = LogisticRegression(regParam=1e-4).fit(labelled.toDF("features", "label"))
     classifier.write().overwrite().save(f"{model_path}/classifier")
-    return classifier.transform(test).withColumn("probability", vector_to_array("probability")[1])
+
+    # Not `transform`: it ships the training summary and with it the session, which Spark 4.1
+    # cannot serialize once any job in that session has observed metrics.
+    terms = [F.col("features")[i] * float(w) for i, w in enumerate(classifier.coefficients)]
+    return test.withColumn("probability", 1 / (1 + F.exp(-sum(terms, classifier.intercept))))
 
 
 def _with_recent_levels(readings: DataFrame, output: str, test_start: date, scratch: str) -> DataFrame:

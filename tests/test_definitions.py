@@ -1,0 +1,39 @@
+"""Every job with an exact result gives what its SQL definition gives."""
+
+import inspect
+
+import pytest
+
+from kerbcount.catalog import jobs
+from kerbcount.definitions import defined_jobs, definition
+from kerbcount.streaming.replay import Replay
+from tests.support import assert_same_table, query
+
+
+def run(name, spark, data_dir, replay):
+    job = jobs()[name]
+    is_stream = "replay" in inspect.signature(job).parameters
+    return job(spark, data_dir, replay) if is_stream else job(spark, data_dir)
+
+
+@pytest.mark.parametrize("name", defined_jobs())
+def test_on_sample_tables(spark, sample_dir, name):
+    result = run(name, spark, sample_dir, Replay(min_batches=1))
+    assert_same_table(result, query(sample_dir, definition(name)))
+
+
+@pytest.mark.parametrize("name", defined_jobs())
+def test_on_awkward_tables_with_streams_cut_and_restarted(spark, awkward_dir, name):
+    result = run(name, spark, awkward_dir, Replay(min_batches=4, restart_after=[2]))
+    expected = query(awkward_dir, definition(name))
+    assert expected.num_rows > 0
+    assert_same_table(result, expected)
+
+
+@pytest.mark.parametrize("name", jobs())
+def test_on_empty_tables(spark, empty_dir, name):
+    result = run(name, spark, empty_dir, Replay(min_batches=1))
+    if name in defined_jobs():
+        assert_same_table(result, query(empty_dir, definition(name)))
+    else:
+        assert result.isEmpty()

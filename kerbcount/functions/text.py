@@ -15,9 +15,13 @@ _DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 _DATE_TIME = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} ([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 
 
-def trim(text: Column | str, characters: str = PADDING) -> Column:
-    """Strip both ends of `characters`, by default everything up to U+0020."""
-    return F.btrim(text, F.lit(characters))
+def trim(text: Column) -> Column:
+    """Strip both ends of everything up to U+0020.
+
+    Nearly all text is clean, and a look at its first and last byte is much cheaper than trimming.
+    """
+    is_clean = (text >= "!") & (F.substring(text.cast("binary"), -1, 1) >= F.lit(b"!"))
+    return F.when(is_clean, text).otherwise(F.btrim(text, F.lit(PADDING)))
 
 
 def to_int(text: Column, padded: bool = False) -> Column:
@@ -41,7 +45,7 @@ def hour_label(date_time: Column | str) -> Column:
     return F.when(digits.rlike(r"\A[0-9]{2}\z"), digits)
 
 
-def evaluated_once(value: Column) -> Column:
+def evaluated_once(value: Column | str) -> Column:
     """Keep later filters from repeating the work behind `value`.
 
     Spark copies a column's expression into any filter on it, which would split and match every

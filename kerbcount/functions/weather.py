@@ -5,7 +5,7 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from kerbcount.functions.text import PADDING, trim
+from kerbcount.functions.text import PADDING
 
 # The conditions that stations report, in their proper spelling.
 CONDITIONS = (
@@ -36,13 +36,14 @@ def is_valid(measure: str) -> Column:
     return F.coalesce(F.col(measure).between(*VALID_RANGES[measure]), F.lit(False))
 
 
-def known_condition(label: Column | str) -> Column:
+def known_condition(label: Column) -> Column:
     """Fold a padded or miscased label into its condition, or into "Missing" or "Other".
 
     Only ASCII letters are folded, so look-alikes such as the kelvin sign stay "Other".
     """
-    bare = trim(label, PADDING + "\N{NO-BREAK SPACE}")
+    bare = F.btrim(F.coalesce(label, F.lit("")), F.lit(PADDING + "\N{NO-BREAK SPACE}"))
     folded = F.translate(bare, string.ascii_uppercase, string.ascii_lowercase)
     names = {"": "Missing"} | {name.lower(): name for name in CONDITIONS}
     spelling = F.create_map(*[F.lit(text) for pair in names.items() for text in pair])
-    return F.coalesce(F.try_element_at(spelling, F.coalesce(folded, F.lit(""))), F.lit("Other"))
+    respelled = F.coalesce(F.try_element_at(spelling, folded), F.lit("Other"))
+    return F.when(label.isin(*CONDITIONS), label).otherwise(respelled)

@@ -35,9 +35,9 @@ def damped(surprise: Column) -> Column:
     return _clamp(surprise, -_LARGEST_ORDINARY_SURPRISE, _LARGEST_ORDINARY_SURPRISE)
 
 
-def condition_number(label: Column | str) -> Column:
+def condition_number(label: str) -> Column:
     """The place of a weather label among the known conditions, from 1; 0 for any other."""
-    return F.array_position(F.lit(list(CONDITIONS)), known_condition(label)).cast("int")
+    return F.array_position(F.lit(list(CONDITIONS)), known_condition(F.col(label))).cast("int")
 
 
 def model_hours(readings: DataFrame) -> DataFrame:

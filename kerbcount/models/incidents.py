@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
 from kerbcount.functions.measures import is_plausible
-from kerbcount.models.features import from_log, to_log
+from kerbcount.models.features import condition_number, from_log, to_log
 from kerbcount.models.volume import VolumeModel
 from kerbcount.operators.archive import filled
 from kerbcount.sources.storage import work_folder
@@ -95,7 +95,7 @@ def _summarize_periods(feed: DataFrame) -> DataFrame:
         F.count(count).alias("plausible"),
         F.avg(count).alias("volume"),
         F.when(F.min(count) == F.max(count), F.min(count)).alias("constant"),
-        F.max_by("weather", "arrival_ts").alias("weather"),
+        F.max(condition_number("weather")).alias("condition"),
     )
     return periods.where(F.col("readings") > 0)
 
@@ -107,7 +107,7 @@ def _compare_with_model(periods: DataFrame, model: VolumeModel) -> DataFrame:
     )
     surprise = to_log(F.col("volume")) - F.col("expected")
     scored = model.score_readings(timed).withColumns({"surprise": surprise, "is_new": F.lit(True)})
-    return scored.drop("window", "arrival_ts", "weather")
+    return scored.drop("window", "arrival_ts")
 
 
 def _compare_with_own_past(periods: DataFrame) -> DataFrame:

@@ -84,16 +84,12 @@ class VolumeModel:
         return self._with_profile(hours).withColumn("expected", expected).drop("profile")
 
     def score_readings(self, readings: DataFrame) -> DataFrame:
-        """Add the `expected` log volume, and its part `weather_effect`, to live readings.
+        """Add the `expected` log volume, and its part `weather_effect`, for an `arrival_ts`.
 
         The profile is interpolated between full hours. Nothing on the feed marks a holiday, so
         every day is taken to be an ordinary one.
         """
-        features = {
-            "hour": clock.hour_number("arrival_ts"),
-            "condition": condition_number("weather"),
-            "is_holiday": F.lit(False),
-        }
+        features = {"hour": clock.hour_number("arrival_ts"), "is_holiday": F.lit(False)}
         hour, elapsed = F.col("hour"), F.minute("arrival_ts") / 60
         level = (1 - elapsed) * self._in_any_weather(hour) + elapsed * self._in_any_weather(hour + 1)
         weather = self.effects.weather()
@@ -125,7 +121,8 @@ def backtest_volumes(readings: DataFrame, output: str, test_start: date = TEST_S
 def start_scoring(app: StreamApp, feed: DataFrame, model_path: str) -> None:
     """Store every plausible reading with the `expected_volume` that the saved model gives it."""
     model = VolumeModel.load(app.spark, model_path)
-    scored = model.score_readings(parse_wire(feed).where(is_plausible()))
+    readings = parse_wire(feed).where(is_plausible())
+    scored = model.score_readings(readings.withColumn("condition", condition_number("weather")))
     expected_volume = from_log(F.col("expected")).alias("expected_volume")
     app.write(SCORED_READINGS, scored.select("line_id", "station_id", "volume", expected_volume))
 

@@ -19,12 +19,12 @@ BATCH_SECONDS = 5
 
 def is_blank() -> Column:
     """Whether `value` is null or nothing but padding."""
-    return F.col("value").isNull() | (trim("value") == "")
+    return F.coalesce(trim(F.col("value")) == "", F.lit(True))
 
 
 def is_skipped() -> Column:
     """Whether the validator passes over `value` in silence: it is blank or a # comment."""
-    return is_blank() | trim("value").startswith("#")
+    return F.coalesce(F.substring(trim(F.col("value")), 1, 1).isin("", "#"), F.lit(True))
 
 
 def drop_blank_lines(lines: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def drop_blank_lines(lines: DataFrame) -> DataFrame:
 
 def drop_comments(lines: DataFrame) -> DataFrame:
     """All lines but blanks and comments, with `value` trimmed."""
-    return lines.where(~is_skipped()).withColumn("value", trim("value"))
+    return lines.where(~is_skipped()).withColumn("value", trim(F.col("value")))
 
 
 def with_wire_fields(lines: DataFrame) -> DataFrame:

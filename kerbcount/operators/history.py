@@ -54,7 +54,8 @@ def report_volumes(lines: DataFrame) -> DataFrame:
 
 def hour_volumes(lines: DataFrame) -> DataFrame:
     """`hour_label` and `volume` of every line that has both."""
-    return report_volumes(lines).where(F.col("hour_label").isNotNull()).drop("weather")
+    volumes = report_volumes(lines).withColumn("hour_label", text.evaluated_once("hour_label"))
+    return volumes.where(F.col("hour_label").isNotNull()).drop("weather")
 
 
 def weather_volumes(lines: DataFrame) -> DataFrame:

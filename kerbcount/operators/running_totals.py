@@ -18,4 +18,6 @@ def with_running_totals(rows: DataFrame, time: str, totals: Mapping[str, str]) -
     daily = rows.groupBy("day").agg(*[F.sum(part).alias(name) for name, part in totals.items()])
     before = [F.coalesce(F.sum(name).over(earlier_days), F.lit(0)).alias(name) for name in totals]
     running = {name: F.col(name) + F.sum(part).over(day_so_far) for name, part in totals.items()}
-    return rows.join(daily.select("day", *before), "day").withColumns(running).drop("day")
+
+    # An inner join would add a null filter to one side, and Spark would then compute `rows` twice.
+    return rows.join(daily.select("day", *before), "day", "left").withColumns(running).drop("day")

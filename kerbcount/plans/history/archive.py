@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from kerbcount.functions.text import evaluated_once
 from kerbcount.operators.archive import filled
 from kerbcount.operators.history import type_history
 from kerbcount.plans.history.ingest import quarantine
@@ -61,7 +62,7 @@ class Archive:
 def _require_key(typed: DataFrame) -> DataFrame:
     no_station = F.when(F.col("station_id").isNull(), "The upload names no station")
     no_time = F.when(F.col("observed_ts").isNull(), "date_time is not a real date and time")
-    return typed.withColumn("error", F.coalesce("error", no_station, no_time))
+    return typed.withColumn("error", evaluated_once(F.coalesce("error", no_station, no_time)))
 
 
 def _newest_uploads(typed: DataFrame) -> DataFrame:

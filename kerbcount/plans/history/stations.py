@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbcount.functions.measures import truncated_mean
-from kerbcount.functions.text import hour_label
+from kerbcount.functions.text import evaluated_once, hour_label
 from kerbcount.operators.archive import filled
 from kerbcount.operators.averages import average_by, extremes
 from kerbcount.operators.feed import parse_wire
@@ -48,7 +48,9 @@ def combine_history_and_feed(history_lines: DataFrame, feed_lines: DataFrame) ->
     keys = ["station_id", "hour_label"]
     past = hour_volumes(history_lines).select(*keys, F.col("volume").alias("past"))
     live = parse_wire(feed_lines).select(
-        "station_id", hour_label("date_time").alias("hour_label"), F.col("volume").alias("live")
+        "station_id",
+        evaluated_once(hour_label("date_time")).alias("hour_label"),
+        F.col("volume").alias("live"),
     )
     stacked = filled(past.unionByName(live, allowMissingColumns=True), *keys)
     return stacked.groupBy(*keys).agg(

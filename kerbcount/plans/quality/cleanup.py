@@ -19,20 +19,26 @@ def consolidate(readings: DataFrame) -> DataFrame:
     key = ["station_id", "date_time"]
     volume = F.col("traffic_volume")
     variants = filled(readings, *key).groupBy(*key, volume, "weather_main").count()
-    same_volume = Window.partitionBy(*key).orderBy(volume).rangeBetween(0, 0)
-    votes = F.when(volume.isNotNull(), F.struct(F.sum("count").over(same_volume), volume))
-    return variants.withColumn("votes", votes).groupBy(*key).agg(
-        F.sum("count").alias("source_rows"),
-        F.sort_array(F.collect_set("weather_main")).alias("weathers"),
-        F.max_by(volume, "votes").alias("volume"),
-        F.coalesce(F.min(volume) < F.max(volume), F.lit(False)).alias("has_conflict"),
+
+    # Windows rather than a second aggregation, which is slow at collecting very many small sets.
+    by_volume = Window.partitionBy(*key).orderBy(volume)
+    record = by_volume.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    votes = F.when(volume.isNotNull(), F.sum("count").over(by_volume.rangeBetween(0, 0)))
+    merged = variants.withColumn("votes", votes).select(
+        *key,
+        F.sum("count").over(record).alias("source_rows"),
+        F.sort_array(F.collect_set("weather_main").over(record)).alias("weathers"),
+        F.max_by(volume, F.struct("votes", volume)).over(record).alias("volume"),
+        (~F.min(volume).over(record).eqNullSafe(F.max(volume).over(record))).alias("has_conflict"),
+        F.row_number().over(by_volume).alias("variant"),
     )
+    return merged.where(F.col("variant") == 1).drop("variant")
 
 
 def average_by_condition(readings: DataFrame) -> DataFrame:
     """Average volume per known condition. Each spelling is cleaned once, not once per reading."""
     spellings = totals_by(counts(readings), "weather_main")
-    return spellings.groupBy(known_condition("weather_main").alias("weather")).agg(
+    return spellings.groupBy(known_condition(F.col("weather_main")).alias("weather")).agg(
         F.count("weather_main").alias("spellings"),
         F.sum("records").alias("records"),
         mean_of_totals(F.sum("total_volume"), F.sum("records")).alias("avg_volume"),

@@ -54,6 +54,8 @@ class Receiver:
     def run(self, spark: SparkSession, gateways: Sequence[Gateway], folder: str) -> int:
         """Land lines in `folder` until all gateways are given up; returns how many there were."""
         make_folder(spark, folder)
+        if not gateways:
+            return 0
         uri = qualified(spark, folder).replace("s3a://", "s3://", 1)
 
         def receive(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -25,6 +25,9 @@ _REPLAY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
 # How far the clock runs on after the last line in order to close every window.
 _RUN_OUT = 365 * clock.DAY
 
+# A batch gets one file per core, unless that would make the files smaller than this.
+_MIN_ROWS_PER_FILE = 20_000
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -34,7 +37,7 @@ class Replay:
         folder: where the queries keep state and results; by default a new folder.
         min_batches: the least number of micro-batches.
         rows_per_batch: the average size above which the feed is cut into more of them.
-        restart_after: numbers of delivered batches after which the queries are stopped and resumed.
+        restart_after: numbers of delivered batches after which the queries stop and resume.
         echo: is also handed every message.
     """
 
@@ -51,20 +54,20 @@ class Replay:
         and sessions that are still open have been emitted.
         """
         spark = lines.sparkSession
-        app = StreamApp(spark, self.folder or work_folder(spark, "stream"), 0, self.echo)
+        folder = self.folder or work_folder(spark, "stream")
+        app = StreamApp(spark, folder, trigger_seconds=0, echo=self.echo)
         with scratch_folder(spark, "replay") as scratch, app:
-            staged, batches = self._cut(lines, close_windows)
-            staged.write.partitionBy("batch").parquet(f"{scratch}/staged")
-            make_folder(spark, f"{scratch}/inbox")
-            inbox = spark.readStream.schema(staged.drop("batch").schema).parquet(
-                f"{scratch}/inbox", recursiveFileLookup=True
-            )
+            staged, inbox = f"{scratch}/staged", f"{scratch}/inbox"
+            batches = self._stage(lines, staged, close_windows)
+            make_folder(spark, inbox)
+            reader = spark.readStream.schema(f"{lines.schema.toDDL()}, is_tick boolean")
+            feed = as_feed(reader.parquet(inbox, recursiveFileLookup=True), lateness_seconds=1)
             for batch in range(batches):
                 if batch == 0 or batch in self.restart_after:
                     app.stop()
                     with query_settings(spark, _REPLAY_SETTINGS):
-                        start(app, as_feed(inbox, lateness_seconds=1))
-                move(spark, f"{scratch}/staged/batch={batch}", f"{scratch}/inbox/{batch}")
+                        start(app, feed)
+                move(spark, f"{staged}/batch={batch}", f"{inbox}/{batch}")
                 app.catch_up()
         return app
 
@@ -74,14 +77,16 @@ class Replay:
         """`run` on the stored sensor feed."""
         return self.run(read_table(spark, data_dir, "feed_lines"), start, close_windows)
 
-    def _cut(self, lines: DataFrame, close_windows: bool) -> tuple[DataFrame, int]:
-        """The lines and one tick per batch, numbered by `batch`; and the number of batches."""
+    def _stage(self, lines: DataFrame, folder: str, close_windows: bool) -> int:
+        """Write the lines and one tick per batch, partitioned by `batch`; returns their number."""
+        spark = lines.sparkSession
         first, last, rows = lines.agg(
             F.coalesce(clock.micros(F.min("arrival_ts")), F.lit(0)),
             F.coalesce(clock.micros(F.max("arrival_ts")), F.lit(0)),
             F.count("*"),
         ).first()
         batches = max(self.min_batches, math.ceil(rows / self.rows_per_batch))
+        files = batches * spark.sparkContext.defaultParallelism
         length = (last - first) // batches + 1
         tick = F.least(first + F.col("batch") * length, F.lit(last))
         if close_windows:
@@ -89,7 +94,11 @@ class Replay:
             tick = F.when(F.col("batch") >= batches - 1, last + _RUN_OUT).otherwise(tick)
             batches += 1
 
-        ticks = lines.sparkSession.range(0, batches, numPartitions=1).toDF("batch")
-        batch = clock.floor_div(clock.micros("arrival_ts") - first, length)
-        numbered = lines.withColumn("batch", batch)
-        return with_ticks(numbered, ticks.withColumn("arrival_ts", clock.from_micros(tick))), batches
+        ticks = spark.range(0, batches, numPartitions=1).toDF("batch")
+        staged = with_ticks(
+            lines.withColumn("batch", clock.floor_div(clock.micros("arrival_ts") - first, length)),
+            ticks.withColumn("arrival_ts", clock.from_micros(tick)),
+        )
+        writer = staged.write.option("maxRecordsPerFile", max(rows // files, _MIN_ROWS_PER_FILE))
+        writer.partitionBy("batch").parquet(folder)
+        return batches

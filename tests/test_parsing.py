@@ -98,7 +98,7 @@ def test_weather_labels_fold_in_ascii_only(spark):
         ("\t", "Missing"),
         (None, "Missing"),
     ]
-    folded = lines_of(spark, cases).select("n", known_condition("value"))
+    folded = lines_of(spark, cases).select("n", known_condition(F.col("value")))
     assert rows(folded) == [(n, case[1]) for n, case in enumerate(cases)]
 
 

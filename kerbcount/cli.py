@@ -5,7 +5,7 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from kerbcount.catalog import jobs
@@ -98,15 +98,25 @@ def _replay_history(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def _run(spark: SparkSession, arguments: Arguments) -> None:
-    """Run any job on the input tables, and show its result or store it in a new folder."""
-    job = jobs()[arguments.job]
-    if not arguments.output:
-        job(spark, arguments.data_dir).show(truncate=False)
-        return
-    stored = f"{arguments.output}/stored"
-    places = {"output": stored, "replay": Replay(stored)}
-    options = {name: places[name] for name in inspect.signature(job).parameters if name in places}
-    job(spark, arguments.data_dir, **options).write.parquet(f"{arguments.output}/result")
+    """Run any job on the input tables, and show its result or write it as Parquet."""
+    job, folder = jobs()[arguments.job], arguments.folder
+    places = {"output": folder, "runner": Replay(folder), "replay": Replay(folder)}
+    options = {name: place for name, place in places.items() if _takes(job, name)}
+    result = job(spark, arguments.data_dir, **options)
+    if arguments.result:
+        result.write.parquet(arguments.result)
+    else:
+        result.show(truncate=False)
+
+
+def _follow(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a streaming job on a growing folder of landed feed lines, until interrupted."""
+    app = StreamApp(spark, arguments.checkpoint, echo=_echo(arguments))
+    jobs()[arguments.job](spark, arguments.data_dir, live.Follow(arguments.feed_folder, app))
+
+
+def _takes(job: Callable, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
 
 
 def _live_app(spark: SparkSession, arguments: Arguments, batch_seconds: int) -> StreamApp:
@@ -118,7 +128,7 @@ def _echo(arguments: Arguments) -> Callable[[str], None] | None:
     return None if arguments.quiet else lambda message: print(message + "\n", end="", flush=True)
 
 
-def _summary(function: Callable[..., DataFrame | None]) -> str:
+def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
@@ -157,12 +167,18 @@ def _parser() -> argparse.ArgumentParser:
         resumable.add_argument(
             "--checkpoint", help="folder for state and results; default: under spark.checkpoint.dir"
         )
-    for talking in (monitor, validated, backfill):
-        talking.add_argument("--quiet", action="store_true", help="store messages without printing")
 
     commands.add_parser("jobs", help="List the jobs that `run` accepts.")
-    run = command("run", _run)
-    run.add_argument("job", choices=jobs(), metavar="job")
-    run.add_argument("data_dir", help="the folder with the input tables")
-    run.add_argument("--output")
+    run, follow = command("run", _run), command("follow", _follow)
+    streams = [name for name, job in jobs().items() if _takes(job, "runner")]
+    for job_command, names in [(run, jobs()), (follow, streams)]:
+        job_command.add_argument("job", choices=names, metavar="job")
+        job_command.add_argument("data_dir", help="the folder with the input tables")
+    run.add_argument("--folder", help="where the job keeps its tables; use it again to continue")
+    run.add_argument("--result", help="a new folder for the result")
+    follow.add_argument("feed_folder", help="Parquet files with the layout of feed_lines")
+    follow.add_argument("checkpoint", help="folder for state and results")
+
+    for talking in (monitor, validated, backfill, follow):
+        talking.add_argument("--quiet", action="store_true", help="store messages without printing")
     return parser

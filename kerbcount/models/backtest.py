@@ -42,8 +42,9 @@ def report_backtest(
     The tables `predictions` and `errors` under `output` are replaced. Returns the first of them,
     with `hour` turned into `hour_start`.
     """
-    timed = scored.withColumn("hour", clock.hour_start("hour"))
-    stored = store(timed.withColumnRenamed("hour", "hour_start"), f"{output}/predictions", "overwrite")
+    renamed = scored.withColumnRenamed("hour", "hour_start")
+    timed = renamed.withColumn("hour_start", clock.hour_start("hour_start"))
+    stored = store(timed, f"{output}/predictions", "overwrite")
     actual = F.col(truth).cast("double")
     errors = stored.agg(
         F.count("*").alias("test_rows"),

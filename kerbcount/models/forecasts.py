@@ -31,7 +31,8 @@ DAY_TO_DAY_CARRY = 0.5
 def forecast_days(readings: DataFrame, output: str, test_start: date = TEST_START) -> DataFrame:
     """Forecast, as of midnight, every hour from `test_start` that was also counted a day before."""
     same_hour = Window.partitionBy("station_id", clock.hour_of_day("hour")).orderBy("hour")
-    yesterday = Window.partitionBy("station_id").orderBy(clock.day_number("hour")).rangeBetween(-1, -1)
+    by_day = Window.partitionBy("station_id").orderBy(clock.day_number("hour"))
+    yesterday = by_day.rangeBetween(-1, -1)
     with scratch_folder(readings.sparkSession, "forecast") as scratch:
         hours = _with_recent_levels(readings, output, test_start, scratch).withColumns(
             {
@@ -52,7 +53,9 @@ def forecast_days(readings: DataFrame, output: str, test_start: date = TEST_STAR
         return report_backtest(forecasts, output, "volume", "forecast_volume")
 
 
-def predict_congestion(readings: DataFrame, output: str, test_start: date = TEST_START) -> DataFrame:
+def predict_congestion(
+    readings: DataFrame, output: str, test_start: date = TEST_START
+) -> DataFrame:
     """The probability of congestion for every hour from `test_start` that follows a counted hour.
 
     A logistic regression weighs the usual volume of the hour, if the weather holds, against how far
@@ -77,8 +80,8 @@ def predict_congestion(readings: DataFrame, output: str, test_start: date = TEST
         examples = materialize(examples, scratch)
         is_test = is_test_hour(test_start)
         scored = _classify(examples.where(~is_test), examples.where(is_test), f"{output}/model")
-        columns = ["station_id", "hour", "congested", "probability", "yardstick"]
-        return report_backtest(scored.select(*columns), output, "congested", "probability", _squared)
+        scored = scored.drop("features")
+        return report_backtest(scored, output, "congested", "probability", loss=_squared)
 
 
 def _classify(training: DataFrame, test: DataFrame, model_path: str) -> DataFrame:
@@ -95,7 +98,9 @@ def _classify(training: DataFrame, test: DataFrame, model_path: str) -> DataFram
     return test.withColumn("probability", 1 / (1 + F.exp(-sum(terms, classifier.intercept))))
 
 
-def _with_recent_levels(readings: DataFrame, output: str, test_start: date, scratch: str) -> DataFrame:
+def _with_recent_levels(
+    readings: DataFrame, output: str, test_start: date, scratch: str
+) -> DataFrame:
     """Split each hour's log volume into `calendar`, `weather_effect` and the station's `level`.
 
     `usual` is that level on recent days, null on the first; `surprise` is the difference from it.
@@ -108,10 +113,11 @@ def _with_recent_levels(readings: DataFrame, output: str, test_start: date, scra
     calendar, weather = effects.calendar(F.col("hour")), effects.weather()
     level = to_log(F.col("volume")) - calendar - weather
     same_slot = Window.partitionBy("station_id", profile_hour(F.col("hour"))).orderBy("hour")
+    recent_days = same_slot.rowsBetween(-RECENT_DAYS, -1)
     return (
         hours.repartition("station_id")
         .withColumns({"calendar": calendar, "weather_effect": weather, "level": level})
-        .withColumn("usual", F.percentile("level", 0.5).over(same_slot.rowsBetween(-RECENT_DAYS, -1)))
+        .withColumn("usual", F.percentile("level", 0.5).over(recent_days))
         .withColumn("surprise", damped(F.col("level") - F.col("usual")))
     )
 

@@ -2,11 +2,11 @@
 
 Every ten minutes, each station's traffic is compared with what the volume model expects, and that
 ratio with the station's own ratio over the last hours. The second step takes out what the model
-cannot know: growth since the archive, a recalibrated counter or a new station. A period that then
-falls short gets the first of these causes that fits.
+cannot know: growth since the archive, a recalibrated counter or a new station. A period that is not
+normal gets the first of these causes that fits.
 
     sensor_fault   most counts are impossible, or the counter is stuck or has long been dead
-    weather        the shortfall is no more than the reported weather explains
+    weather        traffic falls short, but by no more than the reported weather explains
     area_wide      the rest of the district is as quiet, as on a holiday
     closure        no vehicle passes any more
     blockage       some do, as past a crash
@@ -14,7 +14,7 @@ falls short gets the first of these causes that fits.
 Only the last two are incidents.
 """
 
-import functools
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -26,154 +26,159 @@ from kerbcount.models.volume import VolumeModel
 from kerbcount.operators.archive import filled
 from kerbcount.sources.storage import work_folder
 from kerbcount.sources.tables import read_table
-from kerbcount.streaming.app import Output, StreamApp, persisted
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.lines import readings_and_ticks
 from kerbcount.streaming.replay import Replay
+from kerbcount.streaming.rules import StationRule
 
-PERIOD_MINUTES = 10
+PERIOD = 10 * clock.MINUTE
 REMEMBERED_PERIODS = 24
 
-# Traffic falls short below this share of normal, on a road that normally carries this many
+# Traffic falls short below this share of normal, on a road that normally carries at least this many
 # vehicles per hour.
 SHORTFALL_SHARE = 0.6
 MIN_NORMAL_VOLUME = 200
 
-# The least evidence for a verdict: readings of a period, identical counts, and stations of an area.
+# The least evidence for a verdict: readings in a period, identical counts, stations in a district.
 MIN_READINGS = 2
 MIN_STUCK_READINGS = 5
-MIN_AREA_STATIONS = 5
+MIN_DISTRICT_STATIONS = 5
 
 INCIDENT_CAUSES = ("closure", "blockage")
 
 ANOMALIES = Output("anomalies")
-RECENT_PERIODS = Output("recent_periods", key=("station_id",))
 
-_REMEMBERED = ["period", "surprise", "readings", "constant"]
-
-
-def start_detection(app: StreamApp, feed: DataFrame, stations: DataFrame, model_path: str) -> None:
-    """As each period ends, store the stations that were not normal in it, with the `cause`."""
-    model = VolumeModel.load(app.spark, model_path)
-    anomalies, memory = app.table(ANOMALIES), app.table(RECENT_PERIODS)
-    districts = stations.select("station_id", F.coalesce("district", F.lit("")).alias("district"))
-
-    def judge(closed: DataFrame, version: int) -> None:
-        periods = _compare_with_model(closed, model)
-        if memory.last_version(before=version) is not None:
-            earlier = memory.read(before=version).select("station_id", F.inline("periods"))
-            periods = periods.unionByName(earlier, allowMissingColumns=True)
-        with persisted(_compare_with_own_past(periods)) as periods:
-            new = periods.where("is_new").join(districts, "station_id", "left")
-            anomalies.write(_find_causes(new.fillna({"district": ""})), version)
-            memory.write(_latest_periods(periods), version)
-
-    app.each_batch(ANOMALIES.name, _summarize_periods(feed), judge)
-
-
-def read_events(app: StreamApp) -> DataFrame:
-    """Merge a station's successive periods with the same cause into events."""
-    in_order = Window.partitionBy("station_id", "cause").orderBy("period")
-    runs = app.read(ANOMALIES).withColumn("run", F.col("period") - F.row_number().over(in_order))
-    length = PERIOD_MINUTES * clock.MINUTE
-    events = runs.groupBy("station_id", "cause", "run").agg(
-        F.col("cause").isin(*INCIDENT_CAUSES).alias("is_incident"),
-        clock.from_micros(F.min("period") * length).alias("start_ts"),
-        clock.from_micros((F.max("period") + 1) * length).alias("end_ts"),
-        F.sum("readings").alias("readings"),
-        F.avg("volume").alias("observed_volume"),
-        F.avg("normal_volume").alias("normal_volume"),
-    )
-    return events.drop("run")
-
-
-def _summarize_periods(feed: DataFrame) -> DataFrame:
-    """Reduce readings to one row per station and period before anything is joined to them."""
-    count = F.when(is_plausible(), F.col("volume"))
-    readings = readings_and_ticks(feed, F.col("station_id").isNotNull())
-    periods = readings.groupBy("station_id", F.window("event_time", f"{PERIOD_MINUTES} minutes")).agg(
-        F.count("volume").alias("readings"),
-        F.count(count).alias("plausible"),
-        F.avg(count).alias("volume"),
-        F.when(F.min(count) == F.max(count), F.min(count)).alias("constant"),
-        F.max(condition_number("weather")).alias("condition"),
-    )
-    return periods.where(F.col("readings") > 0)
-
-
-def _compare_with_model(periods: DataFrame, model: VolumeModel) -> DataFrame:
-    start, length = F.unix_micros("window.start"), PERIOD_MINUTES * clock.MINUTE
-    timed = periods.withColumns(
-        {"period": clock.floor_div(start, length), "arrival_ts": clock.from_micros(start + length // 2)}
-    )
-    surprise = to_log(F.col("volume")) - F.col("expected")
-    scored = model.score_readings(timed).withColumns({"surprise": surprise, "is_new": F.lit(True)})
-    return scored.drop("window", "arrival_ts")
-
-
-def _compare_with_own_past(periods: DataFrame) -> DataFrame:
-    in_order = Window.partitionBy("station_id").orderBy("period")
-    usual_surprise = F.percentile("surprise", 0.5).over(in_order.rowsBetween(-REMEMBERED_PERIODS, -1))
-    same_before = F.when(
-        F.lag("constant").over(in_order) == F.col("constant"), F.lag("readings").over(in_order)
-    )
-    later = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return periods.withColumns(
-        {
-            "usual_surprise": usual_surprise,
-            "identical": F.col("readings") + F.coalesce(same_before, F.lit(0)),
-            "age": F.count("*").over(later) - F.row_number().over(in_order),
-        }
-    )
-
-
-def _latest_periods(periods: DataFrame) -> DataFrame:
-    """The new memory of every station that has a new period."""
-    stations = periods.where(F.col("age") < REMEMBERED_PERIODS).groupBy("station_id").agg(
-        F.collect_list(F.struct(*_REMEMBERED)).alias("periods"), F.bool_or("is_new").alias("changed")
-    )
-    return stations.where("changed").drop("changed")
-
-
-def _find_causes(periods: DataFrame) -> DataFrame:
-    change = F.col("surprise") - F.col("usual_surprise")
-    areas = periods.groupBy("district", "period").agg(
-        F.when(F.count(change) >= MIN_AREA_STATIONS, F.percentile_approx(change, 0.5))
-        .otherwise(0.0)
-        .alias("area_change")
-    )
 
+@dataclass(frozen=True)
+class IncidentDetector(StationRule):
+    """Judges the feed with a trained model and the station register."""
+
+    model: VolumeModel
+    stations: DataFrame
+
+    output = ANOMALIES
+    memory = "periods array<struct<period bigint, surprise double, readings bigint, constant int>>"
+
+    def start(self, app: StreamApp, feed: DataFrame) -> None:
+        """As each period ends, store the stations that were not normal in it, with the `cause`."""
+        count = F.when(is_plausible(), F.col("volume"))
+        periods = (
+            readings_and_ticks(feed, F.col("station_id").isNotNull())
+            .groupBy("station_id", F.window("event_time", f"{PERIOD} microseconds"))
+            .agg(
+                F.count("volume").alias("readings"),
+                F.count(count).alias("plausible"),
+                F.avg(count).alias("volume"),
+                F.when(F.min(count) == F.max(count), F.min(count)).alias("constant"),
+                F.max(condition_number("weather")).alias("condition"),
+            )
+        )
+        self.start_on(app, periods.where(F.col("readings") > 0))
+
+    def advance(self, batch: DataFrame, remembered: DataFrame) -> DataFrame:
+        """Add each period's `surprise` for the model, and what the station's last periods show."""
+        start = F.unix_micros("window.start")
+        midway = batch.withColumn("arrival_ts", clock.from_micros(start + PERIOD // 2))
+        new = self.model.score_readings(midway).withColumns(
+            {
+                "period": clock.floor_div(start, PERIOD),
+                "surprise": to_log(F.col("volume")) - F.col("expected"),
+                "is_new": F.lit(True),
+            }
+        )
+        earlier = remembered.select("station_id", F.inline("periods"))
+
+        in_order = Window.partitionBy("station_id").orderBy("period")
+        recent = in_order.rowsBetween(-REMEMBERED_PERIODS, -1)
+        stays_constant = F.lag("constant").over(in_order) == F.col("constant")
+        identical_before = F.when(stays_constant, F.lag("readings").over(in_order)).otherwise(0)
+        return new.unionByName(earlier, allowMissingColumns=True).withColumns(
+            {
+                "usual_surprise": F.percentile("surprise", 0.5).over(recent),
+                "identical": F.col("readings") + identical_before,
+                "is_recent": F.lead("period", REMEMBERED_PERIODS).over(in_order).isNull(),
+            }
+        )
+
+    def findings(self, advanced: DataFrame) -> DataFrame:
+        normal = F.col("expected") + F.coalesce("usual_surprise", F.lit(0.0))
+        periods = (
+            advanced.where("is_new")
+            .join(self.stations.select("station_id", "district"), "station_id", "left")
+            .withColumn("normal_volume", from_log(normal))
+            .withColumn("change", F.col("surprise") - F.col("usual_surprise"))
+        )
+        is_telling = F.count("change") >= MIN_DISTRICT_STATIONS
+        districts = periods.groupBy("district", "period").agg(
+            F.when(is_telling, F.percentile_approx("change", 0.5)).alias("district_change")
+        )
+        judged = periods.join(districts, ["district", "period"], "left").select(
+            "station_id", "period", _cause().alias("cause"), "readings", "volume", "normal_volume"
+        )
+        return filled(judged, "cause")
+
+    def remember(self, advanced: DataFrame) -> DataFrame:
+        period = F.struct("period", "surprise", "readings", "constant")
+        return (
+            advanced.where("is_recent")
+            .groupBy("station_id")
+            .agg(F.collect_list(period).alias("periods"), F.bool_or("is_new").alias("changed"))
+            .where("changed")
+            .drop("changed")
+        )
+
+
+def _cause() -> Column:
     def falls_short(log_ratio: Column) -> Column:
         return F.coalesce(F.exp(log_ratio) < SHORTFALL_SHARE, F.lit(False))
 
-    normal_volume = from_log(F.col("expected") + F.coalesce("usual_surprise", F.lit(0.0)))
-    can_judge = (F.col("plausible") >= MIN_READINGS) & (normal_volume >= MIN_NORMAL_VOLUME)
-    is_dead = ~falls_short(change) & (from_log(F.col("expected")) >= MIN_NORMAL_VOLUME)
+    change, constant = F.col("change"), F.col("constant")
+    is_garbled = F.col("plausible") * 2 < F.col("readings")
+    zero_has_lasted = ~falls_short(change) & (from_log(F.col("expected")) >= MIN_NORMAL_VOLUME)
     is_stuck = (F.col("identical") >= MIN_STUCK_READINGS) & (
-        (F.col("constant") > 0) | ((F.col("constant") == 0) & is_dead)
+        (constant > 0) | ((constant == 0) & zero_has_lasted)
     )
-    cause = (
-        F.when((F.col("plausible") * 2 < F.col("readings")) | is_stuck, "sensor_fault")
+    can_judge = (F.col("plausible") >= MIN_READINGS) & (F.col("normal_volume") >= MIN_NORMAL_VOLUME)
+    short_of_fine_weather = falls_short(change + F.col("weather_effect"))
+    return (
+        F.when(is_garbled | is_stuck, "sensor_fault")
         .when(~can_judge, None)
-        .when(~falls_short(change), F.when(falls_short(change + F.col("weather_effect")), "weather"))
-        .when(~falls_short(change - F.col("area_change")), "area_wide")
-        .when(F.col("constant") == 0, "closure")
+        .when(~falls_short(change), F.when(short_of_fine_weather, "weather"))
+        .when(~falls_short(change - F.coalesce("district_change", F.lit(0.0))), "area_wide")
+        .when(constant == 0, "closure")
         .otherwise("blockage")
     )
-    judged = periods.join(areas, ["district", "period"]).select(
-        "station_id",
-        "period",
-        cause.alias("cause"),
-        "readings",
-        "volume",
-        normal_volume.alias("normal_volume"),
+
+
+def read_events(app: StreamApp) -> DataFrame:
+    """Merge a station's successive periods with the same cause into events.
+
+    A closure rarely starts on the mark, so it takes in the blocked periods next to it.
+    """
+    is_incident = F.col("cause").isin(*INCIDENT_CAUSES)
+    in_order = Window.partitionBy("station_id", "kind").orderBy("period")
+    runs = (
+        app.read(ANOMALIES)
+        .withColumn("kind", F.when(is_incident, "incident").otherwise(F.col("cause")))
+        .withColumn("run", F.col("period") - F.row_number().over(in_order))
+    )
+    events = runs.groupBy("station_id", "kind", "run").agg(
+        F.max_by("cause", F.col("cause") == "closure").alias("cause"),
+        F.bool_or(is_incident).alias("is_incident"),
+        clock.from_micros(F.min("period") * PERIOD).alias("start_ts"),
+        clock.from_micros((F.max("period") + 1) * PERIOD).alias("end_ts"),
+        F.sum("readings").alias("readings"),
+        F.avg("volume").alias("observed_volume"),
+        F.avg("normal_volume").alias("normal_volume"),
     )
-    return filled(judged, "cause")
+    return events.drop("kind", "run")
 
 
-def incident_detection(spark: SparkSession, data_dir: str, replay: Replay = Replay()) -> DataFrame:
-    """Learn normal traffic from the archive, and explain each departure from it on the live feed."""
-    model_path = work_folder(spark, "volume_model")
-    VolumeModel.train_on_archive(read_table(spark, data_dir, "readings"), model_path)
-    stations = read_table(spark, data_dir, "stations")
-    start = functools.partial(start_detection, stations=stations, model_path=model_path)
-    return read_events(replay.run_feed(spark, data_dir, start, close_windows=True))
+def incident_detection(
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
+) -> DataFrame:
+    """Learn normal traffic from the archive, and explain each departure from it on the feed."""
+    readings = read_table(spark, data_dir, "readings")
+    model = VolumeModel.train_on_archive(readings, work_folder(spark, "volume_model"))
+    detector = IncidentDetector(model, read_table(spark, data_dir, "stations"))
+    return read_events(runner.run_feed(spark, data_dir, detector.start, close_windows=True))

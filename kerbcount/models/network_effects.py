@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,16 +80,20 @@ class NetworkEffects:
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Write the effects as a table of one row, replacing earlier ones."""
-        columns = [F.lit(values).alias(name) for name, values in asdict(self).items()]
+        columns = [_array(values).alias(name) for name, values in asdict(self).items()]
         spark.range(0, 1, numPartitions=1).select(*columns).write.mode("overwrite").parquet(path)
 
     def calendar(self, hour: Column) -> Column:
         """The typical log volume of a numbered hour, for a row with `is_holiday`."""
-        return F.lit(self.by_hour)[profile_hour(hour)] + F.lit(self.by_day)[_kind_of_day(hour)]
+        return _array(self.by_hour)[profile_hour(hour)] + _array(self.by_day)[_kind_of_day(hour)]
 
     def weather(self) -> Column:
         """What a row's weather `condition` adds to the log volume."""
-        return F.lit(self.by_condition)[F.col("condition")]
+        return _array(self.by_condition)[F.col("condition")]
+
+
+def _array(values: list[float]) -> Column:
+    return F.lit(np.array(values))
 
 
 def _complete_profile(levels: dict[int, float]) -> list[float]:

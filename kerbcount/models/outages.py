@@ -29,7 +29,7 @@ def estimate_lost_hours(readings: DataFrame, stations: DataFrame) -> DataFrame:
 def estimate_outages(
     readings: DataFrame, stations: DataFrame, longest: int = LONGEST_OUTAGE_HOURS
 ) -> DataFrame:
-    """Like `estimate_lost_hours`, and also for gaps of up to `longest` hours without any reading."""
+    """Like `estimate_lost_hours`, and also for gaps of up to `longest` hours without readings."""
     hour = F.col("hour")
     resumed = F.lead("hour").over(Window.partitionBy("station_id").orderBy("hour"))
     last = F.when(resumed - hour - 1 <= longest, resumed - 1).otherwise(hour)
@@ -60,24 +60,12 @@ def _estimate(hours: DataFrame, readings: DataFrame, stations: DataFrame) -> Dat
         )
         hours = materialize(placed.withColumn("day", clock.day_number("hour")), scratch)
         scored = VolumeModel.train(filled(hours, "volume"), f"{scratch}/model").score_hours(hours)
-        surprise = damped(to_log(F.col("volume")) - F.col("expected"))
-        total, seen = F.sum(surprise), F.count("volume")
-
-        along_road = filled(scored, "road").groupBy("road", "hour").agg(
-            _shrunk_mean(total, seen, _ROAD_PRIOR_HOURS).alias("road_correction")
-        )
-        nearby = Window.partitionBy("station_id").orderBy("day").rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
-        own = _shrunk_mean(F.sum("total").over(nearby), F.sum("seen").over(nearby), _OWN_PRIOR_HOURS)
-        own_days = (
-            scored.groupBy("station_id", "day")
-            .agg(total.alias("total"), seen.alias("seen"))
-            .select("station_id", "day", own.alias("own_correction"))
-        )
+        scored = scored.withColumn("surprise", damped(to_log(F.col("volume")) - F.col("expected")))
         corrected = F.col("expected") + F.col("road_correction") + F.col("own_correction")
         estimates = (
             scored.where(F.col("volume").isNull())
-            .join(own_days, ["station_id", "day"])
-            .join(along_road, ["road", "hour"], "left")
+            .join(_own_corrections(scored), ["station_id", "day"])
+            .join(_road_corrections(scored), ["road", "hour"], "left")
             .fillna({"road_correction": 0.0})
             .select(
                 "station_id",
@@ -88,6 +76,21 @@ def _estimate(hours: DataFrame, readings: DataFrame, stations: DataFrame) -> Dat
         return materialize(estimates)
 
 
+def _road_corrections(scored: DataFrame) -> DataFrame:
+    mean = _shrunk_mean(F.sum("surprise"), F.count("surprise"), _ROAD_PRIOR_HOURS)
+    return filled(scored, "road").groupBy("road", "hour").agg(mean.alias("road_correction"))
+
+
+def _own_corrections(scored: DataFrame) -> DataFrame:
+    nearby = Window.partitionBy("station_id").orderBy("day").rangeBetween(-NEARBY_DAYS, NEARBY_DAYS)
+    mean = _shrunk_mean(F.sum("total").over(nearby), F.sum("seen").over(nearby), _OWN_PRIOR_HOURS)
+    return (
+        scored.groupBy("station_id", "day")
+        .agg(F.sum("surprise").alias("total"), F.count("surprise").alias("seen"))
+        .select("station_id", "day", mean.alias("own_correction"))
+    )
+
+
 def _shrunk_mean(total: Column, count: Column, prior: int) -> Column:
     return F.coalesce(total, F.lit(0.0)) / (count + prior)
 

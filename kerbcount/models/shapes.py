@@ -1,4 +1,4 @@
-"""Compare the shapes of traffic days. A shape is the share of a day's traffic in each of its hours."""
+"""Compare the shapes of traffic days: the share of a day's traffic in each of its hours."""
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector

@@ -26,7 +26,7 @@ from kerbcount.operators.archive import filled
 from kerbcount.operators.feed import parse_wire
 from kerbcount.sources.storage import materialize, scratch_folder, store, work_folder
 from kerbcount.sources.tables import read_table
-from kerbcount.streaming.app import Output, StreamApp
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.replay import Replay
 
 SCORED_READINGS = Output("scored_readings")
@@ -41,7 +41,7 @@ class VolumeModel:
 
     @classmethod
     def train(cls, hours: DataFrame, path: str) -> "VolumeModel":
-        """Fit on hours with `volume`, `condition` and `is_holiday`, and save the model at `path`."""
+        """Fit on hours with `volume`, `condition` and `is_holiday`, and save at `path`."""
         effects = NetworkEffects.fit(hours)
         effects.save(hours.sparkSession, f"{path}/effects")
 
@@ -91,7 +91,8 @@ class VolumeModel:
         """
         features = {"hour": clock.hour_number("arrival_ts"), "is_holiday": F.lit(False)}
         hour, elapsed = F.col("hour"), F.minute("arrival_ts") / 60
-        level = (1 - elapsed) * self._in_any_weather(hour) + elapsed * self._in_any_weather(hour + 1)
+        this_hour, next_hour = self._in_any_weather(hour), self._in_any_weather(hour + 1)
+        level = (1 - elapsed) * this_hour + elapsed * next_hour
         weather = self.effects.weather()
         scores = {"expected": level + weather, "weather_effect": weather}
         scored = self._with_profile(readings.withColumns(features)).withColumns(scores)
@@ -110,8 +111,9 @@ def backtest_volumes(readings: DataFrame, output: str, test_start: date = TEST_S
     counted = filled(model_hours(filled(readings, "station_id")), "volume")
     with scratch_folder(readings.sparkSession, "training") as scratch:
         hours = materialize(with_holidays(counted, readings), scratch)
-        training, test = hours.where(~is_test_hour(test_start)), hours.where(is_test_hour(test_start))
-        predictions = VolumeModel.train(training, f"{output}/model").score_hours(test).select(
+        training = hours.where(~is_test_hour(test_start))
+        model = VolumeModel.train(training, f"{output}/model")
+        predictions = model.score_hours(hours.where(is_test_hour(test_start))).select(
             "station_id", "hour", "volume", from_log(F.col("expected")).alias("predicted_volume")
         )
         scored = with_profile_yardstick(predictions, training)
@@ -134,10 +136,10 @@ def volume_model(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def stream_model_scoring(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Attach to every live reading the volume that a model trained on the archive expects."""
     model_path = work_folder(spark, "volume_model")
     VolumeModel.train_on_archive(read_table(spark, data_dir, "readings"), model_path)
     start = functools.partial(start_scoring, model_path=model_path)
-    return replay.run_feed(spark, data_dir, start).read(SCORED_READINGS)
+    return runner.run_feed(spark, data_dir, start).read(SCORED_READINGS)

@@ -23,8 +23,9 @@ def as_of_join(
     Rows without a match, which includes those with a null key, get nulls.
 
     No pairs are formed. Both sides are cut into short time slots that are sorted on their own, so a
-    key with a large share of the rows spreads over many tasks. Each slot is seeded with the last
-    right row before it, which is found on a summary that has one row per key and slot.
+    key with a large share of the rows spreads over many tasks. Only slots with a left row are
+    sorted, with one right row per instant. Each is seeded with the last right row before it, which
+    is found on a summary that has one row per key and slot.
     """
     slot = clock.floor_div("at", slot_length)
     asking = left.withColumn("at", clock.micros(time)).select(
@@ -35,19 +36,25 @@ def as_of_join(
         .withColumn("at", clock.micros(time))
         .select(key, slot.alias("slot"), "at", F.struct("at", *values).alias("match"))
     )
-    both = asking.unionByName(offered, allowMissingColumns=True)
 
     earlier = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        both.groupBy(key, "slot")
+        asking.unionByName(offered, allowMissingColumns=True)
+        .groupBy(key, "slot")
         .agg(F.max("match").alias("match"), F.count("asker").alias("askers"))
         .withColumn("match", F.max("match").over(earlier))
         .where(F.col("askers") > 0)
         .select(key, "slot", "match.at", "match")
     )
+    nearby = (
+        offered.join(asking, [key, "slot"], "left_semi")
+        .groupBy(key, "slot", "at")
+        .agg(F.max("match").alias("match"))
+    )
 
+    timeline = asking.unionByName(seeds.unionByName(nearby), allowMissingColumns=True)
     latest = F.max("match").over(Window.partitionBy(key, "slot").orderBy("at"))
-    matched = both.unionByName(seeds, allowMissingColumns=True).withColumn("match", latest)
+    matched = timeline.withColumn("match", latest)
     recent = F.when(F.col("at") - F.col("match.at") <= tolerance, F.col("match"))
     answers = [recent[name].alias(name) for name in values]
     return matched.where(F.col("asker").isNotNull()).select("asker.*", *answers)

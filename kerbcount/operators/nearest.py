@@ -1,9 +1,9 @@
 """Nearest neighbours of every point in a table, without comparing all pairs.
 
-Space is cut into the Voronoi cells of a sample of the points, and cells into shards of bounded size.
-A point first searches its own shard. The distance it finds there rules out every cell whose border
-is further away, and it visits only the rest. After Lu, Shen, Chen and Ooi, "Efficient processing of
-k nearest neighbor joins using MapReduce" (VLDB 2012).
+Space is cut into the Voronoi cells of a sample of the points, and cells into shards of bounded
+size. A point first searches its own shard. The distance it finds there rules out every cell whose
+border is further away, and it visits only the rest. After Lu, Shen, Chen and Ooi, "Efficient
+processing of k nearest neighbor joins using MapReduce" (VLDB 2012).
 """
 
 import functools
@@ -20,8 +20,6 @@ from kerbcount.sources.storage import materialize
 # Bounds the sample that every task gets a copy of.
 MAX_PIVOTS = 2048
 
-_FOUND = "id bigint, vector array<double>, shard bigint, other array<bigint>, distance array<double>"
-
 
 def nearest_neighbours(
     points: DataFrame, count: int, slack: float = 1.0, shard_rows: int = 1024
@@ -83,7 +81,8 @@ def _cells_in_reach(pivots: np.ndarray, count: int, slack: float):
         to_pivots = _squared_distances(np.stack(vectors), pivots)
         if len(pivots) > count:
             # Pivots are points too, which bounds the search for a point that is alone in its shard.
-            radii = np.minimum(radii, np.sqrt(np.partition(to_pivots, count, axis=1)[:, count]) * slack)
+            enough_pivots = np.sqrt(np.partition(to_pivots, count, axis=1)[:, count])
+            radii = np.minimum(radii, slack * enough_pivots)
         apart = np.sqrt(_squared_distances(pivots[to_pivots.argmin(axis=1)], pivots))
         beyond_own = to_pivots - to_pivots.min(axis=1, keepdims=True)
         to_border = np.divide(beyond_own, 2 * apart, out=np.zeros_like(apart), where=apart > 0)
@@ -103,7 +102,8 @@ def _search(members: DataFrame, visitors: DataFrame, count: int) -> DataFrame:
         visitors.select(*columns, F.lit(True).alias("visits"))
     )
     by_shard = rows.repartition("shard").sortWithinPartitions("shard", "visits")
-    return by_shard.mapInPandas(functools.partial(_search_shards, count=count), _FOUND)
+    found = f"{rows.select(*columns).schema.toDDL()}, other array<bigint>, distance array<double>"
+    return by_shard.mapInPandas(functools.partial(_search_shards, count=count), found)
 
 
 def _search_shards(chunks: Iterable[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:

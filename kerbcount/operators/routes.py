@@ -52,7 +52,8 @@ def _grow(stretches: DataFrame) -> DataFrame:
         F.col("node").alias("beyond"),
         F.struct("beyond", "length", "best", "lowest").alias("onward"),
     )
-    further_best = F.col("onward.best").withField("hops", F.col("onward.best.hops") + F.col("length"))
+    further_hops = F.col("length") + F.col("onward.best.hops")
+    further_best = F.col("onward.best").withField("hops", further_hops)
     extended = {
         "beyond": F.col("onward.beyond"),
         "length": F.col("length") + F.coalesce("onward.length", F.lit(0)),

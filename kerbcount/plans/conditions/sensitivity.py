@@ -44,7 +44,7 @@ def fit_sensitivity(readings: DataFrame, min_records: int = 100, penalty: float
 
 
 def _station_sums(rows: DataFrame) -> DataFrame:
-    """Per station, the sum of each measure `x`, of each product `x*z` and of `x*y`, the residual."""
+    """Per station, the sums of each measure `x`, of `x*z`, and of `x*y` with the residual y."""
     terms = {x: F.col(x).cast("double") for x in SLOPES}
     for x, z in itertools.combinations_with_replacement(sorted(SLOPES), 2):
         terms[f"{x}*{z}"] = terms[x] * terms[z]

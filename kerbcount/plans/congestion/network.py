@@ -30,12 +30,13 @@ def find_clusters(
     # Storing the episodes also fixes their ids, which would change if they were computed again.
     episodes = materialize(episodes.withColumn("node", F.monotonically_increasing_id()))
 
-    cells = episodes.select("node", "station_id", F.explode(F.sequence("first_hour", "last_hour")))
-    edges = (
-        cells.toDF("a", "station_id", "hour")
-        .join(road_links(stations), "station_id")
-        .join(cells.toDF("b", "next_station_id", "hour"), ["next_station_id", "hour"])
-    )
+    hour = F.explode(F.sequence("first_hour", "last_hour")).alias("hour")
+    linked = episodes.join(road_links(stations), "station_id")
+    upstream = linked.select(F.col("node").alias("a"), F.col("next_station_id").alias("at"), hour)
+    downstream = episodes.select(F.col("node").alias("b"), F.col("station_id").alias("at"), hour)
+    # Spark takes the hours to be as few as the episodes, and must not broadcast them on that guess.
+    edges = upstream.join(downstream.hint("merge"), ["at", "hour"]).select("a", "b").distinct()
+
     labelled = episodes.join(connected_components(edges), "node", "left")
     clusters = labelled.groupBy(F.coalesce("component", "node").alias("cluster")).agg(
         F.min_by("station_id", F.struct("first_hour", "station_id")).alias("origin_station_id"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbcount.functions.text import evaluated_once
-from kerbcount.operators.archive import filled
+from kerbcount.operators.archive import counts, filled
 from kerbcount.operators.history import type_history
 from kerbcount.plans.history.ingest import quarantine
 from kerbcount.sources.storage import work_folder
@@ -30,8 +30,8 @@ class Archive:
 
     def create(self, readings: DataFrame) -> None:
         """Start the archive from typed readings. A repeated key keeps its largest volume."""
-        keyed = filled(readings.withColumnRenamed("weather_main", "weather"), *KEY, "traffic_volume")
-        rows = keyed.groupBy(*KEY).agg(F.max("traffic_volume").alias("volume"))
+        keyed = filled(counts(readings).withColumnRenamed("weather_main", "weather"), *KEY)
+        rows = keyed.groupBy(*KEY).agg(F.max("volume").alias("volume"))
         origin = {"upload": F.lit(None).cast(_UPLOAD_TYPE), "outcome": F.lit("kept")}
         self.table.write(rows.withColumns(origin), version=0)
 

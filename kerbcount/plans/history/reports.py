@@ -105,8 +105,8 @@ def read_report(spark: SparkSession, path: str) -> DataFrame:
     label = F.when(line.endswith(")"), F.substring_index(line, "\t", 1)).otherwise(
         F.regexp_replace(line, r"\t-?[0-9]+\z", "")
     )
-    text = F.substr(line, F.length(label) + 2)
-    return read_report_lines(spark, path).select("position", label.alias("label"), text.alias("text"))
+    text = F.substr(line, F.length(label) + 2).alias("text")
+    return read_report_lines(spark, path).select("position", label.alias("label"), text)
 
 
 def publish_hourly_report(spark: SparkSession, input_path: str, output_path: str) -> None:

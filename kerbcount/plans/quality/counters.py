@@ -39,11 +39,11 @@ def find_outliers(hours: DataFrame, deviations: int = 5, min_hours: int = 8) ->
     """
     comparable = Window.partitionBy(*SLOT)
     offset = F.col("volume") - F.col("median_volume")
-    centred = with_slot(hours).withColumns(
-        {"median_volume": F.median("volume").over(comparable), "peers": F.count("*").over(comparable)}
-    )
     return (
-        centred.where(F.col("peers") >= min_hours)
+        with_slot(hours)
+        .withColumn("median_volume", F.median("volume").over(comparable))
+        .withColumn("peers", F.count("*").over(comparable))
+        .where(F.col("peers") >= min_hours)
         .withColumn("mad", F.median(F.abs(offset)).over(comparable))
         .where((F.col("mad") > 0) & (F.abs(offset) > deviations * F.col("mad")))
         .select(
@@ -102,7 +102,8 @@ def compare_neighbours(hours: DataFrame, stations: DataFrame) -> DataFrame:
         F.col("station_id").alias("next_station_id"), "hour", F.col("volume").alias("next_volume")
     )
     pairs = hours.join(links, "station_id").join(downstream, ["next_station_id", "hour"])
-    spread = F.stddev_pop("volume") * F.stddev_pop("next_volume")
+    both_vary = (F.min("volume") < F.max("volume")) & (F.min("next_volume") < F.max("next_volume"))
+    spread = F.when(both_vary, F.stddev_pop("volume") * F.stddev_pop("next_volume"))
     agreement = pairs.groupBy("station_id").agg(
         F.count("*").alias("shared_hours"),
         ratio(F.sum("next_volume"), F.sum("volume")).alias("volume_ratio"),

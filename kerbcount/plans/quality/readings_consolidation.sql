@@ -1,5 +1,6 @@
 WITH voted AS (
-    SELECT *, count(traffic_volume) OVER (PARTITION BY station_id, date_time, traffic_volume) AS votes
+    SELECT *,
+        count(traffic_volume) OVER (PARTITION BY station_id, date_time, traffic_volume) AS votes
     FROM readings WHERE station_id IS NOT NULL AND date_time IS NOT NULL
 )
 SELECT station_id, date_time, count(*) AS source_rows,

@@ -7,7 +7,8 @@ WITH marked AS (
         AS run_start
     FROM marked
 )
-SELECT station_id, run_start, max(hour_start) + INTERVAL 1 HOUR AS run_end, count(*) AS hours, volume
+SELECT station_id, run_start, max(hour_start) + INTERVAL 1 HOUR AS run_end,
+    count(*) AS hours, volume
 FROM runs
 GROUP BY station_id, run_start, volume
 HAVING count(*) >= 4

@@ -16,4 +16,4 @@ SELECT station_id, is_weekend, hour_of_day, len(p.kept) AS kept, at_first - len(
     list_avg(p.kept) AS mean_volume, list_min(p.kept)::INTEGER AS min_volume,
     list_max(p.kept)::INTEGER AS max_volume
 FROM passes p
-QUALIFY row_number() OVER (PARTITION BY station_id, is_weekend, hour_of_day ORDER BY len(p.kept)) = 1
+QUALIFY removed = max(removed) OVER (PARTITION BY station_id, is_weekend, hour_of_day)

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 # Streaming state grows with the network, so it is kept on disk rather than on the heap.
-STATE_STORE_DEFAULTS = {
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -14,7 +14,7 @@ STATE_STORE_DEFAULTS = {
 def get_session(name: str) -> SparkSession:
     """Start or reuse a session. The master and every setting given to spark-submit are kept."""
     spark = SparkSession.builder.appName(name).getOrCreate()
-    for setting, value in STATE_STORE_DEFAULTS.items():
+    for setting, value in STATE_ON_DISK.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark

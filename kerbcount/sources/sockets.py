@@ -1,9 +1,9 @@
 """Receive line feeds over TCP and land them on shared storage.
 
-Spark's own socket source reads on one machine, forgets its lines, and stays silent for good once the
-peer hangs up. Here each gateway is read by a task of its own that reconnects, and that Spark restarts
-elsewhere if its executor is lost. The landed files have the layout of the `feed_lines` table, so any
-number of queries can stream them and recover from them.
+Spark's own socket source reads on one machine, forgets its lines, and stays silent for good once
+the peer hangs up. Here each gateway is read by a task of its own that reconnects, and that Spark
+restarts elsewhere if its executor is lost. The landed files have the layout of the `feed_lines`
+table, so any number of queries can stream them and recover from them.
 
 A receiver occupies one core for as long as it runs, and must not be run with speculation on.
 """

@@ -10,7 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -64,6 +64,17 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
+def marking_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that replaces an earlier attempt, and marks its folder when it has finished."""
+    marker = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+    return rows.write.mode("overwrite").option(marker, "true")
+
+
+def is_complete(spark: SparkSession, folder: str) -> bool:
+    """Whether a `marking_writer` has finished writing the folder."""
+    return exists(spark, f"{folder}/_SUCCESS")
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder and its parents unless they exist."""
     file_system, path = _locate(spark, folder)

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbcount.sources.storage import exists, partition_values
+from kerbcount.sources.storage import is_complete, marking_writer, partition_values
 
 VERSIONS_PER_GENERATION = 64
 
@@ -23,14 +23,13 @@ class AppendTable:
 
     def write(self, rows: DataFrame, version: int) -> None:
         """Store the rows of one version, replacing an earlier attempt at it."""
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.mode("overwrite").parquet(self._folder(version))
+        marking_writer(rows).parquet(self._folder(version))
 
     def versions(self, before: int | None = None) -> list[int]:
         """The completely written versions in ascending order, optionally only the earlier ones."""
         found = sorted(map(int, partition_values(self.spark, self.path, "version")))
         wanted = [version for version in found if before is None or version < before]
-        return [v for v in wanted if exists(self.spark, f"{self._folder(v)}/_SUCCESS")]
+        return [version for version in wanted if is_complete(self.spark, self._folder(version))]
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
         """The rows of the given versions, with a `version` column."""

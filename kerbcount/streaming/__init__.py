@@ -1,10 +1,10 @@
 """Streaming jobs on the sensor feed.
 
-A *feed* is a streaming DataFrame of `line_id`, `station_id`, `arrival_ts` and the text line `value`.
-It also has `event_time`, the arrival as a watermarked instant, and `is_tick`. A tick is a row without
-a line that only tells the time, so that windows close and silences show while no line arrives.
+A *feed* is a streaming DataFrame of `line_id`, `station_id`, `arrival_ts` and the text line
+`value`. It also has `event_time`, the arrival as a watermarked instant, and `is_tick`. A tick is a
+row that only tells the time, so that windows close and silences show while no line arrives.
 
-Every analysis has a function `start_...(app, feed)` that starts its queries in a `StreamApp`, on a
-live feed or a replayed one. Beside it stands a job of `(spark, data_dir)` that replays the stored
-feed through those queries and returns what they stored.
+Every analysis has a `start(app, feed)` function that starts its queries in a `StreamApp`. Beside it
+stands a job of `(spark, data_dir, runner)` that runs those queries and returns what they stored.
+The default runner replays the stored feed; `live.Follow` runs the same job on a live one.
 """

@@ -11,6 +11,7 @@ state they belong to, the two cannot get out of step.
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +25,7 @@ Start = Callable[["StreamApp", DataFrame], None]
 
 @dataclass(frozen=True)
 class Output:
-    """A stored result of a stream. With a `key` its rows are upserted, without they are appended."""
+    """A stored result of a stream. Its rows are upserted by `key`, or else appended."""
 
     name: str
     key: tuple[str, ...] | None = None
@@ -136,6 +137,15 @@ class StreamApp:
                 self.echo(message)
 
 
+class FeedRunner(Protocol):
+    """Supplies the sensor feed to a streaming job: a `Replay` of the stored one, or `Follow`."""
+
+    def run_feed(
+        self, spark: SparkSession, data_dir: str, start: Start, close_windows: bool = False
+    ) -> StreamApp:
+        """Run the queries of `start` for as long as the feed lasts, and return the stopped app."""
+
+
 @contextmanager
 def persisted(batch: DataFrame) -> Iterator[DataFrame]:
     """Cache a micro-batch that is used more than once, for the length of the block."""
@@ -148,11 +158,14 @@ def persisted(batch: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings to the queries started in the block, which copy them; then restore them."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, value)
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -7,7 +7,7 @@ from kerbcount.functions import clock
 from kerbcount.functions.measures import PERCENTILE_ACCURACY, truncated_mean
 from kerbcount.functions.text import to_timestamp
 from kerbcount.operators.feed import is_blank, with_wire_fields
-from kerbcount.streaming.app import Output, StreamApp
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.lines import readings_and_ticks
 from kerbcount.streaming.replay import Replay
 
@@ -61,13 +61,15 @@ def start_percentiles(app: StreamApp, feed: DataFrame, period: str = "15 minutes
     app.write(PERCENTILES, periods.where(F.col("records") > 0).drop("window"))
 
 
-def stream_feed_health(spark: SparkSession, data_dir: str, replay: Replay = Replay()) -> DataFrame:
+def stream_feed_health(
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
+) -> DataFrame:
     """Track per minute the lines received, silently dropped, wrongly timed and delayed."""
-    return replay.run_feed(spark, data_dir, start_health, close_windows=True).read(HEALTH)
+    return runner.run_feed(spark, data_dir, start_health, close_windows=True).read(HEALTH)
 
 
 def stream_approx_percentiles(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Follow the median and 95th percentile of live volume, which faulty counts do not distort."""
-    return replay.run_feed(spark, data_dir, start_percentiles).read(PERCENTILES)
+    return runner.run_feed(spark, data_dir, start_percentiles).read(PERCENTILES)

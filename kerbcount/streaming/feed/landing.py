@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbcount.operators.feed import WIRE_FIELDS, parse_wire
-from kerbcount.streaming.app import Output, StreamApp
+from kerbcount.session import STATE_ON_DISK
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp, query_settings
 from kerbcount.streaming.replay import Replay
 
 READINGS = Output("readings")
@@ -20,9 +21,9 @@ def start_landing(app: StreamApp, feed: DataFrame) -> None:
 def start_deduplication(app: StreamApp, feed: DataFrame) -> None:
     """Append each different reading once, in the batch that first brings it.
 
-    Copies count however late they come, so the state is never evicted and belongs in RocksDB. An
-    aggregation stands in for `dropDuplicates`, which would send every copy of a reading to one task:
-    here a station that repeats a line endlessly is collapsed before the shuffle.
+    Copies count however late they come, so the state is never evicted and is kept in RocksDB. An
+    aggregation stands in for `dropDuplicates`, which would send every copy of a reading to one
+    task: here a station that repeats a line endlessly is collapsed before the shuffle.
     """
     reading = ["station_id", *WIRE_FIELDS]
     sightings = (
@@ -35,14 +36,18 @@ def start_deduplication(app: StreamApp, feed: DataFrame) -> None:
         )
     )
     new = sightings.where("is_new").drop("is_new")
-    app.each_batch(DISTINCT_READINGS.name, new, app.table(DISTINCT_READINGS).write, mode="update")
+    table = app.table(DISTINCT_READINGS)
+    with query_settings(app.spark, STATE_ON_DISK):
+        app.each_batch(DISTINCT_READINGS.name, new, table.write, mode="update")
 
 
-def feed_landing(spark: SparkSession, data_dir: str, replay: Replay = Replay()) -> DataFrame:
+def feed_landing(spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()) -> DataFrame:
     """Parse the live feed and store every reading exactly once."""
-    return replay.run_feed(spark, data_dir, start_landing).read(READINGS)
+    return runner.run_feed(spark, data_dir, start_landing).read(READINGS)
 
 
-def stream_replay_dedup(spark: SparkSession, data_dir: str, replay: Replay = Replay()) -> DataFrame:
+def stream_replay_dedup(
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
+) -> DataFrame:
     """Drop the readings that stations send again after a reconnect."""
-    return replay.run_feed(spark, data_dir, start_deduplication).read(DISTINCT_READINGS)
+    return runner.run_feed(spark, data_dir, start_deduplication).read(DISTINCT_READINGS)

@@ -10,40 +10,45 @@ from pyspark.sql import functions as F
 from kerbcount.functions import clock
 from kerbcount.functions.measures import mean_of_totals
 from kerbcount.functions.text import evaluated_once, to_timestamp
-from kerbcount.operators.archive import filled
-from kerbcount.streaming.app import Output, StreamApp
-from kerbcount.streaming.lines import station_readings
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
+from kerbcount.streaming.lines import readings_and_ticks
 from kerbcount.streaming.replay import Replay
 
 MAX_CLOCK_OFFSET = 10 * clock.MINUTE
 TIMINGS = ("on_time", "late", "early")
 
-HOURS = Output("sensor_hours", key=("station_id", "hour", "arrival_day"))
+HOURS = Output("sensor_hours")
 SET_ASIDE = Output("mistimed_readings")
 
 
-def start_sensor_hours(app: StreamApp, feed: DataFrame, max_offset: int = MAX_CLOCK_OFFSET) -> None:
+def start_sensor_hours(
+    app: StreamApp, feed: DataFrame, max_offset: int = MAX_CLOCK_OFFSET, period: str = "30 minutes"
+) -> None:
     """Keep counts per station and sensor hour, and set late and early readings aside.
 
-    The counts are kept per day of arrival. State can thus be dropped a day later, and a reading that
-    comes later still is added to its hour all the same.
+    After every `period` of arrival time, what it brought for each hour is added to the table. No
+    state outlives the period, and yet a reading that is years late counts in its own hour.
     """
-    sensor_ts = evaluated_once(to_timestamp(F.col("date_time")))
-    ahead = clock.micros("sensor_ts") - clock.micros("arrival_ts")
-    timing = F.when(ahead < -max_offset, "late").when(ahead > max_offset, "early").otherwise("on_time")
-    timed = filled(station_readings(feed).withColumn("sensor_ts", sensor_ts), "sensor_ts")
-    timed = timed.withColumn("timing", timing)
-
+    ahead = clock.micros("sensor_ts") - F.unix_micros("event_time")
+    timing = (
+        F.when(F.abs(ahead) <= max_offset, "on_time")
+        .when(ahead < 0, "late")
+        .when(ahead > 0, "early")
+    )
+    timed = (
+        readings_and_ticks(feed, F.col("station_id").isNotNull())
+        .withColumn("sensor_ts", evaluated_once(to_timestamp(F.col("date_time"))))
+        .withColumns({"timing": timing, "hour": clock.hour_number("sensor_ts")})
+    )
     on_time = F.col("timing") == "on_time"
     columns = ["line_id", "station_id", "arrival_ts", "sensor_ts", "weather", "volume", "timing"]
     app.write(SET_ASIDE, timed.where(~on_time).select(*columns))
 
-    arrival_day = F.window("event_time", "1 day").alias("arrival_day")
-    hours = timed.groupBy("station_id", clock.hour_number("sensor_ts").alias("hour"), arrival_day).agg(
+    hours = timed.groupBy("station_id", "hour", F.window("event_time", period)).agg(
         *[F.count_if(F.col("timing") == name).alias(name) for name in TIMINGS],
         F.sum(F.when(on_time, F.col("volume"))).alias("on_time_volume"),
     )
-    app.write(HOURS, hours)
+    app.write(HOURS, hours.where(F.greatest(*TIMINGS) > 0).drop("window"))
 
 
 def read_sensor_hours(app: StreamApp) -> DataFrame:
@@ -56,7 +61,8 @@ def read_sensor_hours(app: StreamApp) -> DataFrame:
 
 
 def stream_event_time_hourly(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Build hourly station history from the live feed, setting late and future readings aside."""
-    return read_sensor_hours(replay.run_feed(spark, data_dir, start_sensor_hours))
+    app = runner.run_feed(spark, data_dir, start_sensor_hours, close_windows=True)
+    return read_sensor_hours(app)

@@ -38,8 +38,8 @@ def station_readings(feed: DataFrame) -> DataFrame:
 def readings_and_ticks(feed: DataFrame, condition: Column | None = None) -> DataFrame:
     """The readings that meet a condition, plus the ticks, for aggregations that close windows.
 
-    Spark moves filters in front of the watermark, so ticks would not advance it if they were dropped
-    here. They have no volume; the groups they form are dropped after aggregating.
+    Spark moves filters in front of the watermark, so ticks would not advance it if they were
+    dropped here. They have no volume; the groups they form are dropped after aggregating.
     """
     wanted = F.col("volume").isNotNull()
     if condition is not None:

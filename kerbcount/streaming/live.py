@@ -7,6 +7,7 @@ import time
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor, wait
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +54,27 @@ def run_live(app: StreamApp, feed: DataFrame, start: Start) -> None:
             time.sleep(_POLL_SECONDS)
 
 
+@dataclass(frozen=True)
+class Follow:
+    """Runs a streaming job in `app` on a growing folder of landed lines, instead of on a replay."""
+
+    feed_folder: str
+    app: StreamApp
+    lateness_seconds: int = LANDING_SECONDS
+
+    def run_feed(
+        self, spark: SparkSession, data_dir: str, start: Start, close_windows: bool = False
+    ) -> StreamApp:
+        """Run until the app is stopped. The stored feed is not read; the clock closes windows."""
+        lines = landed_lines(spark, self.feed_folder)
+        run_live(self.app, live_feed(lines, self.lateness_seconds), start)
+        return self.app
+
+
 def run_on_sockets(
     app: StreamApp, gateways: Sequence[Gateway], start: Start, receiver: Receiver = Receiver()
 ) -> None:
-    """Like `run_live`, on the lines of the gateways, which land in `received` in the app's folder."""
+    """Like `run_live`, on the gateways' lines, which land in `received` in the app's folder."""
     landing, tag = f"{app.folder}/received", f"receivers-{uuid.uuid4().hex}"
     context = app.spark.sparkContext
 

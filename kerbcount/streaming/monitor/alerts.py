@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbcount.functions.measures import CONGESTION_THRESHOLD
 from kerbcount.functions.messages import alert_message
 from kerbcount.operators.feed import WIRE_FIELDS, congested, parse_wire
-from kerbcount.streaming.app import Output, StreamApp
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.replay import Replay
 
 ALERTS = Output("alerts")
@@ -24,7 +24,9 @@ def alert_messages(alerts: DataFrame) -> DataFrame:
     return alerts.select(F.concat(F.lit("\n"), alert_message()))
 
 
-def congestion_alerts(spark: SparkSession, data_dir: str, replay: Replay = Replay()) -> DataFrame:
+def congestion_alerts(
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
+) -> DataFrame:
     """Raise one boxed alert for every live reading above 6000 vehicles per hour."""
-    alerts = replay.run_feed(spark, data_dir, start_alerts).read(ALERTS)
+    alerts = runner.run_feed(spark, data_dir, start_alerts).read(ALERTS)
     return alerts.drop("arrival_ts").withColumn("message", alert_message())

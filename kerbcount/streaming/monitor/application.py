@@ -11,7 +11,7 @@ from kerbcount.functions.measures import CONGESTION_THRESHOLD
 from kerbcount.operators.feed import BATCH_SECONDS, to_wire
 from kerbcount.operators.history import parse_history
 from kerbcount.sources.tables import read_table
-from kerbcount.streaming.app import StreamApp
+from kerbcount.streaming.app import FeedRunner, StreamApp
 from kerbcount.streaming.monitor.alerts import ALERTS, start_alerts
 from kerbcount.streaming.monitor.average import BATCH_AVERAGES, start_batch_averages
 from kerbcount.streaming.monitor.weather import WEATHER_TOTALS, WINDOW_SECONDS, start_weather_totals
@@ -49,8 +49,12 @@ class Monitor:
             "weather",
             "volume",
         )
-        averages = app.read(BATCH_AVERAGES).where(F.col("batch_records") > 0).select(
-            F.lit("average").alias("kind"), "batch_end", F.col("avg_volume").alias("volume"), "records"
+        busy_batches = app.read(BATCH_AVERAGES).where(F.col("batch_records") > 0)
+        averages = busy_batches.select(
+            F.lit("average").alias("kind"),
+            "batch_end",
+            F.col("avg_volume").alias("volume"),
+            "records",
         )
         windows = app.read(WEATHER_TOTALS).select(
             F.lit("window").alias("kind"),
@@ -65,8 +69,8 @@ class Monitor:
 
 def latest_average(app: StreamApp) -> tuple[int, int | None]:
     """The number of readings that the monitor has counted, and their mean."""
-    newest = app.read(BATCH_AVERAGES).orderBy(F.desc("batch_end")).first()
-    return (newest.records, newest.avg_volume) if newest else (0, None)
+    newest_first = app.read(BATCH_AVERAGES).orderBy(F.desc("batch_end"))
+    return tuple(newest_first.select("records", "avg_volume").first() or (0, None))
 
 
 def summarize_by_weather(app: StreamApp) -> DataFrame:
@@ -88,16 +92,17 @@ def summarize_by_weather(app: StreamApp) -> DataFrame:
 
 def replay_history(lines: DataFrame, monitor: Monitor, replay: Replay) -> StreamApp:
     """Backfill history lines through the monitor, each arriving at its `uploaded_ts`."""
-    arrivals = lines.select("line_id", "station_id", F.col("uploaded_ts").alias("arrival_ts"), "value")
+    arrival = F.col("uploaded_ts").alias("arrival_ts")
+    arrivals = lines.select("line_id", "station_id", arrival, "value")
     app = replay.run(arrivals, monitor.start_on_history, close_windows=True)
     log.info("History exhausted after %d records were sent", latest_average(app)[0])
     return app
 
 
-def live_monitor(spark: SparkSession, data_dir: str, replay: Replay = Replay()) -> DataFrame:
+def live_monitor(spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()) -> DataFrame:
     """Monitor the feed: alerts, the running average and weather totals, every 5 seconds."""
     monitor = Monitor()
-    return monitor.results(replay.run_feed(spark, data_dir, monitor.start, close_windows=True))
+    return monitor.results(runner.run_feed(spark, data_dir, monitor.start, close_windows=True))
 
 
 def live_monitor_restart(

@@ -10,7 +10,7 @@ from kerbcount.functions.measures import mean_of_totals
 from kerbcount.functions.messages import average_message
 from kerbcount.operators.averages import totals_by
 from kerbcount.operators.feed import BATCH_SECONDS, parse_wire, with_wire_fields
-from kerbcount.streaming.app import Output, StreamApp
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.replay import Replay
 
 AVERAGE = Output("average", key=())
@@ -82,7 +82,8 @@ def _with_average(totals: DataFrame) -> DataFrame:
     return totals.withColumn("avg_volume", mean_of_totals("total_volume", "records"))
 
 
-def running_average(spark: SparkSession, data_dir: str, replay: Replay = Replay()) -> DataFrame:
+def running_average(spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()) -> DataFrame:
     """Keep the average volume of everything seen on the live feed since the start."""
-    average = replay.run_feed(spark, data_dir, start_average).read(AVERAGE)
-    return average.select("total_volume", "records", "avg_volume", average_message().alias("message"))
+    average = runner.run_feed(spark, data_dir, start_average).read(AVERAGE)
+    message = average_message().alias("message")
+    return average.select("total_volume", "records", "avg_volume", message)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kerbcount.functions import clock
 from kerbcount.functions.messages import WINDOW_HEADING_FORMAT, window_message
 from kerbcount.operators.feed import BATCH_SECONDS
-from kerbcount.streaming.app import Output, StreamApp
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.lines import readings_and_ticks
 from kerbcount.streaming.replay import Replay
 
@@ -73,14 +73,16 @@ def _pick_dominant(totals: DataFrame) -> DataFrame:
 
 
 def weather_window_totals(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Total the live volume per weather over the last 30 seconds, every 5 seconds."""
-    app = replay.run_feed(spark, data_dir, start_weather_totals, close_windows=True)
+    app = runner.run_feed(spark, data_dir, start_weather_totals, close_windows=True)
     return app.read(WEATHER_TOTALS).withColumn("message", window_message())
 
 
-def dominant_weather(spark: SparkSession, data_dir: str, replay: Replay = Replay()) -> DataFrame:
+def dominant_weather(
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
+) -> DataFrame:
     """Show which weather carries the most live traffic in each sliding 30-second window."""
-    app = replay.run_feed(spark, data_dir, start_dominant_weather, close_windows=True)
+    app = runner.run_feed(spark, data_dir, start_dominant_weather, close_windows=True)
     return app.read(DOMINANT_WEATHER)

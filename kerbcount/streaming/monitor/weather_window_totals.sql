@@ -1,5 +1,6 @@
 -- Padding counts UTF-16 units, so a character beyond U+FFFF takes two places.
-SELECT batch_end + k * INTERVAL 5 SECOND AS window_end, weather, sum(volume)::BIGINT AS total_volume,
+SELECT batch_end + k * INTERVAL 5 SECOND AS window_end, weather,
+    sum(volume)::BIGINT AS total_volume,
     '  ' || weather
         || repeat(' ', 20 - length(regexp_replace(weather, '[^\x00-\x{FFFF}]', '..', 'g')))
         || ' -> ' || total_volume || ' vehicles' AS message

@@ -7,26 +7,23 @@ and each becomes one micro-batch that is read in parallel.
 
 import math
 from collections.abc import Callable, Collection
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
-from kerbcount.sources.storage import make_folder, move, scratch_folder, work_folder
+from kerbcount.sources import storage
 from kerbcount.sources.tables import read_table
 from kerbcount.streaming.app import Start, StreamApp, query_settings
 from kerbcount.streaming.lines import as_feed, with_ticks
 
-# Between two stretches there is nothing to wait for, so Spark's extra batches that only apply the
-# watermark would double the work.
-_REPLAY_SETTINGS = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-
 # How far the clock runs on after the last line in order to close every window.
 _RUN_OUT = 365 * clock.DAY
 
-# A batch gets one file per core, unless that would make the files smaller than this.
-_MIN_ROWS_PER_FILE = 20_000
+# A file or state partition for fewer lines than this costs more to open than it saves.
+_MIN_LINES_PER_TASK = 80_000
 
 
 @dataclass(frozen=True)
@@ -34,16 +31,17 @@ class Replay:
     """How to replay. No result depends on these options.
 
     Attributes:
-        folder: where the queries keep state and results; by default a new folder.
+        folder: keeps the split lines, state and results, so that running the same replay again
+            continues where it stopped. By default a new folder is used and the lines are not kept.
         min_batches: the least number of micro-batches.
-        rows_per_batch: the average size above which the feed is cut into more of them.
+        lines_per_core: the most that one core should get in an average micro-batch.
         restart_after: numbers of delivered batches after which the queries stop and resume.
         echo: is also handed every message.
     """
 
     folder: str | None = None
     min_batches: int = 3
-    rows_per_batch: int = 50_000_000
+    lines_per_core: int = 3_000_000
     restart_after: Collection[int] = ()
     echo: Callable[[str], None] | None = None
 
@@ -54,20 +52,28 @@ class Replay:
         and sessions that are still open have been emitted.
         """
         spark = lines.sparkSession
-        folder = self.folder or work_folder(spark, "stream")
-        app = StreamApp(spark, folder, trigger_seconds=0, echo=self.echo)
-        with scratch_folder(spark, "replay") as scratch, app:
-            staged, inbox = f"{scratch}/staged", f"{scratch}/inbox"
-            batches = self._stage(lines, staged, close_windows)
-            make_folder(spark, inbox)
-            reader = spark.readStream.schema(f"{lines.schema.toDDL()}, is_tick boolean")
+        folder = self.folder or storage.work_folder(spark, "stream")
+        space = nullcontext(folder) if self.folder else storage.scratch_folder(spark, "replay")
+        batched, batch_size = self._cut(lines, close_windows)
+
+        with space as root, StreamApp(spark, folder, trigger_seconds=0, echo=self.echo) as app:
+            staged, inbox = f"{root}/staged", f"{root}/inbox"
+            storage.make_folder(spark, inbox)
+            reader = spark.readStream.schema(batched.drop("batch").schema)
             feed = as_feed(reader.parquet(inbox, recursiveFileLookup=True), lateness_seconds=1)
-            for batch in range(batches):
-                if batch == 0 or batch in self.restart_after:
-                    app.stop()
-                    with query_settings(spark, _REPLAY_SETTINGS):
-                        start(app, feed)
-                move(spark, f"{staged}/batch={batch}", f"{inbox}/{batch}")
+
+            def resume() -> None:
+                app.stop()
+                with query_settings(spark, _replay_settings(spark, batch_size)):
+                    start(app, feed)
+                app.catch_up()
+
+            undelivered = _stage(batched, staged, batch_size)
+            resume()
+            for batch in undelivered:
+                if batch in self.restart_after:
+                    resume()
+                storage.move(spark, f"{staged}/batch={batch}", f"{inbox}/{batch}")
                 app.catch_up()
         return app
 
@@ -77,28 +83,50 @@ class Replay:
         """`run` on the stored sensor feed."""
         return self.run(read_table(spark, data_dir, "feed_lines"), start, close_windows)
 
-    def _stage(self, lines: DataFrame, folder: str, close_windows: bool) -> int:
-        """Write the lines and one tick per batch, partitioned by `batch`; returns their number."""
-        spark = lines.sparkSession
-        first, last, rows = lines.agg(
+    def _cut(self, lines: DataFrame, close_windows: bool) -> tuple[DataFrame, int]:
+        """The lines and one tick per batch, numbered by `batch`; and the mean size of a batch."""
+        first, last, count = lines.agg(
             F.coalesce(clock.micros(F.min("arrival_ts")), F.lit(0)),
             F.coalesce(clock.micros(F.max("arrival_ts")), F.lit(0)),
             F.count("*"),
         ).first()
-        batches = max(self.min_batches, math.ceil(rows / self.rows_per_batch))
-        files = batches * spark.sparkContext.defaultParallelism
+        cores = lines.sparkSession.sparkContext.defaultParallelism
+        batches = max(self.min_batches, math.ceil(count / (cores * self.lines_per_core)))
         length = (last - first) // batches + 1
         tick = F.least(first + F.col("batch") * length, F.lit(last))
+        tick_count = batches
         if close_windows:
             # A watermark takes effect one batch after the row that raised it.
             tick = F.when(F.col("batch") >= batches - 1, last + _RUN_OUT).otherwise(tick)
-            batches += 1
+            tick_count += 1
 
-        ticks = spark.range(0, batches, numPartitions=1).toDF("batch")
-        staged = with_ticks(
+        ticks = lines.sparkSession.range(0, tick_count, numPartitions=1).toDF("batch")
+        batched = with_ticks(
             lines.withColumn("batch", clock.floor_div(clock.micros("arrival_ts") - first, length)),
             ticks.withColumn("arrival_ts", clock.from_micros(tick)),
         )
-        writer = staged.write.option("maxRecordsPerFile", max(rows // files, _MIN_ROWS_PER_FILE))
+        return batched, count // batches
+
+
+def _stage(batched: DataFrame, folder: str, batch_size: int) -> list[int]:
+    """Write the batches unless an earlier run has, and list those that are still to be delivered.
+
+    Each gets one file per core, even if all its lines come from one input file.
+    """
+    spark = batched.sparkSession
+    if not storage.is_complete(spark, folder):
+        per_file = max(batch_size // spark.sparkContext.defaultParallelism, _MIN_LINES_PER_TASK)
+        writer = storage.marking_writer(batched).option("maxRecordsPerFile", per_file)
         writer.partitionBy("batch").parquet(folder)
-        return batches
+    return sorted(map(int, storage.partition_values(spark, folder, "batch")))
+
+
+def _replay_settings(spark: SparkSession, batch_size: int) -> dict[str, str]:
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    useful = max(spark.sparkContext.defaultParallelism, batch_size // _MIN_LINES_PER_TASK)
+    return {
+        # Spark never merges state partitions, and commits each of them in every batch.
+        "spark.sql.shuffle.partitions": str(min(configured, useful)),
+        # The next lines are always at hand, so a batch that only applies the watermark is wasted.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+    }

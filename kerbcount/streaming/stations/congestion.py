@@ -9,7 +9,7 @@ from kerbcount.functions import clock
 from kerbcount.functions.measures import CONGESTION_THRESHOLD, truncated_mean
 from kerbcount.operators.archive import filled, road_links
 from kerbcount.sources.tables import read_table
-from kerbcount.streaming.app import Output, StreamApp, query_settings
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp, query_settings
 from kerbcount.streaming.lines import station_alerts_and_ticks
 from kerbcount.streaming.replay import Replay
 
@@ -56,7 +56,8 @@ def start_spread(
     """
     minutes = (
         station_alerts_and_ticks(feed, threshold)
-        .groupBy(F.window("event_time", "1 minute").alias("minute"), F.col("station_id").alias("at"))
+        .withColumnRenamed("station_id", "at")
+        .groupBy(F.window("event_time", "1 minute").alias("minute"), "at")
         .agg(F.max("volume").alias("peak"))
     )
     link_ends = road_links(stations).withColumn(
@@ -84,15 +85,15 @@ def start_spread(
 
 
 def stream_congestion_sessions(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Merge a station's successive live alerts into sessions with start, end and peak."""
-    return replay.run_feed(spark, data_dir, start_sessions, close_windows=True).read(SESSIONS)
+    return runner.run_feed(spark, data_dir, start_sessions, close_windows=True).read(SESSIONS)
 
 
 def stream_congestion_spread(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Detect congestion spreading: a station congested soon after the next one downstream."""
     start = functools.partial(start_spread, stations=read_table(spark, data_dir, "stations"))
-    return replay.run_feed(spark, data_dir, start, close_windows=True).read(SPREAD)
+    return runner.run_feed(spark, data_dir, start, close_windows=True).read(SPREAD)

@@ -10,7 +10,7 @@ from kerbcount.functions.measures import truncated_mean
 from kerbcount.operators.archive import SLOT, filled, station_counts, with_slot
 from kerbcount.sources.storage import store, work_folder
 from kerbcount.sources.tables import read_table
-from kerbcount.streaming.app import Output, StreamApp
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.lines import station_readings
 from kerbcount.streaming.replay import Replay
 
@@ -45,10 +45,10 @@ def start_deviations(app: StreamApp, feed: DataFrame, baselines: DataFrame) -> N
 
 
 def stream_baseline_deviation(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Flag live readings far above or below the station's historical average for that hour."""
     readings = read_table(spark, data_dir, "readings")
     baselines = store_baselines(readings, work_folder(spark, "baselines"))
     start = functools.partial(start_deviations, baselines=baselines)
-    return replay.run_feed(spark, data_dir, start).read(DEVIATIONS)
+    return runner.run_feed(spark, data_dir, start).read(DEVIATIONS)

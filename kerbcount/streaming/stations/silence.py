@@ -1,69 +1,65 @@
 """Report stations that stop sending, and close the report when they come back."""
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
 from kerbcount.operators.archive import filled
-from kerbcount.streaming.app import Output, StreamApp, persisted
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.replay import Replay
-
-MAX_QUIET = 10 * clock.MINUTE
+from kerbcount.streaming.rules import StationRule
 
 SILENCES = Output("silences", key=("station_id", "last_seen_ts"))
-LAST_SEEN = Output("last_seen", key=("station_id",))
-
 
-def start_silences(app: StreamApp, feed: DataFrame, max_quiet: int = MAX_QUIET) -> None:
-    """Store every silence longer than `max_quiet` microseconds, as soon as it is that long.
-
-    Any line is a sign of life. No silence fits inside a slot of that length, so a batch is first
-    reduced to each station's first and last arrival per slot, however often the station sends.
-    """
-    silences, last_seen = app.table(SILENCES), app.table(LAST_SEEN)
-
-    def update(lines: DataFrame, version: int) -> None:
-        spans = (
-            lines.groupBy("station_id", clock.floor_div("at", max_quiet))
-            .agg(F.min("at").alias("first"), F.max("at").alias("last"))
-            .select("station_id", "first", "last", F.lit(False).alias("reported"))
-        )
-        with persisted(spans):
-            (now,) = spans.agg(F.max("last")).first()
-            spans = filled(spans, "station_id")
-            if last_seen.last_version(before=version) is not None:
-                spans = spans.unionByName(last_seen.read(before=version))
-            pauses = _with_pauses(spans, now, max_quiet)
-            silences.write(_changed_silences(pauses), version)
-            last_seen.write(_newest_spans(pauses), version)
 
-    arrivals = feed.select("station_id", clock.micros("arrival_ts").alias("at"))
-    app.each_batch(SILENCES.name, arrivals, update)
+@dataclass(frozen=True)
+class Silences(StationRule):
+    """A station is silent after more than `max_quiet` microseconds without a line of any kind."""
 
+    max_quiet: int = 10 * clock.MINUTE
 
-def _with_pauses(spans: DataFrame, now: int, max_quiet: int) -> DataFrame:
-    """Add when the station `resumed` after each span, and whether it was or is `silent` there."""
-    in_order = Window.partitionBy("station_id").orderBy("last", "first")
-    paused = spans.withColumn("resumed", F.lead("first").over(in_order))
-    return paused.withColumn("silent", F.coalesce("resumed", F.lit(now)) - F.col("last") > max_quiet)
+    output = SILENCES
+    memory = "first bigint, last bigint, reported boolean"
 
+    def start(self, app: StreamApp, feed: DataFrame) -> None:
+        """Store each silence as soon as it is long enough, and add `resumed_ts` when it ends."""
+        self.start_on(app, feed.select("station_id", clock.micros("arrival_ts").alias("at")))
 
-def _changed_silences(pauses: DataFrame) -> DataFrame:
-    is_news = F.when(F.col("reported"), F.col("resumed").isNotNull()).otherwise(F.col("silent"))
-    return pauses.where(is_news).select(
-        "station_id",
-        clock.from_micros("last").alias("last_seen_ts"),
-        clock.from_micros("resumed").alias("resumed_ts"),
-    )
+    def advance(self, batch: DataFrame, remembered: DataFrame) -> DataFrame:
+        """Find for each span of arrivals when the station `resumed`, and if it fell `silent`.
 
+        No silence fits inside a slot of `max_quiet`, so a span is all of a station's arrivals in
+        one slot, however often it sends. The time is that of the batch's newest row.
+        """
+        (now,) = batch.agg(F.max("at")).first()
+        spans = (
+            filled(batch, "station_id")
+            .groupBy("station_id", clock.floor_div("at", self.max_quiet).alias("slot"))
+            .agg(F.min("at").alias("first"), F.max("at").alias("last"))
+            .unionByName(remembered, allowMissingColumns=True)
+        )
+        resumed = F.lead("first").over(Window.partitionBy("station_id").orderBy("last", "slot"))
+        pause = F.coalesce("resumed", F.lit(now)) - F.col("last")
+        return spans.withColumn("resumed", resumed).withColumn("silent", pause > self.max_quiet)
+
+    def findings(self, advanced: DataFrame) -> DataFrame:
+        is_news = F.when(F.col("reported"), F.col("resumed").isNotNull()).otherwise(F.col("silent"))
+        return advanced.where(is_news).select(
+            "station_id",
+            clock.from_micros("last").alias("last_seen_ts"),
+            clock.from_micros("resumed").alias("resumed_ts"),
+        )
 
-def _newest_spans(pauses: DataFrame) -> DataFrame:
-    newest = pauses.where(F.col("resumed").isNull())
-    return newest.select("station_id", "first", "last", F.col("silent").alias("reported"))
+    def remember(self, advanced: DataFrame) -> DataFrame:
+        newest = advanced.where(F.col("resumed").isNull())
+        changed = newest.where(F.col("reported").isNull() | (F.col("reported") != F.col("silent")))
+        return changed.select("station_id", "first", "last", F.col("silent").alias("reported"))
 
 
 def stream_silent_stations(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Report stations that stop sending for more than ten minutes, and when they come back."""
-    return replay.run_feed(spark, data_dir, start_silences).read(SILENCES)
+    return runner.run_feed(spark, data_dir, Silences().start).read(SILENCES)

@@ -10,7 +10,7 @@ from kerbcount.functions.measures import CONGESTION_THRESHOLD, is_congested, tru
 from kerbcount.operators.averages import average_by
 from kerbcount.operators.feed import congested
 from kerbcount.sources.tables import read_table
-from kerbcount.streaming.app import Output, StreamApp
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.lines import readings_and_ticks, station_readings
 from kerbcount.streaming.replay import Replay
 
@@ -40,7 +40,11 @@ def start_status(app: StreamApp, feed: DataFrame, threshold: int = CONGESTION_TH
 
 
 def start_leaderboard(
-    app: StreamApp, feed: DataFrame, stations: DataFrame, places: int = 10, period: str = "5 minutes"
+    app: StreamApp,
+    feed: DataFrame,
+    stations: DataFrame,
+    places: int = 10,
+    period: str = "5 minutes",
 ) -> None:
     """When a period ends, store its stations with the highest mean volume."""
     readings = readings_and_ticks(feed, F.col("station_id").isNotNull())
@@ -51,7 +55,9 @@ def start_leaderboard(
         ranked = closed.withColumn("place", F.row_number().over(busiest_first))
         named = ranked.where(F.col("place") <= places).join(stations, "station_id", "left")
         period_start = clock.from_instant("window.start").alias("period_start")
-        return named.select(period_start, "place", "station_id", "station_name", "records", "avg_volume")
+        return named.select(
+            period_start, "place", "station_id", "station_name", "records", "avg_volume"
+        )
 
     app.write(LEADERBOARD, averages.where(F.col("records") > 0), finish=rank)
 
@@ -64,7 +70,8 @@ def start_top_alerting(
         "approx_top_k", "station_id", F.lit(int(1 / NOTABLE_SHARE) + 1), F.lit(SKETCH_COUNTERS)
     )
     alerts = congested(station_readings(feed), threshold)
-    app.write(TOP_ALERTING, alerts.agg(leaders.alias("leaders"), F.count("*").alias("total_alerts")))
+    summary = alerts.agg(leaders.alias("leaders"), F.count("*").alias("total_alerts"))
+    app.write(TOP_ALERTING, summary)
 
 
 def read_top_alerting(app: StreamApp) -> DataFrame:
@@ -75,22 +82,22 @@ def read_top_alerting(app: StreamApp) -> DataFrame:
 
 
 def stream_station_status(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Keep a table of each station's latest reading, running average and alert count."""
-    return replay.run_feed(spark, data_dir, start_status).read(STATUS)
+    return runner.run_feed(spark, data_dir, start_status).read(STATUS)
 
 
 def stream_busiest_stations(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Keep a leaderboard of the ten busiest stations for every five minutes."""
     start = functools.partial(start_leaderboard, stations=read_table(spark, data_dir, "stations"))
-    return replay.run_feed(spark, data_dir, start, close_windows=True).read(LEADERBOARD)
+    return runner.run_feed(spark, data_dir, start, close_windows=True).read(LEADERBOARD)
 
 
 def approx_top_alerting_stations(
-    spark: SparkSession, data_dir: str, replay: Replay = Replay()
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Name the stations that cause a notable share of all live congestion alerts."""
-    return read_top_alerting(replay.run_feed(spark, data_dir, start_top_alerting))
+    return read_top_alerting(runner.run_feed(spark, data_dir, start_top_alerting))

@@ -6,7 +6,8 @@ WITH numbered AS (
 ), series AS (
     SELECT station_id, list(volume::DOUBLE ORDER BY n) AS volumes FROM numbered GROUP BY station_id
 ), levels AS (
-    SELECT *, list_reduce(volumes[1:n - 1], lambda level, v: 0.75 * level + 0.25 * v) AS level_before
+    SELECT *,
+        list_reduce(volumes[1:n - 1], lambda level, v: 0.75 * level + 0.25 * v) AS level_before
     FROM (SELECT * FROM numbered WHERE volume < highest / 2) JOIN series USING (station_id)
 )
 SELECT line_id, station_id, arrival_ts, volume, level_before

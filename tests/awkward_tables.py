@@ -135,7 +135,7 @@ def _reading(chance: random.Random, station: int | None, hour: datetime, volume:
 
 
 def _history_lines(chance: random.Random) -> list[dict]:
-    uploads = [datetime(2025, 1, 31, 23, 59, 59, 999999), datetime(2025, 2, 1), datetime(2025, 2, 1)]
+    uploads = [datetime(2025, 1, 31, 23, 59, 59, 999999), *[datetime(2025, 2, 1)] * 2]
     uploads += [datetime(2025, 3, 9, 2, 30), datetime(2025, 11, 2, 1, 30)]
     lines = [(9, datetime(2024, 12, 1), HEADER), (10, datetime(2025, 6, 1), HEADER)]
     for _ in range(500):

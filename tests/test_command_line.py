@@ -126,7 +126,8 @@ def test_history_replay_prints_messages_and_ends(command, history_file, tmp_path
 
 @pytest.mark.parametrize("job", ["hourly_average", "history_ingest", "running_average"])
 def test_run_stores_the_result_of_any_kind_of_job(spark, command, sample_dir, tmp_path, job):
-    command("run", job, sample_dir, "--output", tmp_path)
+    command("run", job, sample_dir, "--folder", tmp_path / "kept", "--result", tmp_path / "result")
+    assert (tmp_path / "kept").exists() == (job != "hourly_average")
     assert not spark.read.parquet(str(tmp_path / "result")).isEmpty()
 
 

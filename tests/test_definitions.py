@@ -12,7 +12,7 @@ from tests.support import assert_same_table, query
 
 def run(name, spark, data_dir, replay):
     job = jobs()[name]
-    is_stream = "replay" in inspect.signature(job).parameters
+    is_stream = inspect.signature(job).parameters.keys() & {"runner", "replay"}
     return job(spark, data_dir, replay) if is_stream else job(spark, data_dir)
 
 

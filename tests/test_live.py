@@ -14,6 +14,7 @@ from kerbcount.streaming.app import StreamApp
 from kerbcount.streaming.lines import merge_sources
 from kerbcount.streaming.monitor.alerts import ALERTS, start_alerts
 from kerbcount.streaming.monitor.application import Monitor, latest_average
+from kerbcount.streaming.monitor.average import running_average
 from kerbcount.streaming.monitor.validated import QUARANTINE, start_validated_monitor
 from tests.support import rows
 
@@ -87,7 +88,8 @@ def test_each_gateway_lands_its_lines_with_ids_and_arrivals(spark, tmp_path):
     folder = str(tmp_path / "with space")
     assert receiver.run(spark, [Gateway(station_id=7), Gateway()], folder) == 4
     landed = spark.read.parquet(folder)
-    assert rows(landed.select("station_id", "value")) == [(None, "x"), (None, "y"), (7, "x"), (7, "y")]
+    expected = [(station, line) for station in (None, 7) for line in "xy"]
+    assert rows(landed.select("station_id", "value")) == expected
     assert landed.select("line_id").distinct().count() == 4
     assert dict(landed.dtypes)["arrival_ts"] == "timestamp_ntz"
 
@@ -136,6 +138,24 @@ def test_two_live_sources_pass_through_the_validator(spark, tmp_path):
     ]
 
 
+def test_a_streaming_job_can_follow_landed_lines_instead_of_a_replay(spark, empty_dir, tmp_path):
+    landing, heard = str(tmp_path / "landed"), []
+    app = StreamApp(spark, str(tmp_path / "app"), trigger_seconds=1, echo=heard.append)
+
+    def send(data):
+        receiver = Receiver(retry_seconds=0, max_refusals=1, connect=scripted([data]))
+        receiver.run(spark, [Gateway()], landing)
+
+    def follow(app):
+        assert running_average(spark, empty_dir, live.Follow(landing, app)).first().avg_volume == 20
+
+    with running(follow, app) as wait_until:
+        send(b"t,Fog,10\n")
+        wait_until(lambda: "1 records" in str(heard))
+        send(b"t,Fog,30\n")
+        wait_until(lambda: "2 records" in str(heard))
+
+
 def test_one_failing_query_stops_the_whole_app(spark, tmp_path):
     def start(app, feed):
         start_alerts(app, feed)

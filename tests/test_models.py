@@ -31,7 +31,8 @@ def plausible_hours(data_dir):
 
 def with_earlier_volume(hours, lag):
     """The hours of the test year that were also counted `lag` hours before."""
-    earlier = hours[KEY].assign(hour_start=hours.hour_start + timedelta(hours=lag), before=hours.volume)
+    moved = hours.hour_start + timedelta(hours=lag)
+    earlier = hours[KEY].assign(hour_start=moved, before=hours.volume)
     return hours[hours.hour_start >= "2024"].merge(earlier)
 
 
@@ -42,6 +43,10 @@ def match(result, expected):
     return both
 
 
+def mean_error(test, column):
+    return abs(test[column] - test.volume).mean(skipna=False)
+
+
 def profile_error(training, test):
     means = training.groupby(["station_id", "hour_of_day"]).volume.mean().rename("usual")
     usual = test.join(means, on=["station_id", "hour_of_day"]).usual.fillna(training.volume.mean())
@@ -57,7 +62,7 @@ def test_volume_model_beats_the_hourly_profile_and_reports_it(spark, data_dir, t
     hours = plausible_hours(data_dir)
     result = as_pandas(volume.volume_model(spark, data_dir, str(tmp_path)))
     test = match(result, hours[hours.hour_start >= "2024"])
-    error = abs(test.predicted_volume - test.volume).mean()
+    error = mean_error(test, "predicted_volume")
     yardstick = profile_error(hours[hours.hour_start < "2024"], test)
     assert error <= 0.85 * yardstick
     reported = spark.read.parquet(str(tmp_path / "errors")).first()
@@ -69,7 +74,7 @@ def test_forecast_beats_yesterday(spark, data_dir):
     expected = with_earlier_volume(plausible_hours(data_dir), 24)
     test = match(as_pandas(forecasts.day_ahead_forecast(spark, data_dir)), expected)
     assert (test.previous_day_volume == test.before).all()
-    assert abs(test.forecast_volume - test.volume).mean() <= 0.9 * abs(test.before - test.volume).mean()
+    assert mean_error(test, "forecast_volume") <= 0.9 * mean_error(test, "before")
 
 
 def test_congestion_probability_beats_persistence(spark, data_dir, tmp_path):
@@ -91,19 +96,20 @@ def test_live_scores_beat_the_network_profile(spark, data_dir):
         ) ON hour_of_day = hour(arrival_ts) WHERE volume BETWEEN 0 AND 20000""",
     )
     test = match(as_pandas(volume.stream_model_scoring(spark, data_dir)), live)
-    assert abs(test.expected_volume - test.volume).mean() <= 0.7 * abs(test.usual - test.volume).mean()
+    assert mean_error(test, "expected_volume") <= 0.7 * mean_error(test, "usual")
 
 
 def test_removed_days_are_estimated_better_than_by_the_hourly_profile(spark, data_dir):
     hours = plausible_hours(data_dir)
     is_removed = (hours.station_id + hours.hour_start.dt.dayofyear) % 5 == 0
-    kept = read_table(spark, data_dir, "readings").where("(station_id + dayofyear(date_time)) % 5 > 0")
+    readings = read_table(spark, data_dir, "readings")
+    kept = readings.where("(station_id + dayofyear(date_time)) % 5 > 0")
     result = as_pandas(estimate_outages(kept, read_table(spark, data_dir, "stations")))
 
     assert result.merge(hours[~is_removed]).empty
     test = result.merge(hours[is_removed])
     assert len(test) > 0.5 * is_removed.sum()
-    error = abs(test.estimated_volume - test.volume).mean()
+    error = mean_error(test, "estimated_volume")
     assert error <= 0.7 * profile_error(hours[~is_removed], test)
 
 
@@ -196,7 +202,8 @@ def test_incidents_are_told_from_faults_weather_and_a_quiet_district(spark, tmp_
         if isinstance(kind, float):
             recalibration = 0.5 if station == 6 else 1
             return f"t,Clear,{int(kind * recalibration * usual('Clear'))}"
-        return {"stuck": "t,Clear,2900", "garbled": "t,Clear,65535"}.get(kind, f"t,Snow,{usual('Snow')}")
+        faults = {"stuck": "t,Clear,2900", "garbled": "t,Clear,65535"}
+        return faults.get(kind, f"t,Snow,{usual('Snow')}")
 
     readings = [
         {
@@ -208,11 +215,12 @@ def test_incidents_are_told_from_faults_weather_and_a_quiet_district(spark, tmp_
         for station in registered
         for hour in range(14 * 24)
     ]
+    sent = [(s, 60 * minute, line(s, minute)) for s in [*registered, 99] for minute in range(180)]
     data_dir = write_tables(
         tmp_path,
         readings=readings,
         stations=[{"station_id": s, "district": "Town" if s < 20 else "Coast"} for s in registered],
-        feed_lines=feed_rows(*[(s, 60 * m, line(s, m)) for s in [*registered, 99] for m in range(180)]),
+        feed_lines=feed_rows(*sent),
     )
 
     events = incident_detection(spark, data_dir, Replay(min_batches=4, restart_after=[3]))

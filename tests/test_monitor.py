@@ -1,5 +1,6 @@
 """What the streams emit as they advance, and how they recover."""
 
+import random
 from datetime import timedelta
 
 import pytest
@@ -7,18 +8,24 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from kerbcount.catalog import jobs
+from kerbcount.definitions import definition
 from kerbcount.sources.tables import SCHEMAS
 from kerbcount.sources.versioned import AppendTable
 from kerbcount.streaming.app import StreamApp
 from kerbcount.streaming.feed import landing
 from kerbcount.streaming.lines import as_feed
-from kerbcount.streaming.monitor.application import Monitor, latest_average
-from kerbcount.streaming.monitor.average import BATCH_AVERAGES, running_average, start_batch_averages
+from kerbcount.streaming.monitor.application import Monitor, latest_average, live_monitor
+from kerbcount.streaming.monitor.average import (
+    BATCH_AVERAGES,
+    running_average,
+    start_batch_averages,
+)
 from kerbcount.streaming.replay import Replay
-from kerbcount.streaming.stations.sequences import NOTIFICATIONS, start_notifications
-from kerbcount.streaming.stations.silence import SILENCES, start_silences
+from kerbcount.streaming.stations.cooldown import NOTIFICATIONS, Cooldown
+from kerbcount.streaming.stations.drops import DROPS, SuddenDrops
+from kerbcount.streaming.stations.silence import SILENCES, Silences
 from kerbcount.streaming.stations.status import STATUS, start_status
-from tests.support import NOON, feed_rows, rows, text_in, write_tables
+from tests.support import NOON, assert_same_table, feed_rows, query, rows, text_in, write_tables
 
 # One reading per batch. Their own times lie hours apart, which must not matter to the windows.
 DEMO_FEED = feed_rows(
@@ -124,6 +131,18 @@ def test_a_restart_reads_only_new_input_and_a_new_folder_starts_afresh(spark, tm
     assert latest_average(resumed) == latest_average(fresh) == (5, 5960)
 
 
+def test_a_replay_that_crashed_continues_in_its_folder(spark, awkward_dir, tmp_path):
+    def crash_on_weather(message):
+        if message.startswith("[WEATHER]"):
+            raise OSError("the console is gone")
+
+    with pytest.raises(StreamingQueryException):
+        live_monitor(spark, awkward_dir, Replay(str(tmp_path), echo=crash_on_weather))
+    expected = query(awkward_dir, definition("live_monitor"))
+    for _ in range(2):
+        assert_same_table(live_monitor(spark, awkward_dir, Replay(str(tmp_path))), expected)
+
+
 def test_a_reading_behind_the_watermark_still_counts_in_the_average(spark, tmp_path):
     lines = feed_rows((1, 900, "t,Fog,10"), (1, 0, "t,Fog,20"), (1, 905, "t,Fog,60"))
     inbox = Inbox(spark, tmp_path, start_batch_averages)
@@ -137,12 +156,14 @@ def test_a_reading_behind_the_watermark_still_counts_in_the_average(spark, tmp_p
         (landing.start_landing, landing.READINGS),
         (landing.start_deduplication, landing.DISTINCT_READINGS),
         (start_status, STATUS),
-        (start_notifications, NOTIFICATIONS),
-        (start_silences, SILENCES),
+        (Cooldown().start, NOTIFICATIONS),
+        (SuddenDrops().start, DROPS),
+        (Silences().start, SILENCES),
     ],
 )
-def test_a_batch_that_fails_after_its_write_counts_once(spark, tmp_path, monkeypatch, start, output):
-    lines = feed_rows((1, 0, "t,Fog,7000"), (1, 700, "t,Fog,7000"), (1, 900, "u,Fog,8000"))
+def test_a_batch_failing_after_its_write_counts_once(spark, tmp_path, monkeypatch, start, output):
+    volumes_at = {0: 7000, 700: 7000, 900: 8000, 901: 10}
+    lines = feed_rows(*[(1, seconds, f"t,Fog,{volume}") for seconds, volume in volumes_at.items()])
     inbox = Inbox(spark, tmp_path, start)
     inbox.deliver(lines[:1])
     write = AppendTable.write
@@ -161,7 +182,7 @@ def test_a_batch_that_fails_after_its_write_counts_once(spark, tmp_path, monkeyp
 
 def test_a_silence_is_reported_while_it_lasts_and_closed_on_return(spark, tmp_path):
     lines = feed_rows((1, 0, None), (None, 600, "x"), (None, 600.000001, "x"), (1, 900, ""))
-    inbox = Inbox(spark, tmp_path, start_silences)
+    inbox = Inbox(spark, tmp_path, Silences().start)
     assert rows(inbox.deliver(lines[:2]).read(SILENCES)) == []
     assert rows(inbox.deliver(lines[2:3]).read(SILENCES)) == [(1, NOON, None)]
     assert rows(inbox.deliver(lines[3:]).read(SILENCES)) == [(1, NOON, after(900))]
@@ -192,6 +213,39 @@ def test_station_rules_at_their_exact_limits(spark, tmp_path, job, volumes_at, e
     assert rows(jobs()[job](spark, write_tables(tmp_path, feed_lines=lines))) == expected
 
 
+@pytest.mark.parametrize("batches", [2, 7])
+def test_order_dependent_rules_on_a_station_that_dominates_the_feed(spark, tmp_path, batches):
+    chance = random.Random(6)
+    sent = [
+        (chance.choice([1, 1, 1, 2, 3]), chance.randrange(4000), chance.randrange(9000))
+        for _ in range(40_000)
+    ]
+    lines = feed_rows(*[(station, second, f"t,Fog,{volume}") for station, second, volume in sent])
+    levels, waits, drops, notifications = {}, {}, [], []
+    for line, (station, second, volume) in sorted(enumerate(sent, 1), key=lambda s: s[1][1]):
+        reading = (line, station, after(second), volume)
+        level = levels.get(station, volume)
+        if level >= 1000 and volume < level / 2:
+            drops.append((*reading, pytest.approx(level, rel=1e-12)))
+        levels[station] = 0.75 * level + 0.25 * volume
+
+        quiet_until, suppressed = waits.get(station, (0, 0))
+        if volume > 6000 and second >= quiet_until:
+            notifications.append((*reading, suppressed))
+            waits[station] = (second + 900, 0)
+        elif volume > 6000:
+            waits[station] = (quiet_until, suppressed + 1)
+
+    def start(app, feed):
+        SuddenDrops().start(app, feed)
+        Cooldown().start(app, feed)
+
+    data_dir = write_tables(tmp_path, feed_lines=lines)
+    app = Replay(min_batches=batches).run_feed(spark, data_dir, start)
+    assert rows(app.read(DROPS)) == sorted(drops)
+    assert rows(app.read(NOTIFICATIONS)) == sorted(notifications)
+
+
 def test_copies_are_recognised_across_batches_and_restarts(spark, awkward_dir):
     replay = Replay(min_batches=4, restart_after=[1, 3])
     kept = rows(landing.stream_replay_dedup(spark, awkward_dir, replay))

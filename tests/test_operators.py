@@ -73,7 +73,7 @@ def test_nearest_neighbours_with_a_third_of_all_points_identical(spark, size, sl
     vectors[: size // 3] = vectors[0]
     vectors[-1] += 100
     true = np.linalg.norm(vectors[:, None] - vectors, axis=2)
-    points = spark.createDataFrame(list(enumerate(vectors.tolist())), "id long, vector array<double>")
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), ["id", "vector"])
 
     result = nearest_neighbours(points, count=3, slack=slack, shard_rows=16)
     found = pd.DataFrame(rows(result), columns=result.columns)

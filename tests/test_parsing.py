@@ -14,7 +14,7 @@ from tests.support import HEADER, history_line, rows
 # A history line, and what the hourly report, the weather report and a replay take from it.
 HISTORY_CASES = [
     (HEADER, None, None, None),
-    (history_line("Clear", "2020-01-01 07:00:00", 100), ("07", 100), ("Clear", 100), ("Clear", 100)),
+    (history_line("Clear", "2020-01-01 07:00:00", 10), ("07", 10), ("Clear", 10), ("Clear", 10)),
     (history_line("Clear", "2020-01-01 07:00:00", " 200"), None, None, ("Clear", 200)),
     (history_line(" Rain ", "2020-01-01 08:00:00", 3), ("08", 3), (" Rain ", 3), ("Rain", 3)),
     (history_line("Snow", "2020-01-01", 400), None, ("Snow", 400), ("Snow", 400)),
@@ -66,7 +66,8 @@ def lines_of(spark, cases):
 )
 def test_history_parsers_differ_on_dirty_lines(spark, parser, key, place):
     parsed = parser(lines_of(spark, HISTORY_CASES)).select("n", key, "volume")
-    assert rows(parsed) == [(n, *case[place]) for n, case in enumerate(HISTORY_CASES) if case[place]]
+    expected = [(n, *case[place]) for n, case in enumerate(HISTORY_CASES) if case[place]]
+    assert rows(parsed) == expected
 
 
 def test_wire_parser(spark):

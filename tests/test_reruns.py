@@ -49,7 +49,8 @@ def test_an_older_upload_that_is_merged_later_does_not_win(spark, tmp_path):
 
     reading = {"station_id": 1, "date_time": when, "weather_main": "Fog", "traffic_volume": 10}
     archive = Archive(spark, str(tmp_path / "archive"))
-    archive.create(read_table(spark, write_tables(tmp_path / "old", readings=[reading]), "readings"))
+    first_tables = write_tables(tmp_path / "old", readings=[reading])
+    archive.create(read_table(spark, first_tables, "readings"))
     archive.merge(uploads(3, (1, history_line("Fog", when, 30))))
     unusable = [(None, history_line("Fog", when, 1)), (1, history_line("Fog", "soon", 1))]
     archive.merge(uploads(2, (1, history_line("Fog", when, 20)), *unusable))

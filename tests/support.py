@@ -77,24 +77,28 @@ def as_pandas(result: DataFrame) -> pd.DataFrame:
 
 def rows(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, in an order that does not depend on any float."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
+    table = _as_arrow(result)
     exact = [i for i, field in enumerate(table.schema) if not pa.types.is_floating(field.type)]
     found = zip(*(column.to_pylist() for column in table.columns))
     return sorted(found, key=lambda row: [(row[i] is not None, row[i]) for i in exact])
 
 
-def assert_same_table(result: DataFrame, expected: pa.Table) -> None:
+def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any order and up to the precision of doubles."""
-    actual = result.toArrow()
+    actual = _as_arrow(result)
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
-    assert rows(actual) == [
-        tuple(pytest.approx(value, abs=1e-9, rel=1e-9) if isinstance(value, float) else value
-              for value in row)
-        for row in rows(expected)
-    ]
+    assert rows(actual) == [tuple(map(_approximately, row)) for row in rows(expected)]
 
 
 def text_in(folder: Path) -> str:
     """The content of all text files under a folder, in the order of their names."""
     return "".join(path.read_text(encoding="utf-8") for path in sorted(folder.rglob("part-*")))
+
+
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def _approximately(value: object) -> object:
+    return pytest.approx(value, abs=1e-9, rel=1e-9) if isinstance(value, float) else value

@@ -1,6 +1,7 @@
 """Every job with an exact result gives what its SQL definition gives."""
 
 import inspect
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -9,31 +10,42 @@ from kerbcount.definitions import defined_jobs, definition
 from kerbcount.streaming.replay import Replay
 from tests.support import assert_same_table, query
 
+# Each set of tables, and how streaming jobs are fed from it.
+REPLAYS = {
+    "sample_dir": Replay(min_batches=1),
+    "awkward_dir": Replay(min_batches=4, restart_after=[2]),
+    "empty_dir": Replay(min_batches=1),
+}
 
-def run(name, spark, data_dir, replay):
-    job = jobs()[name]
-    is_stream = inspect.signature(job).parameters.keys() & {"runner", "replay"}
-    return job(spark, data_dir, replay) if is_stream else job(spark, data_dir)
 
+@pytest.fixture(scope="module")
+def outcomes(request, spark):
+    """The future result of every selected case. Tiny jobs leave cores idle, so they overlap."""
 
-@pytest.mark.parametrize("name", defined_jobs())
-def test_on_sample_tables(spark, sample_dir, name):
-    result = run(name, spark, sample_dir, Replay(min_batches=1))
-    assert_same_table(result, query(sample_dir, definition(name)))
+    def run(name, data_dir, replay):
+        job = jobs()[name]
+        is_stream = inspect.signature(job).parameters.keys() & {"runner", "replay"}
+        return job(spark.newSession(), data_dir, *[replay] if is_stream else []).toArrow()
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    cases = [(item.callspec.params["name"], item.callspec.params["tables"]) for item in selected]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {
+        (name, tables): pool.submit(run, name, request.getfixturevalue(tables), REPLAYS[tables])
+        for name, tables in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
+@pytest.mark.parametrize("tables", REPLAYS)
 @pytest.mark.parametrize("name", defined_jobs())
-def test_on_awkward_tables_with_streams_cut_and_restarted(spark, awkward_dir, name):
-    result = run(name, spark, awkward_dir, Replay(min_batches=4, restart_after=[2]))
-    expected = query(awkward_dir, definition(name))
-    assert expected.num_rows > 0
-    assert_same_table(result, expected)
-
-
-@pytest.mark.parametrize("name", jobs())
-def test_on_empty_tables(spark, empty_dir, name):
-    result = run(name, spark, empty_dir, Replay(min_batches=1))
-    if name in defined_jobs():
-        assert_same_table(result, query(empty_dir, definition(name)))
-    else:
-        assert result.isEmpty()
+def test_job_matches_its_definition(request, outcomes, name, tables):
+    expected = query(request.getfixturevalue(tables), definition(name))
+    assert expected.num_rows > 0 or tables != "awkward_dir"
+    assert_same_table(outcomes[name, tables].result(), expected)
+
+
+@pytest.mark.parametrize("tables", ["empty_dir"])
+@pytest.mark.parametrize("name", sorted(jobs().keys() - set(defined_jobs())))
+def test_other_jobs_make_nothing_of_nothing(outcomes, name, tables):
+    assert outcomes[name, tables].result().num_rows == 0

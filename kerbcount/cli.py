@@ -35,8 +35,11 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     if arguments.command == "jobs":
         for name, job in jobs().items():
             print(f"{name:32} {_summary(job)}")
-    else:
+        return
+    try:
         arguments.run(spark or get_session(f"kerbcount {arguments.command}"), arguments)
+    except KeyboardInterrupt:
+        raise SystemExit("Interrupted") from None
 
 
 def _hourly_report(spark: SparkSession, arguments: Arguments) -> None:

@@ -47,9 +47,9 @@ def as_of_join(
         .select(key, "slot", "match.at", "match")
     )
     nearby = (
-        offered.join(asking, [key, "slot"], "left_semi")
-        .groupBy(key, "slot", "at")
+        offered.groupBy(key, "slot", "at")
         .agg(F.max("match").alias("match"))
+        .join(asking, [key, "slot"], "left_semi")
     )
 
     timeline = asking.unionByName(seeds.unionByName(nearby), allowMissingColumns=True)

@@ -2,6 +2,8 @@
 
 from pyspark.sql import SparkSession
 
+from kerbcount.sources.storage import is_local
+
 # Streaming state grows with the network, so it is kept on disk rather than on the heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -12,9 +14,15 @@ STATE_ON_DISK = {
 
 
 def get_session(name: str) -> SparkSession:
-    """Start or reuse a session. The master and every setting given to spark-submit are kept."""
-    spark = SparkSession.builder.appName(name).getOrCreate()
-    for setting, value in STATE_ON_DISK.items():
+    """Start or reuse a session. The master and the settings given to spark-submit are kept."""
+    builder = SparkSession.builder.appName(name).config("spark.ui.showConsoleProgress", "false")
+    spark = builder.getOrCreate()
+    defaults = dict(STATE_ON_DISK)
+    if is_local(spark):
+        # One machine cannot commit Spark's default of 200 state partitions within a trigger.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+        spark.sparkContext.setLogLevel("ERROR")
+    for setting, value in defaults.items():
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark

@@ -15,12 +15,17 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs in one process on this machine."""
+    return spark.conf.get("spark.master").partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder. Only a local session may fall back on a temporary one."""
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None)
     if configured:
         return configured.rstrip("/")
-    if spark.conf.get("spark.master").partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
     return _local_folder()
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
 from kerbcount.sources.sockets import Gateway, Receiver
-from kerbcount.sources.storage import make_folder
+from kerbcount.sources.storage import is_local, make_folder
 from kerbcount.sources.tables import SCHEMAS
 from kerbcount.streaming.app import Start, StreamApp
 from kerbcount.streaming.lines import as_feed, with_ticks
@@ -77,6 +77,8 @@ def run_on_sockets(
     """Like `run_live`, on the gateways' lines, which land in `received` in the app's folder."""
     landing, tag = f"{app.folder}/received", f"receivers-{uuid.uuid4().hex}"
     context = app.spark.sparkContext
+    if is_local(app.spark) and context.defaultParallelism <= len(gateways):
+        raise ValueError("Each gateway occupies a core, and none would be left for the queries")
 
     def receive() -> None:
         context.addJobTag(tag)

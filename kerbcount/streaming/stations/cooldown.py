@@ -10,13 +10,17 @@ from pyspark.sql import functions as F
 from kerbcount.functions import clock
 from kerbcount.functions.measures import CONGESTION_THRESHOLD
 from kerbcount.operators.feed import congested
-from kerbcount.streaming.app import FeedRunner, Output, StreamApp
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp, query_settings
 from kerbcount.streaming.lines import station_readings
 from kerbcount.streaming.replay import Replay
 from kerbcount.streaming.rules import StationRule
 
 NOTIFICATIONS = Output("notifications")
 
+# Alerts are joined and then grouped by station. Spark would save the second shuffle, at the price
+# of leaving a busy station in one task.
+_SPLIT_BUSY_STATIONS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+
 
 @dataclass(frozen=True)
 class Cooldown(StationRule):
@@ -32,14 +36,15 @@ class Cooldown(StationRule):
         """Store each notification once, with the number of alerts suppressed before it."""
         alerts = congested(station_readings(feed), self.threshold)
         arrival = clock.micros("arrival_ts").alias("at")
-        self.start_on(app, alerts.select("station_id", arrival, "line_id", "volume"))
+        with query_settings(app.spark, _SPLIT_BUSY_STATIONS):
+            self.start_on(app, alerts.select("station_id", arrival, "line_id", "volume"))
 
     def advance(self, batch: DataFrame, remembered: DataFrame) -> DataFrame:
         """Merge alerts into groups of which only the first can be notified, and walk the groups.
 
         One group is what comes before the station's wait ends, and one what comes within a further
-        wait. A batch shorter than that, as any busy feed has, thus shrinks to two rows per station
-        before the shuffle. In a longer one the later arrival times are streamed in sorted order.
+        wait. A batch shorter than that, as any busy feed has, thus shrinks in parallel to two rows
+        per station. In a longer one the later arrival times are streamed in sorted order.
         """
         (opening,) = batch.agg(F.min("at")).first()
         at, quiet_until = F.col("at"), F.col("quiet_until")

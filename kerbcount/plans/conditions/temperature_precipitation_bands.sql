@@ -1,4 +1,4 @@
-SELECT CASE WHEN temp BETWEEN 200 AND 340 THEN (floor(temp / 5) * 5)::INTEGER END AS temp_band,
+SELECT if(temp BETWEEN 200 AND 340, try_cast(floor(temp / 5) * 5 AS INTEGER), NULL) AS temp_band,
     CASE WHEN (rain_1h BETWEEN 0 AND 500 AND snow_1h BETWEEN 0 AND 500) IS NOT TRUE THEN 'unknown'
          WHEN snow_1h > 0 THEN 'snow' WHEN rain_1h >= 2.5 THEN 'heavy_rain'
          WHEN rain_1h > 0 THEN 'light_rain' ELSE 'dry' END AS precipitation,

@@ -1,5 +1,6 @@
 """Thin out alerts, so that operators hear of each station at most once in a while."""
 
+import functools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -66,7 +67,7 @@ class Cooldown(StationRule):
         )
         in_order = groups.repartition("station_id").sortWithinPartitions("station_id", "at")
         walked = f"{groups.schema.toDDL()}, notified boolean, suppressed_before bigint"
-        return in_order.mapInPandas(self._walk, walked)
+        return in_order.mapInPandas(functools.partial(_walk, wait=self.wait), walked)
 
     def findings(self, advanced: DataFrame) -> DataFrame:
         arrival = clock.from_micros("at").alias("arrival_ts")
@@ -79,22 +80,24 @@ class Cooldown(StationRule):
             F.max_by("suppressed", "at").alias("suppressed"),
         )
 
-    def _walk(self, chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        station = None
-        for chunk in chunks:
-            steps = []
-            for group in chunk.itertuples():
-                if group.station_id != station:
-                    station = group.station_id
-                    quiet_until, suppressed = group.quiet_until, group.suppressed
-                notified, before = group.at >= quiet_until, suppressed
-                if notified:
-                    quiet_until, suppressed = group.at + self.wait, group.alerts - 1
-                else:
-                    suppressed += group.alerts
-                steps.append((notified, before, quiet_until, suppressed))
-            names = ["notified", "suppressed_before", "quiet_until", "suppressed"]
-            yield chunk.assign(**pd.DataFrame(steps, columns=names))
+
+def _walk(chunks: Iterable[pd.DataFrame], wait: int) -> Iterator[pd.DataFrame]:
+    """Decide on each group in turn, leaving in it the station's memory as it is afterwards."""
+    decided = ["notified", "suppressed_before", "quiet_until", "suppressed"]
+    station = None
+    for chunk in chunks:
+        steps = []
+        for group in chunk.itertuples():
+            if group.station_id != station:
+                station = group.station_id
+                quiet_until, suppressed = group.quiet_until, group.suppressed
+            notified, before = group.at >= quiet_until, suppressed
+            if notified:
+                quiet_until, suppressed = group.at + wait, group.alerts - 1
+            else:
+                suppressed += group.alerts
+            steps.append((notified, before, quiet_until, suppressed))
+        yield chunk.assign(**pd.DataFrame(steps, columns=decided))
 
 
 def stream_alert_cooldown(

@@ -6,6 +6,7 @@ are spread over stations. Each piece is smoothed on its own from its first volum
 readings that could be drops are then corrected by the level at which the piece before really ended.
 """
 
+import functools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -54,7 +55,8 @@ class SuddenDrops(StationRule):
         rows = batch.union(levels).repartitionByRange(*order).sortWithinPartitions(*order)
         rows = rows.withColumn("piece", F.monotonically_increasing_id())
         added = "start double, weight double, before double, after double, ends_piece boolean"
-        return rows.mapInPandas(self._smooth, f"{rows.schema.toDDL()}, {added}")
+        smooth = functools.partial(_smooth, share=self.share, min_level=self.min_level)
+        return rows.mapInPandas(smooth, f"{rows.schema.toDDL()}, {added}")
 
     def findings(self, advanced: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("station_id").orderBy("piece")
@@ -68,31 +70,39 @@ class SuddenDrops(StationRule):
             F.col("volume").cast("int"),
             level.alias("level_before"),
         )
-        return readings.where(self._is_drop(F.col("volume"), F.col("level_before")))
+        is_drop = _is_drop(F.col("volume"), F.col("level_before"), self.share, self.min_level)
+        return readings.where(is_drop)
 
     def remember(self, advanced: DataFrame) -> DataFrame:
         pieces = _piece_levels(advanced).groupBy("station_id")
         return pieces.agg(F.max_by("level", "piece").alias("level"))
 
-    def _is_drop(self, volume: Column | pd.Series, level: Column | pd.Series) -> Column | pd.Series:
-        return (level >= self.min_level) & (volume < self.share * level)
-
-    def _smooth(self, chunks: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """A piece is one station's part of a chunk. Keeps its last row and its possible drops."""
-        for rows in chunks:
-            pieces = rows.groupby("station_id")
-            start = pieces["volume"].transform("first")
-            after = pieces["volume"].ewm(alpha=1 - RETENTION, adjust=False).mean().droplevel(0)
-            rows = rows.assign(
-                piece=pieces["piece"].transform("first"),
-                start=start,
-                weight=RETENTION ** pieces.cumcount(),
-                before=after.shift().where(pieces.cumcount() > 0, start),
-                after=after,
-                ends_piece=pieces.cumcount(ascending=False) == 0,
-            )
-            highest_level = rows["before"] + rows["weight"] * MAX_PLAUSIBLE_VOLUME
-            yield rows[rows["ends_piece"] | self._is_drop(rows["volume"], highest_level)]
+
+def _is_drop(volume, level, share: float, min_level: int):
+    """The rule itself, for Spark columns and pandas series alike."""
+    return (level >= min_level) & (volume < share * level)
+
+
+def _smooth(chunks: Iterable[pd.DataFrame], share: float, min_level: int) -> Iterator[pd.DataFrame]:
+    """Smooth each station's part of a chunk, a *piece*, and keep its possible drops and last row.
+
+    The levels `before` and `after` a reading assume that the piece was entered at `start`, its
+    first volume. `weight` is how much of that entry level is still in `before`.
+    """
+    for rows in chunks:
+        pieces = rows.groupby("station_id")
+        start = pieces["volume"].transform("first")
+        after = pieces["volume"].ewm(alpha=1 - RETENTION, adjust=False).mean().droplevel(0)
+        rows = rows.assign(
+            piece=pieces["piece"].transform("first"),
+            start=start,
+            weight=RETENTION ** pieces.cumcount(),
+            before=after.shift().where(pieces.cumcount() > 0, start),
+            after=after,
+            ends_piece=pieces.cumcount(ascending=False) == 0,
+        )
+        highest_level = rows["before"] + rows["weight"] * MAX_PLAUSIBLE_VOLUME
+        yield rows[rows["ends_piece"] | _is_drop(rows["volume"], highest_level, share, min_level)]
 
 
 def _corrected(level: Column, weight: Column, assumed_start: Column, true_start: Column) -> Column:

@@ -10,11 +10,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    # The zone has daylight saving, so that any dependence on the session's zone shows.
+    # The zone has daylight saving, so that any dependence on the session's zone shows. A join
+    # without a condition fails, even inside a loop whose plans no test can look at.
     session = (
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "America/New_York")
+        .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.driver.memory", "4g")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")

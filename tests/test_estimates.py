@@ -69,6 +69,17 @@ def test_distinct_estimates(spark, data_dir):
         assert (abs(both[f"distinct_{name}"] - true) <= np.maximum(2, 0.05 * true)).all()
 
 
+def test_a_resent_reading_counts_once_and_an_unknown_sender_is_no_station(spark, tmp_path):
+    lines = feed_rows((None, 0, "t,Fog,7"), (None, 3600, " t,Fog,+07"))
+    result = approx_distinct_readings(spark, write_tables(tmp_path, feed_lines=lines))
+    assert rows(result.drop("period_start")) == [
+        ("all", 2, 1, 0),
+        ("day", 2, 1, 0),
+        ("hour", 1, 1, 0),
+        ("hour", 1, 1, 0),
+    ]
+
+
 def assert_top_alerting(spark, data_dir):
     alerts = frame(data_dir, "FROM feed_readings WHERE volume > 6000 AND station_id IS NOT NULL")
     true, total = alerts.station_id.value_counts(), len(alerts)

@@ -12,7 +12,7 @@ from kerbcount.definitions import definition
 from kerbcount.sources.tables import SCHEMAS
 from kerbcount.sources.versioned import AppendTable
 from kerbcount.streaming.app import StreamApp
-from kerbcount.streaming.feed import landing
+from kerbcount.streaming.feed import landing, sensor_time
 from kerbcount.streaming.lines import as_feed
 from kerbcount.streaming.monitor.application import Monitor, latest_average, live_monitor
 from kerbcount.streaming.monitor.average import (
@@ -180,6 +180,22 @@ def test_a_batch_failing_after_its_write_counts_once(spark, tmp_path, monkeypatc
     assert rows(recovered.read(output)) == rows(undisturbed.read(output)) != []
 
 
+def test_mistimed_readings_are_set_aside_and_disturb_no_other_station(spark, tmp_path):
+    lines = feed_rows(
+        (1, 0, "2071-01-01 12:00:00,Fog,1"),
+        (2, 600, "2026-01-01 12:00:00,Fog,20"),
+        (2, 601, "2026-01-01 12:00:00,Fog,300"),
+    )
+    data_dir = write_tables(tmp_path, feed_lines=lines)
+    app = Replay().run_feed(spark, data_dir, sensor_time.start_sensor_hours, close_windows=True)
+    set_aside = app.read(sensor_time.SET_ASIDE)
+    assert rows(set_aside.select("line_id", "timing")) == [(1, "early"), (3, "late")]
+    assert rows(sensor_time.read_sensor_hours(app)) == [
+        (1, NOON.replace(year=2071), 0, 0, 1, None),
+        (2, NOON, 1, 1, 0, 20),
+    ]
+
+
 def test_a_silence_is_reported_while_it_lasts_and_closed_on_return(spark, tmp_path):
     lines = feed_rows((1, 0, None), (None, 600, "x"), (None, 600.000001, "x"), (1, 900, ""))
     inbox = Inbox(spark, tmp_path, Silences().start)

@@ -115,7 +115,8 @@ def _run(spark: SparkSession, arguments: Arguments) -> None:
 def _follow(spark: SparkSession, arguments: Arguments) -> None:
     """Run a streaming job on a growing folder of landed feed lines, until interrupted."""
     app = StreamApp(spark, arguments.checkpoint, echo=_echo(arguments))
-    jobs()[arguments.job](spark, arguments.data_dir, live.Follow(arguments.feed_folder, app))
+    runner = live.Follow(arguments.feed_folder, app, arguments.lateness_seconds)
+    jobs()[arguments.job](spark, arguments.data_dir, runner)
 
 
 def _takes(job: Callable, parameter: str) -> bool:
@@ -181,6 +182,12 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="a new folder for the result")
     follow.add_argument("feed_folder", help="Parquet files with the layout of feed_lines")
     follow.add_argument("checkpoint", help="folder for state and results")
+    follow.add_argument(
+        "--lateness-seconds",
+        type=int,
+        default=live.LANDING_SECONDS,
+        help="how long windows wait for a line to land after its arrival; default: %(default)s",
+    )
 
     for talking in (monitor, validated, backfill, follow):
         talking.add_argument("--quiet", action="store_true", help="store messages without printing")

@@ -50,6 +50,11 @@ def from_instant(instant: Column | str) -> Column:
     return from_micros(F.unix_micros(instant))
 
 
+def next_mark(timestamp: Column | str, spacing: int) -> Column:
+    """The first clock mark strictly after a timestamp, with marks `spacing` microseconds apart."""
+    return from_micros((floor_div(micros(timestamp), spacing) + 1) * spacing)
+
+
 def hour_number(timestamp: Column | str) -> Column:
     """The number of the dated clock hour that holds a zoneless timestamp."""
     return F.unix_date(_column(timestamp).cast("date")).cast("long") * 24 + F.hour(timestamp)

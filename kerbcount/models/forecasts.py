@@ -28,32 +28,41 @@ RECENT_DAYS = 9
 DAY_TO_DAY_CARRY = 0.5
 
 
-def forecast_days(readings: DataFrame, output: str, test_start: date = TEST_START) -> DataFrame:
+def backtest_days(readings: DataFrame, output: str, test_start: date = TEST_START) -> DataFrame:
     """Forecast, as of midnight, every hour from `test_start` that was also counted a day before."""
-    same_hour = Window.partitionBy("station_id", clock.hour_of_day("hour")).orderBy("hour")
-    by_day = Window.partitionBy("station_id").orderBy(clock.day_number("hour"))
-    yesterday = by_day.rangeBetween(-1, -1)
+    is_test = is_test_hour(test_start)
     with scratch_folder(readings.sparkSession, "forecast") as scratch:
-        hours = _with_recent_levels(readings, output, test_start, scratch).withColumns(
-            {
-                "before": F.lag(F.struct("hour", "volume", "level")).over(same_hour),
-                "trend": F.coalesce(F.avg("surprise").over(yesterday), F.lit(0.0)),
-            }
-        )
-        level = F.coalesce("usual", "before.level") + DAY_TO_DAY_CARRY * F.col("trend")
-        is_wanted = is_test_hour(test_start) & (F.col("before.hour") == F.col("hour") - 24)
-        forecasts = hours.where(is_wanted).select(
+        hours = _counted_hours(readings, scratch)
+        forecasts = _with_forecast(hours, _train_effects(hours.where(~is_test), output))
+        tested = forecasts.where(is_test & (F.col("before.hour") == F.col("hour") - 24)).select(
             "station_id",
             "hour",
             "volume",
             F.col("before.volume").alias("previous_day_volume"),
-            from_log(F.col("calendar") + level).alias("forecast_volume"),
+            "forecast_volume",
             F.col("before.volume").alias("yardstick"),
         )
-        return report_backtest(forecasts, output, "volume", "forecast_volume")
+        return report_backtest(tested, output, "volume", "forecast_volume")
+
+
+def forecast_coming_day(readings: DataFrame) -> DataFrame:
+    """The `forecast_volume` of the 24 hours that follow each station's last counted day."""
+    midnight = (clock.day_number(F.max("hour")).cast("long") + 1) * 24
+    with scratch_folder(readings.sparkSession, "forecast") as scratch:
+        hours = _counted_hours(readings, scratch)
+        coming = (
+            hours.groupBy("station_id", "is_holiday")
+            .agg(F.sequence(midnight, midnight + 23).alias("hour"))
+            .withColumn("hour", F.explode("hour"))
+        )
+        timeline = hours.unionByName(coming, allowMissingColumns=True)
+        forecasts = _with_forecast(timeline, NetworkEffects.fit(hours))
+        hour_start = clock.hour_start("hour").alias("hour_start")
+        ahead = forecasts.where(F.col("volume").isNull())
+        return materialize(ahead.select("station_id", hour_start, "forecast_volume"))
 
 
-def predict_congestion(
+def backtest_congestion(
     readings: DataFrame, output: str, test_start: date = TEST_START
 ) -> DataFrame:
     """The probability of congestion for every hour from `test_start` that follows a counted hour.
@@ -64,9 +73,11 @@ def predict_congestion(
     before = F.lag(F.struct("hour", "volume", "level", "weather_effect", "surprise"))
     usual = F.col("calendar") + F.coalesce("usual", "before.level") + F.col("before.weather_effect")
     features = F.array(usual, F.coalesce("before.surprise", F.lit(0.0)))
+    is_test = is_test_hour(test_start)
     with scratch_folder(readings.sparkSession, "forecast") as scratch:
+        hours = _counted_hours(readings, scratch)
         examples = (
-            _with_recent_levels(readings, output, test_start, scratch)
+            _with_recent_levels(hours, _train_effects(hours.where(~is_test), output))
             .withColumn("before", before.over(Window.partitionBy("station_id").orderBy("hour")))
             .where(F.col("before.hour") == F.col("hour") - 1)
             .select(
@@ -78,7 +89,6 @@ def predict_congestion(
             )
         )
         examples = materialize(examples, scratch)
-        is_test = is_test_hour(test_start)
         scored = _classify(examples.where(~is_test), examples.where(is_test), f"{output}/model")
         scored = scored.drop("features")
         return report_backtest(scored, output, "congested", "probability", loss=_squared)
@@ -98,18 +108,37 @@ def _classify(training: DataFrame, test: DataFrame, model_path: str) -> DataFram
     return test.withColumn("probability", 1 / (1 + F.exp(-sum(terms, classifier.intercept))))
 
 
-def _with_recent_levels(
-    readings: DataFrame, output: str, test_start: date, scratch: str
-) -> DataFrame:
+def _counted_hours(readings: DataFrame, scratch: str) -> DataFrame:
+    counted = filled(model_hours(filled(readings, "station_id")), "volume")
+    return materialize(counted, scratch).withColumn("is_holiday", F.lit(False))
+
+
+def _train_effects(hours: DataFrame, output: str) -> NetworkEffects:
+    effects = NetworkEffects.fit(hours)
+    effects.save(hours.sparkSession, f"{output}/model/effects")
+    return effects
+
+
+def _with_forecast(hours: DataFrame, effects: NetworkEffects) -> DataFrame:
+    """Add `forecast_volume` from earlier days alone, and the last such hour of day as `before`."""
+    same_hour = Window.partitionBy("station_id", clock.hour_of_day("hour")).orderBy("hour")
+    by_day = Window.partitionBy("station_id").orderBy(clock.day_number("hour"))
+    yesterday = by_day.rangeBetween(-1, -1)
+    past = {
+        "before": F.lag(F.struct("hour", "volume", "level")).over(same_hour),
+        "last_level": F.avg("level").over(yesterday),
+        "trend": F.coalesce(F.avg("surprise").over(yesterday), F.lit(0.0)),
+    }
+    level = F.coalesce("usual", "before.level", "last_level") + DAY_TO_DAY_CARRY * F.col("trend")
+    forecast = from_log(F.col("calendar") + level).alias("forecast_volume")
+    return _with_recent_levels(hours, effects).withColumns(past).select("*", forecast)
+
+
+def _with_recent_levels(hours: DataFrame, effects: NetworkEffects) -> DataFrame:
     """Split each hour's log volume into `calendar`, `weather_effect` and the station's `level`.
 
     `usual` is that level on recent days, null on the first; `surprise` is the difference from it.
     """
-    counted = filled(model_hours(filled(readings, "station_id")), "volume")
-    hours = materialize(counted, scratch).withColumn("is_holiday", F.lit(False))
-    effects = NetworkEffects.fit(hours.where(~is_test_hour(test_start)))
-    effects.save(readings.sparkSession, f"{output}/model/effects")
-
     calendar, weather = effects.calendar(F.col("hour")), effects.weather()
     level = to_log(F.col("volume")) - calendar - weather
     same_slot = Window.partitionBy("station_id", profile_hour(F.col("hour"))).orderBy("hour")
@@ -129,7 +158,12 @@ def _squared(error: Column) -> Column:
 def day_ahead_forecast(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Forecast each station's hours for the coming day, backtested over the last year."""
     readings = read_table(spark, data_dir, "readings")
-    return forecast_days(readings, output or work_folder(spark, "day_ahead"))
+    return backtest_days(readings, output or work_folder(spark, "day_ahead"))
+
+
+def coming_day_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast the day after each station's last count, with the backtested method."""
+    return forecast_coming_day(read_table(spark, data_dir, "readings"))
 
 
 def next_hour_congestion_model(
@@ -137,4 +171,4 @@ def next_hour_congestion_model(
 ) -> DataFrame:
     """Predict one hour ahead how likely each station is to be congested."""
     readings = read_table(spark, data_dir, "readings")
-    return predict_congestion(readings, output or work_folder(spark, "next_hour"))
+    return backtest_congestion(readings, output or work_folder(spark, "next_hour"))

@@ -1,5 +1,6 @@
 """Compare the shapes of traffic days: the share of a day's traffic in each of its hours."""
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,22 +37,19 @@ def cluster_days(readings: DataFrame, output: str, kinds: int = KINDS_OF_DAY) ->
 
     The `mean_shape` and size of each cluster are written to the table `clusters` under `output`.
     """
-    days = materialize(day_shapes(readings)).withColumn("features", array_to_vector("shape"))
-    if days.isEmpty():
-        assigned = days.withColumn("cluster", F.lit(0))
-    else:
-        kmeans = KMeans(k=kinds, predictionCol="cluster", maxIter=100, tol=2e-4, seed=1)
-        assigned = kmeans.fit(days).transform(days)
-
+    days = _assign_clusters(materialize(day_shapes(readings)), kinds)
     mean_shape = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(24)])
-    clusters = assigned.groupBy("cluster").agg(
+    clusters = days.groupBy("cluster").agg(
         F.count("*").alias("days"), mean_shape.alias("mean_shape")
     )
-    offsets = [F.col("shape")[hour] - F.col("mean_shape")[hour] for hour in range(24)]
-    distance = F.sqrt(sum(offset * offset for offset in offsets))
-    return assigned.join(store(clusters, f"{output}/clusters", "overwrite"), "cluster").select(
-        "station_id", "count_date", "total_volume", "cluster", distance.alias("distance")
-    )
+    means = np.zeros((kinds, 24))
+    for cluster in store(clusters, f"{output}/clusters", "overwrite").collect():
+        means[cluster.cluster] = cluster.mean_shape
+
+    own_mean = F.array(*map(F.lit, means))[F.col("cluster")]
+    offsets = [F.col("shape")[hour] - own_mean[hour] for hour in range(24)]
+    distance = F.sqrt(sum(offset**2 for offset in offsets)).alias("distance")
+    return days.select("station_id", "count_date", "total_volume", "cluster", distance)
 
 
 def find_stand_ins(
@@ -64,6 +62,16 @@ def find_stand_ins(
     )
 
 
+def _assign_clusters(days: DataFrame, kinds: int) -> DataFrame:
+    """Add `cluster`. Spark's k-means fails unless there are at least two different shapes."""
+    some_day = days.select("shape").first()
+    if some_day is None or days.where(F.col("shape") != F.lit(some_day.shape)).isEmpty():
+        return days.withColumn("cluster", F.lit(0))
+    points = days.withColumn("features", array_to_vector("shape"))
+    kmeans = KMeans(k=kinds, predictionCol="cluster", maxIter=100, tol=2e-4, seed=1)
+    return kmeans.fit(points).transform(points).drop("features")
+
+
 def _plausible_hours(readings: DataFrame) -> DataFrame:
     hours = station_hours(readings.where(is_plausible("traffic_volume")))
     return hours.withColumn("hour_of_day", clock.hour_of_day("hour"))

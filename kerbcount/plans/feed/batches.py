@@ -12,13 +12,9 @@ from kerbcount.sources.tables import read_table
 
 def batch_totals(lines: DataFrame, batch_seconds: int = BATCH_SECONDS) -> DataFrame:
     """Count and sum the readings by `batch_end`, the first clock mark strictly after arrival."""
-    length = batch_seconds * clock.SECOND
-    batch = clock.floor_div(clock.micros("arrival_ts"), length)
-    totals = parse_wire(lines).groupBy(batch.alias("batch")).agg(
-        F.count("*").alias("batch_records"), F.sum("volume").alias("batch_volume")
-    )
-    batch_end = clock.from_micros((F.col("batch") + 1) * length)
-    return totals.select(batch_end.alias("batch_end"), "batch_records", "batch_volume")
+    batch_end = clock.next_mark("arrival_ts", batch_seconds * clock.SECOND)
+    batches = parse_wire(lines).groupBy(batch_end.alias("batch_end"))
+    return batches.agg(F.count("*").alias("batch_records"), F.sum("volume").alias("batch_volume"))
 
 
 def running_averages(batches: DataFrame) -> DataFrame:

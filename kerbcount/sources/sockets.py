@@ -39,8 +39,8 @@ class Receiver:
     """How gateways are read.
 
     Attributes:
-        flush_seconds: how often received lines are landed. TCP cannot replay, so this is also what
-            the loss of an executor can cost.
+        flush_seconds: how often received lines are landed. TCP cannot replay, so lines that are
+            not landed yet are lost with their executor.
         retry_seconds: the pause before connecting again.
         max_refusals: failed attempts in a row after which a gateway is given up; None for never.
         connect: opens a connection, given an address and a timeout.

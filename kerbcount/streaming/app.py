@@ -75,7 +75,7 @@ class StreamApp:
                 return
             with persisted(batch):
                 table.write(batch, version)
-                self._emit(messages(batch), f"{self._message_folder(output)}/version={version}")
+                self._emit(messages(batch), output, version)
 
         self.each_batch(output.name, rows, store, "append" if output.key is None else "update")
 
@@ -106,10 +106,6 @@ class StreamApp:
         """The rows of an output so far. The queries need not be running."""
         return self.table(output).read()
 
-    def read_messages(self, output: Output) -> DataFrame:
-        """The lines of text emitted so far as `value`, with the `version` that emitted them."""
-        return self.spark.read.text(self._message_folder(output))
-
     def catch_up(self) -> None:
         """Wait until every query has processed all input that is there."""
         for query in self.queries.values():
@@ -127,10 +123,8 @@ class StreamApp:
         for query in self.queries.values():
             query.stop()
 
-    def _message_folder(self, output: Output) -> str:
-        return f"{self.folder}/messages/{output.name}"
-
-    def _emit(self, messages: DataFrame, path: str) -> None:
+    def _emit(self, messages: DataFrame, output: Output, version: int) -> None:
+        path = f"{self.folder}/messages/{output.name}/version={version}"
         messages.write.mode("overwrite").text(path)
         if self.echo:
             for (message,) in messages.toLocalIterator():

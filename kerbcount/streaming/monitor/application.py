@@ -40,11 +40,9 @@ class Monitor:
 
     def results(self, app: StreamApp) -> DataFrame:
         """Everything stored so far in one table, with `kind` "alert", "average" or "window"."""
-        length = self.batch_seconds * clock.SECOND
-        batch_end = (clock.floor_div(clock.micros("arrival_ts"), length) + 1) * length
         alerts = app.read(ALERTS).select(
             F.lit("alert").alias("kind"),
-            clock.from_micros(batch_end).alias("batch_end"),
+            clock.next_mark("arrival_ts", self.batch_seconds * clock.SECOND).alias("batch_end"),
             "line_id",
             "weather",
             "volume",

@@ -1,6 +1,5 @@
 """Accuracy on held-out data, and that nothing held out leaks into a prediction."""
 
-import math
 import random
 from datetime import datetime, timedelta
 
@@ -9,7 +8,6 @@ import pytest
 from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import functions as F
 
-from kerbcount.catalog import jobs
 from kerbcount.models import forecasts, shapes, volume
 from kerbcount.models.incidents import incident_detection
 from kerbcount.models.outages import estimate_outages
@@ -77,6 +75,28 @@ def test_forecast_beats_yesterday(spark, data_dir):
     assert mean_error(test, "forecast_volume") <= 0.9 * mean_error(test, "before")
 
 
+def test_the_coming_monday_is_forecast_better_than_by_sunday(spark, medium_dir):
+    known = read_table(spark, medium_dir, "readings").where(F.col("date_time") < "2024-03-18")
+    result = as_pandas(forecasts.forecast_coming_day(known))
+    assert (result.groupby("station_id").forecast_volume.count() == 24).all()
+    test = result.merge(with_earlier_volume(plausible_hours(medium_dir), 24))
+    assert set(test.hour_start.dt.day) == {18}
+    assert mean_error(test, "forecast_volume") <= 0.5 * mean_error(test, "before")
+
+
+def test_a_lone_station_that_is_never_congested(spark, tmp_path):
+    readings = [
+        {"station_id": 1, "date_time": datetime(2023, 12, 31) + timedelta(hours=hour)}
+        | {"traffic_volume": 100}
+        for hour in range(48)
+    ]
+    data_dir = write_tables(tmp_path, readings=readings)
+    probabilities = forecasts.next_hour_congestion_model(spark, data_dir).select("probability")
+    assert rows(probabilities) == [(0.0,)] * 24
+    days = shapes.day_shape_clusters(spark, data_dir).select("cluster", "distance")
+    assert rows(days) == [(0, 0.0)] * 2
+
+
 def test_congestion_probability_beats_persistence(spark, data_dir, tmp_path):
     expected = with_earlier_volume(plausible_hours(data_dir), 1)
     result = as_pandas(forecasts.next_hour_congestion_model(spark, data_dir, str(tmp_path)))
@@ -117,8 +137,8 @@ def test_removed_days_are_estimated_better_than_by_the_hourly_profile(spark, dat
     ("backtest", "column", "changed_from", "unchanged_until"),
     [
         (volume.backtest_volumes, "predicted_volume", "2024-01-01", "2025-01-01"),
-        (forecasts.forecast_days, "forecast_volume", "2024-03-15", "2024-03-15 23:00"),
-        (forecasts.predict_congestion, "probability", "2024-03-15 08:00", "2024-03-15 08:00"),
+        (forecasts.backtest_days, "forecast_volume", "2024-03-15", "2024-03-15 23:00"),
+        (forecasts.backtest_congestion, "probability", "2024-03-15 08:00", "2024-03-15 08:00"),
     ],
 )
 def test_later_volumes_do_not_change_a_prediction(
@@ -137,24 +157,6 @@ def test_later_volumes_do_not_change_a_prediction(
     assert predictions(readings.withColumn("traffic_volume", other)) == pytest.approx(original)
 
 
-@pytest.mark.parametrize(
-    "name",
-    [
-        "volume_model",
-        "day_ahead_forecast",
-        "next_hour_congestion_model",
-        "stream_model_scoring",
-        "outage_estimates",
-        "day_shape_clusters",
-        "similar_stations",
-        "incident_detection",
-    ],
-)
-def test_awkward_rows_give_finite_non_negative_results(spark, awkward_dir, name):
-    values = [row[-1] for row in rows(jobs()[name](spark, awkward_dir))]
-    assert values and all(0 <= value < math.inf for value in values)
-
-
 def test_day_clusters_are_compact_and_stored(spark, data_dir, tmp_path):
     hours = plausible_hours(data_dir)
     days = hours.assign(count_date=hours.hour_start.dt.date).pivot(

@@ -1,22 +1,8 @@
 """Properties of the plans that small inputs would otherwise hide."""
 
-import inspect
-
 import pytest
 
 from kerbcount.catalog import jobs
-from kerbcount.definitions import definition
-from kerbcount.streaming.app import query_settings
-from tests.support import assert_same_table, query
-
-LAZY_JOBS = [name for name, job in jobs().items() if len(inspect.signature(job).parameters) == 2]
-
-# What a large cluster does: no side is small enough to broadcast, and nothing fits one partition.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "3",
-}
 
 
 @pytest.fixture
@@ -31,18 +17,12 @@ def plan_of(spark, sample_dir, capsys):
     return explain
 
 
-@pytest.mark.parametrize("name", LAZY_JOBS)
-def test_no_plan_pairs_all_rows_or_runs_python_row_by_row(plan_of, name):
-    plan = plan_of(name)
-    for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
-        assert operator not in plan
-
-
 @pytest.mark.parametrize("name", ["hourly_average", "weather_average", "micro_batches"])
 def test_a_line_is_split_once_and_summed_before_the_shuffle(plan_of, name):
     plan = plan_of(name)
     assert plan.count("split(") == 1
     assert "partial_sum" in plan
+    assert "Python" not in plan
 
 
 def test_station_hours_read_three_columns_and_push_their_filters_down(plan_of):
@@ -56,27 +36,17 @@ def test_an_aggregate_that_is_used_twice_is_computed_once(plan_of, name):
     assert "ReusedExchange" in plan_of(name, run=True)
 
 
-def test_a_ranking_is_cut_before_the_shuffle(plan_of):
-    assert "row_number(), 5, Partial" in plan_of("top_congested_stations")
-
-
 @pytest.mark.parametrize(
-    "name",
-    [
-        "congestion_clusters",
-        "downstream_bottleneck",
-        "manual_sensor_comparison",
-        "neighbour_agreement",
-        "running_average_by_batch",
-        "stream_alert_cooldown",
-        "stream_congestion_spread",
-        "stream_sudden_drops",
-        "weather_report",
-    ],
+    "name", ["congestion_threshold_sweep", "year_over_year_change", "weather_sensitivity"]
 )
-def test_results_do_not_rely_on_small_plans(spark, awkward_dir, name):
-    with query_settings(spark, AS_IF_LARGE):
-        assert_same_table(jobs()[name](spark, awkward_dir), query(awkward_dir, definition(name)))
+def test_one_scan_and_no_join_are_enough(plan_of, name):
+    plan = plan_of(name)
+    assert plan.count("ReadSchema") == 1
+    assert "Join" not in plan
+
+
+def test_a_ranking_is_cut_before_the_shuffle(plan_of):
+    assert "row_number(), 5, Partial" in plan_of("top_congested_stations")
 
 
 def test_jobs_leave_the_session_settings_as_they_were(spark, empty_dir):

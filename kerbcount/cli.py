@@ -6,17 +6,15 @@ import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
-from pyspark.sql import functions as F
 
 from kerbcount.catalog import jobs
-from kerbcount.functions import clock
 from kerbcount.plans.feed.manual import submit_entries
 from kerbcount.plans.history import reports
-from kerbcount.plans.history.ingest import export_wire_lines
+from kerbcount.plans.history.ingest import export_wire_lines, load_history
 from kerbcount.session import get_session
 from kerbcount.sources.sockets import DEFAULT_PORT, Gateway
 from kerbcount.sources.storage import shared_folder
-from kerbcount.sources.text_files import read_lines
+from kerbcount.sources.text_files import read_history_files, read_lines
 from kerbcount.streaming import live
 from kerbcount.streaming.app import StreamApp
 from kerbcount.streaming.lines import merge_sources
@@ -59,6 +57,11 @@ def _refresh_reports(spark: SparkSession, arguments: Arguments) -> None:
         print(f"== {report} ==\n{line}" if position == 1 else line)
 
 
+def _ingest(spark: SparkSession, arguments: Arguments) -> None:
+    """Load history files into a typed table and a quarantine, replacing an earlier load."""
+    load_history(read_history_files(spark, arguments.input), arguments.output)
+
+
 def _export_wire(spark: SparkSession, arguments: Arguments) -> None:
     """Convert history files into files of feed lines."""
     export_wire_lines(read_lines(spark, arguments.input), arguments.output)
@@ -92,11 +95,7 @@ def _validated_monitor(spark: SparkSession, arguments: Arguments) -> None:
 
 def _replay_history(spark: SparkSession, arguments: Arguments) -> None:
     """Backfill history files through the monitor, in the order in which they were written."""
-    unknown = F.lit(None).cast("long")
-    written = clock.from_instant("_metadata.file_modification_time")
-    lines = read_lines(spark, arguments.input).withColumns(
-        {"line_id": unknown, "station_id": unknown, "uploaded_ts": written}
-    )
+    lines = read_history_files(spark, arguments.input)
     replay_history(lines, Monitor(), Replay(arguments.output, echo=_echo(arguments)))
 
 
@@ -150,6 +149,7 @@ def _parser() -> argparse.ArgumentParser:
     command("hourly-report", _hourly_report, "input", "output")
     command("weather-report", _weather_report, "input", "output")
     command("refresh-reports", _refresh_reports, "input", "output")
+    command("ingest", _ingest, "input", "output")
     command("export-wire", _export_wire, "input", "output")
     command("submit-entries", _submit_entries, "input", "feed", "quarantine")
 

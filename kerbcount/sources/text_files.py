@@ -6,6 +6,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from kerbcount.functions import clock
 from kerbcount.sources.storage import scratch_folder
 
 
@@ -17,6 +18,17 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path)
 
 
+def read_history_files(spark: SparkSession, path: str) -> DataFrame:
+    """History files in the layout of `history_lines`, each uploaded when it was last written."""
+    return read_lines(spark, path).select(
+        F.monotonically_increasing_id().alias("line_id"),
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.lit(None).cast("long").alias("station_id"),
+        clock.from_instant("_metadata.file_modification_time").alias("uploaded_ts"),
+        "value",
+    )
+
+
 def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> int:
     """Write a one-column frame as text files and return how many lines were written."""
     written = Observation()

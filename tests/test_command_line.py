@@ -96,6 +96,14 @@ def test_refresh_fails_without_input_and_keeps_earlier_output(command, history_f
     assert text_in(tmp_path / "out") == before
 
 
+def test_ingest_types_good_lines_and_explains_bad_ones(spark, command, history_file, tmp_path):
+    command("ingest", history_file(("09", "Fog", " 7"), ("10", "Fog", "")), tmp_path / "out")
+    loaded = spark.read.parquet(str(tmp_path / "out" / "loaded"))
+    assert rows(loaded.select("temp", "weather_main", "traffic_volume")) == [(280.0, "Fog", 7)]
+    reason = spark.read.parquet(str(tmp_path / "out" / "quarantine")).first().reason
+    assert reason.startswith("Expected 9 comma-separated fields, got 8 in: None,280")
+
+
 def test_export_reports_its_records(command, history_file, tmp_path, caplog):
     source = history_file(("09", " Grésil ", "+007"), ("10", "Fog", "many"))
     with caplog.at_level(logging.INFO, "kerbcount"):

@@ -1,6 +1,6 @@
 """What volume is typical, by hour, weather, weekday and station."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
@@ -65,7 +65,7 @@ def normal_volumes(readings: DataFrame) -> DataFrame:
     )
 
 
-def _by_hour_and_weather(readings: DataFrame):
+def _by_hour_and_weather(readings: DataFrame) -> GroupedData:
     return counts(filled(readings, "date_time")).groupBy(
         F.hour("date_time").alias("hour_of_day"), F.col("weather_main").alias("weather")
     )

@@ -9,6 +9,7 @@ import math
 from collections.abc import Callable, Collection
 from contextlib import nullcontext
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,10 +55,13 @@ class Replay:
         spark = lines.sparkSession
         folder = self.folder or storage.work_folder(spark, "stream")
         space = nullcontext(folder) if self.folder else storage.scratch_folder(spark, "replay")
-        batched, batch_size = self._cut(lines, close_windows)
+        extent = _Extent.of(lines)
+        capacity = spark.sparkContext.defaultParallelism * self.lines_per_core
+        batches = max(self.min_batches, math.ceil(extent.lines / capacity))
+        batched, batch_size = _cut(lines, extent, batches, close_windows), extent.lines // batches
 
         with space as root, StreamApp(spark, folder, trigger_seconds=0, echo=self.echo) as app:
-            staged, inbox = f"{root}/staged", f"{root}/inbox"
+            staged, inbox = _staging_folder(spark, root, extent), f"{root}/inbox"
             storage.make_folder(spark, inbox)
             reader = spark.readStream.schema(batched.drop("batch").schema)
             feed = as_feed(reader.parquet(inbox, recursiveFileLookup=True), lateness_seconds=1)
@@ -83,29 +87,41 @@ class Replay:
         """`run` on the stored sensor feed."""
         return self.run(read_table(spark, data_dir, "feed_lines"), start, close_windows)
 
-    def _cut(self, lines: DataFrame, close_windows: bool) -> tuple[DataFrame, int]:
-        """The lines and one tick per batch, numbered by `batch`; and the mean size of a batch."""
-        first, last, count = lines.agg(
-            F.coalesce(clock.micros(F.min("arrival_ts")), F.lit(0)),
-            F.coalesce(clock.micros(F.max("arrival_ts")), F.lit(0)),
-            F.count("*"),
-        ).first()
-        cores = lines.sparkSession.sparkContext.defaultParallelism
-        batches = max(self.min_batches, math.ceil(count / (cores * self.lines_per_core)))
-        length = (last - first) // batches + 1
-        tick = F.least(first + F.col("batch") * length, F.lit(last))
-        tick_count = batches
-        if close_windows:
-            # A watermark takes effect one batch after the row that raised it.
-            tick = F.when(F.col("batch") >= batches - 1, last + _RUN_OUT).otherwise(tick)
-            tick_count += 1
-
-        ticks = lines.sparkSession.range(0, tick_count, numPartitions=1).toDF("batch")
-        batched = with_ticks(
-            lines.withColumn("batch", clock.floor_div(clock.micros("arrival_ts") - first, length)),
-            ticks.withColumn("arrival_ts", clock.from_micros(tick)),
-        )
-        return batched, count // batches
+
+class _Extent(NamedTuple):
+    """The first and the last arrival in microseconds, and the number of lines."""
+
+    first: int
+    last: int
+    lines: int
+
+    @classmethod
+    def of(cls, lines: DataFrame) -> "_Extent":
+        ends = [F.coalesce(clock.micros(end("arrival_ts")), F.lit(0)) for end in (F.min, F.max)]
+        return cls(*lines.agg(*ends, F.count("*")).first())
+
+
+def _cut(lines: DataFrame, extent: _Extent, batches: int, close_windows: bool) -> DataFrame:
+    """The lines and one tick per batch, numbered by `batch`."""
+    length = (extent.last - extent.first) // batches + 1
+    batch = clock.floor_div(clock.micros("arrival_ts") - extent.first, length)
+    tick = F.least(extent.first + F.col("batch") * length, F.lit(extent.last))
+    if close_windows:
+        # A watermark takes effect one batch after the row that raised it.
+        tick = F.when(F.col("batch") >= batches - 1, extent.last + _RUN_OUT).otherwise(tick)
+        batches += 1
+
+    numbers = lines.sparkSession.range(0, batches, numPartitions=1).toDF("batch")
+    ticks = numbers.withColumn("arrival_ts", clock.from_micros(tick))
+    return with_ticks(lines.withColumn("batch", batch), ticks)
+
+
+def _staging_folder(spark: SparkSession, root: str, extent: _Extent) -> str:
+    """A folder named for the lines, so that a replay is not continued with different ones."""
+    name = "_".join(map(str, extent))
+    if storage.partition_values(spark, f"{root}/staged", "extent") not in ([], [name]):
+        raise ValueError(f"{root} holds the replay of other lines; use a new folder")
+    return f"{root}/staged/extent={name}"
 
 
 def _stage(batched: DataFrame, folder: str, batch_size: int) -> list[int]:

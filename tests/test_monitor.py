@@ -143,6 +143,21 @@ def test_a_replay_that_crashed_continues_in_its_folder(spark, awkward_dir, tmp_p
         assert_same_table(live_monitor(spark, awkward_dir, Replay(str(tmp_path))), expected)
 
 
+def test_a_replay_folder_refuses_other_lines(spark, sample_dir, demo):
+    _, folder = demo
+    with pytest.raises(ValueError, match="other lines"):
+        live_monitor(spark, sample_dir, Replay(str(folder)))
+
+
+def test_a_larger_feed_is_cut_into_more_batches(spark, tmp_path):
+    count = 4 * spark.sparkContext.defaultParallelism
+    lines = feed_rows(*[(1, second, "t,Fog,1") for second in range(count)])
+    replay = Replay(min_batches=1, lines_per_core=1)
+    app = replay.run_feed(spark, write_tables(tmp_path, feed_lines=lines), landing.start_landing)
+    assert app.table(landing.READINGS).versions() == [0, 1, 2, 3]
+    assert app.read(landing.READINGS).count() == count
+
+
 def test_a_reading_behind_the_watermark_still_counts_in_the_average(spark, tmp_path):
     lines = feed_rows((1, 900, "t,Fog,10"), (1, 0, "t,Fog,20"), (1, 905, "t,Fog,60"))
     inbox = Inbox(spark, tmp_path, start_batch_averages)

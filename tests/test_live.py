@@ -1,6 +1,7 @@
-"""Live feeds on the wall clock. Connections are scripted objects, so no port is opened."""
+"""Live feeds on the wall clock. Connections stay inside the process, so no port is opened."""
 
 import errno
+import socket
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -83,6 +84,17 @@ def test_the_receiver_reconnects_and_never_passes_on_half_a_line():
     assert sum(receiver.listen(Gateway()), []) == ["a,Grésil,1", "b,Fog,8500", "", "d,Fog,2"]
 
 
+def test_an_idle_socket_is_not_taken_for_a_drop():
+    ours, theirs = socket.socketpair()
+    ours.settimeout(0.01)
+    lines = Receiver(connect=lambda *_: ours).listen(Gateway())
+    with theirs:
+        assert next(lines) == []
+        theirs.sendall(b"t,Fog,1\n")
+        assert next(lines) == ["t,Fog,1"]
+    lines.close()
+
+
 def test_each_gateway_lands_its_lines_with_ids_and_arrivals(spark, tmp_path):
     receiver = Receiver(retry_seconds=0, max_refusals=1, connect=scripted([b"x\n"], [b"y\n"]))
     folder = str(tmp_path / "with space")

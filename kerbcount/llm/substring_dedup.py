@@ -123,7 +123,7 @@ def _seeded_stretches(
         seeds = seeds.where("doc <> source OR variant <> source_variant OR shift <> 0")
         stretch = F.floor(F.col("at") / _STRETCH_WORDS).alias("stretch")
         stretches = seeds.groupBy(*KEY, *_SOURCE, "shift", stretch).agg(
-            F.greatest(F.min("at") - reach, F.col("shift"), F.lit(0)).alias("start"),
+            F.greatest(F.min("at") - reach, F.lit(0)).alias("start"),
             (F.max("at") + min_words).alias("end"),
         )
         return settle(stretches.drop("stretch"), scratch)
@@ -134,9 +134,8 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 
     An excerpt is cut once, however many documents ask for it.
     """
-    stretches = stretches.withColumns(
-        {"first": F.col("start") - F.col("shift"), "count": F.col("end") - F.col("start")}
-    )
+    first = F.greatest(F.col("start") - F.col("shift"), F.lit(0))
+    stretches = stretches.withColumns({"first": first, "count": F.expr("end - shift") - first})
     asking = stretches.where("source < doc").groupBy(*_SOURCE)
     orders = asking.agg(F.collect_set(F.struct("first", "count"))).toDF(*KEY, "orders")
 
@@ -161,12 +160,13 @@ def _extend(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame
         own = data.split()
         is_left_over = np.zeros(len(own) - min_words + 1, bool)
         repeats = []
-        for *alignment, start, end, excerpt in map(dict.values, seeded):
-            is_left_over[start : max(start, end - min_words + 1)] = True
+        for *source, shift, start, end, excerpt in map(dict.values, seeded):
+            is_left_over[start : end - min_words + 1] = True
+            start = max(start, shift)
             for agrees, run in itertools.groupby(map(operator.eq, own[start:end], excerpt.split())):
                 stop = start + len(list(run))
                 if agrees and stop - start >= min_words:
-                    repeats.append((*alignment, start, stop))
+                    repeats.append((*source, shift, start, stop))
                 start = stop
         for *_, start, end in repeats:
             is_left_over[start : end - min_words + 1] = False

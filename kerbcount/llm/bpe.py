@@ -147,7 +147,7 @@ def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES)
         uses = settle(chunks.join(shared, _CHUNK, "left_semi").distinct())
 
     # Both joins below read one shuffle of the corpus, which is compressed harder than Spark would.
-    others = [docs[i] for i, name in enumerate(docs.columns) if name.lower() not in ("text", "ids")]
+    others = ["`" + name.replace("`", "``") + "`" for name in docs.drop("text", "ids").columns]
     payload = {"others": F.struct(*others), "packed": _compressed(data)}
     rows = docs.select(named(text_key() | payload))
 

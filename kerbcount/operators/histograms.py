@@ -40,6 +40,25 @@ def exact_percentiles(bins: DataFrame, keys: Sequence[str], percents: Sequence[i
     return ranked.groupBy(*keys).agg(*_totals(), *map(percentile, percents))
 
 
+def exact_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """The median of each measure's non-null values per group; of an even number, the middle mean.
+
+    Spark's own median holds all of a group's values in memory. These histograms are sorted instead.
+    """
+    values = F.array(*[F.col(name).cast("double") for name in measures])
+    stacked = rows.select(*keys, F.posexplode(values).alias("measure", "value"))
+    bins = stacked.groupBy(*keys, "measure", "value").agg(F.count("value").alias("records"))
+    ascending = Window.partitionBy(*keys, "measure").orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    surplus = 2 * F.sum("records").over(ascending) - F.sum("records").over(whole)
+    middle = bins.withColumn("surplus", surplus).where("surplus BETWEEN 0 AND 2 * records")
+    medians = [
+        F.avg(F.when(F.col("measure") == place, F.col("value"))).alias(name)
+        for place, name in enumerate(measures)
+    ]
+    return middle.groupBy(*keys).agg(*medians)
+
+
 def sigma_clip(bins: DataFrame, keys: Sequence[str], sigmas: int = 3) -> DataFrame:
     """Remove volumes more than `sigmas` deviations from their group's mean until none is left.
 

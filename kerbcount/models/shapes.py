@@ -16,9 +16,6 @@ from kerbcount.sources.tables import read_table
 KINDS_OF_DAY = 6
 STAND_INS = 3
 
-# A stand-in may be this many times further off than the best one, which shortens the search.
-STAND_IN_SLACK = 1.15
-
 
 def day_shapes(readings: DataFrame) -> DataFrame:
     """The `total_volume` and `shape` of each `station_id` and complete `count_date`."""
@@ -52,12 +49,10 @@ def cluster_days(readings: DataFrame, output: str, kinds: int = KINDS_OF_DAY) ->
     return days.select("station_id", "count_date", "total_volume", "cluster", distance)
 
 
-def find_stand_ins(
-    readings: DataFrame, count: int = STAND_INS, slack: float = STAND_IN_SLACK
-) -> DataFrame:
+def find_stand_ins(readings: DataFrame, count: int = STAND_INS) -> DataFrame:
     """For each station, the others whose mean day has the most similar shape."""
     points = station_shapes(readings).select("station_id", "shape").toDF("id", "vector")
-    return nearest_neighbours(points, count, slack).withColumnsRenamed(
+    return nearest_neighbours(points, count).withColumnsRenamed(
         {"id": "station_id", "other": "similar_station_id"}
     )
 

@@ -1,131 +1,110 @@
-"""Nearest neighbours of every point in a table, without comparing all pairs.
+"""Near neighbours of every point in a table, with the same work per point however many there are.
 
-Space is cut into the Voronoi cells of a sample of the points, and cells into shards of bounded
-size. A point first searches its own shard. The distance it finds there rules out every cell whose
-border is further away, and it visits only the rest. After Lu, Shen, Chen and Ooi, "Efficient
-processing of k nearest neighbor joins using MapReduce" (VLDB 2012).
+Each of several random-projection trees halves the points again and again, until its leaves are
+small enough to search in full (Dasgupta and Freund, STOC 2008). One pass over the neighbours of
+each point's neighbours then finds most of what the cuts separated (Dong et al., WWW 2011).
 """
 
-import functools
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from kerbcount.sources.storage import materialize
+from kerbcount.sources.storage import materialize, scratch_folder
 
-# Bounds the sample that every task gets a copy of.
-MAX_PIVOTS = 2048
+# The top of a tree is cut by Spark, at these shares of a branch's points.
+_SHARES = [0.25, 0.5, 0.75]
+_TIE_BREAK = 1e-21
 
 
 def nearest_neighbours(
-    points: DataFrame, count: int, slack: float = 1.0, shard_rows: int = 1024
+    points: DataFrame, count: int, trees: int = 6, leaf_rows: int = 128, task_rows: int = 100_000
 ) -> DataFrame:
-    """For each `id` and `vector`, the `count` nearest others as `place`, `other` and `distance`.
+    """For each `id` and `vector`, `count` near others as `place`, `other` and true `distance`.
 
-    The distance at each place is never more than `slack` times the true one. A slack of 1 is exact,
-    and a larger one visits fewer cells. Points with enough exact copies visit none.
+    A point is compared with at most `trees` leaves of `leaf_rows` points, and with the neighbours
+    of its 3 * `count` best. No task holds much more than `task_rows` points, however alike.
     """
-    points = materialize(points.select("id", "vector"))
-    sample_size = min(MAX_PIVOTS, math.isqrt(points.count()))
-    sample = points.orderBy(F.xxhash64("id")).limit(sample_size).collect()
-    pivots = np.unique([point.vector for point in sample], axis=0)
-
-    placed = points.withColumn("cell", _nearest_cell(pivots)("vector"))
-    shards = placed.groupBy("cell").agg(F.ceil(F.count("*") / shard_rows).alias("shards"))
-    shards = materialize(shards)
-    members = placed.join(shards, "cell").select(
-        "id", "vector", _shard(F.pmod(F.hash("id"), "shards"))
-    )
-    at_home = materialize(_search(members, members, count))
-
-    radius = F.coalesce(F.get("distance", count - 1), F.lit(math.inf))
-    cells = _cells_in_reach(pivots, count, slack)("vector", radius)
-    visits = (
-        at_home.select("id", "vector", F.col("shard").alias("home"), F.explode(cells).alias("cell"))
-        .join(shards, "cell")
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        .select("id", "vector", "home", _shard(F.col("part")))
-        .where(F.col("shard") != F.col("home"))
-    )
-    found = at_home.unionByName(_search(at_home, visits, count))
-    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "other"))
-    candidates = found.select("id", F.inline(F.arrays_zip("other", "distance")))
-    ranked = candidates.select("id", place.alias("place"), "other", "distance")
-    return ranked.where(F.col("place") <= count)
-
-
-def _shard(part: Column) -> Column:
-    return (part * MAX_PIVOTS + F.col("cell")).alias("shard")
-
+    breadth = 3 * count
 
-def _squared_distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    a, b = a - b[0], b - b[0]
-    return np.maximum((a * a).sum(axis=1)[:, None] - 2 * a @ b.T + (b * b).sum(axis=1), 0)
+    def search(branch: pd.DataFrame) -> pd.DataFrame:
+        return _search(branch, breadth, max(leaf_rows, 2 * count + 2))
 
+    with scratch_folder(points.sparkSession, "neighbours") as scratch:
+        points = materialize(points.select("id", "vector"), scratch)
+        branches = _branches(points, trees, task_rows, scratch).groupBy("tree", "branch")
+        found = branches.applyInPandas(search, "id long, other long, distance double")
+        found = materialize(_best(found, breadth).drop("place"), scratch)
 
-def _nearest_cell(pivots: np.ndarray):
-    @F.pandas_udf("int")
-    def nearest_cell(vectors: pd.Series) -> pd.Series:
-        return pd.Series(_squared_distances(np.stack(vectors), pivots).argmin(axis=1))
+        onward = found.select(F.col("id").alias("other"), F.col("other").alias("further"))
+        pairs = found.join(onward, "other").selectExpr("id", "further AS other")
+        pairs = pairs.where("id <> other").distinct()
+        ends = pairs.join(points, "id").join(points.toDF("other", "there"), "other")
+        squares = F.zip_with("vector", "there", lambda a, b: (a - b) * (a - b))
+        measured = ends.select("id", "other", F.sqrt(_total(squares)).alias("distance"))
+        return materialize(_best(found.unionByName(measured), count))
 
-    return nearest_cell
 
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
 
-def _cells_in_reach(pivots: np.ndarray, count: int, slack: float):
-    @F.pandas_udf("array<int>")
-    def cells_in_reach(vectors: pd.Series, radii: pd.Series) -> pd.Series:
-        to_pivots = _squared_distances(np.stack(vectors), pivots)
-        if len(pivots) > count:
-            # Pivots are points too, which bounds the search for a point that is alone in its shard.
-            enough_pivots = np.sqrt(np.partition(to_pivots, count, axis=1)[:, count])
-            radii = np.minimum(radii, slack * enough_pivots)
-        apart = np.sqrt(_squared_distances(pivots[to_pivots.argmin(axis=1)], pivots))
-        beyond_own = to_pivots - to_pivots.min(axis=1, keepdims=True)
-        to_border = np.divide(beyond_own, 2 * apart, out=np.zeros_like(apart), where=apart > 0)
-        in_reach = to_border * slack < radii.to_numpy()[:, None]
-        return pd.Series([np.flatnonzero(row) for row in in_reach])
-
-    return cells_in_reach
 
+def _best(candidates: DataFrame, count: int) -> DataFrame:
+    distinct = candidates.groupBy("id", "other").agg(F.min("distance").alias("distance"))
+    place = F.row_number().over(Window.partitionBy("id").orderBy("distance", "other"))
+    ranked = distinct.select("id", place.alias("place"), "other", "distance")
+    return ranked.where(F.col("place") <= count)
 
-def _search(members: DataFrame, visitors: DataFrame, count: int) -> DataFrame:
-    """The nearest members of its shard for each visitor.
 
-    Members are sorted first, so a task holds one shard while any number of visitors stream past.
-    """
-    columns = ["id", "vector", "shard"]
-    rows = members.select(*columns, F.lit(False).alias("visits")).unionByName(
-        visitors.select(*columns, F.lit(True).alias("visits"))
-    )
-    by_shard = rows.repartition("shard").sortWithinPartitions("shard", "visits")
-    found = f"{rows.select(*columns).schema.toDDL()}, other array<bigint>, distance array<double>"
-    return by_shard.mapInPandas(functools.partial(_search_shards, count=count), found)
-
-
-def _search_shards(chunks: Iterable[pd.DataFrame], count: int) -> Iterator[pd.DataFrame]:
-    current, members = None, []
-    for chunk in chunks:
-        for (shard, visits), rows in chunk.groupby(["shard", "visits"]):
-            if shard != current:
-                current, members = shard, []
-            if not visits:
-                members.append(rows)
-            elif members:
-                yield _closest(rows.drop(columns="visits"), pd.concat(members), count)
-
-
-def _closest(visitors: pd.DataFrame, members: pd.DataFrame, count: int) -> pd.DataFrame:
-    here, there = np.stack(visitors["vector"]), np.stack(members["vector"])
-    own_ids, ids = visitors["id"].to_numpy()[:, None], members["id"].to_numpy()
-    squared = np.where(own_ids == ids, np.inf, _squared_distances(here, there))
-    best = np.argpartition(squared, range(min(count, len(ids))), axis=1)[:, :count]
-    distances = np.linalg.norm(here[:, None] - there[best], axis=2)
-    is_other = ids[best] != own_ids
-    return visitors.assign(
-        other=[row[keep] for row, keep in zip(ids[best], is_other)],
-        distance=[row[keep] for row, keep in zip(distances, is_other)],
-    )
+def _branches(points: DataFrame, trees: int, task_rows: int, scratch: str) -> DataFrame:
+    """Every point once per `tree`, in a `branch` that fits a task."""
+    tree = F.explode(F.sequence(F.lit(1), F.lit(trees)))
+    placed = points.select("*", tree.alias("tree"), F.lit(1).cast("long").alias("branch"))
+    weighted = F.transform("vector", lambda x, axis: x * F.hash("tree", "branch", axis) / 2**31)
+    # A trace of the id sets equal points apart, so that they can be split too.
+    height = _total(weighted) + _TIE_BREAK * F.hash("id", "tree", "branch")
+    for _ in range(math.ceil(math.log(max(1, points.count() / task_rows), len(_SHARES) + 1))):
+        projected = materialize(placed.withColumn("height", height), scratch)
+        cuts = F.percentile_approx("height", _SHARES).alias("cuts")
+        forks = materialize(projected.groupBy("tree", "branch").agg(cuts), scratch)
+        side = F.size(F.filter("cuts", lambda cut: cut < F.col("height")))
+        child = (F.col("branch") * (len(_SHARES) + 1) + side).alias("branch")
+        placed = projected.join(forks, ["tree", "branch"]).select("id", "vector", "tree", child)
+    return placed
+
+
+def leaves(
+    vectors: np.ndarray, leaf_rows: int, chance: np.random.Generator
+) -> Iterator[np.ndarray]:
+    """The rows of each leaf. A branch is halved along the line through two of its points."""
+    branches = [np.arange(len(vectors))]
+    while branches:
+        rows = branches.pop()
+        if len(rows) <= leaf_rows:
+            yield rows
+        else:
+            a, b = vectors[chance.choice(rows, 2, replace=False)]
+            direction = a - b if (a != b).any() else chance.standard_normal(len(a))
+            branches += np.array_split(rows[np.argsort(vectors[rows] @ direction)], 2)
+
+
+def _search(branch: pd.DataFrame, count: int, leaf_rows: int) -> pd.DataFrame:
+    """Each point's nearest others in its leaf."""
+    branch = branch.sort_values("id")
+    ids, vectors = branch["id"].to_numpy(), np.stack(branch["vector"])
+    chance = np.random.default_rng(branch[["tree", "branch"]].iloc[0].to_list())
+    found = []
+    for rows in leaves(vectors, leaf_rows, chance):
+        distances = np.linalg.norm(vectors[rows, None] - vectors[rows], axis=2)
+        np.fill_diagonal(distances, np.inf)
+        best = np.argsort(distances, axis=1)[:, : min(count, len(rows) - 1)]
+        columns = {
+            "id": np.repeat(ids[rows], best.shape[1]),
+            "other": ids[rows][best].ravel(),
+            "distance": np.take_along_axis(distances, best, axis=1).ravel(),
+        }
+        found.append(pd.DataFrame(columns))
+    return pd.concat(found)

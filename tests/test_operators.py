@@ -8,7 +8,7 @@ import pytest
 
 from kerbcount.operators.components import connected_components
 from kerbcount.operators.histograms import histogram, sigma_clip
-from kerbcount.operators.nearest import nearest_neighbours
+from kerbcount.operators.nearest import leaves, nearest_neighbours
 from kerbcount.operators.routes import summarize_routes
 from tests.support import rows
 
@@ -66,8 +66,8 @@ def test_clipping_runs_as_long_as_it_takes_and_keeps_exactly_three_deviations(sp
     ]
 
 
-@pytest.mark.parametrize(("size", "slack"), [(1, 1.0), (3, 1.0), (600, 1.0), (600, 1.2)])
-def test_nearest_neighbours_with_a_third_of_all_points_identical(spark, size, slack):
+@pytest.mark.parametrize(("size", "task_rows"), [(1, 100), (3, 100), (600, 1000), (600, 100)])
+def test_nearest_neighbours_with_a_third_of_all_points_identical(spark, size, task_rows):
     chance = np.random.default_rng(3)
     vectors = chance.normal(size=(size, 6)) + 5 * chance.integers(0, 3, size=(size, 1))
     vectors[: size // 3] = vectors[0]
@@ -75,10 +75,29 @@ def test_nearest_neighbours_with_a_third_of_all_points_identical(spark, size, sl
     true = np.linalg.norm(vectors[:, None] - vectors, axis=2)
     points = spark.createDataFrame(list(enumerate(vectors.tolist())), ["id", "vector"])
 
-    result = nearest_neighbours(points, count=3, slack=slack, shard_rows=16)
+    result = nearest_neighbours(points, count=3, leaf_rows=16, task_rows=task_rows)
     found = pd.DataFrame(rows(result), columns=result.columns)
     assert len(found) == len(found.drop_duplicates(["id", "other"])) == size * min(3, size - 1)
     for point, place, other, distance in found.itertuples(index=False):
         assert point != other
         assert distance == pytest.approx(true[point, other])
-        assert distance <= slack * np.sort(true[point])[place] + 1e-9
+    nearest = np.sort(true)[list(found.id), list(found.place)]
+    assert (found.distance > 1.2 * nearest + 1e-9).sum() <= 0.01 * len(found)
+
+
+def test_nearest_neighbours_in_many_dimensions(spark):
+    vectors = np.random.default_rng(4).normal(size=(6000, 24))
+    points = spark.createDataFrame(list(enumerate(vectors.tolist())), ["id", "vector"])
+    found = rows(nearest_neighbours(points, count=3, task_rows=2000).where("id < 300"))
+    true = [np.sort(np.linalg.norm(vectors - vector, axis=1)) for vector in vectors[:300]]
+    assert len(found) == 900
+    assert np.mean([distance <= 1.2 * true[i][place] for i, place, _, distance in found]) > 0.98
+
+
+@pytest.mark.parametrize("size", [3000, 30_000, 300_000])
+def test_candidates_per_point_do_not_grow_with_the_table(size):
+    chance = np.random.default_rng(5)
+    vectors = chance.normal(size=(size, 24))
+    vectors[: size // 3] = vectors[0]
+    sizes = [len(leaf) for leaf in leaves(vectors, 128, chance)]
+    assert sum(sizes) == size and 64 <= min(sizes) <= max(sizes) <= 128

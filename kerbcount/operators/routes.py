@@ -49,7 +49,7 @@ def summarize_routes(nodes: DataFrame) -> DataFrame:
 def _grow(stretches: DataFrame) -> DataFrame:
     """Make every stretch `_GROWTH` times as long; `changed` marks a new best or lowest node."""
     onward = stretches.select(
-        F.col("node").alias("beyond"),
+        F.col("node").alias("start"),
         F.struct("beyond", "length", "best", "lowest").alias("onward"),
     )
     further_hops = F.col("length") + F.col("onward.best.hops")
@@ -61,8 +61,10 @@ def _grow(stretches: DataFrame) -> DataFrame:
         "lowest": F.least("lowest", "onward.lowest"),
     }
     grown = stretches.withColumn("before", F.struct("best", "lowest"))
+    # Finished routes go by their own node, or all of them would meet at the null key.
+    continues = (F.coalesce("beyond", "node") == F.col("start")) & F.col("beyond").isNotNull()
     for _ in range(_GROWTH - 1):
-        grown = grown.join(onward, "beyond", "left").withColumns(extended).drop("onward")
+        grown = grown.join(onward, continues, "left").withColumns(extended).drop("start", "onward")
     changed = F.struct("best", "lowest") != F.col("before")
     return grown.withColumn("changed", changed).drop("before")
 

@@ -13,7 +13,7 @@ from kerbcount.plans.history import reports
 from kerbcount.plans.history.ingest import export_wire_lines, load_history
 from kerbcount.session import get_session
 from kerbcount.sources.sockets import DEFAULT_PORT, Gateway
-from kerbcount.sources.storage import shared_folder
+from kerbcount.sources.storage import lasting_folder
 from kerbcount.sources.text_files import read_history_files, read_lines
 from kerbcount.streaming import live
 from kerbcount.streaming.app import StreamApp
@@ -24,6 +24,8 @@ from kerbcount.streaming.replay import Replay
 
 Arguments = argparse.Namespace
 
+log = logging.getLogger(__name__)
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. Wrong arguments exit with status 2, and a failed job with status 1."""
@@ -80,7 +82,8 @@ def _monitor(spark: SparkSession, arguments: Arguments) -> None:
         live.run_live(app, live.live_feed(live.text_lines(spark, arguments.folder)), monitor.start)
     else:
         gateways = [Gateway(host, arguments.port) for host in arguments.host]
-        live.run_on_sockets(app, gateways, monitor.start)
+        lateness = arguments.lateness_seconds
+        live.run_on_sockets(app, gateways, monitor.start, lateness_seconds=lateness)
 
 
 def _validated_monitor(spark: SparkSession, arguments: Arguments) -> None:
@@ -123,12 +126,13 @@ def _takes(job: Callable, parameter: str) -> bool:
 
 
 def _live_app(spark: SparkSession, arguments: Arguments, batch_seconds: int) -> StreamApp:
-    folder = arguments.checkpoint or f"{shared_folder(spark)}/kerbcount/{arguments.command}"
+    folder = arguments.checkpoint or lasting_folder(spark, arguments.command)
+    log.info("State, results and messages are kept in %s", folder)
     return StreamApp(spark, folder, batch_seconds, _echo(arguments))
 
 
 def _echo(arguments: Arguments) -> Callable[[str], None] | None:
-    return None if arguments.quiet else lambda message: print(message + "\n", end="", flush=True)
+    return (lambda text: print(text + "\n", end="", flush=True)) if arguments.print else None
 
 
 def _summary(function: Callable) -> str:
@@ -182,13 +186,14 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--result", help="a new folder for the result")
     follow.add_argument("feed_folder", help="Parquet files with the layout of feed_lines")
     follow.add_argument("checkpoint", help="folder for state and results")
-    follow.add_argument(
-        "--lateness-seconds",
-        type=int,
-        default=live.LANDING_SECONDS,
-        help="how long windows wait for a line to land after its arrival; default: %(default)s",
-    )
+    for landing in (monitor, follow):
+        landing.add_argument(
+            "--lateness-seconds",
+            type=int,
+            default=live.LANDING_SECONDS,
+            help="how late a line may land and still count in windows; default: %(default)s",
+        )
 
     for talking in (monitor, validated, backfill, follow):
-        talking.add_argument("--quiet", action="store_true", help="store messages without printing")
+        talking.add_argument("--print", action="store_true", help="also print every stored message")
     return parser

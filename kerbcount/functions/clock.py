@@ -17,6 +17,10 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
+# A watermark starts at 1970 and drops what is older, so streams run almost 10,000 years ahead. This
+# number of days has many divisors, which keeps windows on the clock's marks.
+_EVENT_TIME_LEAD = 3_603_600 * DAY
+
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 _MICROSECOND = "INTERVAL '0.000001' SECOND"
 
@@ -41,7 +45,7 @@ def from_micros(count: Column | str) -> Column:
 
 
 def to_instant(timestamp: Column | str) -> Column:
-    """A zoneless timestamp taken as UTC, the form that watermarks and stream windows need."""
+    """A zoneless timestamp taken as UTC."""
     return F.timestamp_micros(micros(timestamp))
 
 
@@ -50,6 +54,16 @@ def from_instant(instant: Column | str) -> Column:
     return from_micros(F.unix_micros(instant))
 
 
+def to_event_time(timestamp: Column | str) -> Column:
+    """A zoneless timestamp in the form that watermarks and stream windows need."""
+    return F.timestamp_micros(micros(timestamp) + _EVENT_TIME_LEAD)
+
+
+def from_event_time(instant: Column | str) -> Column:
+    """The inverse of `to_event_time`, for the bounds of windows."""
+    return from_micros(F.unix_micros(instant) - _EVENT_TIME_LEAD)
+
+
 def next_mark(timestamp: Column | str, spacing: int) -> Column:
     """The first clock mark strictly after a timestamp, with marks `spacing` microseconds apart."""
     return from_micros((floor_div(micros(timestamp), spacing) + 1) * spacing)

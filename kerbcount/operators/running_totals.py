@@ -1,16 +1,26 @@
 """Running totals over a whole table, without sorting the table in one task."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_ROWS_FOR_ONE_TASK = 50_000
 
-def with_running_totals(rows: DataFrame, time: str, totals: Mapping[str, str]) -> DataFrame:
+
+def with_running_totals(
+    rows: DataFrame, time: str, totals: Mapping[str, str], most_rows: float = math.inf
+) -> DataFrame:
     """Add each column in `totals`: the sum of the column it maps to, up to the row's `time`.
 
     Days are summed up in parallel. Only their grand totals, one row per day, meet in one task.
+    That detour is saved if the caller knows that there are few rows, `most_rows` at most.
     """
+    if most_rows <= _ROWS_FOR_ONE_TASK:
+        so_far = Window.orderBy(time)
+        return rows.withColumns({name: F.sum(part).over(so_far) for name, part in totals.items()})
+
     rows = rows.withColumn("day", F.col(time).cast("date"))
     earlier_days = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
     day_so_far = Window.partitionBy("day").orderBy(time)

@@ -1,4 +1,7 @@
-"""The Spark session of the command line. The jobs themselves run in any session."""
+"""The session of the command line, and settings for single jobs, which run in any session."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +21,8 @@ STATE_ON_DISK = {
 def get_session(name: str) -> SparkSession:
     """Start or reuse a session. The master and the settings given to spark-submit are kept."""
     builder = SparkSession.builder.appName(name).config("spark.ui.showConsoleProgress", "false")
+    # Recording the Python call site of every column slows down the plans made in each micro-batch.
+    builder = builder.config("spark.python.sql.dataFrameDebugging.enabled", "false")
     spark = builder.getOrCreate()
     defaults = dict(STATE_ON_DISK)
     if is_local(spark):
@@ -28,3 +33,19 @@ def get_session(name: str) -> SparkSession:
         if spark.conf.get(setting, None) is None:
             spark.conf.set(setting, value)
     return spark
+
+
+@contextmanager
+def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the queries started in the block, which copy them; then restore them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -24,6 +24,9 @@ from kerbcount.sources.storage import make_folder, qualified
 
 DEFAULT_PORT = 9999
 
+# A peer that sends this much without a line feed is broken, and is connected to afresh.
+MAX_LINE_BYTES = 1 << 22
+
 
 @dataclass(frozen=True)
 class Gateway:
@@ -99,7 +102,7 @@ def _read_lines(connection: socket.socket) -> Iterator[list[str]]:
     """Read until the connection ends. A line that a broken connection cuts short is discarded."""
     connection.setsockopt(socket.SOL_SOCKET, socket.SO_KEEPALIVE, 1)
     unfinished = b""
-    while True:
+    while len(unfinished) <= MAX_LINE_BYTES:
         try:
             data = connection.recv(1 << 16)
         except OSError as error:

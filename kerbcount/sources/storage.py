@@ -1,15 +1,17 @@
 """Working space on storage that all executors share.
 
 Intermediate tables live under the folder named by `spark.checkpoint.dir`, so that losing an
-executor loses none of them.
+executor loses none of them. They are removed when the Spark process ends, if not before.
 """
 
 import functools
+import re
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -27,12 +29,30 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not is_local(spark):
         raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
-    return _local_folder()
+    return _local_folder().name
 
 
 @functools.cache
-def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="kerbcount-")
+def _local_folder() -> tempfile.TemporaryDirectory:
+    return tempfile.TemporaryDirectory(prefix="kerbcount-", ignore_cleanup_errors=True)
+
+
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A path that is the same in every session, for state that a restart must find again."""
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None)
+    if not root and is_local(spark):
+        return f"{spark.conf.get('spark.sql.warehouse.dir')}/kerbcount/{name}"
+    return f"{shared_folder(spark)}/kerbcount/{name}"
+
+
+@functools.cache
+def _session_folder(context: SparkContext, root: str) -> str:
+    """Make a new folder under `root`, which Hadoop removes when the process ends."""
+    folder = f"{root}/kerbcount/session-{uuid.uuid4().hex}"
+    file_system, path = _locate(context, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def work_folder(spark: SparkSession, label: str) -> str:
@@ -59,13 +79,13 @@ def store(rows: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
-    """Cut the lineage of `rows` by storing them in a new table, inside `folder` if one is given.
+    """Cut the lineage of `rows` by storing them in `folder`, or else for the session's length.
 
     Unlike a checkpoint, the table has a measured size. Spark therefore broadcasts it in a join
     only if it really is small, and shuffles it otherwise.
     """
-    if folder is None:
-        return store(rows, work_folder(rows.sparkSession, "table"))
+    spark = rows.sparkSession
+    folder = folder or _session_folder(spark.sparkContext, shared_folder(spark))
     return store(rows, f"{folder}/{uuid.uuid4().hex}")
 
 
@@ -95,8 +115,10 @@ def exists(spark: SparkSession, location: str) -> bool:
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the `column=value` folders in `folder`; none if it does not exist."""
     file_system, pattern = _locate(spark, f"{folder}/{column}=*")
-    entries = file_system.globStatus(pattern) or []
-    return [entry.getPath().getName().partition("=")[2] for entry in entries]
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.globStatus(pattern))
+    # One string crosses from the JVM, where a list would take several calls for each entry.
+    listing = spark._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)
+    return re.findall(rf"/{column}=([^/,]+)(?:,|}}$)", listing)
 
 
 def move(spark: SparkSession, source: str, target: str) -> None:
@@ -112,7 +134,7 @@ def qualified(spark: SparkSession, location: str) -> str:
     return file_system.makeQualified(path).toUri().toString()
 
 
-def _locate(spark: SparkSession, location: str):
+def _locate(spark: SparkSession | SparkContext, location: str):
     """Hadoop's file system and path objects, so that every scheme Spark reads works here too."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -40,5 +40,7 @@ def write_lines(lines: DataFrame, path: str, mode: str = "errorifexists") -> int
 def as_text_files(lines: DataFrame) -> Iterator[str]:
     """Lend the values of a line table to a job that takes files, as a short-lived folder."""
     with scratch_folder(lines.sparkSession, "text") as folder:
-        lines.select("value").write.text(f"{folder}/lines")
+        # A reader strips a byte order mark that opens a file, so a blank line goes before one.
+        guard = F.when(F.col("value").startswith("\N{BOM}"), "\n").otherwise("")
+        lines.select(F.concat(guard, "value")).write.text(f"{folder}/lines")
         yield f"{folder}/lines"

@@ -2,6 +2,7 @@
 
 A step writes a folder of its own and counts once Spark has marked that folder complete. A step
 that is repeated after a failure writes the same folder again, so nothing is lost or doubled.
+Steps come in order, so only the last folders can be incomplete.
 """
 
 from collections.abc import Sequence
@@ -29,14 +30,19 @@ class AppendTable:
         """The completely written versions in ascending order, optionally only the earlier ones."""
         found = sorted(map(int, partition_values(self.spark, self.path, "version")))
         wanted = [version for version in found if before is None or version < before]
-        return [version for version in wanted if is_complete(self.spark, self._folder(version))]
+        while wanted and not is_complete(self.spark, self._folder(wanted[-1])):
+            wanted.pop()
+        return wanted
 
     def read_versions(self, versions: Sequence[int]) -> DataFrame:
-        """The rows of the given versions, with a `version` column."""
+        """The rows of a run of versions, with a `version` column."""
         if not versions:
             raise FileNotFoundError(f"Nothing has been stored in {self.path} yet")
-        folders = [self._folder(version) for version in versions]
-        return self.spark.read.option("basePath", self.path).parquet(*folders)
+        newest = self.spark.read.option("basePath", self.path).parquet(self._folder(versions[-1]))
+        if len(versions) == 1:
+            return newest
+        table = self.spark.read.schema(newest.schema).parquet(self.path)
+        return table.where(F.col("version").between(versions[0], versions[-1]))
 
     def read(self) -> DataFrame:
         """All stored rows."""
@@ -51,7 +57,8 @@ class KeyedTable:
 
     A write stores only the changed rows and a read keeps the newest row of each key. To keep reads
     short, versions are grouped in generations that each open with a full copy of the table. Only
-    the newest generation is read, so a retention rule may expire all but the last two.
+    the newest generation is read, so a retention rule may expire all but the last two. Without a
+    key, every version replaces the whole table.
     """
 
     def __init__(
@@ -70,7 +77,7 @@ class KeyedTable:
         """Upsert `changes`, which hold each key at most once, as the given version."""
         generation = self._generation(version // self.versions_per_generation)
         current, versions = self._newest_generation(before=version)
-        if versions and current.path != generation.path:
+        if self.key and versions and current.path != generation.path:
             newer = changes.withColumn("version", F.lit(version))
             changes = self._newest_rows(current.read_versions(versions).unionByName(newer))
         generation.write(changes, version)
@@ -94,7 +101,7 @@ class KeyedTable:
         numbers = map(int, partition_values(self.spark, self.path, "generation"))
         for generation in map(self._generation, sorted(numbers, reverse=True)):
             if versions := generation.versions(before):
-                return generation, versions
+                return generation, versions if self.key else versions[-1:]
         return self._generation(0), []
 
     def _generation(self, number: int) -> AppendTable:

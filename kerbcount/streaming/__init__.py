@@ -1,8 +1,8 @@
 """Streaming jobs on the sensor feed.
 
 A *feed* is a streaming DataFrame of `line_id`, `station_id`, `arrival_ts` and the text line
-`value`. It also has `event_time`, the arrival as a watermarked instant, and `is_tick`. A tick is a
-row that only tells the time, so that windows close and silences show while no line arrives.
+`value`. It also has the watermarked `event_time` (see `clock.to_event_time`), and `is_tick`. A tick
+is a row that only tells the time, so that windows close and silences show while no line arrives.
 
 Every analysis has a `start(app, feed)` function that starts its queries in a `StreamApp`. Beside it
 stands a job of `(spark, data_dir, runner)` that runs those queries and returns what they stored.

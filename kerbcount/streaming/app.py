@@ -1,14 +1,14 @@
 """A set of streaming queries that keep their state and their results in one folder.
 
     state/<name>      Spark's checkpoint of each query
-    tables/<name>     its rows, one version per micro-batch
-    messages/<name>   its text for people, one version per micro-batch
+    tables/<name>     its rows, one version per micro-batch that has any
+    messages/<name>   its text for people, likewise
 
 Starting again on the same folder resumes; a new folder starts afresh. Since results live beside the
 state they belong to, the two cannot get out of step.
 """
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Protocol
@@ -66,18 +66,31 @@ class StreamApp:
         `finish` is applied to each micro-batch first, for steps such as ranking that only tables
         allow. `messages` turns the stored rows into one column of text to be emitted.
         """
-        table = self.table(output)
 
-        def store(batch: DataFrame, version: int) -> None:
-            batch = finish(batch) if finish else batch
-            if not messages:
-                table.write(batch, version)
-                return
-            with persisted(batch):
-                table.write(batch, version)
-                self._emit(messages(batch), output, version)
+        def handle(batch: DataFrame, version: int) -> None:
+            self.store(output, finish(batch) if finish else batch, version, messages)
+
+        self.each_batch(output.name, rows, handle, "append" if output.key is None else "update")
+
+    def store(
+        self, output: Output, rows: DataFrame, version: int, messages: Transform | None = None
+    ) -> None:
+        """Store and emit one micro-batch of an output.
 
-        self.each_batch(output.name, rows, store, "append" if output.key is None else "update")
+        On a timed trigger, which also fires while the feed is idle, an empty batch leaves no folder
+        behind. The first is always stored, as it records the columns.
+        """
+        may_be_idle = version > 0 and self.trigger_seconds > 0
+        if not messages and not may_be_idle:
+            self.table(output).write(rows, version)
+            return
+        # This merges nothing. It drops the stale sort order on which caching some batches fails.
+        with persisted(rows.coalesce(2**31 - 1)) as rows:
+            if may_be_idle and not rows.count():
+                return
+            self.table(output).write(rows, version)
+            if messages:
+                self._emit(messages(rows), output, version)
 
     def each_batch(
         self,
@@ -147,19 +160,3 @@ def persisted(batch: DataFrame) -> Iterator[DataFrame]:
         yield batch.persist()
     finally:
         batch.unpersist()
-
-
-@contextmanager
-def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to the queries started in the block, which copy them; then restore them."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

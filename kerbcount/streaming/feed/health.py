@@ -43,7 +43,7 @@ def start_health(app: StreamApp, feed: DataFrame) -> None:
 
 def _add_up_senders(by_sender: DataFrame) -> DataFrame:
     counters = by_sender.drop("window", "station_id").columns
-    return by_sender.groupBy(clock.from_instant("window.start").alias("minute_start")).agg(
+    return by_sender.groupBy(clock.from_event_time("window.start").alias("minute_start")).agg(
         *[F.sum(name).alias(name) for name in counters], F.count("station_id").alias("senders")
     )
 
@@ -52,7 +52,7 @@ def start_percentiles(app: StreamApp, feed: DataFrame, period: str = "15 minutes
     """Keep the mean, median and 95th percentile of each period current, in a mergeable sketch."""
     estimates = F.percentile_approx("volume", [0.5, 0.95], PERCENTILE_ACCURACY)
     periods = readings_and_ticks(feed).groupBy(F.window("event_time", period)).agg(
-        clock.from_instant("window.start").alias("period_start"),
+        clock.from_event_time("window.start").alias("period_start"),
         F.count("volume").alias("records"),
         truncated_mean("volume").alias("avg_volume"),
         estimates[0].alias("p50"),

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbcount.operators.feed import WIRE_FIELDS, parse_wire
-from kerbcount.session import STATE_ON_DISK
-from kerbcount.streaming.app import FeedRunner, Output, StreamApp, query_settings
+from kerbcount.session import STATE_ON_DISK, query_settings
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.replay import Replay
 
 READINGS = Output("readings")

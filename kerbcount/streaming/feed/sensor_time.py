@@ -8,61 +8,55 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
-from kerbcount.functions.measures import mean_of_totals
+from kerbcount.functions.measures import truncated_mean
 from kerbcount.functions.text import evaluated_once, to_timestamp
+from kerbcount.session import STATE_ON_DISK, query_settings
 from kerbcount.streaming.app import FeedRunner, Output, StreamApp
-from kerbcount.streaming.lines import readings_and_ticks
+from kerbcount.streaming.lines import station_readings
 from kerbcount.streaming.replay import Replay
 
 MAX_CLOCK_OFFSET = 10 * clock.MINUTE
 TIMINGS = ("on_time", "late", "early")
 
-HOURS = Output("sensor_hours")
+HOURS = Output("sensor_hours", key=("station_id", "hour_start"))
 SET_ASIDE = Output("mistimed_readings")
 
 
 def start_sensor_hours(
-    app: StreamApp, feed: DataFrame, max_offset: int = MAX_CLOCK_OFFSET, period: str = "30 minutes"
+    app: StreamApp, feed: DataFrame, max_offset: int = MAX_CLOCK_OFFSET
 ) -> None:
     """Keep counts per station and sensor hour, and set late and early readings aside.
 
-    After every `period` of arrival time, what it brought for each hour is added to the table. No
-    state outlives the period, and yet a reading that is years late counts in its own hour.
+    Every batch upserts the hours that it changed. A reading that is years late still counts in its
+    own hour, so no hour leaves the state, which is kept on disk.
     """
-    ahead = clock.micros("sensor_ts") - F.unix_micros("event_time")
+    ahead = clock.micros("sensor_ts") - clock.micros("arrival_ts")
     timing = (
         F.when(F.abs(ahead) <= max_offset, "on_time")
         .when(ahead < 0, "late")
         .when(ahead > 0, "early")
     )
     timed = (
-        readings_and_ticks(feed, F.col("station_id").isNotNull())
+        station_readings(feed)
         .withColumn("sensor_ts", evaluated_once(to_timestamp(F.col("date_time"))))
-        .withColumns({"timing": timing, "hour": clock.hour_number("sensor_ts")})
+        .where(F.col("sensor_ts").isNotNull())
+        .withColumn("timing", timing)
     )
     on_time = F.col("timing") == "on_time"
     columns = ["line_id", "station_id", "arrival_ts", "sensor_ts", "weather", "volume", "timing"]
     app.write(SET_ASIDE, timed.where(~on_time).select(*columns))
 
-    hours = timed.groupBy("station_id", "hour", F.window("event_time", period)).agg(
+    hour_start = clock.hour_start(clock.hour_number("sensor_ts")).alias("hour_start")
+    hours = timed.groupBy("station_id", hour_start).agg(
         *[F.count_if(F.col("timing") == name).alias(name) for name in TIMINGS],
-        F.sum(F.when(on_time, F.col("volume"))).alias("on_time_volume"),
-    )
-    app.write(HOURS, hours.where(F.greatest(*TIMINGS) > 0).drop("window"))
-
-
-def read_sensor_hours(app: StreamApp) -> DataFrame:
-    """One row per station and `hour_start`, with the mean volume of the readings on time."""
-    hours = app.read(HOURS).groupBy("station_id", clock.hour_start("hour").alias("hour_start"))
-    return hours.agg(
-        *[F.sum(name).alias(name) for name in TIMINGS],
-        mean_of_totals(F.sum("on_time_volume"), F.sum("on_time")).alias("avg_volume"),
+        truncated_mean(F.when(on_time, F.col("volume"))).alias("avg_volume"),
     )
+    with query_settings(app.spark, STATE_ON_DISK):
+        app.write(HOURS, hours)
 
 
 def stream_event_time_hourly(
     spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
 ) -> DataFrame:
     """Build hourly station history from the live feed, setting late and future readings aside."""
-    app = runner.run_feed(spark, data_dir, start_sensor_hours, close_windows=True)
-    return read_sensor_hours(app)
+    return runner.run_feed(spark, data_dir, start_sensor_hours).read(HOURS)

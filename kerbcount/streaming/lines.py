@@ -13,8 +13,14 @@ from kerbcount.operators.feed import parse_wire, with_wire_fields
 
 def as_feed(lines_and_ticks: DataFrame, lateness_seconds: int) -> DataFrame:
     """Add the watermarked `event_time`. A line may trail the newest row by the given lateness."""
-    timed = lines_and_ticks.withColumn("event_time", clock.to_instant("arrival_ts"))
-    return timed.withWatermark("event_time", f"{lateness_seconds} seconds")
+    timed = lines_and_ticks.withColumn("event_time", clock.to_event_time("arrival_ts"))
+    # One millisecond more keeps a line that is exactly that late.
+    return timed.withWatermark("event_time", f"{1000 * lateness_seconds + 1} milliseconds")
+
+
+def lateness_of(feed: DataFrame) -> int:
+    """The lateness that the feed was made with, in microseconds."""
+    return feed.schema["event_time"].metadata["spark.watermarkDelayMs"] // 1000 * clock.SECOND
 
 
 def with_ticks(lines: DataFrame, ticks: DataFrame) -> DataFrame:

@@ -16,12 +16,14 @@ from kerbcount.functions import clock
 from kerbcount.sources.sockets import Gateway, Receiver
 from kerbcount.sources.storage import is_local, make_folder
 from kerbcount.sources.tables import SCHEMAS
-from kerbcount.streaming.app import Start, StreamApp
+from kerbcount.streaming.app import Output, Start, StreamApp
 from kerbcount.streaming.lines import as_feed, with_ticks
 
 # How long a line may take from being stamped by a receiver to showing up on shared storage.
 LANDING_SECONDS = 10
 
+LATE_LINES = Output("late_lines")
+
 _POLL_SECONDS = 0.2
 
 
@@ -46,12 +48,27 @@ def live_feed(lines: DataFrame, lateness_seconds: int = 0) -> DataFrame:
     return as_feed(with_ticks(lines, ticks.select(_batch_time())), lateness_seconds)
 
 
+def start_on_landed_lines(app: StreamApp, folder: str, start: Start, lateness_seconds: int) -> None:
+    """Start queries on landed lines, and one that stores those which windows may have missed."""
+    lines = landed_lines(app.spark, folder)
+    start(app, live_feed(lines, lateness_seconds))
+    timed = lines.withColumn("landed_ts", clock.from_instant("_metadata.file_modification_time"))
+    delay = clock.micros("landed_ts") - clock.micros("arrival_ts")
+    app.write(LATE_LINES, timed.where(delay > lateness_seconds * clock.SECOND))
+
+
+def run_on_waiting_files(app: StreamApp, folder: str, start: Start) -> None:
+    """Stream the text files that the app has not seen yet, and stop. This suits a scheduled run."""
+    with app:
+        start(app, as_feed(text_lines(app.spark, folder).withColumn("is_tick", F.lit(False)), 0))
+        app.catch_up()
+
+
 def run_live(app: StreamApp, feed: DataFrame, start: Start) -> None:
     """Run the queries of `start` until the app is stopped. If one fails, stop all and raise."""
     with app:
         start(app, feed)
-        while app.is_running():
-            time.sleep(_POLL_SECONDS)
+        _wait_until_stopped(app)
 
 
 @dataclass(frozen=True)
@@ -66,13 +83,18 @@ class Follow:
         self, spark: SparkSession, data_dir: str, start: Start, close_windows: bool = False
     ) -> StreamApp:
         """Run until the app is stopped. The stored feed is not read; the clock closes windows."""
-        lines = landed_lines(spark, self.feed_folder)
-        run_live(self.app, live_feed(lines, self.lateness_seconds), start)
+        with self.app:
+            start_on_landed_lines(self.app, self.feed_folder, start, self.lateness_seconds)
+            _wait_until_stopped(self.app)
         return self.app
 
 
 def run_on_sockets(
-    app: StreamApp, gateways: Sequence[Gateway], start: Start, receiver: Receiver = Receiver()
+    app: StreamApp,
+    gateways: Sequence[Gateway],
+    start: Start,
+    receiver: Receiver = Receiver(),
+    lateness_seconds: int = LANDING_SECONDS,
 ) -> None:
     """Like `run_live`, on the gateways' lines, which land in `received` in the app's folder."""
     landing, tag = f"{app.folder}/received", f"receivers-{uuid.uuid4().hex}"
@@ -85,7 +107,7 @@ def run_on_sockets(
         receiver.run(app.spark, gateways, landing)
 
     with app, ThreadPoolExecutor(max_workers=1) as background:
-        start(app, live_feed(landed_lines(app.spark, landing), LANDING_SECONDS))
+        start_on_landed_lines(app, landing, start, lateness_seconds)
         receiving = background.submit(receive)
         try:
             while app.is_running():
@@ -98,5 +120,10 @@ def run_on_sockets(
                 wait([receiving], _POLL_SECONDS)
 
 
+def _wait_until_stopped(app: StreamApp) -> None:
+    while app.is_running():
+        time.sleep(_POLL_SECONDS)
+
+
 def _batch_time() -> Column:
     return clock.from_instant(F.current_timestamp()).alias("arrival_ts")

@@ -1,20 +1,21 @@
 """The monitor: alerts, the running average and weather totals together on one feed."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
 from kerbcount.functions.measures import CONGESTION_THRESHOLD
-from kerbcount.operators.feed import BATCH_SECONDS, to_wire
+from kerbcount.operators.feed import BATCH_SECONDS, to_wire, with_wire_fields
 from kerbcount.operators.history import parse_history
 from kerbcount.sources.tables import read_table
 from kerbcount.streaming.app import FeedRunner, StreamApp
-from kerbcount.streaming.monitor.alerts import ALERTS, start_alerts
-from kerbcount.streaming.monitor.average import BATCH_AVERAGES, start_batch_averages
-from kerbcount.streaming.monitor.weather import WEATHER_TOTALS, WINDOW_SECONDS, start_weather_totals
+from kerbcount.streaming.lines import lateness_of
+from kerbcount.streaming.monitor.alerts import ALERTS
+from kerbcount.streaming.monitor.bulletins import BULLETINS, Bulletins
+from kerbcount.streaming.monitor.weather import WINDOW_SECONDS
 from kerbcount.streaming.replay import Replay
 
 log = logging.getLogger(__name__)
@@ -29,10 +30,9 @@ class Monitor:
     window_seconds: int = WINDOW_SECONDS
 
     def start(self, app: StreamApp, feed: DataFrame) -> None:
-        """Start the three analyses. Each is a query of its own, so none can delay the alerts."""
-        start_alerts(app, feed, self.threshold)
-        start_batch_averages(app, feed, self.batch_seconds)
-        start_weather_totals(app, feed, self.window_seconds, self.batch_seconds)
+        """Start one query that parses each line once, and issues a bulletin for every batch."""
+        bulletins = Bulletins(**asdict(self), lateness=lateness_of(feed))
+        bulletins.start(app, with_wire_fields(feed))
 
     def start_on_history(self, app: StreamApp, feed: DataFrame) -> None:
         """Start on a feed of history lines, whose readings are passed on as wire lines."""
@@ -47,16 +47,16 @@ class Monitor:
             "weather",
             "volume",
         )
-        busy_batches = app.read(BATCH_AVERAGES).where(F.col("batch_records") > 0)
+        busy_batches = app.read(BULLETINS).where(F.col("batch_records") > 0)
         averages = busy_batches.select(
             F.lit("average").alias("kind"),
             "batch_end",
             F.col("avg_volume").alias("volume"),
             "records",
         )
-        windows = app.read(WEATHER_TOTALS).select(
+        windows = _window_totals(app).select(
             F.lit("window").alias("kind"),
-            F.col("window_end").alias("batch_end"),
+            "batch_end",
             "weather",
             F.col("total_volume").alias("volume"),
         )
@@ -65,16 +65,21 @@ class Monitor:
         )
 
 
+def _window_totals(app: StreamApp) -> DataFrame:
+    totals = F.inline(F.arrays_zip("weathers", "weather_volumes"))
+    return app.read(BULLETINS).select("batch_end", totals.alias("weather", "total_volume"))
+
+
 def latest_average(app: StreamApp) -> tuple[int, int | None]:
     """The number of readings that the monitor has counted, and their mean."""
-    newest_first = app.read(BATCH_AVERAGES).orderBy(F.desc("batch_end"))
+    newest_first = app.read(BULLETINS).orderBy(F.desc("batch_end"))
     return tuple(newest_first.select("records", "avg_volume").first() or (0, None))
 
 
 def summarize_by_weather(app: StreamApp) -> DataFrame:
     """Check figures from the stored outputs, in which a lost or doubled row would show."""
     alerts = app.read(ALERTS).groupBy("weather").agg(F.count("*").alias("alerts"))
-    windows = app.read(WEATHER_TOTALS).groupBy("weather").agg(
+    windows = _window_totals(app).groupBy("weather").agg(
         F.count("*").alias("windows"), F.sum("total_volume").alias("window_volume")
     )
     records, average = latest_average(app)
@@ -103,6 +108,15 @@ def live_monitor(spark: SparkSession, data_dir: str, runner: FeedRunner = Replay
     return monitor.results(runner.run_feed(spark, data_dir, monitor.start, close_windows=True))
 
 
+def monitor_batch_bulletin(
+    spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()
+) -> DataFrame:
+    """Give operators the alerts, running average and weather totals of every 5 seconds at once."""
+    app = runner.run_feed(spark, data_dir, Monitor().start, close_windows=True)
+    columns = ["batch_end", "alerts", "records", "avg_volume", "weathers", "weather_volumes"]
+    return app.read(BULLETINS).where(F.size("weathers") > 0).select(*columns)
+
+
 def live_monitor_restart(
     spark: SparkSession, data_dir: str, replay: Replay = Replay()
 ) -> DataFrame:

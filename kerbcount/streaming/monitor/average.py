@@ -1,85 +1,23 @@
 """The average volume of everything seen since the start."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbcount.functions import clock
 from kerbcount.functions.measures import mean_of_totals
 from kerbcount.functions.messages import average_message
 from kerbcount.operators.averages import totals_by
-from kerbcount.operators.feed import BATCH_SECONDS, parse_wire, with_wire_fields
+from kerbcount.operators.feed import parse_wire
 from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.replay import Replay
 
 AVERAGE = Output("average", key=())
-BATCH_AVERAGES = Output("batch_averages", key=("batch_end",))
 
 
 def start_average(app: StreamApp, feed: DataFrame) -> None:
     """Keep one row with the sum, count and mean of all volumes, and emit it after every batch."""
     totals = totals_by(parse_wire(feed)).where(F.col("records") > 0)
-    app.write(AVERAGE, _with_average(totals), messages=average_messages)
-
-
-def start_batch_averages(
-    app: StreamApp, feed: DataFrame, batch_seconds: int = BATCH_SECONDS
-) -> None:
-    """Keep the running average as it stood at every clock mark, however the stream is cut."""
-    track_batches(app, with_wire_fields(feed), batch_seconds)
-
-
-def track_batches(
-    app: StreamApp, lines: DataFrame, batch_seconds: int, counters: Sequence[Column] = ()
-) -> None:
-    """Store per `batch_end` the running average of the non-null volumes, and further `counters`.
-
-    The rollup makes Spark keep the grand total as one more row of state beside the recent batches.
-    That row has no time, so the watermark neither evicts it nor keeps a late reading out of it.
-    """
-    batches = (
-        lines.withColumn("batch", F.window("event_time", f"{batch_seconds} seconds"))
-        .rollup("batch")
-        .agg(
-            F.count("volume").alias("batch_records"),
-            F.coalesce(F.sum("volume"), F.lit(0)).alias("batch_volume"),
-            *counters,
-        )
-    )
-    app.write(BATCH_AVERAGES, batches, finish=_count_back_from_total, messages=average_messages)
-
-
-def average_messages(averages: DataFrame) -> DataFrame:
-    """The running-average line for each row, oldest first, once a reading has come."""
-    started = averages.where(F.col("records") > 0)
-    return started.sortWithinPartitions("records").select(average_message())
-
-
-def _count_back_from_total(changed: DataFrame) -> DataFrame:
-    """Derive the running totals of the batches that a micro-batch changed.
-
-    These are the newest batches, so the total up to one of them is the grand total less the ones
-    after it. The window sees one row per clock mark in the micro-batch, whatever the line rate.
-    """
-    is_total = F.col("batch").isNull()
-    later = Window.orderBy(F.desc_nulls_first("batch")).rowsBetween(Window.unboundedPreceding, -1)
-
-    def so_far(part: str) -> Column:
-        return F.sum(F.when(is_total, F.col(part)).otherwise(-F.col(part))).over(later)
-
-    running = changed.withColumns(
-        {
-            "batch_end": clock.from_instant("batch.end"),
-            "records": so_far("batch_records"),
-            "total_volume": so_far("batch_volume"),
-        }
-    )
-    return _with_average(running.where(~is_total).drop("batch"))
-
-
-def _with_average(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("avg_volume", mean_of_totals("total_volume", "records"))
+    average = totals.withColumn("avg_volume", mean_of_totals("total_volume", "records"))
+    app.write(AVERAGE, average, messages=lambda row: row.select(average_message()))
 
 
 def running_average(spark: SparkSession, data_dir: str, runner: FeedRunner = Replay()) -> DataFrame:

@@ -3,19 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kerbcount.functions.measures import CONGESTION_THRESHOLD, is_congested
-from kerbcount.operators.feed import (
-    BATCH_SECONDS,
-    drop_comments,
-    is_skipped,
-    validate_wire,
-    with_wire_fields,
-)
+from kerbcount.functions.measures import CONGESTION_THRESHOLD
+from kerbcount.operators.feed import is_skipped, validate_wire, with_wire_fields
 from kerbcount.sources.tables import read_table
 from kerbcount.streaming.app import Output, StreamApp
-from kerbcount.streaming.lines import merge_sources
-from kerbcount.streaming.monitor.alerts import start_alerts
-from kerbcount.streaming.monitor.average import BATCH_AVERAGES, track_batches
+from kerbcount.streaming.lines import lateness_of, merge_sources
+from kerbcount.streaming.monitor.bulletins import BULLETINS, Bulletins
 from kerbcount.streaming.replay import Replay
 
 QUARANTINE = Output("quarantine")
@@ -32,17 +25,14 @@ def start_validated_monitor(
     columns = ["source", "line_id", "station_id", "arrival_ts", "value"]
     app.write(QUARANTINE, rejects.select(*columns, F.col("error").alias("reason")))
 
-    start_alerts(app, drop_comments(feed), threshold)
-
     skipped = F.col("is_skipped")
     lines = with_wire_fields(feed.withColumn("is_skipped", is_skipped()))
-    counters = [
-        F.count_if(skipped & ~F.col("is_tick")).alias("skipped"),
-        F.count_if(~skipped & F.col("volume").isNull()).alias("rejected"),
-        F.count_if(is_congested(threshold=threshold)).alias("alerts"),
-    ]
-    accepted_volumes = lines.withColumn("volume", F.when(~skipped, F.col("volume")))
-    track_batches(app, accepted_volumes, BATCH_SECONDS, counters)
+    verdicts = {
+        "skipped": skipped & ~F.col("is_tick"),
+        "rejected": ~skipped & F.col("volume").isNull(),
+    }
+    judged = lines.withColumns(verdicts).withColumn("volume", F.when(~skipped, F.col("volume")))
+    Bulletins(threshold, lateness=lateness_of(feed), flags=tuple(verdicts)).start(app, judged)
 
 
 def validated_feed_monitor(
@@ -53,7 +43,7 @@ def validated_feed_monitor(
         sensor=read_table(spark, data_dir, "feed_lines"),
         manual=read_table(spark, data_dir, "manual_lines").withColumnRenamed("entry_id", "line_id"),
     )
-    batches = replay.run(lines, start_validated_monitor).read(BATCH_AVERAGES)
+    batches = replay.run(lines, start_validated_monitor).read(BULLETINS)
     return (
         batches.withColumnRenamed("batch_records", "accepted")
         .where(F.col("skipped") + F.col("accepted") + F.col("rejected") > 0)

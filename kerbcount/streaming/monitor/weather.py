@@ -1,6 +1,7 @@
 """Volume per weather condition in a sliding window of arrival time."""
 
 import functools
+import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,15 +24,19 @@ def window_totals(
 ) -> DataFrame:
     """`total_volume` per `window_end` and `weather`. The sensors' own clocks play no part.
 
-    All rows of a window are emitted together, once the clock has passed its end.
+    All rows of a window are emitted together, once the clock has passed its end. Readings are
+    summed per slide first, so only those sums are copied into the overlapping windows.
     """
-    window = F.window("event_time", f"{window_seconds} seconds", f"{slide_seconds} seconds")
+    length, slide = f"{window_seconds} seconds", f"{slide_seconds} seconds"
+    pane = F.window("event_time", f"{math.gcd(window_seconds, slide_seconds)} seconds")
     return (
         readings_and_ticks(feed)
-        .groupBy(window, "weather")
+        .groupBy(pane.alias("pane"), "weather")
+        .agg(F.sum("volume").alias("volume"))
+        .groupBy(F.window(F.window_time("pane"), length, slide), "weather")
         .agg(F.sum("volume").alias("total_volume"))
         .where(F.col("total_volume").isNotNull())
-        .select(clock.from_instant("window.end").alias("window_end"), "weather", "total_volume")
+        .select(clock.from_event_time("window.end").alias("window_end"), "weather", "total_volume")
     )
 
 

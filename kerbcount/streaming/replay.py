@@ -1,23 +1,25 @@
 """Play a stored table of lines through streaming queries, in order of arrival.
 
-A stored table is in no particular order, so it is first split by stretches of arrival time, which
-takes no shuffle. The stretches are then moved one at a time into a folder that the queries watch,
-and each becomes one micro-batch that is read in parallel.
+A stored table is in no particular order, so it is first split into stretches of arrival time that
+hold about equally many lines, which takes no shuffle. The stretches are then moved one at a time
+into a folder that the queries watch, and each becomes one micro-batch that is read in parallel.
 """
 
 import math
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from contextlib import nullcontext
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
+from kerbcount.operators.feed import BATCH_SECONDS
+from kerbcount.session import query_settings
 from kerbcount.sources import storage
 from kerbcount.sources.tables import read_table
-from kerbcount.streaming.app import Start, StreamApp, query_settings
+from kerbcount.streaming.app import Start, StreamApp
 from kerbcount.streaming.lines import as_feed, with_ticks
 
 # How far the clock runs on after the last line in order to close every window.
@@ -34,7 +36,7 @@ class Replay:
     Attributes:
         folder: keeps the split lines, state and results, so that running the same replay again
             continues where it stopped. By default a new folder is used and the lines are not kept.
-        min_batches: the least number of micro-batches.
+        min_batches: the least number of micro-batches, if there are that many arrival times.
         lines_per_core: the most that one core should get in an average micro-batch.
         restart_after: numbers of delivered batches after which the queries stop and resume.
         echo: is also handed every message.
@@ -64,7 +66,7 @@ class Replay:
             staged, inbox = _staging_folder(spark, root, extent), f"{root}/inbox"
             storage.make_folder(spark, inbox)
             reader = spark.readStream.schema(batched.drop("batch").schema)
-            feed = as_feed(reader.parquet(inbox, recursiveFileLookup=True), lateness_seconds=1)
+            feed = as_feed(reader.parquet(inbox, recursiveFileLookup=True), lateness_seconds=0)
 
             def resume() -> None:
                 app.stop()
@@ -103,17 +105,38 @@ class _Extent(NamedTuple):
 
 def _cut(lines: DataFrame, extent: _Extent, batches: int, close_windows: bool) -> DataFrame:
     """The lines and one tick per batch, numbered by `batch`."""
-    length = (extent.last - extent.first) // batches + 1
-    batch = clock.floor_div(clock.micros("arrival_ts") - extent.first, length)
-    tick = F.least(extent.first + F.col("batch") * length, F.lit(extent.last))
-    if close_windows:
-        # A watermark takes effect one batch after the row that raised it.
-        tick = F.when(F.col("batch") >= batches - 1, extent.last + _RUN_OUT).otherwise(tick)
-        batches += 1
-
-    numbers = lines.sparkSession.range(0, batches, numPartitions=1).toDF("batch")
-    ticks = numbers.withColumn("arrival_ts", clock.from_micros(tick))
-    return with_ticks(lines.withColumn("batch", batch), ticks)
+    starts = _batch_starts(lines, extent, batches)
+    # The closing tick travels alone, so no line can be seen after it. It comes twice, because a
+    # watermark takes effect one batch after the row that raised it.
+    times = [*starts, *[extent.last + _RUN_OUT] * (2 if close_windows else 0)]
+    numbered = lines.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.lit(times)))
+    ticks = numbered.select("pos", clock.from_micros("col")).toDF("batch", "arrival_ts")
+    batch = _place_among(F.col("at"), starts, 0, len(starts))
+    timed = lines.withColumn("at", clock.micros("arrival_ts"))
+    return with_ticks(timed.withColumn("batch", batch).drop("at"), ticks)
+
+
+def _batch_starts(lines: DataFrame, extent: _Extent, batches: int) -> list[int]:
+    """Times that cut the lines into even batches, on a clock mark if that moves few lines."""
+    if batches == 1 or not extent.lines:
+        return [extent.first]
+    halves = [half / (2 * batches) for half in range(2, 2 * batches)]
+    estimate = F.percentile_approx(clock.micros("arrival_ts") - extent.first, halves, 50 * batches)
+    quantiles = [extent.first + offset for offset in lines.agg(estimate).first()[0]]
+    spacing, starts = BATCH_SECONDS * clock.SECOND, {extent.first}
+    for last_inside, midway_in_next in zip(quantiles[::2], quantiles[1::2]):
+        mark = (last_inside // spacing + 1) * spacing
+        starts.add(min(mark if mark <= midway_in_next else last_inside + 1, extent.last))
+    return sorted(starts)
+
+
+def _place_among(time: Column, starts: Sequence[int], low: int, high: int) -> Column:
+    """The index of the last of starts[low:high] that is not after `time`, by binary search."""
+    if high - low == 1:
+        return F.lit(low)
+    middle = (low + high) // 2
+    earlier = F.when(time < starts[middle], _place_among(time, starts, low, middle))
+    return earlier.otherwise(_place_among(time, starts, middle, high))
 
 
 def _staging_folder(spark: SparkSession, root: str, extent: _Extent) -> str:

@@ -35,16 +35,16 @@ class StationRule(ABC):
 
     def start_on(self, app: StreamApp, rows: DataFrame) -> None:
         """Start a query that applies the rule to each micro-batch of `rows`."""
-        memory = app.table(Output(f"{self.output.name}_memory", key=("station_id",)))
+        memory = Output(f"{self.output.name}_memory", key=("station_id",))
         no_rows = F.array().cast(f"array<struct<station_id bigint, {self.memory}>>")
 
         def apply(batch: DataFrame, version: int) -> None:
             if version == 0:
                 remembered = batch.limit(0).select(F.inline(no_rows))
             else:
-                remembered = memory.read(before=version)
-            with persisted(self.advance(batch, remembered)) as advanced:
-                app.table(self.output).write(self.findings(advanced), version)
-                memory.write(self.remember(advanced), version)
+                remembered = app.table(memory).read(before=version)
+            with persisted(batch), persisted(self.advance(batch, remembered)) as advanced:
+                app.store(self.output, self.findings(advanced), version)
+                app.store(memory, self.remember(advanced), version)
 
         app.each_batch(self.output.name, rows, apply)

@@ -2,19 +2,21 @@
 
 import functools
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
 from kerbcount.functions.measures import CONGESTION_THRESHOLD, truncated_mean
-from kerbcount.operators.archive import filled, road_links
+from kerbcount.operators.archive import road_links
+from kerbcount.session import query_settings
 from kerbcount.sources.tables import read_table
-from kerbcount.streaming.app import FeedRunner, Output, StreamApp, query_settings
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp, persisted
 from kerbcount.streaming.lines import station_alerts_and_ticks
 from kerbcount.streaming.replay import Replay
 
 SESSIONS = Output("congestion_sessions")
 SPREAD = Output("congestion_spread")
+RECENT_MINUTES = Output("congested_minutes", key=())
 
 # Without this, every alert of a busy station would be shuffled to one task.
 _MERGE_BEFORE_SHUFFLE = {
@@ -50,38 +52,55 @@ def start_spread(
 ) -> None:
     """Store each congested minute that closely follows one at the next station downstream.
 
-    Alerts are reduced to minutes first. Each minute is then filed under the road links it lies at
-    either end of, and a sliding window per link looks back from its last minute. This takes the
-    place of a join of the stream with itself, and forms no pairs of alerts.
+    The stream only reduces alerts to minutes. Those that a batch closes are stored together with
+    the few before them, and joined as a table, which Spark plans adaptively.
     """
+    recent = app.table(RECENT_MINUTES)
+    start = clock.micros(clock.from_event_time("window.start"))
     minutes = (
         station_alerts_and_ticks(feed, threshold)
-        .withColumnRenamed("station_id", "at")
-        .groupBy(F.window("event_time", "1 minute").alias("minute"), "at")
+        .groupBy(F.window("event_time", "1 minute"), "station_id")
         .agg(F.max("volume").alias("peak"))
+        .where(F.col("peak").isNotNull())
+        .select("station_id", clock.floor_div(start, clock.MINUTE).alias("minute"), "peak")
     )
-    link_ends = road_links(stations).withColumn(
-        "at", F.explode(F.array("station_id", "next_station_id"))
+
+    def handle(closed: DataFrame, version: int) -> None:
+        known = closed.withColumn("is_new", F.lit(True))
+        with persisted(closed):
+            (first,) = closed.agg(F.min("minute")).first()
+            if version > 0:
+                if first is None:
+                    return
+                earlier = recent.read(before=version).where(f"minute >= {first - within_minutes}")
+                known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
+            recent.write(known, version)
+        app.store(SPREAD, find_spread(recent.read(), stations, within_minutes), version)
+
+    app.each_batch(SPREAD.name, minutes, handle)
+
+
+def find_spread(minutes: DataFrame, stations: DataFrame, within_minutes: int) -> DataFrame:
+    """Match each new congested minute with the latest earlier one of the next station.
+
+    A minute offers itself to those after it until its station's next one takes over. The match is
+    then a plain lookup by station and minute, so the roads into a junction do not meet in one task.
+    """
+    minute = F.col("minute")
+    replaced = F.lead("minute").over(Window.partitionBy("station_id").orderBy("minute"))
+    offers = minutes.withColumn("until", F.least(replaced, minute + within_minutes)).select(
+        F.col("station_id").alias("next_station_id"),
+        clock.from_micros(minute * clock.MINUTE).alias("next_minute_start"),
+        F.col("peak").alias("next_peak_volume"),
+        F.explode(F.sequence(minute + 1, "until")).alias("minute"),
     )
-    look_back = F.window(F.window_time("minute"), f"{within_minutes + 1} minutes", "1 minute")
-    is_own = F.col("at") == F.col("station_id")
-    is_last_minute = F.col("minute.end") == F.col("look_back.end")
-    earlier_downstream = F.when(~is_own & ~is_last_minute, F.col("minute.start"))
-    spread = (
-        # An outer join, because an inner one would filter out the ticks.
-        minutes.join(link_ends, "at", "left")
-        .withColumn("look_back", look_back)
-        .groupBy("look_back", "station_id", "next_station_id")
-        .agg(
-            clock.from_instant(F.max("minute.start")).alias("minute_start"),
-            F.max(F.when(is_own & is_last_minute, F.col("peak"))).alias("peak_volume"),
-            clock.from_instant(F.max(earlier_downstream)).alias("next_minute_start"),
-            F.max_by("peak", earlier_downstream).alias("next_peak_volume"),
-        )
+    asking = minutes.where("is_new").join(road_links(stations), "station_id")
+    return asking.join(offers, ["next_station_id", "minute"]).select(
+        "station_id",
+        clock.from_micros(minute * clock.MINUTE).alias("minute_start"),
+        F.col("peak").alias("peak_volume"),
+        *offers.drop("minute").columns,
     )
-    own = ["station_id", "minute_start", "peak_volume"]
-    rows = filled(spread, "peak_volume", "next_minute_start")
-    app.write(SPREAD, rows.select(*own, *[f"next_{name}" for name in own]))
 
 
 def stream_congestion_sessions(

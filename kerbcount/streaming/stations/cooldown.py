@@ -1,23 +1,31 @@
-"""Thin out alerts, so that operators hear of each station at most once in a while."""
+"""Thin out alerts, so that operators hear of each station at most once in a while.
+
+Each notification depends on the one before, yet a station's alerts need not meet in one task. They
+are cut into stretches of time. Every stretch works out when the wait would end after it, for each
+time at which the wait before it could end. Only these summaries are chained per station, which
+tells each stretch how it really starts.
+"""
 
-import functools
-from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
 from kerbcount.functions.measures import CONGESTION_THRESHOLD
 from kerbcount.operators.feed import congested
-from kerbcount.streaming.app import FeedRunner, Output, StreamApp, query_settings
+from kerbcount.session import query_settings
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.lines import station_readings
 from kerbcount.streaming.replay import Replay
 from kerbcount.streaming.rules import StationRule
 
 NOTIFICATIONS = Output("notifications")
 
+_WAITS_PER_STRETCH = 4
+
 # Alerts are joined and then grouped by station. Spark would save the second shuffle, at the price
 # of leaving a busy station in one task.
 _SPLIT_BUSY_STATIONS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
@@ -41,11 +49,23 @@ class Cooldown(StationRule):
             self.start_on(app, alerts.select("station_id", arrival, "line_id", "volume"))
 
     def advance(self, batch: DataFrame, remembered: DataFrame) -> DataFrame:
-        """Merge alerts into groups of which only the first can be notified, and walk the groups.
+        """The notifications, and a closing row per stretch, with the `suppressed` alerts before."""
+        stretches = self.stretches(batch, remembered)
+        entered = stretches.select("station_id", "stretch", "groups").join(
+            self._entries(stretches), ["station_id", "stretch"]
+        )
+        steps = entered.select("station_id", "stretch", F.inline(self._walk()))
+        in_order = Window.partitionBy("station_id").orderBy("stretch", "position")
+        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        resumed = F.max(F.when(F.col("first").isNotNull(), F.col("position") + 1)).over(earlier)
+        return steps.withColumn("suppressed", F.col("position") - F.coalesce(resumed, F.lit(0)))
+
+    def stretches(self, batch: DataFrame, remembered: DataFrame) -> DataFrame:
+        """Per station and `stretch`, sorted `groups` of alerts of which only the first can count.
 
         One group is what comes before the station's wait ends, and one what comes within a further
         wait. A batch shorter than that, as any busy feed has, thus shrinks in parallel to two rows
-        per station. In a longer one the later arrival times are streamed in sorted order.
+        per station. Later alerts are grouped by their time.
         """
         (opening,) = batch.agg(F.min("at")).first()
         at, quiet_until = F.col("at"), F.col("quiet_until")
@@ -63,41 +83,93 @@ class Cooldown(StationRule):
                 F.min(F.struct("at", "line_id", "volume")).alias("first"),
                 F.count("*").alias("alerts"),
             )
-            .select("station_id", "first.*", "alerts", "quiet_until", "suppressed")
         )
-        in_order = groups.repartition("station_id").sortWithinPartitions("station_id", "at")
-        walked = f"{groups.schema.toDDL()}, notified boolean, suppressed_before bigint"
-        return in_order.mapInPandas(functools.partial(_walk, wait=self.wait), walked)
+        stretch = clock.floor_div("first.at", _WAITS_PER_STRETCH * self.wait).alias("stretch")
+        return groups.groupBy("station_id", "quiet_until", "suppressed", stretch).agg(
+            F.sort_array(F.collect_list(F.struct("first", "alerts"))).alias("groups"),
+            F.sum("alerts").alias("alerts"),
+        )
 
     def findings(self, advanced: DataFrame) -> DataFrame:
-        arrival = clock.from_micros("at").alias("arrival_ts")
-        notified = advanced.where("notified")
-        return notified.select("line_id", "station_id", arrival, "volume", "suppressed_before")
+        return advanced.where(F.col("first").isNotNull()).select(
+            "first.line_id",
+            "station_id",
+            clock.from_micros("first.at").alias("arrival_ts"),
+            "first.volume",
+            F.col("suppressed").alias("suppressed_before"),
+        )
 
     def remember(self, advanced: DataFrame) -> DataFrame:
-        return advanced.groupBy("station_id").agg(
+        return advanced.where(F.col("first").isNull()).groupBy("station_id").agg(
             F.max("quiet_until").alias("quiet_until"),
-            F.max_by("suppressed", "at").alias("suppressed"),
+            F.max_by("suppressed", "stretch").alias("suppressed"),
         )
 
+    def _entries(self, stretches: DataFrame) -> DataFrame:
+        """The `quiet_until` at which each stretch is entered, and the alerts before it."""
+
+        def entry(quiet_until: Column, position: Column) -> Column:
+            return F.struct(quiet_until.alias("quiet_until"), position.alias("position"))
 
-def _walk(chunks: Iterable[pd.DataFrame], wait: int) -> Iterator[pd.DataFrame]:
-    """Decide on each group in turn, leaving in it the station's memory as it is afterwards."""
-    decided = ["notified", "suppressed_before", "quiet_until", "suppressed"]
-    station = None
-    for chunk in chunks:
-        steps = []
-        for group in chunk.itertuples():
-            if group.station_id != station:
-                station = group.station_id
-                quiet_until, suppressed = group.quiet_until, group.suppressed
-            notified, before = group.at >= quiet_until, suppressed
-            if notified:
-                quiet_until, suppressed = group.at + wait, group.alerts - 1
-            else:
-                suppressed += group.alerts
-            steps.append((notified, before, quiet_until, suppressed))
-        yield chunk.assign(**pd.DataFrame(steps, columns=decided))
+        def pass_through(entries: Column, stretch: Column) -> Column:
+            now = F.element_at(entries, -1)
+            open_exits = F.filter(stretch["exits"], lambda way: way["up_to"] >= now["quiet_until"])
+            quiet_until = F.coalesce(F.get(open_exits, 0)["quiet_until"], now["quiet_until"])
+            return F.array_append(entries, entry(quiet_until, now["position"] + stretch["alerts"]))
+
+        summaries = stretches.withColumn("exits", _exits(F.col("groups.first.at"), self.wait))
+        chains = summaries.groupBy("station_id", "quiet_until", "suppressed").agg(
+            F.sort_array(F.collect_list(F.struct("stretch", "alerts", "exits"))).alias("chain")
+        )
+        opening = F.array(entry(F.col("quiet_until"), F.col("suppressed")))
+        entries = F.aggregate("chain", opening, pass_through)
+        labelled = F.zip_with("chain", entries, lambda s, e: e.withField("stretch", s["stretch"]))
+        return chains.select("station_id", F.inline(labelled))
+
+    def _walk(self) -> Column:
+        """A step for each notified group of a stretch, and last one without a `first` alert."""
+
+        def step(quiet_until: Column, position: Column, first: Column) -> Column:
+            fields = {"quiet_until": quiet_until, "position": position, "first": first}
+            return F.array(F.struct(*(value.alias(name) for name, value in fields.items())))
+
+        nobody = F.lit(None).cast("struct<at bigint, line_id bigint, volume int>")
+
+        def decide(steps: Column, group: Column) -> Column:
+            done, now = F.slice(steps, 1, F.size(steps) - 1), F.element_at(steps, -1)
+            at, onward = group["first"]["at"], now["position"] + group["alerts"]
+            notified = step(now["quiet_until"], now["position"], group["first"])
+            return F.when(
+                at >= now["quiet_until"],
+                F.concat(done, notified, step(at + self.wait, onward, nobody)),
+            ).otherwise(F.concat(done, step(now["quiet_until"], onward, nobody)))
+
+        return F.aggregate("groups", step(F.col("quiet_until"), F.col("position"), nobody), decide)
+
+
+def _exits(times: Column, wait: int) -> Column:
+    """For sorted alert times: entering by `up_to` at the latest, one leaves with `quiet_until`."""
+
+    @F.arrow_udf("array<struct<up_to bigint, quiet_until bigint>>")
+    def exits(lists: pa.Array) -> pa.Array:
+        at, owner = np.asarray(lists.flatten()), np.asarray(lists.value_parent_indices())
+        # One search serves all lists of the batch, as they are ordered by (list, time).
+        ordered, wanted = (np.rec.fromarrays([owner, time]) for time in (at, at + wait))
+        following = np.searchsorted(ordered, wanted)
+        last = np.where(np.append(owner, -1)[following] == owner, following, np.arange(len(at)))
+        for _ in range(_WAITS_PER_STRETCH.bit_length()):
+            last = last[last]
+
+        # A wait from before the stretch ends within one wait of the stretch's first alert.
+        bounds = np.searchsorted(owner, np.arange(len(lists) + 1))
+        places, latest_entry = np.arange(len(at)), following[bounds[owner]]
+        differs = np.diff(last, append=-1) != 0
+        kept = np.flatnonzero((places == latest_entry) | (differs & (places < latest_entry)))
+        up_to, quiet_until = at[kept], at[last[kept]] + wait
+        ways = pa.StructArray.from_arrays([up_to, quiet_until], ["up_to", "quiet_until"])
+        return pa.ListArray.from_arrays(np.searchsorted(kept, bounds), ways)
+
+    return exits(times)
 
 
 def stream_alert_cooldown(

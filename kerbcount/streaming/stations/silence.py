@@ -1,6 +1,6 @@
 """Report stations that stop sending, and close the report when they come back."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from kerbcount.functions import clock
 from kerbcount.operators.archive import filled
 from kerbcount.streaming.app import FeedRunner, Output, StreamApp
+from kerbcount.streaming.lines import lateness_of
 from kerbcount.streaming.replay import Replay
 from kerbcount.streaming.rules import StationRule
 
@@ -16,46 +17,64 @@ SILENCES = Output("silences", key=("station_id", "last_seen_ts"))
 
 @dataclass(frozen=True)
 class Silences(StationRule):
-    """A station is silent after more than `max_quiet` microseconds without a line of any kind."""
+    """A station is silent after more than `max_quiet` microseconds without a line of any kind.
+
+    A pause is only judged once no line that is within the feed's `lateness` could still change it.
+    """
 
     max_quiet: int = 10 * clock.MINUTE
+    lateness: int = 0
 
     output = SILENCES
-    memory = "first bigint, last bigint, reported boolean"
+    memory = "spans array<struct<first bigint, last bigint, reported boolean>>"
 
     def start(self, app: StreamApp, feed: DataFrame) -> None:
         """Store each silence as soon as it is long enough, and add `resumed_ts` when it ends."""
-        self.start_on(app, feed.select("station_id", clock.micros("arrival_ts").alias("at")))
+        arrivals = feed.select("station_id", clock.micros("arrival_ts").alias("at"))
+        replace(self, lateness=lateness_of(feed)).start_on(app, arrivals)
 
     def advance(self, batch: DataFrame, remembered: DataFrame) -> DataFrame:
         """Find for each span of arrivals when the station `resumed`, and if it fell `silent`.
 
         No silence fits inside a slot of `max_quiet`, so a span is all of a station's arrivals in
-        one slot, however often it sends. The time is that of the batch's newest row.
+        one slot, however often it sends. It `is_open` while a late line could follow it.
         """
-        (now,) = batch.agg(F.max("at")).first()
+        (newest,) = batch.agg(F.max("at")).first()
+        certain_until = F.lit(newest).cast("long") - self.lateness
+        arrivals = filled(batch, "station_id").selectExpr("station_id", "at AS first", "at AS last")
         spans = (
-            filled(batch, "station_id")
-            .groupBy("station_id", clock.floor_div("at", self.max_quiet).alias("slot"))
-            .agg(F.min("at").alias("first"), F.max("at").alias("last"))
-            .unionByName(remembered, allowMissingColumns=True)
+            remembered.select("station_id", F.inline("spans"))
+            .unionByName(arrivals, allowMissingColumns=True)
+            .groupBy("station_id", clock.floor_div("first", self.max_quiet).alias("slot"))
+            .agg(
+                F.min("first").alias("first"),
+                F.max("last").alias("last"),
+                (F.count_if("reported") > 0).alias("reported"),
+                F.bool_or(F.col("reported").isNull()).alias("has_news"),
+            )
+        )
+        in_order = Window.partitionBy("station_id").orderBy("slot")
+        spans = spans.withColumns(
+            {"resumed": F.lead("first").over(in_order), "moved": F.lead("has_news").over(in_order)}
         )
-        resumed = F.lead("first").over(Window.partitionBy("station_id").orderBy("last", "slot"))
-        pause = F.coalesce("resumed", F.lit(now)) - F.col("last")
-        return spans.withColumn("resumed", resumed).withColumn("silent", pause > self.max_quiet)
+        is_long = F.least("resumed", certain_until) - F.col("last") > self.max_quiet
+        is_open = F.coalesce(F.col("resumed") > certain_until, F.lit(True))
+        return spans.withColumns({"silent": F.col("reported") | is_long, "is_open": is_open})
 
     def findings(self, advanced: DataFrame) -> DataFrame:
-        is_news = F.when(F.col("reported"), F.col("resumed").isNotNull()).otherwise(F.col("silent"))
-        return advanced.where(is_news).select(
+        return advanced.where("silent AND (moved OR NOT reported)").select(
             "station_id",
             clock.from_micros("last").alias("last_seen_ts"),
             clock.from_micros("resumed").alias("resumed_ts"),
         )
 
     def remember(self, advanced: DataFrame) -> DataFrame:
-        newest = advanced.where(F.col("resumed").isNull())
-        changed = newest.where(F.col("reported").isNull() | (F.col("reported") != F.col("silent")))
-        return changed.select("station_id", "first", "last", F.col("silent").alias("reported"))
+        span = F.struct("first", "last", F.expr("silent IS TRUE").alias("reported"))
+        stations = advanced.groupBy("station_id").agg(
+            F.collect_list(F.when(F.col("is_open"), span)).alias("spans"),
+            F.expr("bool_or(has_news OR silent <> reported OR NOT is_open)").alias("changed"),
+        )
+        return stations.where("changed").drop("changed")
 
 
 def stream_silent_stations(

@@ -54,7 +54,7 @@ def start_leaderboard(
     def rank(closed: DataFrame) -> DataFrame:
         ranked = closed.withColumn("place", F.row_number().over(busiest_first))
         named = ranked.where(F.col("place") <= places).join(stations, "station_id", "left")
-        period_start = clock.from_instant("window.start").alias("period_start")
+        period_start = clock.from_event_time("window.start").alias("period_start")
         return named.select(
             period_start, "place", "station_id", "station_name", "records", "avg_volume"
         )

@@ -69,6 +69,12 @@ ODD_TIMES = [
     "1969-12-31 23:59:59",
     "9999-12-31 22:59:59",
 ]
+RESET_ARRIVALS = [
+    (1, datetime(1901, 1, 1)),
+    (2, datetime(1969, 12, 31, 23, 58)),
+    (1, datetime(1969, 12, 31, 23, 59, 59)),
+    (1, datetime(1970, 1, 1)),
+]
 
 
 def build_awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
@@ -184,7 +190,12 @@ def _wire_lines(chance: random.Random, id_column: str, count: int, nulls: bool)
         line | {id_column: count + number, "arrival_ts": chance.choice(found)["arrival_ts"]}
         for number, line in enumerate(chance.choices(found, k=count // 10))
     ]
-    return found + resent
+    # A receiver whose clock was reset, to either side of the moment at which watermarks start.
+    reset = [
+        {id_column: -number, "station_id": station, "arrival_ts": arrival, "value": "t,Fog,7000"}
+        for number, (station, arrival) in enumerate(RESET_ARRIVALS, 1)
+    ]
+    return found + resent + reset
 
 
 def _time_and_volume(chance: random.Random, when: datetime) -> tuple[str, str]:

@@ -9,7 +9,7 @@ import pytest
 
 from kerbcount.catalog import jobs
 from kerbcount.definitions import defined_jobs, definition
-from kerbcount.streaming.app import query_settings
+from kerbcount.session import query_settings
 from kerbcount.streaming.replay import Replay
 from tests.support import assert_same_table, query, rows
 

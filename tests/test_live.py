@@ -5,19 +5,21 @@ import socket
 import time
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from datetime import datetime, timedelta, timezone
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from kerbcount.sources.sockets import Gateway, Receiver
+from kerbcount.sources.sockets import MAX_LINE_BYTES, Gateway, Receiver
 from kerbcount.streaming import live
 from kerbcount.streaming.app import StreamApp
 from kerbcount.streaming.lines import merge_sources
-from kerbcount.streaming.monitor.alerts import ALERTS, start_alerts
+from kerbcount.streaming.monitor.alerts import ALERTS, congestion_alerts, start_alerts
 from kerbcount.streaming.monitor.application import Monitor, latest_average
 from kerbcount.streaming.monitor.average import running_average
 from kerbcount.streaming.monitor.validated import QUARANTINE, start_validated_monitor
-from tests.support import rows
+from tests.support import rows, write_tables
 
 
 def scripted(*connections):
@@ -84,6 +86,12 @@ def test_the_receiver_reconnects_and_never_passes_on_half_a_line():
     assert sum(receiver.listen(Gateway()), []) == ["a,Grésil,1", "b,Fog,8500", "", "d,Fog,2"]
 
 
+def test_a_peer_that_never_ends_its_line_is_hung_up_on():
+    connect = scripted([b"x" * MAX_LINE_BYTES, b"x", b"\n"], [b"t,Fog,1\n"])
+    receiver = Receiver(retry_seconds=0, max_refusals=1, connect=connect)
+    assert sum(receiver.listen(Gateway()), []) == ["t,Fog,1"]
+
+
 def test_an_idle_socket_is_not_taken_for_a_drop():
     ours, theirs = socket.socketpair()
     ours.settimeout(0.01)
@@ -131,6 +139,7 @@ def test_averages_and_windows_keep_ticking_while_the_feed_is_idle(spark, tmp_pat
     assert count("CONGESTION ALERT") == 1
     assert count("Rain                 -> 8500 vehicles") == 3
     assert count("8500 vehicles/hour  (total processed: 1 records)") == count("[STATS]")
+    assert app.table(ALERTS).versions() == [0]
 
 
 def test_two_live_sources_pass_through_the_validator(spark, tmp_path):
@@ -168,6 +177,33 @@ def test_a_streaming_job_can_follow_landed_lines_instead_of_a_replay(spark, empt
         wait_until(lambda: "2 records" in str(heard))
 
 
+def test_waiting_text_files_are_streamed_once(spark, tmp_path):
+    (tmp_path / "feed").mkdir()
+    files = [("a", "t,Rain,8500\njunk\n", (1, 8500)), ("b", "t,Fog,4200", (2, 6350))]
+    for name, text, expected in files:
+        (tmp_path / "feed" / name).write_text(text)
+        app = StreamApp(spark, str(tmp_path / "app"), trigger_seconds=0)
+        live.run_on_waiting_files(app, str(tmp_path / "feed"), Monitor().start)
+        assert latest_average(app) == expected
+    assert rows(app.read(ALERTS).select("weather", "volume")) == [("Rain", 8500)]
+
+
+def test_lines_that_land_too_late_for_their_window_are_stored(spark, empty_dir, tmp_path):
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    lines = [{"line_id": age, "arrival_ts": now - timedelta(seconds=age)} for age in (30, 90)]
+    landed = Path(write_tables(tmp_path / "tables", feed_lines=lines), "feed_lines.parquet")
+    (tmp_path / "landed").mkdir()
+    (tmp_path / "landed" / "lines.parquet").write_bytes(landed.read_bytes())
+
+    def follow(app):
+        congestion_alerts(spark, empty_dir, live.Follow(str(tmp_path / "landed"), app, 60))
+
+    app = StreamApp(spark, str(tmp_path / "app"), trigger_seconds=1)
+    with running(follow, app) as wait_until:
+        wait_until(lambda: app.table(live.LATE_LINES).versions() and app.table(ALERTS).versions())
+    assert rows(app.read(live.LATE_LINES).select("line_id")) == [(90,)]
+
+
 def test_one_failing_query_stops_the_whole_app(spark, tmp_path):
     def start(app, feed):
         start_alerts(app, feed)

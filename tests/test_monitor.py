@@ -14,12 +14,11 @@ from kerbcount.sources.versioned import AppendTable
 from kerbcount.streaming.app import StreamApp
 from kerbcount.streaming.feed import landing, sensor_time
 from kerbcount.streaming.lines import as_feed
+from kerbcount.streaming.monitor.alerts import start_alerts
 from kerbcount.streaming.monitor.application import Monitor, latest_average, live_monitor
-from kerbcount.streaming.monitor.average import (
-    BATCH_AVERAGES,
-    running_average,
-    start_batch_averages,
-)
+from kerbcount.streaming.monitor.average import running_average
+from kerbcount.streaming.monitor.bulletins import BULLETINS, PANES
+from kerbcount.streaming.monitor.weather import start_weather_totals
 from kerbcount.streaming.replay import Replay
 from kerbcount.streaming.stations.cooldown import NOTIFICATIONS, Cooldown
 from kerbcount.streaming.stations.drops import DROPS, SuddenDrops
@@ -44,8 +43,8 @@ def after(seconds):
 class Inbox:
     """A feed to which a test delivers lines by hand, restarting the queries for each delivery."""
 
-    def __init__(self, spark, folder, start):
-        self.spark, self.folder, self.start = spark, folder, start
+    def __init__(self, spark, folder, start, lateness=0):
+        self.spark, self.folder, self.start, self.lateness = spark, folder, start, lateness
         (folder / "inbox").mkdir()
 
     def deliver(self, lines, checkpoint="app"):
@@ -55,7 +54,7 @@ class Inbox:
             str(self.folder / "inbox"), recursiveFileLookup=True, pathGlobFilter="feed_lines.*"
         )
         with StreamApp(self.spark, str(self.folder / checkpoint), trigger_seconds=0) as app:
-            self.start(app, as_feed(stream.withColumn("is_tick", F.lit(False)), lateness_seconds=1))
+            self.start(app, as_feed(stream.withColumn("is_tick", F.lit(False)), self.lateness))
             app.catch_up()
         return app
 
@@ -65,11 +64,17 @@ def demo(spark, tmp_path_factory):
     folder = tmp_path_factory.mktemp("demo")
     data_dir = write_tables(folder / "tables", feed_lines=DEMO_FEED)
     replay = Replay(str(folder / "app"), min_batches=5, restart_after=[2])
-    return replay.run_feed(spark, data_dir, Monitor().start, close_windows=True), folder / "app"
 
+    def start(app, feed):
+        Monitor().start(app, feed)
+        start_weather_totals(app, feed)
+
+    return replay.run_feed(spark, data_dir, start, close_windows=True), folder / "app"
 
-def test_each_alert_is_boxed_in_the_batch_that_brings_it(demo):
-    _, folder = demo
+
+def test_each_alert_is_boxed_in_the_batch_that_brings_it(spark, tmp_path):
+    folder, data_dir = tmp_path / "app", write_tables(tmp_path, feed_lines=DEMO_FEED)
+    Replay(str(folder), min_batches=5, restart_after=[2]).run_feed(spark, data_dir, start_alerts)
     assert text_in(folder / "messages" / "alerts" / "version=0") == (
         "\n"
         "+--------------------------------------+\n"
@@ -84,15 +89,29 @@ def test_each_alert_is_boxed_in_the_batch_that_brings_it(demo):
     assert [text.count("ALERT") for text in batches] == [1, 0, 1, 0, 1]
 
 
+def test_a_bulletin_comes_whole_in_the_batch_that_brings_its_readings(demo):
+    _, folder = demo
+    assert text_in(folder / "messages" / "bulletins" / "version=2").splitlines()[6:] == [
+        "|  Volume  : 6100                      |",
+        "+--------------------------------------+",
+        "[STATS] Running Average Traffic : 6266 vehicles/hour  (total processed: 3 records)",
+        "[WEATHER] Traffic by condition (last 30 s):",
+        "  Clear                -> 4200 vehicles",
+        "  Clouds               -> 6100 vehicles",
+        "  Rain                 -> 8500 vehicles",
+    ]
+    assert text_in(folder / "messages" / "bulletins").count("[WEATHER]") == 10
+
+
 def test_the_average_carries_over_a_restart(demo):
     app, _ = demo
-    counted = app.read(BATCH_AVERAGES).where("batch_records > 0").select("records", "avg_volume")
+    counted = app.read(BULLETINS).where("batch_records > 0").select("records", "avg_volume")
     assert rows(counted) == [(1, 8500), (2, 6350), (3, 6266), (4, 5650), (5, 5960)]
 
 
 def test_old_batches_leave_the_state_but_the_grand_total_stays(demo):
     app, _ = demo
-    assert app.queries[BATCH_AVERAGES.name].lastProgress.stateOperators[0].numRowsTotal <= 2
+    assert app.read(PANES).count() <= 2
     assert latest_average(app) == (5, 5960)
 
 
@@ -122,9 +141,9 @@ def test_the_average_is_emitted_after_every_batch_once_a_reading_has_come(spark,
 
 def test_a_restart_reads_only_new_input_and_a_new_folder_starts_afresh(spark, tmp_path):
     def lines_read(app):
-        return sum(batch.numInputRows for batch in app.queries[BATCH_AVERAGES.name].recentProgress)
+        return sum(batch.numInputRows for batch in app.queries[BULLETINS.name].recentProgress)
 
-    inbox = Inbox(spark, tmp_path, start_batch_averages)
+    inbox = Inbox(spark, tmp_path, Monitor().start)
     inbox.deliver(DEMO_FEED[:2])
     resumed, fresh = inbox.deliver(DEMO_FEED[2:]), inbox.deliver([], checkpoint="other")
     assert (lines_read(resumed), lines_read(fresh)) == (3, 5)
@@ -133,7 +152,7 @@ def test_a_restart_reads_only_new_input_and_a_new_folder_starts_afresh(spark, tm
 
 def test_a_replay_that_crashed_continues_in_its_folder(spark, awkward_dir, tmp_path):
     def crash_on_weather(message):
-        if message.startswith("[WEATHER]"):
+        if "[WEATHER]" in message:
             raise OSError("the console is gone")
 
     with pytest.raises(StreamingQueryException):
@@ -158,9 +177,65 @@ def test_a_larger_feed_is_cut_into_more_batches(spark, tmp_path):
     assert app.read(landing.READINGS).count() == count
 
 
+def test_batches_stay_even_with_one_arrival_a_year_off(spark, tmp_path):
+    lines = feed_rows(*[(1, n / 100, "x") for n in range(999)], (1, 365 * 86_400, "x"))
+    sizes = []
+
+    def start(app, feed):
+        app.each_batch("sizes", feed.where("NOT is_tick"), lambda b, _: sizes.append(b.count()))
+
+    data_dir = write_tables(tmp_path, feed_lines=lines)
+    Replay(min_batches=10).run_feed(spark, data_dir, start, close_windows=True)
+    assert sum(sizes) == 1000 and max(sizes) <= 160
+    assert sizes[10:] == [0, 0]
+
+
+def test_lines_out_of_order_give_what_a_replay_gives(spark, tmp_path):
+    def start(app, feed):
+        Monitor().start(app, feed)
+        Silences().start(app, feed)
+
+    # Station 1 is back after 598 seconds, but its line lands behind a later one of station 3.
+    deliveries = [[(1, 0, 10), (2, 6, 100)], [(3, 4, 1000)]]
+    deliveries += [[(3, 605, 1)], [(1, 598, 1), (4, 700, 1)]]
+    lines = feed_rows(*[(s, at, f"t,Fog,{volume}") for s, at, volume in sum(deliveries, [])])
+    inbox, waiting = Inbox(spark, tmp_path, start, lateness=10), iter(lines)
+    for delivery in deliveries:
+        app = inbox.deliver([next(waiting) for _ in delivery])
+
+    averages = rows(app.read(BULLETINS).select("batch_end", "records", "avg_volume"))
+    assert averages[:2] == [(after(5), 2, 505), (after(10), 3, 370)]
+    assert rows(app.read(SILENCES)) == [(2, after(6), None), (3, after(4), after(605))]
+    replayed = Replay().run_feed(spark, write_tables(tmp_path / "all", feed_lines=lines), start)
+    assert rows(app.read(SILENCES)) == rows(replayed.read(SILENCES))
+    assert rows(Monitor().results(app)) == rows(Monitor().results(replayed))
+
+
+@pytest.mark.parametrize("rule", [Cooldown(), SuddenDrops(), Silences()])
+def test_a_rule_reads_each_batch_once(spark, tmp_path, rule):
+    (query,) = Inbox(spark, tmp_path, rule.start).deliver(DEMO_FEED).queries.values()
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(DEMO_FEED)
+
+
+def test_a_busy_station_is_spread_over_tasks_by_the_cooldown(spark):
+    every_second = ["id DIV 86400 AS station_id", "id * 1000000 AS at", "id AS line_id"]
+    alerts = spark.range(86_400).selectExpr(*every_second, "7000 AS volume")
+    nothing = spark.createDataFrame([], f"station_id bigint, {Cooldown.memory}")
+    stretches = Cooldown().stretches(alerts, nothing)
+    assert tuple(stretches.agg(F.count("*"), F.max(F.size("groups"))).first()) == (24, 3600)
+
+
+def test_hourly_rows_are_current_in_mid_stream(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, sensor_time.start_sensor_hours)
+    volumes_at = {0: 10, 9: 21, 4000: 5}
+    lines = feed_rows(*[(1, at, f"{NOON},Fog,{volume}") for at, volume in volumes_at.items()])
+    assert rows(inbox.deliver(lines[:1]).read(sensor_time.HOURS)) == [(1, NOON, 1, 0, 0, 10)]
+    assert rows(inbox.deliver(lines[1:]).read(sensor_time.HOURS)) == [(1, NOON, 2, 1, 0, 15)]
+
+
 def test_a_reading_behind_the_watermark_still_counts_in_the_average(spark, tmp_path):
     lines = feed_rows((1, 900, "t,Fog,10"), (1, 0, "t,Fog,20"), (1, 905, "t,Fog,60"))
-    inbox = Inbox(spark, tmp_path, start_batch_averages)
+    inbox = Inbox(spark, tmp_path, Monitor().start)
     inbox.deliver(lines[:1])
     assert latest_average(inbox.deliver(lines[1:])) == (3, 30)
 
@@ -171,6 +246,8 @@ def test_a_reading_behind_the_watermark_still_counts_in_the_average(spark, tmp_p
         (landing.start_landing, landing.READINGS),
         (landing.start_deduplication, landing.DISTINCT_READINGS),
         (start_status, STATUS),
+        (Monitor().start, BULLETINS),
+        (sensor_time.start_sensor_hours, sensor_time.HOURS),
         (Cooldown().start, NOTIFICATIONS),
         (SuddenDrops().start, DROPS),
         (Silences().start, SILENCES),
@@ -178,7 +255,7 @@ def test_a_reading_behind_the_watermark_still_counts_in_the_average(spark, tmp_p
 )
 def test_a_batch_failing_after_its_write_counts_once(spark, tmp_path, monkeypatch, start, output):
     volumes_at = {0: 7000, 700: 7000, 900: 8000, 901: 10}
-    lines = feed_rows(*[(1, seconds, f"t,Fog,{volume}") for seconds, volume in volumes_at.items()])
+    lines = feed_rows(*[(1, at, f"{NOON},Fog,{volume}") for at, volume in volumes_at.items()])
     inbox = Inbox(spark, tmp_path, start)
     inbox.deliver(lines[:1])
     write = AppendTable.write
@@ -205,7 +282,7 @@ def test_mistimed_readings_are_set_aside_and_disturb_no_other_station(spark, tmp
     app = Replay().run_feed(spark, data_dir, sensor_time.start_sensor_hours, close_windows=True)
     set_aside = app.read(sensor_time.SET_ASIDE)
     assert rows(set_aside.select("line_id", "timing")) == [(1, "early"), (3, "late")]
-    assert rows(sensor_time.read_sensor_hours(app)) == [
+    assert rows(app.read(sensor_time.HOURS)) == [
         (1, NOON.replace(year=2071), 0, 0, 1, None),
         (2, NOON, 1, 1, 0, 20),
     ]

@@ -1,8 +1,10 @@
 """Properties of the plans that small inputs would otherwise hide."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from kerbcount.catalog import jobs
+from kerbcount.streaming.stations.congestion import find_spread
 
 
 @pytest.fixture
@@ -49,6 +51,18 @@ def test_a_ranking_is_cut_before_the_shuffle(plan_of):
     assert "row_number(), 5, Partial" in plan_of("top_congested_stations")
 
 
+def test_roads_into_a_junction_are_joined_by_station_and_minute(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    stations = session.range(200).selectExpr("id AS station_id", "id DIV 200 AS next_station_id")
+    minutes = stations.selectExpr("station_id", "explode(sequence(0L, 60)) AS minute")
+    minutes = minutes.withColumns({"peak": F.lit(7000), "is_new": F.lit(True)})
+    tasks = find_spread(minutes, stations, 10).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [task["count"] for task in tasks]
+    assert sum(sizes) == 199 * 60 and max(sizes) < sum(sizes) / 3
+
+
 def test_jobs_leave_the_session_settings_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
     jobs()["stream_replay_dedup"](spark, empty_dir)

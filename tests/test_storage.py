@@ -1,11 +1,13 @@
 """Shared working space and versioned tables."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
-from kerbcount.sources import storage
+from kerbcount.sources import storage, versioned
 from kerbcount.sources.versioned import AppendTable, KeyedTable
 from tests.support import rows
 
@@ -33,6 +35,11 @@ def test_a_local_session_needs_no_setting():
     assert Path(storage.shared_folder(session_with(spark_master="local[2]"))).is_dir()
 
 
+def test_state_for_a_restart_is_never_in_a_temporary_folder():
+    session = session_with(spark_master="local[2]", spark_sql_warehouse_dir="file:/warehouse")
+    assert storage.lasting_folder(session, "monitor") == "file:/warehouse/kerbcount/monitor"
+
+
 def test_scratch_space_is_removed_even_after_a_failure(spark):
     with pytest.raises(ZeroDivisionError), storage.scratch_folder(spark, "test") as folder:
         assert storage.materialize(spark.range(3), folder).count() == 3
@@ -40,6 +47,29 @@ def test_scratch_space_is_removed_even_after_a_failure(spark):
     assert not storage.exists(spark, folder)
 
 
+def test_intermediate_tables_go_with_the_process(tmp_path):
+    script = f"""
+from pyspark.sql import SparkSession
+from kerbcount.sources.storage import materialize
+settings = {{"spark.ui.enabled": "false", "spark.checkpoint.dir": "{tmp_path}"}}
+spark = SparkSession.builder.master("local[1]").config(map=settings).getOrCreate()
+assert "{tmp_path}" in materialize(spark.range(3)).inputFiles()[0]
+"""
+    (tmp_path / "not ours").touch()
+    # Capturing the output makes this wait for the JVM, which shares the pipes.
+    root = Path(__file__).parents[1]
+    subprocess.run([sys.executable, "-c", script], cwd=root, check=True, capture_output=True)
+    assert (tmp_path / "not ours").exists() and not any((tmp_path / "kerbcount").iterdir())
+
+
+def test_reading_checks_only_the_newest_version(spark, tmp_path, monkeypatch):
+    table, checked = AppendTable(spark, str(tmp_path)), []
+    for version in range(4):
+        table.write(spark.range(1), version)
+    monkeypatch.setattr(versioned, "is_complete", lambda _, folder: not checked.append(folder))
+    assert (table.read().count(), checked) == (4, [f"{tmp_path}/version=3"])
+
+
 def test_a_repeated_version_is_appended_once(spark, tmp_path):
     table = AppendTable(spark, str(tmp_path))
     table.write(pairs(spark, (1, "a")), 0)

@@ -1,13 +1,15 @@
 """Tell crashes and closures on the live feed from faults, bad weather and quiet days.
 
-Every ten minutes, each station's traffic is compared with what the volume model expects, and that
-ratio with the station's own ratio over the last hours. The second step takes out what the model
-cannot know: growth since the archive, a recalibrated counter or a new station. A period that is not
-normal gets the first of these causes that fits.
-
-    sensor_fault   most counts are impossible, or the counter is stuck or has long been dead
+Every ten minutes, each station's traffic is compared with what the volume model expects, times the
+station's own level. The level takes out what the model cannot know: growth since the archive, a
+recalibrated counter or a new station. It starts from the archive's expectation and learns only from
+normal periods, so an incident is seen from the first period on and for as long as it lasts. A
+period that is not normal gets the first of these causes that fits.
+
+    sensor_fault   most counts are impossible, the counter is stuck, or it counts nothing while the
+                   next station downstream carries its usual traffic
     weather        traffic falls short, but by no more than the reported weather explains
-    area_wide      the rest of the district is as quiet, as on a holiday
+    area_wide      the rest of the district or the network is as quiet, as on a holiday
     closure        no vehicle passes any more
     blockage       some do, as past a crash
 
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
 from kerbcount.functions.measures import is_plausible
-from kerbcount.models.features import condition_number, from_log, to_log
+from kerbcount.models.features import condition_number, damped, from_log, to_log
 from kerbcount.models.volume import VolumeModel
 from kerbcount.operators.archive import filled
 from kerbcount.sources.storage import work_folder
@@ -32,22 +34,37 @@ from kerbcount.streaming.replay import Replay
 from kerbcount.streaming.rules import StationRule
 
 PERIOD = 10 * clock.MINUTE
-REMEMBERED_PERIODS = 24
+
+# The level is the mean of a station's first normal periods, and later a moving one of this many.
+LEVEL_PERIODS = 12
 
 # Traffic falls short below this share of normal, on a road that normally carries at least this many
-# vehicles per hour.
+# vehicles per hour. The share is lower until the feed has confirmed the archive's level.
 SHORTFALL_SHARE = 0.6
+UNCONFIRMED_SHORTFALL_SHARE = 0.45
 MIN_NORMAL_VOLUME = 200
 
-# The least evidence for a verdict: readings in a period, identical counts, stations in a district.
+# A road is open if the next station downstream keeps this share of its normal traffic.
+UNDISTURBED_SHARE = 0.85
+
+# The least evidence for a verdict: readings, for which periods are pooled, and identical counts.
 MIN_READINGS = 2
 MIN_STUCK_READINGS = 5
-MIN_DISTRICT_STATIONS = 5
+
+# How many further stations of its own a district needs before it counts as much as the network.
+NETWORK_WEIGHT = 0.5
 
 INCIDENT_CAUSES = ("closure", "blockage")
 
 ANOMALIES = Output("anomalies")
 
+# A station's level and the periods that it was learned from, the readings that wait to be pooled
+# and since when, and the count that has come how many times in a row.
+_STATE = (
+    "struct<level double, learned bigint, waiting bigint, waiting_sum double, since bigint, "
+    "constant int, identical bigint>"
+)
+
 
 @dataclass(frozen=True)
 class IncidentDetector(StationRule):
@@ -57,7 +74,7 @@ class IncidentDetector(StationRule):
     stations: DataFrame
 
     output = ANOMALIES
-    memory = "periods array<struct<period bigint, surprise double, readings bigint, constant int>>"
+    memory = f"state {_STATE}"
 
     def start(self, app: StreamApp, feed: DataFrame) -> None:
         """As each period ends, store the stations that were not normal in it, with the `cause`."""
@@ -76,76 +93,127 @@ class IncidentDetector(StationRule):
         self.start_on(app, periods.where(F.col("readings") > 0))
 
     def advance(self, batch: DataFrame, remembered: DataFrame) -> DataFrame:
-        """Add each period's `surprise` for the model, and what the station's last periods show."""
-        start = F.unix_micros("window.start")
+        """Per station, its new `periods` in order, and its `states` before and after each."""
+        start = clock.micros(clock.from_event_time("window.start"))
         midway = batch.withColumn("arrival_ts", clock.from_micros(start + PERIOD // 2))
-        new = self.model.score_readings(midway).withColumns(
-            {
-                "period": clock.floor_div(start, PERIOD),
-                "surprise": to_log(F.col("volume")) - F.col("expected"),
-                "is_new": F.lit(True),
-            }
+        period = F.struct(
+            clock.floor_div(start, PERIOD).alias("period"),
+            (to_log(F.col("volume")) - F.col("expected")).alias("surprise"),
+            *["readings", "plausible", "volume", "constant", "expected", "weather_effect"],
         )
-        earlier = remembered.select("station_id", F.inline("periods"))
-
-        in_order = Window.partitionBy("station_id").orderBy("period")
-        recent = in_order.rowsBetween(-REMEMBERED_PERIODS, -1)
-        stays_constant = F.lag("constant").over(in_order) == F.col("constant")
-        identical_before = F.when(stays_constant, F.lag("readings").over(in_order)).otherwise(0)
-        return new.unionByName(earlier, allowMissingColumns=True).withColumns(
-            {
-                "usual_surprise": F.percentile("surprise", 0.5).over(recent),
-                "identical": F.col("readings") + identical_before,
-                "is_recent": F.lead("period", REMEMBERED_PERIODS).over(in_order).isNull(),
-            }
+        archived = self.model.profiles.select("station_id", F.lit(0.0).alias("level"))
+        first_state = F.expr("struct(level, 0, 0, 0, NULL, NULL, 0)").cast(_STATE)
+
+        def step(states: Column, period: Column) -> Column:
+            return F.array_append(states, _Evidence(F.element_at(states, -1), period).next_state())
+
+        states = F.aggregate("periods", F.array(F.coalesce("state", first_state)), step)
+        return (
+            self.model.score_readings(midway)
+            .groupBy("station_id")
+            .agg(F.sort_array(F.collect_list(period)).alias("periods"))
+            .join(archived, "station_id", "left")
+            .join(remembered, "station_id", "left")
+            .select("station_id", "periods", states.alias("states"))
         )
 
     def findings(self, advanced: DataFrame) -> DataFrame:
-        normal = F.col("expected") + F.coalesce("usual_surprise", F.lit(0.0))
-        periods = (
-            advanced.where("is_new")
-            .join(self.stations.select("station_id", "district"), "station_id", "left")
-            .withColumn("normal_volume", from_log(normal))
-            .withColumn("change", F.col("surprise") - F.col("usual_surprise"))
+        def judged(period: Column, place: Column) -> Column:
+            return _Evidence(F.get("states", place), period).summary()
+
+        register = self.stations.select("station_id", "district", "next_station_id")
+        periods = advanced.join(register, "station_id", "left").select(
+            "station_id",
+            F.array("district").alias("area"),
+            F.coalesce("next_station_id", "station_id").alias("next_station_id"),
+            F.inline(F.transform("periods", judged)),
         )
-        is_telling = F.count("change") >= MIN_DISTRICT_STATIONS
-        districts = periods.groupBy("district", "period").agg(
-            F.when(is_telling, F.percentile_approx("change", 0.5)).alias("district_change")
+        # Of two stations the better off speaks for the area, so one incident never makes a lull.
+        typical = -F.percentile_approx(-F.col("change"), 0.5)
+        others = F.greatest(F.count("change") - 1, F.lit(0))
+        districts = periods.groupBy("area", "period").agg(
+            F.coalesce(typical, F.lit(0.0)).alias("own"),
+            (others / (others + NETWORK_WEIGHT)).alias("trust"),
         )
-        judged = periods.join(districts, ["district", "period"], "left").select(
-            "station_id", "period", _cause().alias("cause"), "readings", "volume", "normal_volume"
+        overall = typical * others / (others + NETWORK_WEIGHT)
+        areas = districts.join(periods.groupBy("period").agg(overall.alias("overall")), "period")
+        area_change = F.expr("trust * own + (1 - trust) * overall").alias("area_change")
+        downstream = periods.select("station_id", "period", "change").toDF(
+            "next_station_id", "period", "downstream_change"
         )
-        return filled(judged, "cause")
+        explained = (
+            periods.join(areas.select("area", "period", area_change), ["area", "period"])
+            .join(downstream, ["next_station_id", "period"], "left")
+            .withColumn("cause", _cause())
+        )
+        columns = ["since", "period", "cause", "readings", "volume", "normal_volume"]
+        return filled(explained, "cause").select("station_id", *columns)
 
     def remember(self, advanced: DataFrame) -> DataFrame:
-        period = F.struct("period", "surprise", "readings", "constant")
-        return (
-            advanced.where("is_recent")
-            .groupBy("station_id")
-            .agg(F.collect_list(period).alias("periods"), F.bool_or("is_new").alias("changed"))
-            .where("changed")
-            .drop("changed")
-        )
+        return advanced.select("station_id", F.element_at("states", -1).alias("state"))
+
+
+class _Evidence:
+    """What one period shows, given the station's state before it."""
+
+    def __init__(self, state: Column, period: Column):
+        self.state, self.period = state, period
+        surprises = F.coalesce(period["plausible"] * period["surprise"], F.lit(0.0))
+        self.pooled = state["waiting"] + period["plausible"]
+        self.pooled_sum = state["waiting_sum"] + surprises
+        self.since = F.coalesce(state["since"], period["period"])
+        self.surprise = F.when(self.pooled >= MIN_READINGS, self.pooled_sum / self.pooled)
+        self.change = self.surprise - state["level"]
+        share = F.when(state["learned"] > 0, SHORTFALL_SHARE).otherwise(UNCONFIRMED_SHORTFALL_SHARE)
+        self.limit = F.log(share)
+
+        continues = F.when(period["constant"] == state["constant"], state["identical"]).otherwise(0)
+        self.identical = F.nvl2(period["constant"], continues + period["readings"], F.lit(0))
+        is_stuck = (self.identical >= MIN_STUCK_READINGS) & (period["constant"] > 0)
+        self.is_faulty = is_stuck | (period["plausible"] * 2 < period["readings"])
+
+    def summary(self) -> Column:
+        """The period with what its cause is decided by."""
+        level = F.coalesce(self.state["level"], F.lit(0.0))
+        added = {
+            "since": F.when(self.is_faulty, self.period["period"]).otherwise(self.since),
+            "change": self.change,
+            "limit": self.limit,
+            "is_faulty": self.is_faulty,
+            "normal_volume": from_log(self.period["expected"] + level),
+        }
+        kept = ["period", "readings", "volume", "constant", "weather_effect"]
+        fields = {name: self.period[name] for name in kept} | added
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    def next_state(self) -> Column:
+        """The state afterwards. Faults and shortfalls leave the level as it was."""
+        level, learned = self.state["level"], self.state["learned"]
+        is_enough = F.coalesce(self.change >= self.limit, self.surprise.isNotNull())
+        is_normal = is_enough & ~self.is_faulty
+        moved = level + damped(self.change) / F.least(learned + 1, F.lit(LEVEL_PERIODS))
+        waits = self.surprise.isNull() & ~self.is_faulty
+        return F.struct(
+            F.when(~is_normal, level).when(learned == 0, self.surprise).otherwise(moved),
+            learned + is_normal.cast("int"),
+            F.when(waits, self.pooled).otherwise(0),
+            F.when(waits, self.pooled_sum).otherwise(0),
+            F.when(waits, self.since),
+            self.period["constant"],
+            self.identical,
+        ).cast(_STATE)
 
 
 def _cause() -> Column:
-    def falls_short(log_ratio: Column) -> Column:
-        return F.coalesce(F.exp(log_ratio) < SHORTFALL_SHARE, F.lit(False))
-
-    change, constant = F.col("change"), F.col("constant")
-    is_garbled = F.col("plausible") * 2 < F.col("readings")
-    zero_has_lasted = ~falls_short(change) & (from_log(F.col("expected")) >= MIN_NORMAL_VOLUME)
-    is_stuck = (F.col("identical") >= MIN_STUCK_READINGS) & (
-        (constant > 0) | ((constant == 0) & zero_has_lasted)
-    )
-    can_judge = (F.col("plausible") >= MIN_READINGS) & (F.col("normal_volume") >= MIN_NORMAL_VOLUME)
-    short_of_fine_weather = falls_short(change + F.col("weather_effect"))
+    change, limit, is_empty = F.col("change"), F.col("limit"), F.col("constant") == 0
+    road_is_open = F.exp("downstream_change") >= UNDISTURBED_SHARE
     return (
-        F.when(is_garbled | is_stuck, "sensor_fault")
-        .when(~can_judge, None)
-        .when(~falls_short(change), F.when(short_of_fine_weather, "weather"))
-        .when(~falls_short(change - F.coalesce("district_change", F.lit(0.0))), "area_wide")
-        .when(constant == 0, "closure")
+        F.when(F.col("is_faulty"), "sensor_fault")
+        .when(change.isNull() | (F.col("normal_volume") < MIN_NORMAL_VOLUME), None)
+        .when(change >= limit, F.when(change + F.col("weather_effect") < limit, "weather"))
+        .when(change - F.col("area_change") >= limit, "area_wide")
+        .when(is_empty & road_is_open, "sensor_fault")
+        .when(is_empty, "closure")
         .otherwise("blockage")
     )
 
@@ -160,12 +228,13 @@ def read_events(app: StreamApp) -> DataFrame:
     runs = (
         app.read(ANOMALIES)
         .withColumn("kind", F.when(is_incident, "incident").otherwise(F.col("cause")))
-        .withColumn("run", F.col("period") - F.row_number().over(in_order))
+        .withColumn("opens", F.col("since") > F.lag("period").over(in_order) + 1)
+        .withColumn("run", F.count_if("opens").over(in_order))
     )
     events = runs.groupBy("station_id", "kind", "run").agg(
         F.max_by("cause", F.col("cause") == "closure").alias("cause"),
         F.bool_or(is_incident).alias("is_incident"),
-        clock.from_micros(F.min("period") * PERIOD).alias("start_ts"),
+        clock.from_micros(F.min("since") * PERIOD).alias("start_ts"),
         clock.from_micros((F.max("period") + 1) * PERIOD).alias("end_ts"),
         F.sum("readings").alias("readings"),
         F.avg("volume").alias("observed_volume"),

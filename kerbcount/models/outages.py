@@ -10,8 +10,8 @@ from kerbcount.operators.archive import filled
 from kerbcount.sources.storage import materialize, scratch_folder
 from kerbcount.sources.tables import read_table
 
-# A longer gap is taken to be a pause between two counting campaigns.
-LONGEST_OUTAGE_HOURS = 7 * 24
+# A road's counting campaign is over when none of its stations has reported for this long.
+CAMPAIGN_PAUSE_HOURS = 7 * 24
 
 # A station's own level is judged from this many days on either side of an outage.
 NEARBY_DAYS = 2
@@ -27,25 +27,39 @@ def estimate_lost_hours(readings: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def estimate_outages(
-    readings: DataFrame, stations: DataFrame, longest: int = LONGEST_OUTAGE_HOURS
+    readings: DataFrame, stations: DataFrame, pause: int = CAMPAIGN_PAUSE_HOURS
 ) -> DataFrame:
-    """Like `estimate_lost_hours`, and also for gaps of up to `longest` hours without readings."""
-    hour = F.col("hour")
-    resumed = F.lead("hour").over(Window.partitionBy("station_id").orderBy("hour"))
-    last = F.when(resumed - hour - 1 <= longest, resumed - 1).otherwise(hour)
-    was_read = F.col("slot") == hour
-    hours = (
-        model_hours(filled(readings, "station_id"))
+    """Like `estimate_lost_hours`, and also for gaps of any length while the road was being counted.
+
+    Most roads are only counted in campaigns, and nothing is lost between two of those. A station
+    without a known road is a road of its own.
+    """
+    read = model_hours(filled(readings, "station_id"))
+    alone = F.when(F.col("road").isNull(), F.col("station_id"))
+    placed = read.join(stations.select("station_id", "road"), "station_id", "left").select(
+        "station_id", "hour", F.struct("road", alone.alias("alone")).alias("site")
+    )
+    resumed = F.lead("hour").over(Window.partitionBy("site").orderBy("hour"))
+    last = F.when(resumed - F.col("hour") - 1 <= pause, resumed - 1).otherwise(F.col("hour"))
+    campaigns = (
+        placed.select("site", "hour")
+        .distinct()
         .withColumn("last", last)
-        .withColumn("slot", F.explode(F.sequence("hour", "last")))
-        .select(
-            "station_id",
-            F.col("slot").alias("hour"),
-            F.when(was_read, F.col("volume")).alias("volume"),
-            F.when(was_read, F.col("condition")).otherwise(0).alias("condition"),
-        )
+        .select("site", F.explode(F.sequence("hour", "last")).alias("hour"))
+        .groupBy("site", clock.day_number("hour").alias("day"))
+        .agg(F.collect_list("hour").alias("counted"))
+    )
+    days = F.sequence(clock.day_number("hour"), clock.day_number("resumed"))
+    lost = F.filter("counted", lambda hour: (hour > F.col("hour")) & (hour < F.col("resumed")))
+    in_order = Window.partitionBy("station_id").orderBy("hour")
+    missing = (
+        placed.withColumn("resumed", F.lead("hour").over(in_order))
+        .where("resumed > hour + 1")
+        .withColumn("day", F.explode(days))
+        .join(campaigns, ["site", "day"])
+        .select("station_id", F.explode(lost).alias("hour"), F.lit(0).alias("condition"))
     )
-    return _estimate(hours, readings, stations)
+    return _estimate(read.unionByName(missing, allowMissingColumns=True), readings, stations)
 
 
 def _estimate(hours: DataFrame, readings: DataFrame, stations: DataFrame) -> DataFrame:
@@ -96,6 +110,6 @@ def _shrunk_mean(total: Column, count: Column, prior: int) -> Column:
 
 
 def outage_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate every hour that a station lost to a fault or to an outage of up to a week."""
+    """Estimate every hour that a station lost to a fault or outage while its road was counted."""
     readings = read_table(spark, data_dir, "readings")
     return estimate_outages(readings, read_table(spark, data_dir, "stations"))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from kerbcount.models import forecasts, shapes, volume
 from kerbcount.models.incidents import incident_detection
-from kerbcount.models.outages import estimate_outages
+from kerbcount.models.outages import estimate_lost_hours, estimate_outages
 from kerbcount.sources.tables import read_table
 from kerbcount.streaming.replay import Replay
 from tests.support import NOON, as_pandas, feed_rows, frame, rows, write_tables
@@ -133,6 +133,27 @@ def test_removed_days_are_estimated_better_than_by_the_hourly_profile(spark, dat
     assert error <= 0.7 * profile_error(hours[~is_removed], test)
 
 
+def test_an_outage_of_any_length_is_filled_while_the_road_is_counted(spark, tmp_path):
+    start = datetime(2024, 1, 1)
+    hours = {1: [*range(100), *range(270, 300), 5000], 2: [*range(300), 5000]}
+    readings = [
+        {"station_id": station, "date_time": start + timedelta(hours=hour)}
+        | {"traffic_volume": 65535 if (station, hour) == (2, 50) else 1000}
+        for station in hours
+        for hour in hours[station]
+    ]
+    stations = [{"station_id": station, "road": "A1"} for station in hours]
+    data_dir = write_tables(tmp_path, readings=readings, stations=stations)
+    tables = [read_table(spark, data_dir, name) for name in ("readings", "stations")]
+
+    def estimate(station, hour):
+        return station, start + timedelta(hours=hour), pytest.approx(1000, rel=0.01)
+
+    assert rows(estimate_lost_hours(*tables)) == [estimate(2, 50)]
+    outage = [estimate(1, hour) for hour in range(100, 270)]
+    assert rows(estimate_outages(*tables)) == [*outage, estimate(2, 50)]
+
+
 @pytest.mark.parametrize(
     ("backtest", "column", "changed_from", "unchanged_until"),
     [
@@ -232,3 +253,38 @@ def test_incidents_are_told_from_faults_weather_and_a_quiet_district(spark, tmp_
     assert rows(events.select("station_id", "cause", "is_incident", "start_ts", "end_ts")) == [
         (station, cause, station in (1, 2, 99), *span) for station, cause in causes.items()
     ]
+
+
+def test_long_early_and_sparsely_counted_incidents_and_small_districts(spark, tmp_path):
+    # An invented network. Per station: the share of its traffic that is left, from and to a minute.
+    trouble = {1: (0.3, 120, 360), 2: (0, 120, 360), 3: (0.3, 0, 60), 4: (0, 0, 60)}
+    trouble |= {5: (0, 120, 360), 6: (0.3, 120, 160)}
+    trouble |= dict.fromkeys([20, 21, 22, 30, 31, 32], (0.4, 380, 400))
+    districts = dict.fromkeys(range(1, 16), "Town") | dict.fromkeys([20, 21, 22], "Hamlet")
+    districts |= dict.fromkeys([30, 31, 32])
+
+    def line(station, minute):
+        share, start, end = trouble.get(station, (1, 0, 0))
+        return f"t,Clear,{int((3000 + minute % 7) * (share if start <= minute < end else 1))}"
+
+    day = [datetime(2024, 1, 4, hour) for hour in range(24)]
+    sent = [(s, 60 * m, line(s, m)) for s in districts for m in range(0, 420, 10 if s == 6 else 2)]
+    data_dir = write_tables(
+        tmp_path,
+        readings=[
+            {"station_id": station, "date_time": hour, "traffic_volume": 3000}
+            for station in districts
+            for hour in day
+        ],
+        stations=[
+            {"station_id": station, "district": name, "next_station_id": {2: 1, 5: 7}.get(station)}
+            for station, name in districts.items()
+        ],
+        feed_lines=feed_rows(*sent),
+    )
+    causes = dict.fromkeys([1, 3, 6], "blockage") | {2: "closure", 4: "closure", 5: "sensor_fault"}
+    events = incident_detection(spark, data_dir).select("station_id", "cause", "start_ts", "end_ts")
+    assert rows(events) == [
+        (station, causes.get(station, "area_wide"), *(NOON + timedelta(minutes=m) for m in span))
+        for station, (_, *span) in trouble.items()
+    ]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from kerbcount.functions import clock
 from kerbcount.operators.as_of import as_of_join
 from kerbcount.operators.feed import drop_comments, parse_wire, validate_wire
-from kerbcount.sources.storage import work_folder
+from kerbcount.sources.storage import materialize, work_folder
 from kerbcount.sources.tables import read_table
 
 MAX_SENSOR_AGE = 10 * clock.MINUTE
@@ -17,7 +17,7 @@ def submit_entries(entries: DataFrame, feed_folder: str, quarantine_folder: str)
 
     Good lines are added as text files to `feed_folder`, which a running monitor can be watching.
     """
-    judged = validate_wire(entries).withColumnRenamed("value", "line")
+    judged = materialize(validate_wire(entries).withColumnRenamed("value", "line"))
     accepted = F.col("error").isNull()
     judged.where(~accepted).write.mode("append").parquet(quarantine_folder)
     judged.where(accepted).select("line").write.mode("append").text(feed_folder)

@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from kerbcount.functions.text import evaluated_once
 from kerbcount.operators.archive import counts, filled
 from kerbcount.operators.history import type_history
-from kerbcount.plans.history.ingest import quarantine
-from kerbcount.sources.storage import work_folder
+from kerbcount.sources.storage import materialize, scratch_folder, work_folder
 from kerbcount.sources.tables import read_table
 from kerbcount.sources.versioned import KeyedTable
 
@@ -42,27 +41,40 @@ class Archive:
         """
         stored = self.table.read().select(*KEY, F.struct("volume", "upload").alias("stored"))
         version = self.table.last_version() + 1
-        typed = _require_key(type_history(uploads))
-        quarantine(typed, f"{self.folder}/quarantine/merge={version}")
-
         is_newer = F.col("stored.upload").isNull() | (F.col("upload") > F.col("stored.upload"))
         outcome = (
             F.when(F.col("stored").isNull(), "inserted")
             .when(F.col("stored.volume") == F.col("volume"), "unchanged")
             .otherwise("updated")
         )
-        changes = _newest_uploads(typed).join(stored, KEY, "left").where(is_newer)
-        self.table.write(changes.withColumn("outcome", outcome).drop("stored"), version)
+        with scratch_folder(uploads.sparkSession, "uploads") as scratch:
+            typed = materialize(_parse_uploads(uploads), scratch)
+            _quarantine(typed, f"{self.folder}/quarantine/merge={version}")
+            changes = _newest_uploads(typed).join(stored, KEY, "left").where(is_newer)
+            self.table.write(changes.withColumn("outcome", outcome).drop("stored"), version)
 
     def read(self) -> DataFrame:
         """Every key with its `volume` and the `outcome` of the last merge that touched it."""
         return self.table.read().drop("upload")
 
 
-def _require_key(typed: DataFrame) -> DataFrame:
+def _parse_uploads(uploads: DataFrame) -> DataFrame:
+    """The key and volume of each line. Only a line with an `error` keeps its text."""
     no_station = F.when(F.col("station_id").isNull(), "The upload names no station")
     no_time = F.when(F.col("observed_ts").isNull(), "date_time is not a real date and time")
-    return typed.withColumn("error", evaluated_once(F.coalesce("error", no_station, no_time)))
+    error = evaluated_once(F.coalesce("error", no_station, no_time))
+    return type_history(uploads).withColumn("error", error).select(
+        *["line_id", "file_id", "uploaded_ts", "station_id", "observed_ts", "weather_main"],
+        "traffic_volume",
+        "error",
+        F.when(F.col("error").isNotNull(), F.col("value")).alias("value"),
+    )
+
+
+def _quarantine(typed: DataFrame, path: str) -> None:
+    rejected = typed.where(F.col("error").isNotNull())
+    columns = ["line_id", "file_id", "station_id", "value", F.col("error").alias("reason")]
+    rejected.select(*columns).write.mode("overwrite").parquet(path)
 
 
 def _newest_uploads(typed: DataFrame) -> DataFrame:

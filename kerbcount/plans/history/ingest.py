@@ -8,32 +8,48 @@ from pyspark.sql import functions as F
 from kerbcount.functions import text
 from kerbcount.operators import history
 from kerbcount.operators.feed import to_wire
-from kerbcount.sources.storage import store, work_folder
+from kerbcount.session import query_settings
+from kerbcount.sources.storage import materialize, work_folder
 from kerbcount.sources.tables import read_table
 from kerbcount.sources.text_files import write_lines
 
 log = logging.getLogger(__name__)
 
-
-def quarantine(typed: DataFrame, path: str) -> None:
-    """Store the typed lines that have an `error`, with what is needed to find them again."""
-    rejected = typed.where(F.col("error").isNotNull())
-    columns = ["line_id", "file_id", "station_id", "value", F.col("error").alias("reason")]
-    rejected.select(*columns).write.mode("overwrite").parquet(path)
+# Each task keeps a file open per verdict, and a load replaces both verdicts of the one before.
+_WRITE_UNSORTED = {
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
+    "spark.sql.sources.partitionOverwriteMode": "static",
+}
 
 
 def load_history(lines: DataFrame, output: str) -> DataFrame:
-    """Replace the tables `loaded` and `quarantine` under `output`, and return the first."""
-    typed = history.type_history(lines)
-    quarantine(typed, f"{output}/quarantine")
-    usable = typed.where(F.col("error").isNull())
-    loaded = usable.select("line_id", "station_id", *history.FIELDS, "observed_ts")
-    return store(loaded, f"{output}/loaded", mode="overwrite")
+    """Replace the table `lines` under `output` in one pass, and return the loaded rows.
+
+    Its partition `verdict=loaded` has the typed rows, and `verdict=quarantine` the rejected lines
+    with their `reason`.
+    """
+    is_rejected = F.col("error").isNotNull()
+    loaded = ["line_id", "station_id", *history.FIELDS, "observed_ts"]
+    judged = history.type_history(lines).select(
+        *loaded,
+        "file_id",
+        F.when(is_rejected, F.col("value")).alias("value"),
+        F.col("error").alias("reason"),
+        F.when(is_rejected, "quarantine").otherwise("loaded").alias("verdict"),
+    )
+    with query_settings(lines.sparkSession, _WRITE_UNSORTED):
+        judged.write.mode("overwrite").partitionBy("verdict").parquet(f"{output}/lines")
+    stored = lines.sparkSession.read.schema(judged.schema).parquet(f"{output}/lines")
+    return stored.where(F.col("verdict") == "loaded").select(*loaded)
 
 
 def export_wire_lines(lines: DataFrame, output: str) -> int:
     """Write history lines as files of feed lines, and return the number of records written."""
-    records = write_lines(to_wire(history.parse_history(lines)).select("value"), output)
+    return _write_wire(to_wire(history.parse_history(lines)), output)
+
+
+def _write_wire(converted: DataFrame, output: str) -> int:
+    records = write_lines(converted.select("value"), output)
     log.info("Wrote %d records to %s", records, output)
     return records
 
@@ -65,9 +81,10 @@ def history_ingest(spark: SparkSession, data_dir: str, output: str | None = None
 def history_wire_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Convert history into text files of three-field feed lines."""
     lines = read_table(spark, data_dir, "history_lines")
-    export_wire_lines(lines, output or work_folder(spark, "wire_lines"))
-    converted = to_wire(history.parse_history(lines))
-    return converted.select("line_id", "station_id", F.col("value").alias("wire"))
+    converted = to_wire(history.parse_history(lines)).select("line_id", "station_id", "value")
+    converted = materialize(converted)
+    _write_wire(converted, output or work_folder(spark, "wire_lines"))
+    return converted.withColumnRenamed("value", "wire")
 
 
 def history_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ from pyspark.errors import AnalysisException
 
 from kerbcount.catalog import jobs
 from kerbcount.cli import main
+from kerbcount.sources.storage import lasting_folder
+from kerbcount.streaming import live
 from tests.support import HEADER, history_line, rows, text_in
 
 
@@ -98,9 +100,10 @@ def test_refresh_fails_without_input_and_keeps_earlier_output(command, history_f
 
 def test_ingest_types_good_lines_and_explains_bad_ones(spark, command, history_file, tmp_path):
     command("ingest", history_file(("09", "Fog", " 7"), ("10", "Fog", "")), tmp_path / "out")
-    loaded = spark.read.parquet(str(tmp_path / "out" / "loaded"))
+    loaded = spark.read.parquet(str(tmp_path / "out" / "lines" / "verdict=loaded"))
     assert rows(loaded.select("temp", "weather_main", "traffic_volume")) == [(280.0, "Fog", 7)]
-    reason = spark.read.parquet(str(tmp_path / "out" / "quarantine")).first().reason
+    quarantine = spark.read.parquet(str(tmp_path / "out" / "lines" / "verdict=quarantine"))
+    reason = quarantine.first().reason
     assert reason.startswith("Expected 9 comma-separated fields, got 8 in: None,280")
 
 
@@ -124,7 +127,7 @@ def test_submitted_entries_are_added_to_the_feed_or_quarantined(spark, command,
 def test_history_replay_prints_messages_and_ends(command, history_file, tmp_path, capsys, caplog):
     source = history_file(("09", "Fog", 7000), ("10", "Fog", "n/a"), ("11", "Fog", 1001))
     with caplog.at_level(logging.INFO, "kerbcount"):
-        command("replay-history", source, tmp_path / "out")
+        command("replay-history", source, tmp_path / "out", "--print")
     printed = capsys.readouterr().out
     assert printed.count("CONGESTION ALERT") == 1
     assert printed.count("  Fog                  -> 8001 vehicles\n") == 6
@@ -132,6 +135,13 @@ def test_history_replay_prints_messages_and_ends(command, history_file, tmp_path
     assert "2 records were sent" in caplog.text
 
 
+def test_by_default_a_monitor_resumes_and_prints_nothing(spark, command, monkeypatch, tmp_path):
+    apps = []
+    monkeypatch.setattr(live, "run_live", lambda app, *_: apps.append(app))
+    command("monitor", "--folder", tmp_path)
+    assert (apps[0].folder, apps[0].echo) == (lasting_folder(spark, "monitor"), None)
+
+
 @pytest.mark.parametrize("job", ["hourly_average", "history_ingest", "running_average"])
 def test_run_stores_the_result_of_any_kind_of_job(spark, command, sample_dir, tmp_path, job):
     command("run", job, sample_dir, "--folder", tmp_path / "kept", "--result", tmp_path / "result")

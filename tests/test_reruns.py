@@ -18,7 +18,7 @@ def test_ingest_replaces_the_last_load_and_accounts_for_every_line(
 ):
     history_ingest(spark, sample_dir, str(tmp_path))
     loaded = history_ingest(spark, awkward_dir, str(tmp_path))
-    quarantined = spark.read.parquet(str(tmp_path / "quarantine"))
+    quarantined = spark.read.parquet(str(tmp_path / "lines" / "verdict=quarantine"))
     lines = read_table(spark, awkward_dir, "history_lines")
     skipped = lines.where(F.col("value").startswith("holiday"))
 

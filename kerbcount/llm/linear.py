@@ -24,8 +24,8 @@ Feature = tuple[np.ndarray, np.ndarray]
 
 _TOKEN = re.compile(r"\w{1,40}|[^\w\s]{1,3}")
 _STEM_LETTERS = (4, 6)
-# The G statistic that a term without any bearing on a target exceeds once in a hundred times.
-_MIN_EVIDENCE = 6.63
+# The G statistic that a term without any bearing on a target exceeds once in a thousand times.
+_MIN_EVIDENCE = 10.83
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ class Training:
     max_rows: int = 20_000
     max_terms: int = 1_000
     folds: int = 5
-    penalty: float = 0.5
+    penalty: float = 0.01
     seed: int = 0
 
 

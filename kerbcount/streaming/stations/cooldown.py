@@ -28,7 +28,7 @@ _WAITS_PER_STRETCH = 4
 
 # Alerts are joined and then grouped by station. Spark would save the second shuffle, at the price
 # of leaving a busy station in one task.
-_SPLIT_BUSY_STATIONS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
+SPLIT_BUSY_STATIONS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class Cooldown(StationRule):
         """Store each notification once, with the number of alerts suppressed before it."""
         alerts = congested(station_readings(feed), self.threshold)
         arrival = clock.micros("arrival_ts").alias("at")
-        with query_settings(app.spark, _SPLIT_BUSY_STATIONS):
+        with query_settings(app.spark, SPLIT_BUSY_STATIONS):
             self.start_on(app, alerts.select("station_id", arrival, "line_id", "volume"))
 
     def advance(self, batch: DataFrame, remembered: DataFrame) -> DataFrame:

@@ -34,14 +34,19 @@ def start_deviations(app: StreamApp, feed: DataFrame, baselines: DataFrame) -> N
     The query has no state, so Spark plans it adaptively: it broadcasts the stored baselines while
     they are small, and otherwise splits the partitions of a busy station.
     """
+    app.write(DEVIATIONS, find_deviations(station_readings(feed), baselines))
+
+
+def find_deviations(readings: DataFrame, baselines: DataFrame) -> DataFrame:
+    """The readings that are far from their baseline, with its `direction`."""
     direction = F.when(F.col("volume") > HIGH_FACTOR * F.col("baseline"), "high").when(
         F.col("volume") < LOW_FACTOR * F.col("baseline"), "low"
     )
-    readings = with_slot(station_readings(feed).withColumn("hour", clock.hour_number("arrival_ts")))
+    readings = with_slot(readings.withColumn("hour", clock.hour_number("arrival_ts")))
     compared = readings.join(baselines, list(SLOT)).select(
         "line_id", "station_id", "arrival_ts", "volume", "baseline", direction.alias("direction")
     )
-    app.write(DEVIATIONS, filled(compared, "direction"))
+    return filled(compared, "direction")
 
 
 def stream_baseline_deviation(

@@ -51,9 +51,13 @@ class Silences(StationRule):
                 F.max("last").alias("last"),
                 (F.count_if("reported") > 0).alias("reported"),
                 F.bool_or(F.col("reported").isNull()).alias("has_news"),
+                F.bool_or(F.col("reported").isNotNull()).alias("was_open"),
             )
         )
         in_order = Window.partitionBy("station_id").orderBy("slot")
+        # A line from before all open spans is too late: the arrivals around it are forgotten.
+        oldest = F.expr("min(if(was_open, slot, NULL)) OVER (PARTITION BY station_id)")
+        spans = spans.withColumn("oldest", oldest).where("(slot < oldest) IS NOT TRUE")
         spans = spans.withColumns(
             {"resumed": F.lead("first").over(in_order), "moved": F.lead("has_news").over(in_order)}
         )

@@ -7,6 +7,16 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import build_awkward_tables
 from tests.support import write_tables
 
+# Tiny jobs spend their time on compiling code and on small files, not on rows.
+QUICK_SMALL_JOBS = {
+    "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
+}
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -18,6 +28,7 @@ def spark():
         .config("spark.sql.session.timeZone", "America/New_York")
         .config("spark.sql.crossJoin.enabled", "false")
         .config("spark.driver.memory", "4g")
+        .config(map=QUICK_SMALL_JOBS)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

@@ -296,6 +296,13 @@ def test_a_silence_is_reported_while_it_lasts_and_closed_on_return(spark, tmp_pa
     assert rows(inbox.deliver(lines[3:]).read(SILENCES)) == [(1, NOON, after(900))]
 
 
+def test_a_line_that_lands_an_hour_late_invents_no_silence(spark, tmp_path):
+    lines = feed_rows(*[(1, second, "x") for second in [*range(0, 3601, 300), 1]])
+    inbox = Inbox(spark, tmp_path, Silences().start)
+    inbox.deliver(lines[:-1])
+    assert rows(inbox.deliver(lines[-1:]).read(SILENCES)) == []
+
+
 @pytest.mark.parametrize(
     ("job", "volumes_at", "expected"),
     [

@@ -4,7 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbcount.catalog import jobs
+from kerbcount.models.volume import VolumeModel
+from kerbcount.session import query_settings
+from kerbcount.sources.tables import read_table
 from kerbcount.streaming.stations.congestion import find_spread
+from kerbcount.streaming.stations.cooldown import SPLIT_BUSY_STATIONS, Cooldown
+from kerbcount.streaming.stations.deviation import find_deviations, store_baselines
 
 
 @pytest.fixture
@@ -63,6 +68,37 @@ def test_roads_into_a_junction_are_joined_by_station_and_minute(spark):
     assert sum(sizes) == 199 * 60 and max(sizes) < sum(sizes) / 3
 
 
+@pytest.mark.parametrize("join", ["cooldown", "deviation", "scoring"])
+def test_a_join_splits_a_station_with_a_third_of_all_readings(spark, sample_dir, tmp_path, join):
+    session = spark.newSession()
+    archive = read_table(session, sample_dir, "readings")
+    readings = session.range(90_000, numPartitions=8).selectExpr(
+        "if(id % 3 = 0, 1000, id) AS station_id",
+        "id AS line_id",
+        "id AS at",
+        "int(id) AS volume",
+        "0 AS condition",
+        "TIMESTAMP_NTZ '2026-01-01' + INTERVAL '0.001' SECOND * id AS arrival_ts",
+    )
+    if join == "cooldown":
+        waits = session.range(2000).selectExpr("id station_id", "0L quiet_until", "0L suppressed")
+        joined = Cooldown().stretches(readings, waits)
+    elif join == "deviation":
+        joined = find_deviations(readings, store_baselines(archive, str(tmp_path / "baselines")))
+    else:
+        joined = VolumeModel.train_on_archive(archive, str(tmp_path)).score_readings(readings)
+
+    as_if_large = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    }
+    with query_settings(session, as_if_large | (SPLIT_BUSY_STATIONS if join == "cooldown" else {})):
+        joined.collect()
+    assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
 def test_jobs_leave_the_session_settings_as_they_were(spark, empty_dir):
     before = spark.conf.getAll
     jobs()["stream_replay_dedup"](spark, empty_dir)

@@ -9,6 +9,8 @@ with the ids on both sides.
 
 import itertools
 import json
+import os
+from array import array
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -33,6 +35,8 @@ CHUNK_BYTES = 512
 _CHUNK = ["chunk_high", "chunk_low"]
 _HASHED_BYTES = 16
 _REMEMBERED_WORDS = 500_000
+# Ids and decoded text are ten times the size of the compressed batch that they come from.
+_ROWS_AT_ONCE = 256
 # The pre-tokenizer pattern of word-end BPE. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
@@ -41,6 +45,8 @@ class Codec:
     """A tokenizer that gives ids as packed bytes, which are cheap to join, compare and shuffle."""
 
     def __init__(self, definition: str):
+        # A task has one core, on which the library's thread pool only burns time and memory.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
@@ -112,7 +118,7 @@ class Codec:
     def _encode_each(self, texts: list[bytes]) -> list[bytes]:
         strings = [text.decode() for text in texts]
         encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [np.array(encoding.ids, self.id_type).tobytes() for encoding in encodings]
+        return [array(self.id_type.char, encoding.ids).tobytes() for encoding in encodings]
 
 
 def _drops_white_space(tokenizer: Tokenizer) -> bool:
@@ -136,6 +142,15 @@ def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES)
     whether its `doc_id` is null, shared or unique. Other columns pass through, and an empty table
     gives an empty one.
     """
+    return _encode(docs, tokenizer_file, chunk_bytes, decodes=False)
+
+
+def round_trip(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+    """`encode` and then `decode`, in one Python worker instead of two."""
+    return _encode(docs, tokenizer_file, chunk_bytes, decodes=True)
+
+
+def _encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int, decodes: bool) -> DataFrame:
     codec = _broadcast_codec(docs, tokenizer_file)
     data = F.make_valid_utf8(text_or_empty()).cast("binary")
     with scratch_folder(docs.sparkSession, "chunks") as scratch:
@@ -147,13 +162,14 @@ def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES)
         uses = settle(chunks.join(shared, _CHUNK, "left_semi").distinct())
 
     # Both joins below read one shuffle of the corpus, which is compressed harder than Spark would.
-    others = ["`" + name.replace("`", "``") + "`" for name in docs.drop("text", "ids").columns]
+    passed_on = docs.drop("text", "ids", *["decoded"] * decodes).columns
+    others = ["`" + name.replace("`", "``") + "`" for name in passed_on]
     payload = {"others": F.struct(*others), "packed": _compressed(data)}
     rows = docs.select(named(text_key() | payload))
 
     encoded = uses.join(_encode_once(rows, shared, codec), _CHUNK)
     per_text = F.sort_array(F.collect_list(F.struct("start", "end", "ids"))).alias("encoded")
-    return _assemble(rows.join(encoded.groupBy(*KEY).agg(per_text), KEY, "left"), codec)
+    return _assemble(rows.join(encoded.groupBy(*KEY).agg(per_text), KEY, "left"), codec, decodes)
 
 
 def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -229,18 +245,23 @@ def _encode_once(rows: DataFrame, shared: DataFrame, codec: Broadcast) -> DataFr
     return owners.mapInArrow(encode_chunks, "chunk_high long, chunk_low long, ids binary")
 
 
-def _assemble(rows: DataFrame, codec: Broadcast) -> DataFrame:
-    def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        unpack, id_type = zstandard.ZstdDecompressor().decompress, codec.value.id_type
+def _assemble(rows: DataFrame, codec: Broadcast, decodes: bool) -> DataFrame:
+    def assemble(batch: pa.RecordBatch) -> pa.RecordBatch:
+        texts = map(zstandard.ZstdDecompressor().decompress, batch["packed"].to_pylist())
+        each = [
+            codec.value.assemble(data, [tuple(chunk.values()) for chunk in encoded or []])
+            for data, encoded in zip(texts, batch["encoded"].to_pylist())
+        ]
+        flat = np.frombuffer(b"".join(each), codec.value.id_type)
+        offsets = np.cumsum([0, *map(len, each)]) // flat.itemsize
+        ids = pa.ListArray.from_arrays(offsets, flat.astype(np.int32))
+        result = pa.RecordBatch.from_struct_array(batch["others"]).append_column("ids", ids)
+        return result.append_column("decoded", codec.value.decode(ids)) if decodes else result
+
+    def in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            each = [
-                codec.value.assemble(unpack(packed), [tuple(c.values()) for c in encoded or []])
-                for packed, encoded in zip(batch["packed"].to_pylist(), batch["encoded"].to_pylist())
-            ]
-            offsets = np.cumsum([0, *map(len, each)]) // id_type.itemsize
-            ids = np.frombuffer(b"".join(each), id_type).astype(np.int32)
-            others = pa.RecordBatch.from_struct_array(batch["others"])
-            yield others.append_column("ids", pa.ListArray.from_arrays(offsets, ids))
+            for start in range(0, len(batch), _ROWS_AT_ONCE):
+                yield assemble(batch.slice(start, _ROWS_AT_ONCE))
 
     schema = StructType(list(rows.schema["others"].dataType)).add("ids", ArrayType(IntegerType()))
-    return rows.drop(*KEY).mapInArrow(assemble, schema)
+    return rows.drop(*KEY).mapInArrow(in_slices, schema.add("decoded", "string") if decodes else schema)

@@ -99,7 +99,7 @@ def simhash_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode every document and decode it again, with digests of its ids and of the text."""
     docs = tables.documents(spark, data_dir).select("doc_id", "text")
-    return bpe.decode(bpe.encode(docs, tokenizer_file()), tokenizer_file()).select(
+    return bpe.round_trip(docs, tokenizer_file()).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),

@@ -18,8 +18,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StructType
 from tokenizers import Tokenizer
@@ -47,7 +46,6 @@ class Codec:
     def __init__(self, definition: str):
         # A task has one core, on which the library's thread pool only burns time and memory.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        self._definition = definition
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -56,9 +54,6 @@ class Codec:
         self._words = {} if _drops_white_space(self._tokenizer) else None
         self.id_type = np.min_scalar_type(size - 1)
 
-    def __reduce__(self):
-        return Codec, (self._definition,)
-
     def encode(self, data: bytes) -> bytes:
         """The ids of a text. Where no token can span words, the words seen so far are reused."""
         if self._words is None:
@@ -151,7 +146,8 @@ def round_trip(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BY
 
 
 def _encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int, decodes: bool) -> DataFrame:
-    codec = _broadcast_codec(docs, tokenizer_file)
+    use_small_batches(docs.sparkSession)
+    codec = _SharedCodec(docs.sparkSession, tokenizer_file)
     data = F.make_valid_utf8(text_or_empty()).cast("binary")
     with scratch_folder(docs.sparkSession, "chunks") as scratch:
         texts = docs.select(*named(text_key()), data.alias("data"))
@@ -178,7 +174,8 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     Null and empty lists give the empty text, and null or unknown ids are left out. A tokenizer
     without a decoder joins its tokens by spaces.
     """
-    codec = _broadcast_codec(encoded, tokenizer_file)
+    use_small_batches(encoded.sparkSession)
+    codec = _SharedCodec(encoded.sparkSession, tokenizer_file)
 
     @F.arrow_udf("string")
     def decoded(ids: pa.Array) -> pa.Array:
@@ -187,10 +184,19 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
     return encoded.withColumn("decoded", decoded("ids"))
 
 
-def _broadcast_codec(rows: DataFrame, tokenizer_file: str) -> Broadcast:
-    use_small_batches(rows.sparkSession)
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
-    return rows.sparkSession.sparkContext.broadcast(Codec(definition))
+class _SharedCodec:
+    """A `Codec` that each worker builds once, from a broadcast of nothing but the file's text."""
+
+    def __init__(self, spark: SparkSession, tokenizer_file: str):
+        definition = Path(tokenizer_file).read_text(encoding="utf-8")
+        self._broadcast = spark.sparkContext.broadcast({"definition": definition})
+
+    @property
+    def value(self) -> Codec:
+        kept = self._broadcast.value
+        if "codec" not in kept:
+            kept["codec"] = Codec(kept["definition"])
+        return kept["codec"]
 
 
 def _chunks(texts: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -224,7 +230,7 @@ def _compressed(data: Column) -> Column:
     return compress(data)
 
 
-def _encode_once(rows: DataFrame, shared: DataFrame, codec: Broadcast) -> DataFrame:
+def _encode_once(rows: DataFrame, shared: DataFrame, codec: _SharedCodec) -> DataFrame:
     """The packed `ids` of every shared chunk, encoded where the first document with it lies."""
 
     def encode_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -245,7 +251,7 @@ def _encode_once(rows: DataFrame, shared: DataFrame, codec: Broadcast) -> DataFr
     return owners.mapInArrow(encode_chunks, "chunk_high long, chunk_low long, ids binary")
 
 
-def _assemble(rows: DataFrame, codec: Broadcast, decodes: bool) -> DataFrame:
+def _assemble(rows: DataFrame, codec: _SharedCodec, decodes: bool) -> DataFrame:
     def assemble(batch: pa.RecordBatch) -> pa.RecordBatch:
         texts = map(zstandard.ZstdDecompressor().decompress, batch["packed"].to_pylist())
         each = [

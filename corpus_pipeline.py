@@ -1,8 +1,8 @@
 """Turn raw documents into token ids: filter, deduplicate, mix and encode.
 
 Every stage takes all that the one before it kept. All but the last return the columns of
-`documents`, and leave out any others. Null fields and empty tables pass through each stage as
-its operator describes.
+`documents`, and any others are left out whatever their names. Texts of any length are read whole,
+and an empty table gives an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,18 +21,27 @@ from kerbcount.sources.storage import scratch_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier chain, trained on the labelled documents, takes for toxic."""
-    docs = docs.select(*DOCUMENT_COLUMNS)
-    return drop_flagged(docs, production_chain(docs, tables.labels(spark, sf_dir)), "toxic")
+    """Drop what a classifier chain, trained on the labelled documents, takes for toxic.
+
+    Each row is judged alone by its whole text, null counting as empty. A row at even odds stays.
+    """
+    chain = production_chain(tables.documents(spark, sf_dir), tables.labels(spark, sf_dir))
+    return drop_flagged(docs.select(*DOCUMENT_COLUMNS), chain, "toxic")
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of SimHash near-duplicates, the one with the smallest id."""
+    """Keep one row of each group of SimHash near-duplicates, the one with the smallest id.
+
+    Of repeated rows one stays. Null and wordless texts form one group, and null ids come last.
+    """
     return drop_near_duplicates(docs.select(*DOCUMENT_COLUMNS))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut the passages that an earlier document has. A document that loses all its words goes."""
+    """Cut the passages that an earlier document has. A document that loses all its words goes.
+
+    Rows without such a passage, null and empty texts among them, are passed on unchanged.
+    """
     cut = remove_repeated_passages(docs.select(*DOCUMENT_COLUMNS))
     is_whole = F.size("removed") == 0
     rewritten = {
@@ -44,16 +53,25 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their target weights. A document that is taken twice gets two rows."""
+    """Bring the sources to their target weights. A document that is taken twice gets two rows.
+
+    Null is a source of its own. Texts without words have nothing to take, and go.
+    """
     mixed = mixed_documents(production_mix(docs.select(*DOCUMENT_COLUMNS)))
     return mixed.withColumn("n_chars", F.length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its token `ids`, with their number and a digest of their decoding."""
-    encoded = bpe.encode(docs.select("doc_id", "text", "lang", "source"), tokenizer_file())
-    return bpe.decode(encoded, tokenizer_file()).select(
-        *encoded.columns,
+    """Replace each text by its token `ids`, with their number and a digest of their decoding.
+
+    Every row gets a row, whatever its id. Null and empty texts have no tokens, and none is cut off.
+    """
+    texts = docs.select("doc_id", "text", "lang", "source")
+    return bpe.round_trip(texts, tokenizer_file()).select(
+        "doc_id",
+        "lang",
+        "source",
+        "ids",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

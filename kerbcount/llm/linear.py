@@ -7,6 +7,7 @@ Spark draws the sample and picks the telling terms. What reaches the fit is a ta
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from types import ModuleType
 
 import numpy as np
 import pyarrow as pa
@@ -145,27 +146,33 @@ def _telling_terms(
     def all_terms(data: pa.Array) -> pa.Array:
         return pa.array([list(terms(text)) for text in data.to_pylist()], pa.list_(pa.string()))
 
-    tallies = [F.array(*[F.count_if(F.col(n) == label) for label in (0, 1)]).alias(n) for n in names]
+    tallies = [F.expr(f"array(count_if({n} = 0), count_if({n} = 1)) AS {n}") for n in names]
     totals = texts.agg(*tallies).first()
     uses = texts.select(F.explode(all_terms("data")).alias("term"), *names)
     counts = uses.groupBy("term").agg(*tallies, F.count("*").alias("texts")).where("texts > 1")
     counts = settle(counts, scratch)
 
     def best(name: str) -> list[str]:
-        negatives, positives = map(F.lit, totals[name])
-        no, yes = F.col(name)[0], F.col(name)[1]
-        split = _entropy(no, yes) + _entropy(negatives - no, positives - yes)
-        scored = counts.withColumn("evidence", 2 * (_entropy(negatives, positives) - split))
-        scored = scored.where(yes * negatives > no * positives).where(f"evidence > {_MIN_EVIDENCE}")
+        evidence = _evidence(F.col(name)[0], F.col(name)[1], *map(F.lit, totals[name]), F)
+        scored = counts.withColumn("evidence", evidence).where(F.col("evidence") > _MIN_EVIDENCE)
         return [row.term for row in scored.orderBy(F.desc("evidence"), "term").take(max_terms)]
 
     return [best(name) for name in names]
 
 
-def _entropy(a: Column, b: Column) -> Column:
-    """The entropy of two counts in nats, times their sum."""
-    both, first, second = (n * F.log(F.greatest(n, F.lit(1))) for n in (a + b, a, b))
-    return both - first - second
+def _evidence(no, yes, negatives, positives, maths: ModuleType):
+    """The G statistic of a term in `no` negative and `yes` positive texts, signed by its leaning.
+
+    The counts are numbers or columns, with NumPy or Spark's functions as `maths`.
+    """
+
+    def entropy(a, b):
+        both, first, second = (n * maths.log(n + 1 - maths.sign(n)) for n in (a + b, a, b))
+        return both - first - second
+
+    apart = entropy(no, yes) + entropy(negatives - no, positives - yes)
+    leaning = maths.sign(yes * negatives - no * positives)
+    return 2 * (entropy(negatives, positives) - apart) * leaning
 
 
 def cross_fit(
@@ -173,21 +180,33 @@ def cross_fit(
 ) -> tuple[Linear, np.ndarray]:
     """Fit a target on its terms and on further `inputs`, which have a value per sample row.
 
-    Also returns every row's out-of-fold margin, from a model fitted without the row's fold.
+    Also returns every row's out-of-fold margin. It comes from a model fitted without the row's
+    fold, on only those terms that are telling without it too.
     """
-    labels, own = sample.labels[target], sample.terms_by_target[target]
-    everywhere = np.arange(len(labels))
-    features = [sample.features[term] for term in own] + [(everywhere, x) for x in inputs]
+
+    def fit(labels: np.ndarray) -> tuple[Linear, np.ndarray]:
+        def tally(rows: np.ndarray) -> list[int]:
+            return [np.count_nonzero(labels[rows] == label) for label in (0, 1)]
+
+        everywhere = np.arange(len(labels))
+        totals = tally(everywhere)
+        own = [
+            term
+            for term in sample.terms_by_target[target]
+            if _evidence(*tally(sample.features[term][0]), *totals, np) > _MIN_EVIDENCE
+        ]
+        features = [sample.features[term] for term in own] + [(everywhere, x) for x in inputs]
+        bias, weights, margins = fit_logistic(features, labels, penalty)
+        term_weights = np.zeros(len(sample.vocabulary))
+        term_weights[own] = weights[: len(own)]
+        return Linear(bias, term_weights, weights[len(own) :]), margins
+
+    labels = sample.labels[target]
     out_of_fold = np.zeros(len(labels))
     for fold in np.unique(sample.folds):
         held_out = sample.folds == fold
-        _, _, margins = fit_logistic(features, np.where(held_out, np.nan, labels), penalty)
-        out_of_fold[held_out] = margins[held_out]
-
-    bias, weights, _ = fit_logistic(features, labels, penalty)
-    term_weights = np.zeros(len(sample.vocabulary))
-    term_weights[own] = weights[: len(own)]
-    return Linear(bias, term_weights, weights[len(own) :]), out_of_fold
+        out_of_fold[held_out] = fit(np.where(held_out, np.nan, labels))[1][held_out]
+    return fit(labels)[0], out_of_fold
 
 
 def fit_logistic(

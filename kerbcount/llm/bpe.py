@@ -270,4 +270,6 @@ def _assemble(rows: DataFrame, codec: _SharedCodec, decodes: bool) -> DataFrame:
                 yield assemble(batch.slice(start, _ROWS_AT_ONCE))
 
     schema = StructType(list(rows.schema["others"].dataType)).add("ids", ArrayType(IntegerType()))
-    return rows.drop(*KEY).mapInArrow(in_slices, schema.add("decoded", "string") if decodes else schema)
+    if decodes:
+        schema.add("decoded", "string")
+    return rows.drop(*KEY).mapInArrow(in_slices, schema)

@@ -17,13 +17,13 @@ WITH texts AS (
     FROM bytes
 ), covered AS (
     SELECT *, bool_or(repeats) OVER (in_text ROWS 199 PRECEDING) AS removed,
-        bool_or(repeats) OVER (in_text ROWS BETWEEN 200 PRECEDING AND 1 PRECEDING) AS follows_removed
+        bool_or(repeats) OVER (in_text ROWS BETWEEN 200 PRECEDING AND 1 PRECEDING) AS goes_on
     FROM starts
     WINDOW in_text AS (PARTITION BY doc_id ORDER BY place)
 )
 SELECT doc_id, texts.n_bytes,
     count(*) FILTER (removed) AS n_removed,
-    count(*) FILTER (removed AND follows_removed IS NOT TRUE) AS n_spans,
+    count(*) FILTER (removed AND goes_on IS NOT TRUE) AS n_spans,
     sha256(unhex(coalesce(string_agg(byte, '' ORDER BY place) FILTER (NOT removed), '')))
         AS kept_sha256
 FROM texts LEFT JOIN covered USING (doc_id)
@@ -42,7 +42,8 @@ WITH texts AS (
     SELECT *, len(ahead) = 13 AND min(doc_id) OVER (PARTITION BY ahead) < doc_id AS repeats
     FROM places
 ), covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 12 PRECEDING) AS removed
     FROM starts
 )
 SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,

@@ -48,7 +48,7 @@ def scan_licenses(
     if not 0 < min_dice <= 1:
         raise ValueError("The Dice coefficient to reach must lie in (0, 1]")
     if not sizes or min(sizes) == 0 or sum(sizes) > MAX_TEMPLATE_BIGRAMS:
-        raise ValueError(f"Templates need two words each, and {MAX_TEMPLATE_BIGRAMS} at most in all")
+        raise ValueError(f"Give templates two words each, up to {MAX_TEMPLATE_BIGRAMS} in all")
     known = sorted({bigram for _, bigrams in prepared for bigram in bigrams})
     records = [{"license": name, "size": len(own), "bigrams": own} for name, own in prepared]
     schema = "array<struct<license string, size int, bigrams array<string>>>"
@@ -63,7 +63,8 @@ def scan_licenses(
     def summary(matches: Column) -> Column:
         best = F.array_min(matches)
         names = F.sort_array(F.array_distinct(matches["license"]))
-        return F.struct(named({"license": best["license"], "dice": -best["cost"], "licenses": names}))
+        fields = {"license": best["license"], "dice": -best["cost"], "licenses": names}
+        return F.struct(named(fields))
 
     text = text_or_empty()
     passages = F.concat(F.array(text), *(F.split(text, pattern) for pattern in _PASSAGE_BREAKS))

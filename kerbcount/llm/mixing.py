@@ -76,10 +76,11 @@ def plan_mix(
     `block_words` words, or fewer where a source would get under a thousand of them. A shard, of
     about `shard_words` words, misses its share by about half a block.
 
-    Null and wordless texts have size 0 and are not taken. A null source is a source like any
-    other. One that `weights` lacks gets no words and a null `source_size`. Ties go to the source
-    named first. Ids only seed the order, and each of several repeated rows counts. Other columns
-    pass through, and an empty table gives an empty one. The same seed gives the same mix.
+    A long text spans many blocks, and may be taken in part. Null and wordless texts have size 0 and
+    are not taken. A null source is a source like any other. One that `weights` lacks gets no words
+    and a null `source_size`. Ties go to the source named first. Ids only seed the order, and each
+    of several repeated rows counts. Other columns pass through unless named like an added one, and
+    an empty table gives an empty one. The same seed gives the same mix.
     """
     if len(weights) > MAX_SOURCES or min([budget_share, max_epochs - 1, *weights.values()]) < 0:
         raise ValueError(f"Mix up to {MAX_SOURCES} sources, with an epoch and nothing negative")

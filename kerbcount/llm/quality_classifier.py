@@ -82,7 +82,7 @@ def host_and_path(url: Column) -> tuple[Column, Column]:
 def score_quality(
     docs: DataFrame, classifier: TextClassifier, host: Column, path: Column, threshold: float = 0.5
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `host`, `path`, `evidence`, and what `with_site_priors` adds.
+    """One row per input row: `doc_id`, `host`, `path`, `evidence`, then `with_site_priors`.
 
     Texts are read whole, and null counts as empty. A null or empty host or path is one site, named
     by the empty string. Each of several repeated rows counts for its site, and ids are only passed

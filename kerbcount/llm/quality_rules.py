@@ -104,7 +104,8 @@ def calibrate(
     safe = tests.select("stratum", "rule", "n_good", F.inline(proven))
     gain = F.col("bad_rejected") - F.col("good_rejected")
     test = Window.partitionBy("stratum", "rule")
-    best = safe.where(gain > 0).withColumn("top", F.max(gain).over(test)).where(gain == F.col("top"))
+    best = safe.where(gain > 0).withColumn("top", F.max(gain).over(test))
+    best = best.where(gain == F.col("top"))
     place = F.row_number().over(test.orderBy("step")) - 1
     chosen = best.withColumn("is_middle", place == F.floor(F.count("*").over(test) / 2))
     cutoff = (F.col("step") / _GRID_STEPS).alias("cutoff")
@@ -165,7 +166,8 @@ def _levels(rules: Mapping[str, str]) -> Column:
     """Each `rule` with its `level`: the lowest step of the grid that its score does not exceed."""
 
     def level(score: str) -> Column:
-        return F.least(F.ceil(F.coalesce(F.expr(score), F.lit(0)) * _GRID_STEPS), F.lit(_GRID_STEPS))
+        steps = F.ceil(F.coalesce(F.expr(score), F.lit(0)) * _GRID_STEPS)
+        return F.least(steps, F.lit(_GRID_STEPS))
 
     scored = [named({"rule": F.lit(name), "level": level(score)}) for name, score in rules.items()]
     return F.array(*map(F.struct, scored)).alias("levels")

@@ -77,7 +77,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = tables.documents(spark, data_dir)
     scored = toxicity.score_categories(docs, production_chain(docs, tables.labels(spark, data_dir)))
     toxic = F.col("p_toxic") > toxicity.THRESHOLD
-    return scored.select("doc_id", "p_spam", "p_toxic", toxic.alias("toxic"), (~toxic).alias("kept"))
+    verdict = {"toxic": toxic, "kept": ~toxic}
+    return scored.select("doc_id", "p_spam", "p_toxic").withColumns(verdict)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,13 +49,14 @@ def near_duplicate_classes(
     smallest id that links lead to. No link is missed. Equal fingerprints are joined as one, and an
     anchor with more than `block_rows` fingerprints is split over tasks.
 
-    A text with fewer than `shingle_words` words is one shingle. Null and wordless texts have the
-    fingerprint 0, and are linked like any other. A bit on which the shingles tie is 0. Repeated
-    rows each get a row. A null id names no component, so one with only such ids has a null
-    `component_id`. Other columns are ignored, and an empty table gives an empty one.
+    Texts of any length are read whole, with A to Z in lower case. One with fewer than
+    `shingle_words` words is one shingle. Null and wordless texts have the fingerprint 0, and are
+    linked like any other. A bit on which the shingles tie is 0. Repeated rows each get a row. A
+    null id names no component, so one with only such ids has a null `component_id`. Other columns
+    are ignored, and an empty table gives an empty one.
     """
     classes = _classes(docs, shingle_words, max_distance, block_rows)
-    return classes.select("id", "node", "component_id").toDF("doc_id", "fingerprint", "component_id")
+    return classes.selectExpr("id AS doc_id", "node AS fingerprint", "component_id")
 
 
 def drop_near_duplicates(

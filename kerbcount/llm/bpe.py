@@ -155,7 +155,8 @@ def _encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int, decodes: boo
         first = F.min(F.struct(*KEY, "start", "end")).alias("first")
         counted = chunks.groupBy(*_CHUNK).agg(first, F.count("*").alias("uses"))
         shared = settle(counted.where("uses > 1").select(*_CHUNK, "first.*"))
-        uses = settle(chunks.join(shared, _CHUNK, "left_semi").distinct())
+        # Repeated rows are merged by place. By chunk, a common one would gather in one task.
+        uses = settle(chunks.join(shared, _CHUNK, "left_semi").dropDuplicates([*KEY, "start"]))
 
     # Both joins below read one shuffle of the corpus, which is compressed harder than Spark would.
     passed_on = docs.drop("text", "ids", *["decoded"] * decodes).columns

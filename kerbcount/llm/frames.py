@@ -1,12 +1,12 @@
 """Identify documents, join results back to them, and store intermediate tables."""
 
 import itertools
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbcount.llm.expressions import text_bytes
+from kerbcount.llm.expressions import let, text_bytes
 from kerbcount.sources.storage import materialize
 
 # A text is known by its id and by a hash that tells apart different texts under one id.
@@ -54,18 +54,31 @@ def with_fields(rows: DataFrame, record: Column) -> DataFrame:
     return rows.withColumns({field: F.col(name)[field] for field in fields}).drop(name)
 
 
+def maximal_spans(spans: DataFrame, keys: Sequence[str] = KEY) -> DataFrame:
+    """Per text, the sorted `spans` that its overlapping or touching (`start`, `end`) rows form."""
+
+    def merge(starts: Column, ends: Column) -> Column:
+        # Sorted on their own, starts and ends show a gap wherever one starts after the one before.
+        opening = F.filter(starts, lambda start, i: (i == 0) | (start > F.get(ends, i - 1)))
+        closing = F.filter(ends, lambda end, i: F.nvl(F.get(starts, i + 1) > end, F.lit(True)))
+        return F.zip_with(opening, closing, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+
+    distinct = spans.groupBy(*keys).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    starts, ends = F.sort_array("spans.start"), F.sort_array("spans.end")
+    return distinct.withColumn("spans", let(starts, lambda a: let(ends, lambda b: merge(a, b))))
+
+
 def rewrite_spans(
     docs: DataFrame, spans: DataFrame, rewrite: Callable[[Column], Column]
 ) -> DataFrame:
-    """Add the fields of `rewrite(s)` to every document, `s` being its sorted spans or null.
+    """Add the fields of `rewrite(s)` to every document, `s` being its maximal spans.
 
     `spans` has a `KEY`, `start` and `end`. Their number per text is bounded by its length.
     """
     key = {spare_name(docs, part): column for part, column in text_key().items()}
     found = spare_name(docs, "spans")
-    per_text = spans.groupBy(*KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end"))))
-    joined = docs.withColumns(key).join(per_text.toDF(*key, found), list(key), "left")
-    return with_fields(joined, rewrite(F.col(found))).drop(*key, found)
+    joined = docs.withColumns(key).join(maximal_spans(spans).toDF(*key, found), list(key), "left")
+    return with_fields(joined, rewrite(F.coalesce(found, F.array()))).drop(*key, found)
 
 
 def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:

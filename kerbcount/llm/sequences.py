@@ -57,17 +57,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - before, lengths) + np.arange(lengths.sum())
 
 
-def merge_spans(spans: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Join sorted (start, end) spans that overlap or touch."""
-    merged: list[tuple[int, int]] = []
-    for start, end in spans:
-        if merged and start <= merged[-1][1]:
-            merged[-1] = (merged[-1][0], max(end, merged[-1][1]))
-        else:
-            merged.append((start, end))
-    return merged
-
-
 def without_spans(data: bytes, spans: Iterable[tuple[int, int]]) -> bytes:
     """What is left of `data` outside sorted spans that do not overlap."""
     edges = [0, *(edge for span in spans for edge in span), len(data)]

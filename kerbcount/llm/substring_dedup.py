@@ -7,31 +7,40 @@ pairs. Seeds are extended both ways by comparing the words of the two documents.
 
 Two documents can also share a window of which the anchor's first document has only a part. Both
 their extensions then stop short, so the few windows around seeds that no extension covered become
-seeds themselves, and are joined whole. Together the two joins miss nothing.
+seeds themselves: first run by run, and what is left one by one. Together the joins miss nothing.
 """
 
+import functools
 import itertools
 import operator
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from kerbcount.llm.batches import expand_texts
 from kerbcount.llm.expressions import let, text_bytes, words
-from kerbcount.llm.frames import KEY, id_of, keyed_texts, rewrite_spans, settle
-from kerbcount.llm.sequences import digests, merge_spans, rolling_hash, winnow, without_spans
+from kerbcount.llm.frames import (
+    KEY,
+    id_of,
+    keyed_texts,
+    maximal_spans,
+    named,
+    rewrite_spans,
+    settle,
+)
+from kerbcount.llm.sequences import rolling_hash, winnow, without_spans
 from kerbcount.sources.storage import scratch_folder
 
 MIN_WORDS = 13
 ANCHOR_WORDS = 5
 
 _SOURCE = ["source", "source_variant"]
-_WINDOW = ["window_high", "window_low"]
-_OUTCOME = [*_SOURCE, "shift", *_WINDOW, "start", "end"]
+_SPAN = [*_SOURCE, "shift", "start", "end"]
+_DIGEST_BYTES = 16
 # Seeds that agree on the alignment of two documents are extended together, in stretches this long.
 _STRETCH_WORDS = 512
 
@@ -45,14 +54,7 @@ def find_repeats(
     from its word `source_start` on. A repeat runs until the texts differ or another takes over.
     """
     repeats = _repeats(docs, min_words, anchor_words)
-    alignment = [*KEY, *_SOURCE, "shift"]
-    along = Window.partitionBy(*alignment).orderBy("start", "end")
-    reached = F.max("end").over(along.rowsBetween(Window.unboundedPreceding, -1))
-    chained = repeats.withColumn("chain", F.count_if(F.col("start") > reached).over(along))
-    chains = chained.groupBy(*alignment, "chain").agg(
-        F.min("start").alias("start"), F.max("end").alias("end")
-    )
-    return chains.select(
+    return maximal_spans(repeats, [*KEY, *_SOURCE, "shift"]).select("*", F.inline("spans")).select(
         id_of("doc").alias("doc_id"),
         "start",
         "end",
@@ -70,9 +72,10 @@ def remove_repeated_passages(
     word takes the white space after it along, and all other layout stays. `anchor_words` trades
     the number of seeds against chance matches, and does not change the result.
 
-    A null text counts as empty, and shorter texts stay whole. Rows with the same id, repeated rows
-    among them, take nothing from each other. Null ids come after all others. Other columns pass
-    through, and an empty table gives an empty one.
+    Texts of any length are read whole. A null text counts as empty, and shorter texts lose nothing.
+    Rows with the same id, repeated rows among them, take nothing from each other. Null ids come
+    after all others. Other columns pass through unless named like an added one, and an empty table
+    gives an empty one.
     """
     repeats = _repeats(docs, min_words, anchor_words)
     return rewrite_spans(docs, repeats, lambda found: _cut(text_bytes(), found))
@@ -88,9 +91,16 @@ def _repeats(docs: DataFrame, min_words: int, anchor_words: int) -> DataFrame:
         stretches = _seeded_stretches(texts, min_words, anchor_words, scratch)
         texts = texts.dropDuplicates(KEY)
         outcomes = settle(_extend(texts, _with_excerpts(stretches, texts), min_words), scratch)
-        extended = outcomes.where("is_repeat").select(*KEY, *_SOURCE, "shift", "start", "end")
-        leftovers = outcomes.where("NOT is_repeat").select(*KEY, *_WINDOW, "start", "end")
-        return settle(extended.unionByName(_join_windows(leftovers, scratch)))
+        extended = outcomes.where("length(windows) = 0")
+
+        # A window's first occurrence is inside no repeat, so it is among the leftovers each time.
+        runs = outcomes.where("length(windows) > 0").select(*KEY, "start", "end", "windows")
+        runs = runs.withColumn("digest", F.unhex(F.md5("windows")))
+        runs = settle(_with_first_occurrence(runs, scratch), scratch)
+        windows = _single_windows(runs.where("(source < doc) IS NOT TRUE"), min_words)
+        found = [extended, runs, _with_first_occurrence(windows, scratch)]
+        repeats = [spans.where("source < doc").select(*KEY, *_SPAN) for spans in found]
+        return settle(functools.reduce(DataFrame.union, repeats))
 
 
 def _seeded_stretches(
@@ -154,52 +164,56 @@ def _with_excerpts(stretches: DataFrame, texts: DataFrame) -> DataFrame:
 
 
 def _extend(texts: DataFrame, stretches: DataFrame, min_words: int) -> DataFrame:
-    """The repeats that the seeds extend to, and the windows around seeds that lie in none."""
+    """The repeats that the seeds extend to, and the runs of windows around seeds that lie in none.
+
+    Such a run has no source yet, but the digests of its `windows`; a repeat has none of those.
+    """
 
     def extend(data: bytes, seeded: list[dict]) -> Iterator[dict[str, np.ndarray]]:
         own = data.split()
         is_left_over = np.zeros(len(own) - min_words + 1, bool)
-        repeats = []
+        spans = []
         for *source, shift, start, end, excerpt in map(dict.values, seeded):
             is_left_over[start : end - min_words + 1] = True
             start = max(start, shift)
             for agrees, run in itertools.groupby(map(operator.eq, own[start:end], excerpt.split())):
                 stop = start + len(list(run))
                 if agrees and stop - start >= min_words:
-                    repeats.append((*source, shift, start, stop))
+                    spans.append((*source, shift, start, stop))
                 start = stop
-        for *_, start, end in repeats:
+        for *_, start, end in spans:
             is_left_over[start : end - min_words + 1] = False
-        if repeats:
-            yield _outcomes(True, [*_SOURCE, "shift", "start", "end"], np.array(repeats).T)
 
-        starts = np.flatnonzero(is_left_over)
-        windows = digests([b" ".join(own[at : at + min_words]) for at in starts.tolist()])
-        yield _outcomes(False, [*_WINDOW, "start", "end"], [*windows, starts, starts + min_words])
+        windows = [b""] * len(spans)
+        edges = np.flatnonzero(np.diff(is_left_over, prepend=False, append=False))
+        for first, stop in edges.reshape(-1, 2).tolist():
+            run = (b" ".join(own[at : at + min_words]) for at in range(first, stop))
+            spans.append((0, 0, 0, first, stop - 1 + min_words))
+            windows.append(b"".join(map(xxhash.xxh3_128_digest, run)))
+        yield dict(zip(_SPAN, np.array(spans).T)) | {"windows": np.array(windows, object)}
 
-    stretch = F.struct(*_SOURCE, "shift", "start", "end", "excerpt")
+    stretch = F.struct(*_SPAN, "excerpt")
     seeded = stretches.groupBy(*KEY).agg(F.collect_list(stretch).alias("seeded"))
-    fields = ", ".join(["is_repeat boolean", *(f"{name} long" for name in _OUTCOME)])
+    fields = ", ".join([*(f"{name} long" for name in _SPAN), "windows binary"])
     return expand_texts(texts.join(seeded, KEY), extend, fields)
 
 
-def _outcomes(is_repeat: bool, names: list[str], columns: Sequence) -> dict[str, np.ndarray]:
-    """Repeats or leftover windows in one layout, with zeros for the columns of the other kind."""
-    zeros = np.zeros(len(columns[0]), np.int64)
-    blank = {"is_repeat": np.full(len(zeros), is_repeat)} | dict.fromkeys(_OUTCOME, zeros)
-    return blank | dict(zip(names, columns))
+def _single_windows(runs: DataFrame, min_words: int) -> DataFrame:
+    step = F.explode(F.sequence(F.lit(0), F.expr("int(end - start)") - min_words))
+    start = F.col("start") + F.col("step")
+    digest = F.col("windows").substr(F.col("step") * _DIGEST_BYTES + 1, F.lit(_DIGEST_BYTES))
+    columns = {"start": start, "end": start + min_words, "digest": digest}
+    return runs.withColumn("step", step).select(*KEY, *named(columns))
 
 
-def _join_windows(windows: DataFrame, scratch: str) -> DataFrame:
-    """Pair each leftover window with its first occurrence, which no extension can have covered."""
-    spread = windows.groupBy(*_WINDOW).agg(
+def _with_first_occurrence(spans: DataFrame, scratch: str) -> DataFrame:
+    """Align each span with the first that has its `digest`, if several documents have it."""
+    spread = spans.groupBy("digest").agg(
         F.min(F.struct(*KEY, "start")).alias("first"), F.max("doc").alias("last")
     )
-    origins = spread.where("first.doc < last").select(*_WINDOW, "first.*")
-    origins = settle(origins.toDF(*_WINDOW, *_SOURCE, "source_start"), scratch)
-    shift = (F.col("start") - F.col("source_start")).alias("shift")
-    repeats = windows.join(origins, _WINDOW).where("source < doc")
-    return repeats.select(*KEY, *_SOURCE, shift, "start", "end")
+    origins = spread.where("first.doc < last").select("digest", "first.*")
+    origins = settle(origins.toDF("digest", *_SOURCE, "source_start"), scratch)
+    return spans.join(origins, "digest", "left").withColumn("shift", F.expr("start - source_start"))
 
 
 def _word_starts(data: bytes) -> np.ndarray:
@@ -210,19 +224,14 @@ def _word_starts(data: bytes) -> np.ndarray:
 
 
 def _cut(data: Column, spans: Column) -> Column:
-    @F.arrow_udf("n_words long, removed array<struct<start long, end long>>, kept_text string")
-    def cut_words(texts: pa.Array, found: pa.Array) -> pa.Array:
+    @F.arrow_udf("n_words long, kept_text string")
+    def cut_words(texts: pa.Array, removed: pa.Array) -> pa.Array:
         counts, kept = [], []
-        removed = [merge_spans(map(dict.values, spans or [])) for spans in found.to_pylist()]
-        for text, spans in zip(texts.to_pylist(), removed):
+        for text, own in zip(texts.to_pylist(), removed.to_pylist()):
             offsets = _word_starts(text)
             counts.append(len(offsets) - 1)
-            kept.append(without_spans(text, [(offsets[a], offsets[b]) for a, b in spans]))
-        columns = {
-            "n_words": pa.array(counts, pa.int64()),
-            "removed": pa.array(removed, found.type),
-            "kept_text": pa.array(kept, pa.binary()).view(pa.string()),
-        }
-        return pa.StructArray.from_arrays(list(columns.values()), list(columns))
-
-    return cut_words(data, spans)
+            kept.append(without_spans(text, [offsets[[s["start"], s["end"]]] for s in own]))
+        columns = [pa.array(counts, pa.int64()), pa.array(kept, pa.binary()).view(pa.string())]
+        return pa.StructArray.from_arrays(columns, ["n_words", "kept_text"])
+
+    return cut_words(data, spans).withField("removed", spans)

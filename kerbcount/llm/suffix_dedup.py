@@ -20,15 +20,8 @@ from pyspark.sql import functions as F
 
 from kerbcount.llm.batches import expand_texts, map_groups
 from kerbcount.llm.expressions import text_bytes
-from kerbcount.llm.frames import KEY, keyed_texts, rewrite_spans, settle
-from kerbcount.llm.sequences import (
-    digests,
-    merge_spans,
-    ranges,
-    rolling_hash,
-    winnow,
-    without_spans,
-)
+from kerbcount.llm.frames import KEY, keyed_texts, maximal_spans, rewrite_spans, settle
+from kerbcount.llm.sequences import digests, ranges, rolling_hash, winnow, without_spans
 from kerbcount.sources.storage import scratch_folder
 
 THRESHOLD = 200
@@ -50,9 +43,9 @@ def remove_repeated_bytes(
     too, and they may overlap. Matches never cross texts. An anchor that gathers more than
     `bucket_suffixes` suffixes is split by longer anchors, which does not change the result.
 
-    A null text counts as empty, and texts below the threshold stay whole. Ids play no part, so
-    they may be null or shared. Repeated rows repeat each other. Other columns pass through, and an
-    empty table gives an empty one.
+    Texts of any length are read whole. A null text counts as empty, and texts below the threshold
+    lose nothing. Ids play no part, so they may be null or shared. Repeated rows repeat each other.
+    Other columns pass through unless named like an added one. An empty table gives an empty one.
     """
     if threshold < 2:
         raise ValueError("The threshold must be at least 2 bytes")
@@ -82,7 +75,8 @@ def _repeated_spans(
         inner = pieces.join(crowded, "anchor").select(*_PIECE, "data", "repeated")
         inner = inner.toDF(*texts.columns)
         found = _sort_buckets(pieces.join(crowded, "anchor", "left_anti"), threshold)
-        found = found.union(_repeated_spans(inner, threshold, longer_anchors, limit, scratch))
+        refined = maximal_spans(_repeated_spans(inner, threshold, longer_anchors, limit, scratch))
+        found = found.union(settle(refined.select(*KEY, F.inline("spans")), scratch))
 
     moved = [(F.col("offset") + F.col(edge)).alias(edge) for edge in ("start", "end")]
     return places.join(found, _PIECE).select(*KEY, *moved)
@@ -194,11 +188,9 @@ def equal_suffixes(
 
 
 def _cut(data: Column, spans: Column) -> Column:
-    @F.arrow_udf("removed array<struct<start int, end int>>, kept_bytes binary")
-    def cut_bytes(texts: pa.Array, found: pa.Array) -> pa.Array:
-        removed = [merge_spans(map(dict.values, spans or [])) for spans in found.to_pylist()]
-        kept = pa.array(map(without_spans, texts.to_pylist(), removed), pa.binary())
-        columns = [pa.array(removed, found.type), kept]
-        return pa.StructArray.from_arrays(columns, ["removed", "kept_bytes"])
-
-    return cut_bytes(data, spans)
+    @F.arrow_udf("binary")
+    def cut_bytes(texts: pa.Array, removed: pa.Array) -> pa.Array:
+        edges = (map(dict.values, own) for own in removed.to_pylist())
+        return pa.array(map(without_spans, texts.to_pylist(), edges), pa.binary())
+
+    return F.struct(spans.alias("removed"), cut_bytes(data, spans).alias("kept_bytes"))

@@ -5,7 +5,9 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from kerbcount.llm.frames import KEY
 
@@ -21,6 +23,14 @@ def use_small_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
 
+def single_pass_udf(result: DataType | str) -> Callable[[Callable], Callable[..., Column]]:
+    """Like `arrow_udf`, but never copied into a filter on its result.
+
+    The copy would do the work again in a second Python worker, which the executor then keeps.
+    """
+    return lambda function: F.arrow_udf(function, result).asNondeterministic()
+
+
 def expand_texts(
     texts: DataFrame, expand: Callable[..., Iterable[dict[str, np.ndarray]]], fields: str
 ) -> DataFrame:

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbcount.llm.batches import expand_texts
+from kerbcount.llm.batches import expand_texts, single_pass_udf
 from kerbcount.llm.expressions import let, text_bytes, words
 from kerbcount.llm.frames import (
     KEY,
@@ -224,7 +224,7 @@ def _word_starts(data: bytes) -> np.ndarray:
 
 
 def _cut(data: Column, spans: Column) -> Column:
-    @F.arrow_udf("n_words long, kept_text string")
+    @single_pass_udf("n_words long, kept_text string")
     def cut_words(texts: pa.Array, removed: pa.Array) -> pa.Array:
         counts, kept = [], []
         for text, own in zip(texts.to_pylist(), removed.to_pylist()):

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kerbcount.llm.batches import expand_texts, map_groups
+from kerbcount.llm.batches import expand_texts, map_groups, single_pass_udf
 from kerbcount.llm.expressions import text_bytes
 from kerbcount.llm.frames import KEY, keyed_texts, maximal_spans, rewrite_spans, settle
 from kerbcount.llm.sequences import digests, ranges, rolling_hash, winnow, without_spans
@@ -188,7 +188,7 @@ def equal_suffixes(
 
 
 def _cut(data: Column, spans: Column) -> Column:
-    @F.arrow_udf("binary")
+    @single_pass_udf("binary")
     def cut_bytes(texts: pa.Array, removed: pa.Array) -> pa.Array:
         edges = (map(dict.values, own) for own in removed.to_pylist())
         return pa.array(map(without_spans, texts.to_pylist(), edges), pa.binary())

@@ -11,10 +11,9 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from kerbcount.llm.batches import use_small_batches
+from kerbcount.llm.batches import single_pass_udf, use_small_batches
 from kerbcount.llm.expressions import text_bytes
 from kerbcount.llm.frames import with_fields
 from kerbcount.llm.linear import Linear, Training, cross_fit, draw_sample, present_terms, sigmoid
@@ -33,7 +32,7 @@ class Chain:
         """A struct with the probability `p_<category>` of each category, for UTF-8 text."""
         names = [f"p_{category}" for category in self.models]
 
-        @F.arrow_udf(StructType([StructField(name, DoubleType()) for name in names]))
+        @single_pass_udf(StructType([StructField(name, DoubleType()) for name in names]))
         def chained(texts: pa.Array) -> pa.Array:
             present = present_terms(texts, self.vocabulary)
             earlier: list[np.ndarray] = []

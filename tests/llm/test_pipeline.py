@@ -10,7 +10,14 @@ import corpus_pipeline
 from kerbcount.llm.queries import tokenizer_file
 from kerbcount.llm.tables import documents
 from kerbcount.sources.storage import store
-from tests.llm.support import document_table, label_table, prose, unordered, with_clashing_columns
+from tests.llm.support import (
+    document_table,
+    label_table,
+    plan_of,
+    prose,
+    unordered,
+    with_clashing_columns,
+)
 
 PASSAGE = prose("passage", 60)
 ORDINARY = [(i, prose(i, 80) + " zorg" * (i % 5 == 0), "en", f"s{i % 3}", 1) for i in range(150)]
@@ -41,7 +48,9 @@ def results(spark, tmp_path_factory):
     docs, found = documents(spark, data_dir), {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == documents(spark, data_dir).dtypes
-        docs = store(stage(spark, with_clashing_columns(docs), data_dir), str(folder / name))
+        result = stage(spark, with_clashing_columns(docs), data_dir)
+        assert plan_of(result).count("ArrowEvalPython [cut_words") <= 1
+        docs = store(result, str(folder / name))
         found[name] = docs.collect()
     return found
 

@@ -33,8 +33,8 @@ CHUNK_BYTES = 512
 
 _CHUNK = ["chunk_high", "chunk_low"]
 _HASHED_BYTES = 16
-# About 40 MB per worker.
-_REMEMBERED_WORDS = 300_000
+# About 70 MB per worker.
+_REMEMBERED_WORDS = 500_000
 # Ids and decoded text are ten times the size of the compressed batch that they come from.
 _ROWS_AT_ONCE = 256
 # The pre-tokenizer pattern of word-end BPE. None of its matches holds white space.

@@ -10,6 +10,7 @@ with the ids on both sides.
 import itertools
 import json
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from pathlib import Path
@@ -39,6 +40,51 @@ _REMEMBERED_WORDS = 500_000
 _ROWS_AT_ONCE = 256
 # The pre-tokenizer pattern of word-end BPE. None of its matches holds white space.
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# What word-end BPE does to a text before it merges, as the tokenizers library writes it down.
+_WORD_STEPS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+# Latin-1, Russian and Chinese letters, which NFC leaves alone, and any closing marks after them.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿА-я一-龥]+)([.,;:!?]*)")
+# Byte-level vocabularies spell the bytes that Latin-1 cannot show with the characters from U+0100.
+_STAND_INS = dict(zip([*range(0x21), *range(0x7F, 0xA1), 0xAD], itertools.count(0x100)))
+
+
+class _WordIds(dict):
+    """The packed ids of words under word-end BPE, each worked out when it is first asked for.
+
+    The letters of a plain word are put in lower case, parted from its closing marks, and sent
+    straight to the merges. All other words take every step of the tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, id_code: str):
+        super().__init__()
+        self._tokenizer, self._merge, self._id_code = tokenizer, tokenizer.model.tokenize, id_code
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if not (plain := _PLAIN_WORD.fullmatch(text)):
+            ids = self._tokenizer.encode(text, add_special_tokens=False).ids
+        elif (letters := plain[1].lower()) == text:
+            ids = [token.id for token in self._merge(word.decode("latin-1").translate(_STAND_INS))]
+        else:
+            return self._derived(word, self[letters.encode()] + self[plain[2].encode()])
+        if len(self) >= _REMEMBERED_WORDS:
+            # Frequent words are seen early, so the newest are the ones to forget.
+            for _ in range(_REMEMBERED_WORDS // 4):
+                self.popitem()
+        packed = self[word] = array(self._id_code, ids).tobytes()
+        return packed
+
+    def _derived(self, word: bytes, ids: bytes) -> bytes:
+        """Remember a form that is cheap to work out again only while there is plenty of room."""
+        if len(self) < _REMEMBERED_WORDS // 4:
+            self[word] = ids
+        return ids
 
 
 class Codec:
@@ -52,20 +98,16 @@ class Codec:
         self._tokenizer.no_padding()
         size = max(self._tokenizer.get_vocab().values()) + 1
         self._tokens = pa.array(map(self._tokenizer.id_to_token, range(size)), pa.string())
-        self._words = {} if _drops_white_space(self._tokenizer) else None
         self.id_type = np.min_scalar_type(size - 1)
+        by_word = _is_word_end_bpe(self._tokenizer)
+        self._words = _WordIds(self._tokenizer, self.id_type.char) if by_word else None
 
     def encode(self, data: bytes) -> bytes:
         """The ids of a text. Where no token can span words, the words seen so far are reused."""
-        if self._words is None:
-            return self._encode_each([data])[0]
-        if len(self._words) > _REMEMBERED_WORDS:
-            # Frequent words are seen early, so the older half is the one to keep.
-            self._words = dict(itertools.islice(self._words.items(), _REMEMBERED_WORDS // 2))
-        words = data.split()
-        if unseen := list(set(itertools.filterfalse(self._words.__contains__, words))):
-            self._words.update(zip(unseen, self._encode_each(unseen)))
-        return b"".join(map(self._words.__getitem__, words))
+        if self._words is not None:
+            return b"".join(map(self._words.__getitem__, data.split()))
+        [encoding] = self._tokenizer.encode_batch_fast([data.decode()], add_special_tokens=False)
+        return array(self.id_type.char, encoding.ids).tobytes()
 
     def assemble(self, data: bytes, encoded: list[tuple[int, int, bytes]]) -> bytearray:
         """The ids of a text, given those of some (start, end, ids) chunks of it, in order."""
@@ -111,20 +153,14 @@ class Codec:
                 return
             reach *= 2
 
-    def _encode_each(self, texts: list[bytes]) -> list[bytes]:
-        strings = [text.decode() for text in texts]
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [array(self.id_type.char, encoding.ids).tobytes() for encoding in encodings]
-
 
-def _drops_white_space(tokenizer: Tokenizer) -> bool:
-    if tokenizer.pre_tokenizer is None:
+def _is_word_end_bpe(tokenizer: Tokenizer) -> bool:
+    if tokenizer.normalizer is None or tokenizer.pre_tokenizer is None:
         return False
-    steps = json.loads(tokenizer.pre_tokenizer.__getstate__())
-    first = (steps.get("pretokenizers") or [steps])[0]
-    keeps_words = {"pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True}
+    steps = json.loads(tokenizer.normalizer.__getstate__()).get("normalizers", [])
+    steps += json.loads(tokenizer.pre_tokenizer.__getstate__()).get("pretokenizers", [])
     added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    return first == {"type": "Split", **keeps_words} and all([t] == t.split() for t in added)
+    return steps == _WORD_STEPS and all(re.fullmatch(r"<\|\w+\|>", token) for token in added)
 
 
 def encode(docs: DataFrame, tokenizer_file: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:

@@ -46,6 +46,27 @@ def test_joins_are_repaired_wherever_the_cuts_fall(vocabulary, text, data):
     assert memoryview(codec.assemble(raw, chunks)).cast("H").tolist() == whole(tokenizer, text)[0]
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.sampled_from([*FRAGMENTS, *",;:!?ASÀíßЙр中×", "<|ENDOFTEXT|>"])).map("".join))
+def test_capitals_and_closing_marks_get_the_ids_of_the_library(vocabulary, text):
+    _, tokenizer, codec = vocabulary
+    assert memoryview(codec.encode(text.encode())).cast("H").tolist() == whole(tokenizer, text)[0]
+
+
+def test_every_letter_gets_the_ids_of_the_library(vocabulary):
+    _, tokenizer, codec = vocabulary
+    text = " ".join(f"e{chr(point)}" for point in [*range(0x500), *range(0x4DF0, 0xA010)])
+    assert memoryview(codec.encode(text.encode())).cast("H").tolist() == whole(tokenizer, text)[0]
+
+
+def test_forgetting_words_does_not_change_the_ids(vocabulary, monkeypatch):
+    _, tokenizer, _ = vocabulary
+    monkeypatch.setattr(bpe, "_REMEMBERED_WORDS", 16)
+    text = prose("many words", 500).replace("a ", "a, ").replace(" b", " B") * 2
+    ids = bpe.Codec(tokenizer.to_str()).encode(text.encode())
+    assert memoryview(ids).cast("H").tolist() == whole(tokenizer, text)[0]
+
+
 def test_the_ids_of_a_chunk_are_reused_but_for_its_edges(vocabulary):
     _, _, codec = vocabulary
     text = b"a b c dddd e f g MIDDLE h i j kkkk l m n"

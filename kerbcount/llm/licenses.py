@@ -3,7 +3,8 @@
 A licence may be a whole document or one sentence in it, so the text, its paragraphs, its lines and
 its sentences are all compared. Sets of sizes a and b that share at most s bigrams have a Dice
 coefficient of at most 2 min(s, b) / (a + b). That bound rules out nearly every template before any
-intersection is taken.
+intersection is taken. It is applied to the whole text first: a passage has no bigram that its text
+lacks, so a text that holds too little of every template is never cut into passages.
 
 The scan is one built-in Spark expression per row, with the templates as a constant: no shuffle.
 """
@@ -53,38 +54,75 @@ def scan_licenses(
     records = [{"license": name, "size": len(own), "bigrams": own} for name, own in prepared]
     schema = "array<struct<license string, size int, bigrams array<string>>>"
     constants = F.from_json(F.lit(json.dumps(records)), schema)
+    text = text_or_empty()
 
-    def best_match(bigrams: Column) -> Column:
+    def best_match(bigrams: Column, candidates: Column) -> Column:
         shared = F.filter(bigrams, lambda bigram: bigram.isin(known))
         could_fit = min_dice * (F.size(bigrams) + max(sizes)) <= 2 * max(sizes) + 1
-        match = let(shared, lambda own: _best_template(own, F.size(bigrams), constants, min_dice))
+        match = let(shared, lambda own: _best_template(own, F.size(bigrams), candidates, min_dice))
         return F.when(could_fit, match)
 
+    def match_passages(candidates: Column) -> Column:
+        def match(passage: Column) -> Column:
+            return let(_bigrams(passage), lambda bigrams: best_match(bigrams, candidates))
+
+        passages = F.concat(F.array(text), *(F.split(text, mark) for mark in _PASSAGE_BREAKS))
+        matches = F.filter(F.transform(F.array_distinct(passages), match), F.isnotnull)
+        return F.when(F.size(candidates) > 0, matches).otherwise(F.array())
+
     def summary(matches: Column) -> Column:
         best = F.array_min(matches)
         names = F.sort_array(F.array_distinct(matches["license"]))
         fields = {"license": best["license"], "dice": -best["cost"], "licenses": names}
         return F.struct(named(fields))
 
-    text = text_or_empty()
-    passages = F.concat(F.array(text), *(F.split(text, pattern) for pattern in _PASSAGE_BREAKS))
-    matches = F.transform(F.array_distinct(passages), lambda part: let(_bigrams(part), best_match))
-    return with_fields(docs, let(F.filter(matches, lambda match: match.isNotNull()), summary))
+    candidates = let(_known_bigrams(text, known), lambda held: _in_reach(held, constants, min_dice))
+    return with_fields(docs, let(let(candidates, match_passages), summary))
 
 
 def _template_bigrams(text: str) -> list[str]:
     return sorted(set(map(" ".join, pairwise(re.findall(r"[^\W_]+", text.lower())))))
 
 
+def _tokens(text: Column) -> Column:
+    """The normalised words of a text: its runs of letters and digits, in lower case."""
+    return F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _bigrams(passage: Column) -> Column:
-    """The distinct pairs of neighbouring words, a word being a run of letters and digits."""
+    """The distinct pairs of neighbouring words."""
 
     def pairs(tokens: Column) -> Column:
         later = F.slice(tokens, 2, F.size(tokens))
         return F.transform(later, lambda token, i: F.concat(F.get(tokens, i), F.lit(" "), token))
 
-    tokens = F.regexp_extract_all(F.lower(passage), F.lit(r"[\p{L}\p{N}]+"), 0)
-    return F.array_distinct(let(tokens, pairs))
+    return F.array_distinct(let(_tokens(passage), pairs))
+
+
+def _known_bigrams(text: Column, known: list[str]) -> Column:
+    """Those of the `known` bigrams that a text has. Only words that open one are paired."""
+    openers = sorted({bigram.partition(" ")[0] for bigram in known})
+
+    def pairs(tokens: Column) -> Column:
+        def pair(token: Column, i: Column) -> Column:
+            return F.when(token.isin(openers), F.concat(token, F.lit(" "), F.get(tokens, i + 1)))
+
+        return F.filter(F.transform(tokens, pair), lambda bigram: bigram.isin(known))
+
+    return F.array_distinct(let(_tokens(text), pairs))
+
+
+def _in_reach(held: Column, templates: Column, min_dice: float) -> Column:
+    """The templates that a passage could match if it had nothing but their bigrams in `held`."""
+
+    def is_in_reach(template: Column) -> Column:
+        def suffices(overlap: Column) -> Column:
+            return 2 * overlap / (overlap + template["size"]) >= min_dice
+
+        overlap = F.size(F.array_intersect(held, template["bigrams"]))
+        return suffices(F.size(held)) & let(overlap, suffices)
+
+    return F.filter(templates, is_in_reach)
 
 
 def _best_template(shared: Column, size: Column, templates: Column, min_dice: float) -> Column:

@@ -68,6 +68,15 @@ def test_the_exact_threshold_and_ties(spark):
     ]
 
 
+def test_a_text_with_just_enough_of_a_template_is_still_searched(spark):
+    rows = [(1, "x y z\na b c d e\nz y x"), (2, "x y z\na b c d\nz y x"), (3, "a b c\nx\nc d e")]
+    assert outcome(scan_licenses(corpus(spark, rows), [("six", "a b c d e f g")])) == [
+        (1, "six", 0.8, ["six"]),
+        (2, None, None, []),
+        (3, None, None, []),
+    ]
+
+
 def test_notices_at_both_ends_of_a_long_text(spark):
     text = f"(c) 2020 Nobody. All rights reserved.\n{prose(1, 30_000)}\n"
     text += "Released under the MIT license"

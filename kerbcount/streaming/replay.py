@@ -28,6 +28,10 @@ _RUN_OUT = 365 * clock.DAY
 # A file or state partition for fewer lines than this costs more to open than it saves.
 _MIN_LINES_PER_TASK = 80_000
 
+# Every task of a stateful query reports a metric for every state partition, so these reports grow
+# with the square of their number. A longer feed gets more batches instead of more partitions.
+_MAX_PARTITIONS_PER_CORE = 4
+
 
 @dataclass(frozen=True)
 class Replay:
@@ -162,7 +166,8 @@ def _stage(batched: DataFrame, folder: str, batch_size: int) -> list[int]:
 
 def _replay_settings(spark: SparkSession, batch_size: int) -> dict[str, str]:
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    useful = max(spark.sparkContext.defaultParallelism, batch_size // _MIN_LINES_PER_TASK)
+    cores = spark.sparkContext.defaultParallelism
+    useful = min(max(cores, batch_size // _MIN_LINES_PER_TASK), cores * _MAX_PARTITIONS_PER_CORE)
     return {
         # Spark never merges state partitions, and commits each of them in every batch.
         "spark.sql.shuffle.partitions": str(min(configured, useful)),

@@ -183,11 +183,17 @@ class Bulletins:
         )
         heading = F.when(F.size("weathers") > 0, WINDOW_HEADING_FORMAT % self.window_seconds)
         summaries = bulletins.where(F.col("records") > 0).select(
-            "batch_end", F.lit(False), F.concat_ws("\n", average_message(), heading, rows)
+            F.col("batch_end").alias("time"),
+            F.lit(-1).alias("place"),
+            F.concat_ws("\n", average_message(), heading, rows).alias("summary"),
         )
-        boxes = alerts.select("arrival_ts", F.lit(True), F.concat(F.lit("\n"), alert_message()))
-        messages = summaries.union(boxes).toDF("time", "is_alert", "message")
-        return messages.orderBy("time", "is_alert").select("message")
+        # A whole batch can share one arrival time. Its alerts are numbered so that the sort can
+        # still split them among tasks, and get their much larger boxes only after it.
+        place = F.monotonically_increasing_id().alias("place")
+        numbered = alerts.select(F.col("arrival_ts").alias("time"), place, *WIRE_FIELDS)
+        entries = summaries.unionByName(numbered, allowMissingColumns=True)
+        message = F.coalesce("summary", F.concat(F.lit("\n"), alert_message()))
+        return entries.orderBy("time", "place").select(message.alias("message"))
 
 
 def _newest() -> Column:

@@ -3,6 +3,9 @@
 import pytest
 
 from kerbcount.catalog import jobs
+from kerbcount.streaming.app import StreamApp
+from kerbcount.streaming.live import run_on_waiting_files
+from kerbcount.streaming.monitor.application import Monitor
 from kerbcount.streaming.replay import Replay
 from tests import support
 
@@ -22,3 +25,19 @@ def test_state_partitions_follow_the_cores_and_not_the_feed(spark, monkeypatch,
     jobs()[name](spark, data_dir, Replay(str(tmp_path / "app"), min_batches=1))
     partitions = {folder.name for folder in tmp_path.glob("app/state/*/state/0/[0-9]*")}
     assert partitions == {"0", "1", "2", "3"}
+
+
+def test_alerts_that_arrive_at_once_are_sorted_by_many_tasks_in_order(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    volumes = [str(volume) for volume in range(8999, 6999, -1)]
+    (tmp_path / "feed").mkdir()
+    (tmp_path / "feed" / "lines").write_text("".join(f"t,Rain,{volume}\n" for volume in volumes))
+    app = StreamApp(session, str(tmp_path / "app"), trigger_seconds=0)
+    run_on_waiting_files(app, str(tmp_path / "feed"), Monitor().start)
+
+    messages = tmp_path / "app" / "messages"
+    sizes = [path.stat().st_size for path in messages.rglob("part-*")]
+    assert max(sizes) < sum(sizes) / 3
+    shown = [word for word in support.text_in(messages).split() if word in volumes]
+    assert shown == [*volumes, "7999"]

@@ -15,6 +15,7 @@ from tests import support
     [
         "incident_detection",
         "weather_window_totals",
+        "dominant_weather",
     ],
 )
 def test_state_partitions_follow_the_cores_and_not_the_feed(spark, monkeypatch, tmp_path, name):

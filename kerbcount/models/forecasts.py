@@ -18,6 +18,7 @@ from kerbcount.models.backtest import TEST_START, is_test_hour, report_backtest
 from kerbcount.models.features import damped, from_log, model_hours, to_log
 from kerbcount.models.network_effects import NetworkEffects, profile_hour
 from kerbcount.operators.archive import filled
+from kerbcount.session import bounded_tasks
 from kerbcount.sources.storage import materialize, scratch_folder, work_folder
 from kerbcount.sources.tables import read_table
 
@@ -48,7 +49,7 @@ def backtest_days(readings: DataFrame, output: str, test_start: date = TEST_STAR
 def forecast_coming_day(readings: DataFrame) -> DataFrame:
     """The `forecast_volume` of the 24 hours that follow each station's last counted day."""
     midnight = (clock.day_number(F.max("hour")).cast("long") + 1) * 24
-    with scratch_folder(readings.sparkSession, "forecast") as scratch:
+    with bounded_tasks(readings), scratch_folder(readings.sparkSession, "forecast") as scratch:
         hours = _counted_hours(readings, scratch)
         coming = (
             hours.groupBy("station_id", "is_holiday")

@@ -1,9 +1,11 @@
 """The session of the command line, and settings for single jobs, which run in any session."""
 
+import math
+import re
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from kerbcount.sources.storage import is_local
 
@@ -17,6 +19,14 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A count takes a few bytes in a file or a shuffle, but a hundred in each sort or hash table that it
+# passes. Spark's default sizes would put many millions of them, and so gigabytes, in one task.
+_ROWS_PER_TASK = 500_000
+_BYTES_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8m",
+}
+
 
 def get_session(name: str) -> SparkSession:
     """Start or reuse a session. The master and the settings given to spark-submit are kept."""
@@ -49,3 +59,26 @@ def query_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+@contextmanager
+def bounded_tasks(*inputs: DataFrame) -> Iterator[None]:
+    """Give the queries that run in the block more tasks, not larger ones, as their inputs grow.
+
+    The inputs are counted, which is cheap for Parquet. Settings that split work more finely stay.
+    """
+    spark = inputs[0].sparkSession
+    settings = {
+        name: min(spark.conf.get(name, most), most, key=_in_bytes)
+        for name, most in _BYTES_PER_TASK.items()
+    }
+    needed = math.ceil(sum(rows.count() for rows in inputs) / _ROWS_PER_TASK)
+    if needed > int(spark.conf.get("spark.sql.shuffle.partitions")):
+        settings["spark.sql.shuffle.partitions"] = str(needed)
+    with query_settings(spark, settings):
+        yield
+
+
+def _in_bytes(size: str) -> int:
+    number, unit = re.fullmatch(r"(\d+)([kmgtp]?)b?", size.strip().lower()).groups()
+    return int(number) * 1024 ** ["", *"kmgtp"].index(unit)

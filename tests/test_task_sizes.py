@@ -1,6 +1,9 @@
 """Neither what one task holds nor what it reports may grow with the input. All rows are made up."""
 
+from datetime import datetime, timedelta
+
 import pytest
+from pyspark.sql import functions as F
 
 from kerbcount.catalog import jobs
 from kerbcount.streaming.app import StreamApp
@@ -42,3 +45,54 @@ def test_alerts_that_arrive_at_once_are_sorted_by_many_tasks_in_order(spark, tmp
     assert max(sizes) < sum(sizes) / 3
     shown = [word for word in support.text_in(messages).split() if word in volumes]
     assert shown == [*volumes, "7999"]
+
+
+@pytest.fixture
+def crowded(spark, monkeypatch):
+    """A session whose one shuffle partition is too few for some thousand rows."""
+    monkeypatch.setattr("kerbcount.session._ROWS_PER_TASK", 400, raising=False)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "1")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1b")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1b")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    return session
+
+
+@pytest.fixture(scope="module")
+def network_dir(tmp_path_factory):
+    """Four days around a new year. Each station sticks at first, and later loses an hour."""
+    start = datetime(2023, 12, 30)
+    readings = [
+        {
+            "station_id": station,
+            "date_time": start + timedelta(hours=hour),
+            "weather_main": "Clear",
+            "traffic_volume": 300 * (max(hour, 4) % 24) + station,
+        }
+        for station in range(32)
+        for hour in range(96)
+        if hour != 30
+    ]
+    upload = {"line_id": 1, "file_id": 1, "station_id": 1, "uploaded_ts": support.NOON}
+    uploads = [upload | {"value": support.history_line("Clear", start, 5)}]
+    folder = tmp_path_factory.mktemp("network")
+    return support.write_tables(folder, readings=readings, history_lines=uploads)
+
+
+def largest_share(rows, part):
+    sizes = [row["count"] for row in rows.groupBy(part).count().collect()]
+    return max(sizes) / sum(sizes)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "coming_day_forecast",
+    ],
+)
+def test_more_readings_get_more_tasks(crowded, network_dir, name):
+    before = crowded.conf.getAll
+    files = jobs()[name](crowded, network_dir).inputFiles()
+    assert largest_share(crowded.read.parquet(*files), F.input_file_name()) < 0.4
+    assert crowded.conf.getAll == before

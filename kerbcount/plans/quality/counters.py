@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from kerbcount.functions import clock
 from kerbcount.functions.measures import ratio, truncated_div
 from kerbcount.operators.archive import SLOT, filled, station_hours, with_runs, with_slot
+from kerbcount.session import bounded_tasks
+from kerbcount.sources.storage import materialize
 from kerbcount.sources.tables import read_table
 
 
@@ -22,13 +24,23 @@ def find_gaps(hours: DataFrame) -> DataFrame:
 
 
 def find_stuck_runs(hours: DataFrame, min_hours: int = 4) -> DataFrame:
-    """Every run of at least `min_hours` consecutive hours with the same volume."""
-    runs = with_runs(hours, alike=["volume"]).groupBy("station_id", "volume", "run").agg(
-        clock.hour_start(F.min("hour")).alias("run_start"),
-        clock.hour_start(F.max("hour") + 1).alias("run_end"),
-        F.count("*").alias("hours"),
+    """Every run of at least `min_hours` consecutive hours with the same volume.
+
+    Nearly every hour is a run of its own, so only those by which a run is long enough are grouped.
+    """
+    lead_in = max(min_hours - 1, 0)
+    in_order = Window.partitionBy("station_id", "volume").orderBy("hour")
+    stuck = (
+        with_runs(hours, alike=["volume"])
+        .withColumn("since", F.lag("hour", lead_in).over(in_order))
+        .where(F.col("since") == F.col("hour") - lead_in)
+        .groupBy("station_id", "volume", "run")
+        .agg(
+            clock.hour_start(F.min("since")).alias("run_start"),
+            clock.hour_start(F.max("hour") + 1).alias("run_end"),
+            (F.count("*") + lead_in).alias("hours"),
+        )
     )
-    stuck = runs.where(F.col("hours") >= min_hours)
     return stuck.select("station_id", "run_start", "run_end", "hours", "volume")
 
 
@@ -119,7 +131,9 @@ def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stuck_counter_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find counters that report the same volume for hours on end."""
-    return find_stuck_runs(station_hours(read_table(spark, data_dir, "readings")))
+    readings = read_table(spark, data_dir, "readings")
+    with bounded_tasks(readings):
+        return materialize(find_stuck_runs(station_hours(readings)))
 
 
 def volume_outliers(spark: SparkSession, data_dir: str) -> DataFrame:

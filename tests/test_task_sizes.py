@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from kerbcount.catalog import jobs
+from kerbcount.plans.quality.counters import find_stuck_runs
 from kerbcount.streaming.app import StreamApp
 from kerbcount.streaming.live import run_on_waiting_files
 from kerbcount.streaming.monitor.application import Monitor
@@ -90,6 +91,7 @@ def largest_share(rows, part):
     [
         "coming_day_forecast",
         "day_ahead_forecast",
+        "stuck_counter_runs",
     ],
 )
 def test_more_readings_get_more_tasks(crowded, network_dir, name):
@@ -97,3 +99,14 @@ def test_more_readings_get_more_tasks(crowded, network_dir, name):
     files = jobs()[name](crowded, network_dir).inputFiles()
     assert largest_share(crowded.read.parquet(*files), F.input_file_name()) < 0.4
     assert crowded.conf.getAll == before
+
+
+@pytest.mark.parametrize("min_hours", [1, 2, 4, 5, 6])
+def test_a_stuck_run_keeps_the_hours_before_it_was_long_enough(spark, min_hours):
+    volumes = {0: 7, 1: 7, 2: 7, 3: 7, 4: 7, 6: 7, 7: 7, 8: 9, 9: 7, 10: 7, 11: 7, 12: 7}
+    counts = [(1, hour, volume) for hour, volume in volumes.items()]
+    hours = spark.createDataFrame(counts, "station_id long, hour long, volume long")
+    found = support.rows(find_stuck_runs(hours, min_hours))
+    runs = [(0, 5, 5, 7), (6, 8, 2, 7), (8, 9, 1, 9), (9, 13, 4, 7)]
+    expected = [run for run in runs if run[2] >= min_hours]
+    assert [(start.hour, end.hour, *rest) for _, start, end, *rest in found] == expected

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from kerbcount.functions.text import evaluated_once
 from kerbcount.operators.archive import counts, filled
 from kerbcount.operators.history import type_history
+from kerbcount.session import bounded_tasks
 from kerbcount.sources.storage import materialize, scratch_folder, work_folder
 from kerbcount.sources.tables import read_table
 from kerbcount.sources.versioned import KeyedTable
@@ -32,7 +33,8 @@ class Archive:
         keyed = filled(counts(readings).withColumnRenamed("weather_main", "weather"), *KEY)
         rows = keyed.groupBy(*KEY).agg(F.max("volume").alias("volume"))
         origin = {"upload": F.lit(None).cast(_UPLOAD_TYPE), "outcome": F.lit("kept")}
-        self.table.write(rows.withColumns(origin), version=0)
+        with bounded_tasks(readings):
+            self.table.write(rows.withColumns(origin), version=0)
 
     def merge(self, uploads: DataFrame) -> None:
         """Upsert history lines, the newest upload winning; only the keys they touch are written.
@@ -51,7 +53,8 @@ class Archive:
             typed = materialize(_parse_uploads(uploads), scratch)
             _quarantine(typed, f"{self.folder}/quarantine/merge={version}")
             changes = _newest_uploads(typed).join(stored, KEY, "left").where(is_newer)
-            self.table.write(changes.withColumn("outcome", outcome).drop("stored"), version)
+            with bounded_tasks(typed, self.table.revisions()):
+                self.table.write(changes.withColumn("outcome", outcome).drop("stored"), version)
 
     def read(self) -> DataFrame:
         """Every key with its `volume` and the `outcome` of the last merge that touched it."""

@@ -112,6 +112,12 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
     """The values of the `column=value` folders in `folder`; none if it does not exist."""
     file_system, pattern = _locate(spark, f"{folder}/{column}=*")

@@ -10,10 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kerbcount.sources.storage import is_complete, marking_writer, partition_values
+from kerbcount.sources.storage import is_complete, marking_writer, partition_values, stored_bytes
 
 VERSIONS_PER_GENERATION = 64
 
+# Narrow rows take some twenty times their stored size while they are sorted.
+_STORED_BYTES_PER_TASK = 4 * 2**20
+
 
 class AppendTable:
     """A table to which every version adds rows."""
@@ -79,7 +82,7 @@ class KeyedTable:
         current, versions = self._newest_generation(before=version)
         if self.key and versions and current.path != generation.path:
             newer = changes.withColumn("version", F.lit(version))
-            changes = self._newest_rows(current.read_versions(versions).unionByName(newer))
+            changes = self._newest_rows(current.read_versions(versions).unionByName(newer), current)
         generation.write(changes, version)
 
     def last_version(self, before: int | None = None) -> int | None:
@@ -90,9 +93,17 @@ class KeyedTable:
         """The table as it is now, or as it was before a version was written."""
         generation, versions = self._newest_generation(before)
         rows = generation.read_versions(versions)
-        return rows.drop("version") if len(versions) == 1 else self._newest_rows(rows)
+        return rows.drop("version") if len(versions) == 1 else self._newest_rows(rows, generation)
+
+    def revisions(self) -> DataFrame:
+        """All rows that a read goes through, replaced ones included, with their `version`."""
+        generation, versions = self._newest_generation(before=None)
+        return generation.read_versions(versions)
 
-    def _newest_rows(self, rows: DataFrame) -> DataFrame:
+    def _newest_rows(self, rows: DataFrame, generation: AppendTable) -> DataFrame:
+        tasks = stored_bytes(self.spark, generation.path) // _STORED_BYTES_PER_TASK
+        if tasks > self.spark.sparkContext.defaultParallelism:
+            rows = rows.repartition(tasks, *self.key)
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("version"))
         ranked = rows.withColumn("age", F.row_number().over(newest_first))
         return ranked.where(F.col("age") == 1).drop("age", "version")

@@ -93,6 +93,7 @@ def largest_share(rows, part):
         "day_ahead_forecast",
         "stuck_counter_runs",
         "next_hour_congestion_model",
+        "archive_upsert",
     ],
 )
 def test_more_readings_get_more_tasks(crowded, network_dir, name):
@@ -111,3 +112,11 @@ def test_a_stuck_run_keeps_the_hours_before_it_was_long_enough(spark, min_hours)
     runs = [(0, 5, 5, 7), (6, 8, 2, 7), (8, 9, 1, 9), (9, 13, 4, 7)]
     expected = [run for run in runs if run[2] >= min_hours]
     assert [(start.hour, end.hour, *rest) for _, start, end, *rest in found] == expected
+
+
+def test_a_large_archive_is_read_back_by_many_tasks(crowded, monkeypatch, network_dir):
+    monkeypatch.setattr("pyspark.SparkContext.defaultParallelism", 1)
+    monkeypatch.setattr("kerbcount.sources.versioned._STORED_BYTES_PER_TASK", 2000, raising=False)
+    merged = jobs()["archive_upsert"](crowded, network_dir)
+    assert largest_share(merged, F.spark_partition_id()) < 0.4
+    assert support.rows(merged.groupBy("outcome").count()) == [("kept", 3039), ("updated", 1)]

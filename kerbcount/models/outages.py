@@ -7,6 +7,7 @@ from kerbcount.functions import clock
 from kerbcount.models.features import damped, from_log, model_hours, to_log, with_holidays
 from kerbcount.models.volume import VolumeModel
 from kerbcount.operators.archive import filled
+from kerbcount.session import bounded_tasks
 from kerbcount.sources.storage import materialize, scratch_folder
 from kerbcount.sources.tables import read_table
 
@@ -68,7 +69,7 @@ def _estimate(hours: DataFrame, readings: DataFrame, stations: DataFrame) -> Dat
     Stations of one road move together, so one correction comes from the others in the same hour.
     The second comes from the station's own nearby days, and follows its season and drift.
     """
-    with scratch_folder(hours.sparkSession, "outages") as scratch:
+    with bounded_tasks(readings), scratch_folder(hours.sparkSession, "outages") as scratch:
         placed = with_holidays(hours, readings).join(
             stations.select("station_id", "road"), "station_id", "left"
         )

@@ -24,6 +24,7 @@ from kerbcount.models.features import condition_number, from_log, model_hours, t
 from kerbcount.models.network_effects import PROFILE_HOURS, NetworkEffects, profile_hour
 from kerbcount.operators.archive import filled
 from kerbcount.operators.feed import parse_wire
+from kerbcount.session import bounded_tasks
 from kerbcount.sources.storage import materialize, scratch_folder, store, work_folder
 from kerbcount.sources.tables import read_table
 from kerbcount.streaming.app import FeedRunner, Output, StreamApp
@@ -69,7 +70,7 @@ class VolumeModel:
     def train_on_archive(cls, readings: DataFrame, path: str) -> "VolumeModel":
         """`train` on all readings with a time and a plausible volume."""
         usable = readings.where(is_plausible("traffic_volume"))
-        with scratch_folder(readings.sparkSession, "training") as scratch:
+        with bounded_tasks(readings), scratch_folder(readings.sparkSession, "training") as scratch:
             return cls.train(materialize(with_holidays(model_hours(usable), usable), scratch), path)
 
     @classmethod
@@ -109,7 +110,7 @@ class VolumeModel:
 def backtest_volumes(readings: DataFrame, output: str, test_start: date = TEST_START) -> DataFrame:
     """Train on the hours before `test_start`, save the model, and predict all later hours."""
     counted = filled(model_hours(filled(readings, "station_id")), "volume")
-    with scratch_folder(readings.sparkSession, "training") as scratch:
+    with bounded_tasks(readings), scratch_folder(readings.sparkSession, "training") as scratch:
         hours = materialize(with_holidays(counted, readings), scratch)
         training = hours.where(~is_test_hour(test_start))
         model = VolumeModel.train(training, f"{output}/model")

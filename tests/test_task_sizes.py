@@ -96,6 +96,7 @@ def largest_share(rows, part):
         "stuck_counter_runs",
         "next_hour_congestion_model",
         "archive_upsert",
+        "outage_estimates",
     ],
 )
 def test_more_readings_get_more_tasks(crowded, network_dir, name):

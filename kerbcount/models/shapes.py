@@ -10,6 +10,7 @@ from kerbcount.functions import clock
 from kerbcount.functions.measures import is_plausible
 from kerbcount.operators.archive import station_hours
 from kerbcount.operators.nearest import nearest_neighbours
+from kerbcount.session import bounded_tasks
 from kerbcount.sources.storage import materialize, store, work_folder
 from kerbcount.sources.tables import read_table
 
@@ -34,7 +35,9 @@ def cluster_days(readings: DataFrame, output: str, kinds: int = KINDS_OF_DAY) ->
 
     The `mean_shape` and size of each cluster are written to the table `clusters` under `output`.
     """
-    days = _assign_clusters(materialize(day_shapes(readings)), kinds)
+    with bounded_tasks(readings):
+        shapes = materialize(day_shapes(readings))
+    days = _assign_clusters(shapes, kinds)
     mean_shape = F.array(*[F.avg(F.col("shape")[hour]) for hour in range(24)])
     clusters = days.groupBy("cluster").agg(
         F.count("*").alias("days"), mean_shape.alias("mean_shape")

@@ -61,9 +61,12 @@ def work_folder(spark: SparkSession, label: str) -> str:
 
 
 @contextmanager
-def scratch_folder(spark: SparkSession, label: str) -> Iterator[str]:
-    """Make a new folder for intermediate data, and remove it again when the block ends."""
-    folder = work_folder(spark, label)
+def scratch_folder(spark: SparkSession, label: str, parent: str | None = None) -> Iterator[str]:
+    """Make a new folder for intermediate data, and remove it again when the block ends.
+
+    It lies in `parent`, or else in the shared folder.
+    """
+    folder = f"{parent}/{label}-{uuid.uuid4().hex}" if parent else work_folder(spark, label)
     make_folder(spark, folder)
     try:
         yield folder

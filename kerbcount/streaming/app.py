@@ -3,6 +3,7 @@
     state/<name>      Spark's checkpoint of each query
     tables/<name>     its rows, one version per micro-batch that has any
     messages/<name>   its text for people, likewise
+    batch-<id>        a detached micro-batch, for as long as it is being handled
 
 Starting again on the same folder resumes; a new folder starts afresh. Since results live beside the
 state they belong to, the two cannot get out of step.
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from kerbcount.operators.feed import BATCH_SECONDS
+from kerbcount.sources.storage import scratch_folder
 from kerbcount.sources.versioned import AppendTable, KeyedTable
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -60,17 +62,20 @@ class StreamApp:
         rows: DataFrame,
         finish: Transform | None = None,
         messages: Transform | None = None,
+        detach: bool = False,
     ) -> None:
         """Start a query that stores `rows` exactly once.
 
         `finish` is applied to each micro-batch first, for steps such as ranking that only tables
-        allow. `messages` turns the stored rows into one column of text to be emitted.
+        allow. `messages` turns the stored rows into one column of text to be emitted. For `detach`,
+        see `each_batch`.
         """
 
         def handle(batch: DataFrame, version: int) -> None:
             self.store(output, finish(batch) if finish else batch, version, messages)
 
-        self.each_batch(output.name, rows, handle, "append" if output.key is None else "update")
+        mode = "append" if output.key is None else "update"
+        self.each_batch(output.name, rows, handle, mode, detach)
 
     def store(
         self, output: Output, rows: DataFrame, version: int, messages: Transform | None = None
@@ -98,13 +103,25 @@ class StreamApp:
         rows: DataFrame,
         handle: Callable[[DataFrame, int], None],
         mode: str = "append",
+        detach: bool = False,
     ) -> None:
-        """Start a query that passes each micro-batch to `handle`, which must be safe to repeat."""
+        """Start a query that passes each micro-batch to `handle`, which must be safe to repeat.
+
+        With `detach`, `handle` gets a written copy of the batch. Use it where a stateful query's
+        rows are worked on further: tasks that descend from the batch itself report a metric for
+        every state partition, even from behind a cache or a shuffle.
+        """
+
+        def handle_copy(batch: DataFrame, version: int) -> None:
+            with scratch_folder(self.spark, "batch", self.folder) as folder:
+                batch.write.parquet(f"{folder}/rows")
+                handle(self.spark.read.schema(batch.schema).parquet(f"{folder}/rows"), version)
+
         self.queries[name] = (
             rows.writeStream.outputMode(mode)
             .option("checkpointLocation", f"{self.folder}/state/{name}")
             .trigger(processingTime=f"{self.trigger_seconds} seconds")
-            .foreachBatch(handle)
+            .foreachBatch(handle_copy if detach else handle)
             .start()
         )
 

@@ -48,15 +48,18 @@ def start_weather_totals(
 ) -> None:
     """Store and emit the totals of every window that holds a reading."""
     messages = functools.partial(weather_messages, window_seconds=window_seconds)
-    app.write(WEATHER_TOTALS, window_totals(feed, window_seconds, slide_seconds), messages=messages)
+    totals = window_totals(feed, window_seconds, slide_seconds)
+    app.write(WEATHER_TOTALS, totals, messages=messages, detach=True)
 
 
 def weather_messages(totals: DataFrame, window_seconds: int = WINDOW_SECONDS) -> DataFrame:
     """Window by window, a heading and then one line per weather."""
     is_first = F.row_number().over(Window.partitionBy("window_end").orderBy("weather")) == 1
     heading = F.when(is_first, WINDOW_HEADING_FORMAT % window_seconds)
+    # Spark collects a sample of rows for every range, so there are no more ranges than cores.
+    ranges = totals.sparkSession.sparkContext.defaultParallelism
     return (
-        totals.repartitionByRange("window_end")
+        totals.repartitionByRange(ranges, "window_end")
         .withColumn("message", F.concat_ws("\n", heading, window_message()))
         .sortWithinPartitions("window_end", "weather")
         .select("message")

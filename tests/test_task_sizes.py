@@ -35,6 +35,37 @@ def test_state_partitions_follow_the_cores_and_not_the_feed(spark, monkeypatch,
     assert partitions == {"0", "1", "2", "3"}
 
 
+@pytest.fixture
+def written_plans(spark, monkeypatch, tmp_path, name):
+    """The plan of everything that a job writes for one batch of lines and two of closing ticks."""
+    plans, frame = [], type(spark.range(0))
+    writer = frame.write.fget
+
+    def record(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return writer(rows)
+
+    monkeypatch.setattr(frame, "write", property(record))
+    lines = support.feed_rows(*[(minute % 2, 60 * minute, "t,Rain,7000") for minute in range(6)])
+    stations = [{"station_id": 0, "next_station_id": 1}, {"station_id": 1}]
+    data_dir = support.write_tables(tmp_path / "tables", feed_lines=lines, stations=stations)
+    assert jobs()[name](spark, data_dir, Replay(str(tmp_path / "app"), min_batches=1)).count()
+    return plans
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "weather_window_totals",
+    ],
+)
+def test_only_one_plain_write_per_batch_descends_from_the_state(written_plans, tmp_path):
+    on_state = [plan for plan in written_plans if "ExistingRDD" in plan]
+    assert len(on_state) == 3
+    assert not [plan for plan in on_state if "Exchange" in plan or "InMemory" in plan]
+    assert not list(tmp_path.glob("app/batch-*"))
+
+
 def test_alerts_that_arrive_at_once_are_sorted_by_many_tasks_in_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

@@ -68,7 +68,7 @@ def weather_messages(totals: DataFrame, window_seconds: int = WINDOW_SECONDS) ->
 
 def start_dominant_weather(app: StreamApp, feed: DataFrame) -> None:
     """Store the weather with the largest total in each window, the first by name on ties."""
-    app.write(DOMINANT_WEATHER, window_totals(feed), finish=_pick_dominant)
+    app.write(DOMINANT_WEATHER, window_totals(feed), finish=_pick_dominant, detach=True)
 
 
 def _pick_dominant(totals: DataFrame) -> DataFrame:

@@ -57,6 +57,7 @@ def written_plans(spark, monkeypatch, tmp_path, name):
     "name",
     [
         "weather_window_totals",
+        "dominant_weather",
     ],
 )
 def test_only_one_plain_write_per_batch_descends_from_the_state(written_plans, tmp_path):

@@ -20,15 +20,19 @@ PERCENTILES = Output("percentiles", key=("period_start",))
 def start_health(app: StreamApp, feed: DataFrame) -> None:
     """Count per minute of arrival the lines, what is wrong with them, and their senders.
 
-    Lines are counted per minute and sender first, which makes the number of senders exact.
+    Lines are counted per minute and block of 64 station ids first. Each sender sets its own bit in
+    its block, which makes the number of senders exact and lets them share rows of state.
     """
+    block = F.shiftright("station_id", 6).alias("block")
+    place = F.pmod("station_id", F.lit(64)).cast("int")
+    sender_bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
     is_line = ~F.col("is_tick")
     is_reading = F.col("volume").isNotNull()
     delay = clock.micros("arrival_ts") - clock.micros(to_timestamp(F.col("date_time")))
-    by_sender = (
+    by_block = (
         with_wire_fields(feed)
         .withColumn("delay", delay)
-        .groupBy(F.window("event_time", "1 minute"), "station_id")
+        .groupBy(F.window("event_time", "1 minute"), block)
         .agg(
             F.count_if(is_line).alias("total_lines"),
             F.count_if(is_line & ~is_reading & is_blank()).alias("blank"),
@@ -36,15 +40,16 @@ def start_health(app: StreamApp, feed: DataFrame) -> None:
             F.count_if(is_reading).alias("records"),
             F.count_if(is_reading & F.col("delay").isNull()).alias("bad_times"),
             F.count_if(is_reading & (F.col("delay") > MAX_PROMPT_DELAY)).alias("delayed"),
+            F.coalesce(F.bit_count(F.bit_or(sender_bit)), F.lit(0)).alias("senders"),
         )
     )
-    app.write(HEALTH, by_sender.where(F.col("total_lines") > 0), finish=_add_up_senders)
+    app.write(HEALTH, by_block.where(F.col("total_lines") > 0), finish=_add_up_blocks, detach=True)
 
 
-def _add_up_senders(by_sender: DataFrame) -> DataFrame:
-    counters = by_sender.drop("window", "station_id").columns
-    return by_sender.groupBy(clock.from_event_time("window.start").alias("minute_start")).agg(
-        *[F.sum(name).alias(name) for name in counters], F.count("station_id").alias("senders")
+def _add_up_blocks(by_block: DataFrame) -> DataFrame:
+    counters = by_block.drop("window", "block").columns
+    return by_block.groupBy(clock.from_event_time("window.start").alias("minute_start")).agg(
+        *[F.sum(name).alias(name) for name in counters]
     )
 
 

@@ -58,6 +58,7 @@ def written_plans(spark, monkeypatch, tmp_path, name):
     [
         "weather_window_totals",
         "dominant_weather",
+        "stream_feed_health",
     ],
 )
 def test_only_one_plain_write_per_batch_descends_from_the_state(written_plans, tmp_path):
@@ -67,6 +68,18 @@ def test_only_one_plain_write_per_batch_descends_from_the_state(written_plans, t
     assert not list(tmp_path.glob("app/batch-*"))
 
 
+def test_senders_share_rows_of_state_and_are_counted_exactly(spark, tmp_path):
+    senders = [*range(-64, 128), -(2**63), 2**63 - 1, 2**32]
+    sent = [(sender, 0, "t,Rain,1") for sender in [*senders, *senders, None]]
+    lines = support.feed_rows(*sent, (None, 60, "t,Rain,1"))
+    data_dir = support.write_tables(tmp_path / "tables", feed_lines=lines)
+    replay = Replay(str(tmp_path / "app"), min_batches=1)
+    health = jobs()["stream_feed_health"](spark, data_dir, replay)
+    assert support.rows(health.select("total_lines", "senders")) == [(1, 0), (391, 195)]
+    state = spark.read.format("statestore").load(str(tmp_path / "app/state/health"), batchId=0)
+    assert state.count() == 8
+
+
 def test_alerts_that_arrive_at_once_are_sorted_by_many_tasks_in_order(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")

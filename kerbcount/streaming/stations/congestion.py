@@ -10,7 +10,7 @@ from kerbcount.functions.measures import CONGESTION_THRESHOLD, truncated_mean
 from kerbcount.operators.archive import road_links
 from kerbcount.session import query_settings
 from kerbcount.sources.tables import read_table
-from kerbcount.streaming.app import FeedRunner, Output, StreamApp, persisted
+from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.lines import station_alerts_and_ticks
 from kerbcount.streaming.replay import Replay
 
@@ -67,17 +67,16 @@ def start_spread(
 
     def handle(closed: DataFrame, version: int) -> None:
         known = closed.withColumn("is_new", F.lit(True))
-        with persisted(closed):
-            (first,) = closed.agg(F.min("minute")).first()
-            if version > 0:
-                if first is None:
-                    return
-                earlier = recent.read(before=version).where(f"minute >= {first - within_minutes}")
-                known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
-            recent.write(known, version)
+        (first,) = closed.agg(F.min("minute")).first()
+        if version > 0:
+            if first is None:
+                return
+            earlier = recent.read(before=version).where(f"minute >= {first - within_minutes}")
+            known = known.unionByName(earlier.withColumn("is_new", F.lit(False)))
+        recent.write(known, version)
         app.store(SPREAD, find_spread(recent.read(), stations, within_minutes), version)
 
-    app.each_batch(SPREAD.name, minutes, handle)
+    app.each_batch(SPREAD.name, minutes, handle, detach=True)
 
 
 def find_spread(minutes: DataFrame, stations: DataFrame, within_minutes: int) -> DataFrame:
@@ -85,6 +84,8 @@ def find_spread(minutes: DataFrame, stations: DataFrame, within_minutes: int) ->
 
     A minute offers itself to those after it until its station's next one takes over. The match is
     then a plain lookup by station and minute, so the roads into a junction do not meet in one task.
+    Both joins shuffle. Their sides grow with the network but look small as compressed files, so
+    Spark would otherwise collect and broadcast them in every batch.
     """
     minute = F.col("minute")
     replaced = F.lead("minute").over(Window.partitionBy("station_id").orderBy("minute"))
@@ -94,8 +95,8 @@ def find_spread(minutes: DataFrame, stations: DataFrame, within_minutes: int) ->
         F.col("peak").alias("next_peak_volume"),
         F.explode(F.sequence(minute + 1, "until")).alias("minute"),
     )
-    asking = minutes.where("is_new").join(road_links(stations), "station_id")
-    return asking.join(offers, ["next_station_id", "minute"]).select(
+    asking = minutes.where("is_new").join(road_links(stations).hint("merge"), "station_id")
+    return asking.join(offers.hint("merge"), ["next_station_id", "minute"]).select(
         "station_id",
         clock.from_micros(minute * clock.MINUTE).alias("minute_start"),
         F.col("peak").alias("peak_volume"),

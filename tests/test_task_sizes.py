@@ -59,6 +59,7 @@ def written_plans(spark, monkeypatch, tmp_path, name):
         "weather_window_totals",
         "dominant_weather",
         "stream_feed_health",
+        "stream_congestion_spread",
     ],
 )
 def test_only_one_plain_write_per_batch_descends_from_the_state(written_plans, tmp_path):
@@ -68,6 +69,12 @@ def test_only_one_plain_write_per_batch_descends_from_the_state(written_plans, t
     assert not list(tmp_path.glob("app/batch-*"))
 
 
+@pytest.mark.parametrize("name", ["stream_congestion_spread"])
+def test_rows_that_grow_with_the_network_are_not_broadcast(written_plans):
+    joins = [plan for plan in written_plans if "Join" in plan]
+    assert joins and not [plan for plan in joins if "Broadcast" in plan]
+
+
 def test_senders_share_rows_of_state_and_are_counted_exactly(spark, tmp_path):
     senders = [*range(-64, 128), -(2**63), 2**63 - 1, 2**32]
     sent = [(sender, 0, "t,Rain,1") for sender in [*senders, *senders, None]]

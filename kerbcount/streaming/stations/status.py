@@ -50,16 +50,18 @@ def start_leaderboard(
     readings = readings_and_ticks(feed, F.col("station_id").isNotNull())
     averages = average_by(readings, F.window("event_time", period), "station_id")
     busiest_first = Window.partitionBy("window").orderBy(F.desc("avg_volume"), "station_id")
+    # A broadcast would collect the whole register in every batch, to name a few stations.
+    register = stations.hint("merge")
 
     def rank(closed: DataFrame) -> DataFrame:
         ranked = closed.withColumn("place", F.row_number().over(busiest_first))
-        named = ranked.where(F.col("place") <= places).join(stations, "station_id", "left")
+        named = ranked.where(F.col("place") <= places).join(register, "station_id", "left")
         period_start = clock.from_event_time("window.start").alias("period_start")
         return named.select(
             period_start, "place", "station_id", "station_name", "records", "avg_volume"
         )
 
-    app.write(LEADERBOARD, averages.where(F.col("records") > 0), finish=rank)
+    app.write(LEADERBOARD, averages.where(F.col("records") > 0), finish=rank, detach=True)
 
 
 def start_top_alerting(

@@ -60,6 +60,7 @@ def written_plans(spark, monkeypatch, tmp_path, name):
         "dominant_weather",
         "stream_feed_health",
         "stream_congestion_spread",
+        "stream_busiest_stations",
     ],
 )
 def test_only_one_plain_write_per_batch_descends_from_the_state(written_plans, tmp_path):
@@ -69,7 +70,7 @@ def test_only_one_plain_write_per_batch_descends_from_the_state(written_plans, t
     assert not list(tmp_path.glob("app/batch-*"))
 
 
-@pytest.mark.parametrize("name", ["stream_congestion_spread"])
+@pytest.mark.parametrize("name", ["stream_congestion_spread", "stream_busiest_stations"])
 def test_rows_that_grow_with_the_network_are_not_broadcast(written_plans):
     joins = [plan for plan in written_plans if "Join" in plan]
     assert joins and not [plan for plan in joins if "Broadcast" in plan]

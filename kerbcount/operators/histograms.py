Hold fewer rows in each task of weather_measure_repair

Symptom: weather_measure_repair filled its tasks' memory with hash tables and sorts that grow with the archive until they spill.
Evidence: Each reading became four histogram rows, though most station-hours have nothing to combine: 4.2 million readings made 14.7 million rows for three shuffles, with 336 MB in the largest task.
Fix: exact_medians keeps histograms for crowded groups and shuffles the other rows once, as they are; the tasks follow the number of readings, and only hours that lack a measure are sorted for the last join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1546 -> 724 s, shuffle 7.69 -> 1.84 GB, spill 1.73 -> 0.00 GB, read 0.66 -> 0.98 GB, longest task 35 -> 5 s, peak JVM execution memory of a task 885 -> 101 MB; at 6 GB of input CPU 8011 -> 4413 s, shuffle 43.39 -> 11.29 GB, spill 14.31 -> 0.00 GB, read 4.40 -> 6.76 GB, longest task 72 -> 9 s, peak JVM execution memory of a task 1778 -> 151 MB; with hot keys, at 1 GB of input CPU 1375 -> 675 s, shuffle 6.66 -> 1.66 GB, spill 1.53 -> 0.00 GB, read 0.59 -> 0.90 GB, longest task 29 -> 5 s, peak JVM execution memory of a task 885 -> 101 MB.

@@ -10,12 +10,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from kerbcount.functions.measures import truncated_div
 from kerbcount.sources.storage import materialize, scratch_folder
 
 # Clipping passes that share one shuffle before the unsettled groups are stored.
 _PASSES_PER_JOB = 4
 _EXACT = "decimal(38, 0)"
 
+# The values of a group with up to this many rows are few enough to be listed in memory.
+_MAX_LISTED_ROWS = 10_000
+
 
 def histogram(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Count the rows of each group by `volume`."""
@@ -43,20 +47,17 @@ def exact_percentiles(bins: DataFrame, keys: Sequence[str], percents: Sequence[i
 def exact_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
     """The median of each measure's non-null values per group; of an even number, the middle mean.
 
-    Spark's own median holds all of a group's values in memory. These histograms are sorted instead.
+    Spark's own median holds all of a group's values in memory, however many they are. Histograms
+    avoid that, but turn each row of a small group into one row per measure. The groups are
+    therefore counted first: small ones have their values listed, and crowded ones get histograms.
     """
-    values = F.array(*[F.col(name).cast("double") for name in measures])
-    stacked = rows.select(*keys, F.posexplode(values).alias("measure", "value"))
-    bins = stacked.groupBy(*keys, "measure", "value").agg(F.count("value").alias("records"))
-    ascending = Window.partitionBy(*keys, "measure").orderBy("value")
-    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    surplus = 2 * F.sum("records").over(ascending) - F.sum("records").over(whole)
-    middle = bins.withColumn("surplus", surplus).where("surplus BETWEEN 0 AND 2 * records")
-    medians = [
-        F.avg(F.when(F.col("measure") == place, F.col("value"))).alias(name)
-        for place, name in enumerate(measures)
-    ]
-    return middle.groupBy(*keys).agg(*medians)
+    rows = rows.select(*keys, *[F.col(name).cast("double") for name in measures])
+    sizes = rows.groupBy(*keys).agg(F.count("*").alias("records"))
+    crowded = materialize(sizes.where(F.col("records") > _MAX_LISTED_ROWS).select(*keys))
+    same_group = [rows[key].eqNullSafe(crowded[key]) for key in keys]
+    small = _listed_medians(rows.join(crowded, same_group, "left_anti"), keys, measures)
+    large = _histogram_medians(rows.join(crowded, same_group, "left_semi"), keys, measures)
+    return small.unionByName(large)
 
 
 def sigma_clip(bins: DataFrame, keys: Sequence[str], sigmas: int = 3) -> DataFrame:
@@ -88,6 +89,38 @@ def _totals() -> list[Column]:
     ]
 
 
+def _listed_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Shuffle the plain rows once. A window then holds the values of one group at a time."""
+    group = Window.partitionBy(*keys).orderBy(*keys)
+    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lists = [F.sort_array(F.collect_list(name).over(whole)).alias(name) for name in measures]
+    listed = rows.select(*keys, *lists, F.row_number().over(group).alias("place"))
+
+    def median(name: str) -> Column:
+        size = F.size(name)
+        lower, upper = (F.get(name, truncated_div(end, F.lit(2))) for end in (size - 1, size))
+        middle = F.when(lower == upper, lower).otherwise((lower + upper) / 2)
+        # Adding zero turns -0.0 into 0.0, as a histogram does.
+        return (middle + 0.0).alias(name)
+
+    return listed.where(F.col("place") == 1).select(*keys, *map(median, measures))
+
+
+def _histogram_medians(rows: DataFrame, keys: Sequence[str], measures: Sequence[str]) -> DataFrame:
+    """Count equal values before the shuffle, and sort only the different ones."""
+    stacked = rows.select(*keys, F.posexplode(F.array(*measures)).alias("measure", "value"))
+    bins = stacked.groupBy(*keys, "measure", "value").agg(F.count("value").alias("records"))
+    ascending = Window.partitionBy(*keys, "measure").orderBy("value")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    surplus = 2 * F.sum("records").over(ascending) - F.sum("records").over(whole)
+    middle = bins.withColumn("surplus", surplus).where("surplus BETWEEN 0 AND 2 * records")
+    medians = [
+        F.avg(F.when(F.col("measure") == place, F.col("value"))).alias(name)
+        for place, name in enumerate(measures)
+    ]
+    return middle.groupBy(*keys).agg(*medians)
+
+
 def _clip_once(bins: DataFrame, keys: Sequence[str], sigmas: int) -> DataFrame:
     """One pass, in whole numbers so that a volume exactly on the limit stays."""
     group = Window.partitionBy(*keys)

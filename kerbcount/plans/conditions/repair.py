@@ -7,6 +7,7 @@ from kerbcount.functions import clock
 from kerbcount.functions.weather import VALID_RANGES, is_valid
 from kerbcount.operators.archive import filled
 from kerbcount.operators.histograms import exact_medians
+from kerbcount.session import bounded_tasks
 from kerbcount.sources.storage import materialize
 from kerbcount.sources.tables import read_table
 
@@ -23,13 +24,20 @@ def repair_measures(readings: DataFrame, stations: DataFrame) -> DataFrame:
         clock.hour_number("date_time").alias("hour"),
         *[F.when(is_valid(name), F.col(name)).alias(name) for name in MEASURES],
     )
-    own = exact_medians(valid, ["station_id", "hour"], MEASURES)
-    own = materialize(own.join(stations.select("station_id", "district"), "station_id", "left"))
-    districts = exact_medians(filled(own, "district"), ["district", "hour"], MEASURES)
-    offers = materialize(districts.select("district", "hour", F.struct(*MEASURES).alias("nearby")))
-
+    with bounded_tasks(readings):
+        own = exact_medians(valid, ["station_id", "hour"], MEASURES)
+        own = materialize(own.join(stations.select("station_id", "district"), "station_id", "left"))
+        districts = exact_medians(filled(own, "district"), ["district", "hour"], MEASURES)
+        nearby = F.struct(*MEASURES).alias("nearby")
+        offers = materialize(districts.select("district", "hour", nearby))
+
+    # An hour with all its measures borrows nothing, so it is neither shuffled nor sorted again.
+    lacking = own.where(" OR ".join(f"{name} IS NULL" for name in MEASURES))
+    hours = lacking.join(offers, ["district", "hour"], "left").unionByName(
+        filled(own, *MEASURES), allowMissingColumns=True
+    )
     borrowed = [F.col(name).isNull() & F.col("nearby")[name].isNotNull() for name in MEASURES]
-    return own.join(offers, ["district", "hour"], "left").select(
+    return hours.select(
         "station_id",
         clock.hour_start("hour").alias("hour_start"),
         *[F.coalesce(name, F.col("nearby")[name]).alias(name) for name in MEASURES],

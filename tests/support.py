@@ -91,6 +91,20 @@ def assert_same_table(result: DataFrame | pa.Table, expected: pa.Table) -> None:
     assert rows(actual) == [tuple(map(_approximately, row)) for row in rows(expected)]
 
 
+def shuffled_rows(result: DataFrame) -> int:
+    """Compute the result, and count the rows that all of its shuffles wrote."""
+
+    def below(plan) -> int:
+        if plan.nodeName().endswith("QueryStage"):
+            return below(plan.plan())
+        written, inputs = plan.metrics().get("shuffleRecordsWritten"), plan.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(inputs.apply(place)) for place in range(inputs.size()))
+
+    result.collect()
+    return below(result._jdf.queryExecution().executedPlan().executedPlan())
+
+
 def text_in(folder: Path) -> str:
     """The content of all text files under a folder, in the order of their names."""
     return "".join(path.read_text(encoding="utf-8") for path in sorted(folder.rglob("part-*")))

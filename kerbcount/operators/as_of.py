Shuffle the feed once in manual_sensor_comparison

Symptom: manual_sensor_comparison wrote and read 444 MB of shuffle for 62 MB of input.
Evidence: The as-of join parsed the feed twice and sent nearly all of it through four shuffles of 94 to 125 MB, because its ten-second slots hardly combine anything.
Fix: One partitioned join, with no broadcast, first gives each reading the next slot that has a typed count and drops those too old to match; only the readings that can still win go on to the slots.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 691 -> 342 s, shuffle 4.69 -> 1.30 GB, spill 0.00 -> 0.00 GB, read 1.27 -> 0.67 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 436 -> 101 MB; at 6 GB of input CPU 2957 -> 1135 s, shuffle 28.65 -> 7.58 GB, spill 0.00 -> 0.00 GB, read 7.60 -> 4.00 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 664 -> 350 s, shuffle 4.26 -> 1.21 GB, spill 0.00 -> 0.00 GB, read 1.26 -> 0.66 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 436 -> 101 MB.

@@ -24,37 +24,65 @@ def as_of_join(
 
     No pairs are formed. Both sides are cut into short time slots that are sorted on their own, so a
     key with a large share of the rows spreads over many tasks. Only slots with a left row are
-    sorted, with one right row per instant. Each is seeded with the last right row before it, which
-    is found on a summary that has one row per key and slot.
+    sorted, with one right row per instant; a right row between two such slots counts to the later
+    one's first instant. Each is seeded with the last right row before that, which is found on a
+    summary that has one row per key and slot. The whole right side is read and shuffled only once.
     """
     slot = clock.floor_div("at", slot_length)
     asking = left.withColumn("at", clock.micros(time)).select(
         key, slot.alias("slot"), "at", F.struct(*left.columns).alias("asker")
     )
+    carried = [F.col(name).alias(f"right_{name}") for name in values]
     offered = (
         right.where(F.col(key).isNotNull())
         .withColumn("at", clock.micros(time))
-        .select(key, slot.alias("slot"), "at", F.struct("at", *values).alias("match"))
+        .select(key, "at", *carried)
     )
+    match = F.struct("at", *[F.col(f"right_{name}").alias(name) for name in values])
+    nearby = (
+        _with_next_slot(offered, asking, key, tolerance, slot_length)
+        .withColumn("match", match)
+        .groupBy(key, "slot", F.greatest("at", F.col("slot") * slot_length).alias("at"))
+        .agg(F.max("match").alias("match"))
+    )
+    slotted = asking.unionByName(nearby, allowMissingColumns=True)
 
     earlier = Window.partitionBy(key).orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
     seeds = (
-        asking.unionByName(offered, allowMissingColumns=True)
-        .groupBy(key, "slot")
-        .agg(F.max("match").alias("match"), F.count("asker").alias("askers"))
+        slotted.groupBy(key, "slot")
+        .agg(F.max("match").alias("match"))
         .withColumn("match", F.max("match").over(earlier))
-        .where(F.col("askers") > 0)
         .select(key, "slot", "match.at", "match")
     )
-    nearby = (
-        offered.groupBy(key, "slot", "at")
-        .agg(F.max("match").alias("match"))
-        .join(asking, [key, "slot"], "left_semi")
-    )
 
-    timeline = asking.unionByName(seeds.unionByName(nearby), allowMissingColumns=True)
+    timeline = slotted.unionByName(seeds, allowMissingColumns=True)
     latest = F.max("match").over(Window.partitionBy(key, "slot").orderBy("at"))
     matched = timeline.withColumn("match", latest)
     recent = F.when(F.col("at") - F.col("match.at") <= tolerance, F.col("match"))
     answers = [recent[name].alias(name) for name in values]
     return matched.where(F.col("asker").isNotNull()).select("asker.*", *answers)
+
+
+def _with_next_slot(
+    offered: DataFrame, asking: DataFrame, key: str, tolerance: int, slot_length: int
+) -> DataFrame:
+    """Give each offered row the next `slot` with an asker, or drop it if it is too old by then.
+
+    The spans of time that the slots draw on do not overlap, so no row is doubled. They are joined
+    by key and period, which leaves few spans to compare and lets Spark split a crowded period.
+    """
+    period_length = max(tolerance, slot_length)
+    start = F.col("slot") * slot_length
+    previous_end = F.lag("until").over(Window.partitionBy(key).orderBy("slot"))
+    ends = [clock.floor_div(end, period_length) for end in (F.col("since"), F.col("until") - 1)]
+    spans = (
+        asking.select(key, "slot")
+        .distinct()
+        .withColumn("until", start + slot_length)
+        .withColumn("since", F.greatest(start - tolerance, previous_end))
+        .withColumn("period", F.explode(F.sequence(*ends)))
+    )
+    periods = offered.withColumn("period", clock.floor_div("at", period_length))
+    # Each task holds only its share of the spans, and the offered rows pass by without a sort.
+    joined = periods.join(spans.hint("shuffle_hash"), [key, "period"])
+    return joined.where("since <= at AND at < until")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from kerbcount.functions import clock
 from kerbcount.functions.measures import MAX_PLAUSIBLE_VOLUME, is_plausible
+from kerbcount.session import query_settings
 from kerbcount.streaming.app import FeedRunner, Output, StreamApp
 from kerbcount.streaming.lines import station_readings
 from kerbcount.streaming.replay import Replay
@@ -24,11 +25,14 @@ from kerbcount.streaming.rules import StationRule
 # The share of the level that is kept at each reading.
 RETENTION = 0.75
 
-# After this many pieces, even of one reading each, a level has faded below double precision.
+# After this many readings, a level has faded below double precision.
 _FADED_AFTER = 200
 
 _BEFORE_ALL_ARRIVALS = -(2**63)
 
+# Few rows are left of a batch. Spark would cache them in as many parts, and write a file for each.
+_MERGE_CACHED_PARTS = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 DROPS = Output("sudden_drops")
 
 
@@ -46,24 +50,24 @@ class SuddenDrops(StationRule):
         """Store each drop with the level just before it. Implausible volumes are ignored."""
         readings = station_readings(feed).where(is_plausible())
         arrival = clock.micros("arrival_ts").alias("at")
-        self.start_on(app, readings.select("station_id", arrival, "line_id", "volume"))
+        with query_settings(app.spark, _MERGE_CACHED_PARTS):
+            self.start_on(app, readings.select("station_id", arrival, "line_id", "volume"))
 
     def advance(self, batch: DataFrame, remembered: DataFrame) -> DataFrame:
-        """Smooth the pieces. A remembered level acts as the station's first reading."""
+        """Smooth and link the pieces. A remembered level acts as the station's first reading."""
         order = ["station_id", "at", "line_id"]
         levels = remembered.select("station_id", F.lit(_BEFORE_ALL_ARRIVALS), F.lit(0), "level")
-        rows = batch.union(levels).repartitionByRange(*order).sortWithinPartitions(*order)
+        # Without their number, Spark would merge the ranges into fewer and larger sorts.
+        ranges = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = batch.union(levels).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
         rows = rows.withColumn("piece", F.monotonically_increasing_id())
         added = "start double, weight double, before double, after double, ends_piece boolean"
         smooth = functools.partial(_smooth, share=self.share, min_level=self.min_level)
-        return rows.mapInPandas(smooth, f"{rows.schema.toDDL()}, {added}")
+        return _piece_levels(rows.mapInPandas(smooth, f"{rows.schema.toDDL()}, {added}"))
 
     def findings(self, advanced: DataFrame) -> DataFrame:
-        in_order = Window.partitionBy("station_id").orderBy("piece")
-        entry = F.lag("level").over(in_order).alias("entry")
-        entries = _piece_levels(advanced).select("piece", entry)
         level = _corrected(F.col("before"), F.col("weight"), F.col("start"), F.col("entry"))
-        readings = advanced.join(entries, "piece").select(
+        readings = advanced.select(
             "line_id",
             "station_id",
             clock.from_micros("at").alias("arrival_ts"),
@@ -74,8 +78,9 @@ class SuddenDrops(StationRule):
         return readings.where(is_drop)
 
     def remember(self, advanced: DataFrame) -> DataFrame:
-        pieces = _piece_levels(advanced).groupBy("station_id")
-        return pieces.agg(F.max_by("level", "piece").alias("level"))
+        weight = F.col("weight") * RETENTION
+        level = _corrected(F.col("after"), weight, F.col("start"), F.col("entry"))
+        return advanced.where("is_latest").select("station_id", level.alias("level"))
 
 
 def _is_drop(volume, level, share: float, min_level: int):
@@ -110,14 +115,24 @@ def _corrected(level: Column, weight: Column, assumed_start: Column, true_start:
 
 
 def _piece_levels(smoothed: DataFrame) -> DataFrame:
-    """The true `level` at the end of each piece."""
-    so_far = Window.partitionBy("station_id").orderBy("piece").rowsBetween(-_FADED_AFTER, 0)
-    level = F.aggregate(
-        F.collect_list(F.struct("after", "weight", "start")).over(so_far),
+    """Add the true `entry` level of each row's piece, and mark a station's last row `is_latest`.
+
+    A reading so far into its piece that no entry level could change `before` needs none. It is set
+    apart, so that a busy station's drops do not meet in one task.
+    """
+    before, ends_piece = F.col("before"), F.col("ends_piece")
+    is_settled = before - F.col("weight") * MAX_PLAUSIBLE_VOLUME == before
+    rows = smoothed.withColumn("apart", F.when(is_settled & ~ends_piece, F.col("line_id")))
+    linked = Window.partitionBy("station_id", "apart")
+    in_order = linked.orderBy("piece", "ends_piece", F.desc("weight"))
+    ends = F.collect_list(F.when(ends_piece, F.struct("after", "weight", "start")))
+    entry = F.aggregate(
+        ends.over(in_order.rowsBetween(-_FADED_AFTER, -1)),
         F.lit(None).cast("double"),
         lambda entry, end: _corrected(end["after"], end["weight"] * RETENTION, end["start"], entry),
     )
-    return smoothed.where("ends_piece").select("station_id", "piece", level.alias("level"))
+    is_latest = ends_piece & F.lead("piece").over(in_order).isNull()
+    return rows.withColumns({"entry": entry, "is_latest": is_latest})
 
 
 def stream_sudden_drops(
